@@ -9,19 +9,21 @@ from pyspark.sql.types import VariantType
 from tickmere.functions.json_text import as_integer, as_list, as_text, member, objects_in
 from tickmere.operators.ordering import number_rows
 from tickmere.session import tune
+from tickmere.storage import materialize
 
-SUMMARY_FIELDS = ("table_kind", "updated_ms", "current_snapshot_id", "columns", "properties")
 _SAVE_ORDER = ["version_no", "file_path"]
 
 
 def summary_columns(document: Column) -> list[Column]:
-    """The main facts of a definition whose :data:`SUMMARY_FIELDS` are variants. A wrong type gives null."""
+    """The main facts of a definition, given as a struct of any shape. What is missing or mistyped is null."""
+    facts = F.to_variant_object(document)
+    names = F.transform(as_list(member(facts, "columns")), lambda item: as_text(member(item, "name")))
     return [
-        as_text(document["table_kind"]).alias("table_kind"),
-        as_integer(document["updated_ms"]).alias("updated_ms"),
-        as_integer(document["current_snapshot_id"]).alias("current_snapshot_id"),
-        F.transform(as_list(document["columns"]), lambda item: as_text(member(item, "name"))).alias("column_names"),
-        as_text(member(document["properties"], "owner")).alias("owner"),
+        as_text(member(facts, "table_kind")).alias("table_kind"),
+        as_integer(member(facts, "updated_ms")).alias("updated_ms"),
+        as_integer(member(facts, "current_snapshot_id")).alias("current_snapshot_id"),
+        names.alias("column_names"),
+        as_text(member(member(facts, "properties"), "owner")).alias("owner"),
     ]
 
 
@@ -41,12 +43,19 @@ def recovery_points(definitions: DataFrame, tables: DataFrame) -> DataFrame:
     skipped = F.col("chosen").isNull() | (F.struct(*_SAVE_ORDER) > F.struct("chosen.version_no", "chosen.file_path"))
     registered = tables.select("table_path", F.lit(True).alias("registered")).distinct()
     return (
-        definitions.join(chosen, "table_path", "left")
+        definitions.join(materialize(chosen), "table_path", "left")
         .groupBy("table_path", "chosen")
         .agg(F.count_if(skipped).alias("skipped_files"))
         .join(registered, "table_path", "left")
         .fillna({"registered": False})
-        .select("table_path", "registered", "chosen.file_path", "chosen.version_no", "chosen.current_snapshot_id", "skipped_files")
+        .select(
+            "table_path",
+            "registered",
+            "chosen.file_path",
+            "chosen.version_no",
+            "chosen.current_snapshot_id",
+            "skipped_files",
+        )
     )
 
 
@@ -97,7 +106,7 @@ def schema_changes(definitions: DataFrame) -> DataFrame:
         earlier.join(columns.withColumnRenamed("name", "new_name"), identity, "full")
         .where("NOT old_name <=> new_name")
         .join(saves.where("save_no > 1").drop("columns"), ["table_path", "save_no"])
-        .join(_first_bearers(columns), ["table_path", "new_name"], "left")
+        .join(materialize(_first_bearers(columns)), ["table_path", "new_name"], "left")
         .select(
             "table_path",
             "file_path",

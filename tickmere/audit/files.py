@@ -44,6 +44,29 @@ def partition_sizes(live: DataFrame) -> DataFrame:
     )
 
 
+def scan_costs(live: DataFrame, symbol: str, price_above: float) -> DataFrame:
+    """Per table, the files and bytes left to read under a filter on the symbol, on the price, and on both.
+
+    A file is skipped if its partition is another symbol's or its greatest price is too low. One without
+    a symbol partition or without price bounds cannot be ruled out by them.
+    """
+    may_hold_symbol = F.coalesce(F.col("symbol") == symbol, F.lit(True))
+    may_hold_price = F.coalesce(F.col("upper_price") > price_above, F.lit(True))
+    filters = {"symbol": may_hold_symbol, "price": may_hold_price, "symbol_and_price": may_hold_symbol & may_hold_price}
+    size = F.col("file_size_in_bytes")
+    costs = (
+        F.struct(
+            F.lit(kind).alias("filter_kind"),
+            F.count_if(read).alias("files_read"),
+            F.count("*").alias("files_total"),
+            F.sum(F.when(read, size).otherwise(0)).alias("bytes_read"),
+            F.sum(size).alias("bytes_total"),
+        )
+        for kind, read in filters.items()
+    )
+    return live.groupBy("table_id").agg(F.array(*costs).alias("costs")).select("table_id", F.inline("costs"))
+
+
 def expired_files(history: DataFrame, snapshots: DataFrame, entries: DataFrame, older_than: datetime) -> DataFrame:
     """The files that are live in no snapshot once those before ``older_than``, heads apart, expire.
 
@@ -86,8 +109,7 @@ def with_owning_table(objects: DataFrame, tables: DataFrame) -> DataFrame:
     Each path is joined by its own enclosing folders, so no path is compared with every table.
     """
     owners = tables.groupBy(F.col("table_path").alias("folder")).agg(F.min("table_id").alias("table_id"))
-    parts = F.col("parts")
-    enclosing = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda _, i: F.array_join(F.slice(parts, 1, i + 1), "/"))
+    enclosing = F.expr("transform(slice(parts, 1, size(parts) - 1), (_, i) -> array_join(slice(parts, 1, i + 1), '/'))")
     return (
         objects.withColumn("parts", F.split("object_path", "/"))
         .select(*objects.columns, F.posexplode(enclosing).alias("depth", "folder"))
@@ -106,8 +128,12 @@ def orphan_files(
     older_than: datetime,
 ) -> DataFrame:
     """Old objects inside table folders that no manifest entry, snapshot or definition refers to."""
-    referenced = entries.select("file_path").union(snapshots.select("manifest_list")).union(definitions.select("file_path"))
-    unreferenced = objects.where(F.col("modified_at") < time_literal(older_than)).join(
-        referenced.toDF("object_path").distinct(), "object_path", "left_anti"
+    referenced = (
+        entries.select(F.col("file_path").alias("object_path"))
+        .union(snapshots.select("manifest_list"))
+        .union(definitions.select("file_path"))
+        .distinct()
     )
+    old = objects.where(F.col("modified_at") < time_literal(older_than))
+    unreferenced = old.join(referenced, "object_path", "left_anti")
     return with_owning_table(unreferenced, tables).select("object_path", "table_id", "size_bytes", "modified_at")

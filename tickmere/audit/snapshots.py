@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.clock import time_literal
 from tickmere.operators.ancestry import chain_totals, chains_of
 from tickmere.operators.ordering import number_rows
+from tickmere.storage import materialize
 from tickmere.tables import Retention
 
 ADDED, DELETED = "added", "deleted"
@@ -129,7 +130,7 @@ def retention_decisions(
     )
     return (
         _with_recency(covered)
-        .join(heads(history), "table_id", "left")
+        .join(materialize(heads(history)), "table_id", "left")
         .select("snapshot_id", "table_id", "recency", reason.alias("reason"))
         .withColumn("kept", F.col("reason").isin("minimum", "current", "young"))
     )

@@ -36,6 +36,11 @@ def objects_in(text: Column, names: Iterable[str], field_type: DataType) -> Colu
     return F.transform(whole, lambda parsed: F.get(parsed[_SEAL], 0))
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
+    return F.size(objects_in(text, [], StringType())) == 1
+
+
 def _if_of_type(value: Column, type_name: str) -> Column:
     return F.when(F.schema_of_variant(value) == type_name, F.try_variant_get(value, "$", type_name))
 

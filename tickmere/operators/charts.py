@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.clock import truncate
-from tickmere.functions.names import column
+from tickmere.functions.names import column, identifier
 from tickmere.operators.keyed import latest_per_key
 
 _AGGREGATES = {"count": F.count, "sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max}
@@ -39,7 +39,7 @@ def chart(
     """Metrics per combination of dimensions, over the rows that pass all filters. Null is a group."""
     for condition in filters:
         rows = rows.where(condition)
-    return rows.groupBy(*map(column, dimensions)).agg(*(metric.aggregate() for metric in metrics))
+    return rows.groupBy(*map(identifier, dimensions)).agg(*(metric.aggregate() for metric in metrics))
 
 
 def time_series(
@@ -71,11 +71,11 @@ def dashboard(rows: DataFrame, charts: Mapping[str, Sequence[str]], metrics: Seq
         return sum(1 << place for place, name in enumerate(reversed(dimensions)) if name not in used)
 
     sets = {grouping_id(used): [column(name) for name in used] for used in charts.values()}
-    names = F.array_compact(F.array(*(F.when(F.col("_set") == grouping_id(used), name) for name, used in charts.items())))
+    names = F.array(*(F.when(F.col("_set") == grouping_id(used), name) for name, used in charts.items()))
     computed = (
-        rows.groupingSets(list(sets.values()), *map(column, dimensions))
+        rows.groupingSets(list(sets.values()), *map(identifier, dimensions))
         .agg(F.grouping_id().alias("_set"), *aggregates)
-        .select(F.explode(names).alias("chart"), "*")
+        .select(F.explode(F.array_compact(names)).alias("chart"), "*")
     )
     # Grouping sets give no total for empty input; these rows stand in for it and lose to a real one.
     of_nothing = rows.limit(0).agg(*aggregates).withColumn("chart", F.explode(totals))
@@ -86,7 +86,7 @@ def dashboard(rows: DataFrame, charts: Mapping[str, Sequence[str]], metrics: Seq
 def preview(rows: DataFrame, count: int, newest_by: str | None = None) -> DataFrame:
     """A repeatable first page with ``row_no``: newest first, then ascending by all other columns, nulls last."""
     order = [] if newest_by is None else [column(newest_by).desc_nulls_last()]
-    sortable = (name for name, kind in rows.dtypes if name != newest_by and "map<" not in kind and "variant" not in kind)
-    order += [column(name).asc_nulls_last() for name in sortable]
+    sortable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    order += [column(name).asc_nulls_last() for name in sortable if name != newest_by]
     page = rows.orderBy(*order).limit(count)
     return page.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")

@@ -22,14 +22,14 @@ def distinct_sketches(rows: DataFrame, group_by: Sequence[str], value: str) -> D
     # The sketch would ignore empty text, which is a value like any other here, so it is given hashes.
     hashed = F.when(column(value).isNotNull(), F.xxhash64(column(value)))
     sketch = F.hll_sketch_agg(hashed, _HLL_PRECISION)
-    return rows.groupBy(*map(column, group_by)).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    return rows.groupBy(*map(identifier, group_by)).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def running_distinct(sketches: DataFrame, group_by: Sequence[str], period: str, name: str) -> DataFrame:
     """From one sketch per group and period: the rows and estimated distinct values up to each period."""
-    so_far = Window.partitionBy(*map(column, group_by)).orderBy(column(period))
+    so_far = Window.partitionBy(*map(identifier, group_by)).orderBy(column(period))
     return sketches.select(
-        *map(column, [*group_by, period]),
+        *map(identifier, [*group_by, period]),
         F.sum("row_count").over(so_far).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias(name),
     )
@@ -38,12 +38,11 @@ def running_distinct(sketches: DataFrame, group_by: Sequence[str], period: str,
 def quantiles(rows: DataFrame, group_by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Per group and ``pct``, one of its finite values within 0.05% of that rank, and ``value_count``."""
     found = F.percentile_approx(column(value), [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    each = (F.struct(F.lit(pct).alias("pct"), F.col("_found")[place].alias(value)) for place, pct in enumerate(percents))
     return (
         rows.where(is_finite(column(value)))
-        .groupBy(*map(column, group_by))
-        .agg(F.count("*").alias("value_count"), found.alias("_found"))
-        .select(*map(column, group_by), "value_count", F.inline(F.array(*each)))
+        .groupBy(*map(identifier, group_by))
+        .agg(F.count("*").alias("value_count"), F.map_from_arrays(F.lit(list(percents)), found).alias("_found"))
+        .select(*map(identifier, group_by), "value_count", F.explode("_found").alias("pct", value))
     )
 
 
@@ -61,7 +60,10 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
         .groupBy("_group")
         .agg(F.expr(f"approx_top_k_accumulate({identifier(value)}, {capacity}) AS sketch"), F.count("*").alias("rows"))
     )
-    merged = per_group.selectExpr(f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(rows) AS rows")
+    # Grouped, because Spark cannot combine no sketches at all: empty input then gives no row.
+    merged = per_group.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("rows").alias("rows")
+    )
     candidates = merged.selectExpr("rows", f"inline(approx_top_k_estimate(sketch, {most}))")
     frequent = candidates.where(F.col("count") >= F.col("rows") * (0.75 * share))
     return frequent.select(F.col("item").alias(value), F.col("count").alias("estimated_rows"))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmere.functions.names import column
+from tickmere.functions.names import identifier
 
 INSERT, DELETE, UPDATE_BEFORE, UPDATE_AFTER = "+I", "-D", "-U", "+U"
 
 
-def has_key(key: Sequence[str]) -> Column:
-    """A row has a key unless every key column is null."""
-    return reduce(operator.or_, (column(name).isNotNull() for name in key))
+def has_key(key: Sequence[str]) -> str:
+    """A SQL condition for rows that have a key, as all do unless every key column is null."""
+    return "(" + " OR ".join(f"{identifier(name)} IS NOT NULL" for name in key) + ")"
+
+
+def rank_sql(key: Sequence[str], order_by: Sequence[str]) -> str:
+    """SQL for a row's place among those of its key, 1 for the greatest ``order_by``."""
+    newest_first = ", ".join(f"{identifier(name)} DESC" for name in order_by)
+    return f"row_number() OVER (PARTITION BY {', '.join(map(identifier, key))} ORDER BY {newest_first})"
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -24,8 +28,15 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
 
     Spark applies the rank limit before the shuffle as well, so a hot key sends one row per task.
     """
-    newest_first = Window.partitionBy(*map(column, key)).orderBy(*(column(name).desc() for name in order_by))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    return rows.selectExpr("*", f"{rank_sql(key, order_by)} AS _rank").where("_rank = 1").drop("_rank")
+
+
+def key_probe(rows: DataFrame, key: Sequence[str], *extra: Column) -> tuple[DataFrame, Column]:
+    """The rows' keys under other names, and the condition that joins them to rows with the same key."""
+    probes = {identifier(name): f"_probe{place}" for place, name in enumerate(key)}
+    equal = "=" if len(key) == 1 else "<=>"
+    keys = rows.select(*(F.expr(f"{name} AS {probe}") for name, probe in probes.items()), *extra)
+    return keys, F.expr(" AND ".join(f"{name} {equal} {probe}" for name, probe in probes.items()))
 
 
 def change_rows(pairs: DataFrame, before: Column, after: Column) -> DataFrame:
@@ -43,15 +54,19 @@ def change_rows(pairs: DataFrame, before: Column, after: Column) -> DataFrame:
     return changed.select(F.inline(sides)).where(F.col("row").isNotNull()).select("row_kind", "row.*")
 
 
-def merge_outcomes(pairs: DataFrame, before: Column, after: Column, written: Column) -> DataFrame:
-    """Each key's final row with an ``outcome``: untouched, inserted, unchanged or updated."""
-    outcome = (
-        F.when(~written, "untouched")
-        .when(before.isNull(), "inserted")
-        .when(before.eqNullSafe(after), "unchanged")
-        .otherwise("updated")
-    )
-    return pairs.select(after.alias("row"), outcome.alias("outcome")).select("row.*", "outcome")
+def merge_outcomes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows after an upsert, each with its ``outcome``: untouched, inserted, unchanged or updated.
+
+    Both sides have the same columns and unique keys. ``stored`` is only ever filtered by the incoming
+    keys, so it is not shuffled while Spark finds those few enough to broadcast.
+    """
+    keys, same = key_probe(incoming, key)
+    untouched = stored.join(keys, same, "left_anti").withColumn("outcome", F.lit("untouched"))
+    row = F.struct(*map(identifier, stored.columns))
+    replaced, same = key_probe(stored.join(keys, same, "left_semi"), key, row.alias("_before"))
+    before = F.col("_before")
+    outcome = F.when(before.isNull(), "inserted").when(before.eqNullSafe(row), "unchanged").otherwise("updated")
+    return untouched.union(incoming.join(replaced, same, "left").select(*map(identifier, stored.columns), outcome))
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str], labels: tuple[str, str]) -> DataFrame:
@@ -62,7 +77,7 @@ def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str], labels: tup
     compared = [name for name in left.columns if name in right.columns and name not in key]
 
     def packed(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(*map(column, key), F.struct(*map(column, compared)).alias(side))
+        return rows.select(*map(identifier, key), F.struct(*map(identifier, compared)).alias(side))
 
     ours, theirs = F.col("_left"), F.col("_right")
     status = (
@@ -74,4 +89,4 @@ def reconcile(left: DataFrame, right: DataFrame, key: Sequence[str], labels: tup
     unequal = F.concat_ws(",", *(F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in compared))
     both = packed(left, "_left").join(packed(right, "_right"), list(key), "full")
     differing = F.when(status == "differs", unequal)
-    return both.select(*map(column, key), status.alias("status"), differing.alias("differing"))
+    return both.select(*map(identifier, key), status.alias("status"), differing.alias("differing"))

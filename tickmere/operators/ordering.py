@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmere.functions.names import identifier
 from tickmere.storage import materialize
 
 POSITIONS_PER_PIECE = 1 << 18
@@ -36,12 +37,13 @@ def number_rows(
         )
     ).withColumn("_piece", F.struct("_task", *group_by))
     so_far = Window.partitionBy(*(F.col("_piece")[part] for part in group_by)).orderBy("_piece._task")
-    shifts = (
+    shifts = materialize(
         placed.groupBy("_piece")
         .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
         .select("_piece", (F.sum("size").over(so_far) - F.col("last_place")).alias("_shift"))
     )
-    return placed.join(shifts, "_piece").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    number = (F.col("_place") + F.col("_shift")).alias(name)
+    return placed.join(shifts, "_piece").select(*map(identifier, rows.columns), number)
 
 
 def aggregate_preceding(

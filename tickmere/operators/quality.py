@@ -27,15 +27,17 @@ def repeated_trades(loads: DataFrame) -> DataFrame:
 
     The three distinct counts nest: rows make up writes, writes make up variants, and variants make up
     symbols. Each level is therefore an aggregate of the one before, and a hot id is spread over all
-    tasks until only its few symbols are left. Ids that occur once, the great majority, leave first.
+    tasks until only its few symbols are left.
     """
-    identified = loads.where(F.col("trade_id").isNotNull())
-    repeated = identified.groupBy("trade_id").count().where("count > 1").select("trade_id")
     variant = ["trade_id", "symbol", "price", "volume", "trade_time"]
     level = (
-        identified.join(repeated, "trade_id", "left_semi")
+        loads.where(F.col("trade_id").isNotNull())
         .groupBy(*variant, "write_id")
-        .agg(F.count("*").alias("row_count"), F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("load_date").alias("first_load"),
+            F.max("load_date").alias("last_load"),
+        )
     )
     counts = ["row_count"]
     for group, members in ((variant, "writes"), (variant[:2], "variants"), (variant[:1], "symbols")):
@@ -46,4 +48,4 @@ def repeated_trades(loads: DataFrame) -> DataFrame:
             F.max("last_load").alias("last_load"),
         )
         counts.append(members)
-    return level
+    return level.where("row_count > 1")

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmere.functions.names import column
+from tickmere.functions.names import column, identifier
 
 # Values below 1e12 keep 12 decimal places, which leaves room for 1e14 of the largest in one sum.
 _EXACT = "decimal(38,12)"
@@ -42,7 +42,7 @@ def fold_changes(
 
     delta = changes.select(*(value.alias(name) for name, value in (groups | amounts).items()))
     both = delta if state is None else delta.unionByName(state)
-    folded = both.groupBy(*map(column, groups)).agg(*(F.sum(column(name)).alias(name) for name in amounts))
+    folded = both.groupBy(*map(identifier, groups)).agg(*(F.sum(column(name)).alias(name) for name in amounts))
     return folded.where(F.col("rows") != 0)
 
 
@@ -57,4 +57,4 @@ def report(state: DataFrame, dimensions: Sequence[str], count_as: str, sums: Map
         return F.when(F.sum(column(f"{name}_count")) > 0, amount)
 
     totals = (total(source).alias(name) for name, source in sums.items())
-    return state.groupBy(*map(column, dimensions)).agg(F.sum("rows").alias(count_as), *totals)
+    return state.groupBy(*map(identifier, dimensions)).agg(F.sum("rows").alias(count_as), *totals)

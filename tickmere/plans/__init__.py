@@ -5,3 +5,33 @@ returns a DataFrame. Tables, logs and checkpoints that a job needs are made in a
 ``spark.checkpoint.dir``. Beside a job stands DuckDB SQL for the same result, or for those of its
 columns that do not depend on file layout; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_SHARED_MODULES = ("common", "sql_parts")
+
+
+def jobs() -> dict[str, Job]:
+    """Every job of this package by name."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if found.name not in _SHARED_MODULES]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def sql_of(job: Job) -> str | None:
+    """The DuckDB statement that stands beside a job, if it has one."""
+    return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)

@@ -17,7 +17,7 @@ from tickmere.session import concurrently
 from tickmere.sources.datasets import dataset_path, read_dataset
 from tickmere.sources.logs import BULK_ROWS_PER_FILE, FileLog
 from tickmere.storage import scratch_folder
-from tickmere.streaming.publish import publish
+from tickmere.streaming.publish import publish_trades
 from tickmere.streaming.replay import Replay
 from tickmere.tables import Catalog, PartitionField, Table
 from tickmere.tables.ledger import Load
@@ -25,7 +25,6 @@ from tickmere.tables.loading import load_daily, stage_periods
 
 MARCH_6, MARCH_7, MARCH_8, MARCH_9 = (date(2025, 3, day) for day in (6, 7, 8, 9))
 THREE_BATCHES = (MARCH_6, MARCH_8)
-ARRIVAL = ("load_date", "write_id")
 
 BUSIEST_SYMBOL = "VEXQUOR"
 DRILL_PREFIX = "drill-"
@@ -63,10 +62,9 @@ def replayed_messages(spark: SparkSession, data_dir: str, segments: int = REPLAY
 
 
 def published_loads(spark: SparkSession, data_dir: str) -> FileLog:
-    """A new log with one message per write. Rows that were delivered twice are copies and count once."""
+    """A new log with one message per write of the loads."""
     log = FileLog(f"{scratch_folder(spark, 'log')}/segments", BULK_ROWS_PER_FILE)
-    writes = trade_loads(spark, data_dir).select(*ARRIVAL, *trades.TRADE_COLUMNS).distinct()
-    publish(writes, log, trades.TOPIC, "loads", "trade_id", trades.TRADE_COLUMNS, ARRIVAL)
+    publish_trades(trade_loads(spark, data_dir), log, trades.TOPIC, delivery="loads")
     return log
 
 
@@ -102,7 +100,7 @@ def scratch_database(spark: SparkSession) -> Iterator[tuple[Catalog, str]]:
 
 def staged(table: Table, loads: DataFrame, cuts: Sequence[date]) -> list[Load]:
     """The loads as batches cut at some dates, written but not yet committed."""
-    return stage_periods(table, loads, "load_date", cuts, ARRIVAL)
+    return stage_periods(table, loads, "load_date", cuts, trades.ARRIVAL)
 
 
 def filled(table: Table, loads: DataFrame, cuts: Sequence[date] = ()) -> Table:
@@ -118,7 +116,7 @@ def fill_all(tables: Mapping[str, Table], loads: DataFrame, cuts: Sequence[date]
 
 def filled_daily(table: Table, loads: DataFrame) -> Table:
     """The table after one version per load, each committed at the midnight that ends its date."""
-    load_daily(table, loads, "load_date", ARRIVAL, backdated=True)
+    load_daily(table, loads, "load_date", trades.ARRIVAL, backdated=True)
     return table
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.audit.definitions import SUMMARY_FIELDS, summary_columns
+from tickmere.audit.definitions import summary_columns
 from tickmere.plans.common import MARCH_6, MARCH_7, filled, new_append_table, new_keyed_table, staged, trade_loads
 from tickmere.plans.sql_parts import LOADS, TRADE
 from tickmere.sources import files
@@ -41,10 +41,10 @@ def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each table definition as a JSON file and read the folder back; gives each one's main facts."""
     folder = f"{scratch_folder(spark, 'definitions')}/files"
     index = files.write_documents(read_dataset(spark, data_dir, "metadata_files"), "file_path", "body", folder)
-    documents = files.read_json_documents(spark, f"{literal_pattern(folder)}/*=*", SUMMARY_FIELDS)
-    number = files.document_no(F.col("source_file")).alias("document_no")
-    facts = documents.select(number, "readable", *summary_columns(F.col("document")))
-    return index.join(facts, "document_no", "left").fillna({"readable": False}).drop("document_no")
+    documents = files.read_json_documents(spark, f"{literal_pattern(folder)}*")
+    number, document = files.document_no(F.col("source_file")).alias("document_no"), F.col("document")
+    facts = documents.select(number, document.isNotNull().alias("readable"), *summary_columns(document))
+    return index.join(facts, "document_no").drop("document_no")
 
 
 JSON_GLOB_SCAN_SQL = """

@@ -12,7 +12,6 @@ from tickmere.functions.clock import time_literal
 from tickmere.operators.charts import Metric, chart
 from tickmere.operators.offsets import committed_positions, mark_late
 from tickmere.plans.common import (
-    ARRIVAL,
     BY_KEY_ONLY,
     LOG_POSITION,
     REPLAY_SEGMENTS,
@@ -39,7 +38,7 @@ from tickmere.streaming.batches import DRAIN, ON_ARRIVAL, Pace, running, wait_fo
 from tickmere.streaming.ingest import OFFSETS_SCHEMA, Feed, start_ingest, start_ingest_from, start_trade_ingest
 from tickmere.streaming.replay import Replay
 from tickmere.tables import Batch, Table, maintenance
-from tickmere.trades import TOPIC, TRADE_COLUMNS
+from tickmere.trades import ARRIVAL, TOPIC, TRADE_COLUMNS
 
 SECOND_ARRIVAL = datetime(2025, 3, 7)
 STOPPED_GROUP = "keyed-writer"

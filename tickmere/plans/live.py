@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.clock import epoch_seconds
 from tickmere.plans.common import (
-    ARRIVAL,
     AVG_PRICE,
     BY_KEY_ONLY,
     REPLAY_SEGMENTS,
@@ -21,7 +20,7 @@ from tickmere.plans.common import (
     trade_loads,
     trade_messages,
 )
-from tickmere.plans.sql_parts import DECODED, LAST_MESSAGES, TRADE, VOLUME, last_writes
+from tickmere.plans.sql_parts import DECODED, LAST_MESSAGES, TRADE, VOLUME, last_writes, net_changes
 from tickmere.storage import scratch_folder
 from tickmere.streaming.batches import ON_ARRIVAL
 from tickmere.streaming.ingest import Feed, start_ingest
@@ -29,7 +28,8 @@ from tickmere.streaming.loads import start_daily_changelog
 from tickmere.streaming.replay import Replay
 from tickmere.streaming.windows import WindowMetrics
 from tickmere.tables.derived import Changelog, Summary
-from tickmere.trades import TRADE_COLUMNS, TRADE_TYPES
+from tickmere.tables.maintenance import compact
+from tickmere.trades import ARRIVAL, TRADE_COLUMNS, TRADE_TYPES
 
 
 def incremental_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +88,28 @@ STREAM_CHANGELOG_SQL = f"""
 """
 
 
+def compaction_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the keyed table's changes only at full compactions: after the first and the third upsert.
+
+    Gives the changes with the ``step_no`` of their compaction in the table's history.
+    """
+    table = new_keyed_table(spark, BY_KEY_ONLY)
+    changelog = Changelog(table, scratch_folder(spark, "changelog"), at_compactions=True)
+    first, *later = staged(table, trade_loads(spark, data_dir), THREE_BATCHES)
+    for loads in ([first], later):
+        for load in loads:
+            table.commit(load)
+        compact(table, full=True)
+        changelog.refresh()
+    return changelog.table.read().drop("batch_no")
+
+
+COMPACTION_CHANGELOG_SQL = f"""
+    SELECT 2 AS step_no, '+I' AS row_kind, {TRADE} FROM {last_writes("batch_no = 1")}
+    UNION ALL SELECT 5, * FROM ({net_changes(last_writes("batch_no = 1"), last_writes())})
+"""
+
+
 def _minute_metrics(replay: Replay) -> WindowMetrics:
     return WindowMetrics(Feed(replay.log), TRADE_TYPES, "minute", ["symbol"], [TRADES, TOTAL_VOLUME, AVG_PRICE])
 

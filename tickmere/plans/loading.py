@@ -93,8 +93,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     The commit writes only the corrections. The large table is neither read nor rewritten for it.
     """
     table = filled(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir))
-    corrected = table.insert(read_dataset(spark, data_dir, "trade_corrections"), ["correction_id"])
-    return table.outcomes(corrected.number)
+    return table.merge(read_dataset(spark, data_dir, "trade_corrections"), ["correction_id"])
 
 
 MERGE_CORRECTIONS_SQL = f"""

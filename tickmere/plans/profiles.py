@@ -116,7 +116,7 @@ BUCKET_STATS_SQL = f"""
 
 def commit_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily commit wrote: rows, files, bytes and the range of symbols that it touched."""
-    return inspection.commits(filled_daily(new_append_table(spark), trade_loads(spark, data_dir)), "symbol")
+    return inspection.commits(filled_daily(new_append_table(spark), trade_loads(spark, data_dir)))
 
 
 COMMIT_FILE_STATS_SQL = f"""

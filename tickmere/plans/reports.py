@@ -9,7 +9,6 @@ from tickmere.operators.charts import Metric, chart, dashboard, time_series
 from tickmere.operators.keyed import has_key, latest_per_key, reconcile
 from tickmere.operators.quality import repeated_trades
 from tickmere.plans.common import (
-    ARRIVAL,
     AVG_PRICE,
     BUSIEST_SYMBOL,
     BY_KEY_ONLY,
@@ -19,18 +18,20 @@ from tickmere.plans.common import (
     TOTAL_VALUE,
     TOTAL_VOLUME,
     TRADES,
+    fill_all,
     filled,
     labelled,
     loaded,
     new_append_table,
     new_keyed_table,
+    scratch_database,
     staged,
     trade_loads,
 )
 from tickmere.plans.sql_parts import TRADE, VOLUME, last_writes
 from tickmere.session import concurrently
 from tickmere.sources.datasets import read_dataset
-from tickmere.trades import TRADE_COLUMNS, TRADE_KEY
+from tickmere.trades import ARRIVAL, TRADE_COLUMNS, TRADE_KEY
 
 
 def _last_writes(loads: DataFrame) -> DataFrame:
@@ -129,6 +130,30 @@ REPEATED_TRADES_REPORT_SQL = """
 """
 
 
+def sql_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One plain SQL statement over both tables by name: per symbol, all writes beside the current trades."""
+    tables = {"all_trades": new_append_table(spark), "current_trades": new_keyed_table(spark, BY_KEY_ONLY)}
+    fill_all(tables, trade_loads(spark, data_dir), [MARCH_9])
+    with scratch_database(spark) as (catalog, database):
+        for name, table in tables.items():
+            catalog.register(f"{database}.{name}", table.path)
+        return spark.sql(f"""
+            SELECT symbol, count_if(NOT is_current) AS writes, count_if(is_current) AS current_trades,
+                   sum(volume) FILTER (WHERE is_current) AS current_volume
+            FROM (SELECT symbol, volume, false AS is_current FROM {database}.all_trades
+                  UNION ALL SELECT symbol, volume, true FROM {database}.current_trades)
+            GROUP BY symbol
+        """)
+
+
+SQL_ACROSS_TABLES_SQL = f"""
+    SELECT w.symbol, writes, count(trade_id) AS current_trades, sum(volume)::BIGINT AS current_volume
+    FROM (SELECT symbol, count(*) AS writes FROM trade_loads GROUP BY symbol) w
+    LEFT JOIN {last_writes()} c ON w.symbol IS NOT DISTINCT FROM c.symbol
+    GROUP BY ALL
+"""
+
+
 def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade id, whether the append table agrees with a keyed table that lags a day and was corrected."""
     loads = trade_loads(spark, data_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.audit import definitions, files, snapshots
+from tickmere.plans.common import BUSIEST_SYMBOL, PRICE_FLOOR
 from tickmere.sources.datasets import read_dataset
 from tickmere.tables import Retention
 from tickmere.tables.maintenance import ORPHAN_AGE
@@ -167,6 +168,24 @@ CATALOG_PARTITION_STATS_SQL = f"""
 """
 
 
+def catalog_scan_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each table's layout prunes: the files read for the busiest symbol, prices above 1000, and both."""
+    return files.scan_costs(_live_entries(spark, data_dir), BUSIEST_SYMBOL, PRICE_FLOOR)
+
+
+CATALOG_SCAN_PRUNING_SQL = f"""
+    {_LIVE}, tried AS (
+        SELECT table_id, file_size_in_bytes AS size, unnest(['symbol', 'price', 'symbol_and_price']) AS filter_kind,
+               unnest([symbol <> 'VEXQUOR', upper_price <= 1000, symbol <> 'VEXQUOR' OR upper_price <= 1000])
+                   IS NOT TRUE AS is_read
+        FROM live
+    )
+    SELECT table_id, filter_kind, count(*) FILTER (is_read) AS files_read, count(*) AS files_total,
+           coalesce(sum(size) FILTER (is_read), 0)::BIGINT AS bytes_read, sum(size)::BIGINT AS bytes_total
+    FROM tried GROUP BY ALL
+"""
+
+
 def catalog_expired_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that can be deleted once the snapshots from before 8 March expire."""
     export = _read(spark, data_dir, "table_history", "table_snapshots", "manifest_entries")

@@ -17,7 +17,9 @@ T = TypeVar("T")
 
 def build_session(app_name: str = "tickmere") -> SparkSession:
     """The session of this application, with the library's defaults filled in."""
-    return tune(SparkSession.builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name)
+    # Recording a call site for every column expression makes building each micro-batch's plan slow.
+    return tune(builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate())
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -37,7 +39,9 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if is_local(spark):
+        # Spark's own values suit a cluster; on one machine they give idle tasks and long tails.
         defaults["spark.sql.shuffle.partitions"] = cores
+        defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
 
 from tickmere.functions.clock import from_instant
-from tickmere.functions.json_text import objects_in
+from tickmere.functions.json_text import is_object
 from tickmere.operators.ordering import sort_across_tasks
 from tickmere.session import tune
-from tickmere.storage import literal_pattern, materialize
+from tickmere.storage import literal_pattern, materialize, writer
 
 # The short name "avro" needs an extra package; the class itself ships with Spark.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -54,14 +54,9 @@ def write_documents(documents: DataFrame, name: str, body: str, folder: str) ->
     shelf = F.pmod(F.xxhash64(name), F.lit(tasks))
     place = F.row_number().over(Window.partitionBy("shelf").orderBy(name)) - 1
     placed = materialize(documents.select(name, body, shelf.alias("shelf")).withColumn("place", place))
-    (
-        placed.repartitionById(tasks, F.col("shelf").cast("int"))
-        .sortWithinPartitions("shelf", "place")
-        .select("shelf", body)
-        .write.partitionBy("shelf")
-        .option("maxRecordsPerFile", 1)
-        .text(folder)
-    )
+    shelved = placed.repartitionById(tasks, F.col("shelf").cast("int")).sortWithinPartitions("shelf", "place")
+    one_each = writer(shelved.select("shelf", body), folder).format("text").option("maxRecordsPerFile", 1)
+    one_each.partitionBy("shelf").save()
     return placed.select(name, F.concat_ws("-", "shelf", "place").alias("document_no"))
 
 
@@ -71,22 +66,31 @@ def document_no(path: Column) -> Column:
     return F.concat_ws("-", F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2).try_cast("long"))
 
 
-def read_json_documents(spark: SparkSession, pattern: str, expected: Sequence[str] = ()) -> DataFrame:
-    """One row per file that holds a JSON document on any number of lines.
+def _inferred_type(documents: DataFrame) -> str:
+    """DDL for the struct that covers all ``document`` variants. It keeps a variant wherever one type
+    would lose something: where documents disagree, or where integers may mix with fractions."""
+    merged = documents.agg(F.schema_of_variant_agg("document")).first()[0]
+
+    def as_ddl(found: re.Match) -> str:
+        return {"name": found[0], "object": "STRUCT<", "lossy": "VARIANT"}[found.lastgroup]
+
+    parts = r"(?P<name>`[^`]*`)|(?P<object>OBJECT<)|(?P<lossy>(?:DECIMAL\(\d+,\d+\)|DOUBLE|VOID)(?=[,>]))"
+    return re.sub(parts, as_ddl, merged) if merged.startswith("OBJECT") else "STRUCT<>"
 
-    Gives ``source_file``, ``readable`` and the struct ``document``. Its fields are inferred from the
-    files, plus any ``expected`` ones. Each is a variant, so a document that has text where the others
-    have numbers changes nobody else's types. A file that is not one JSON object is unreadable.
+
+def read_json_documents(spark: SparkSession, pattern: str) -> DataFrame:
+    """One row per file, each holding a JSON document on any number of lines.
+
+    Gives ``source_file`` and the struct ``document``, whose schema is inferred from all the files. It is
+    null for a file that is not exactly one JSON object. Each file is opened once, and unlike Spark's
+    multi-line JSON reader, the inference runs in parallel.
     """
-    reader = tune(spark).read.options(recursiveFileLookup=True, multiLine=True, mode="DROPMALFORMED")
-    names = dict.fromkeys([*expected, *reader.json(pattern).columns])
-    texts = spark.read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
-    parsed = F.explode_outer(objects_in(F.col("value"), names, VariantType())).alias("parsed")
-    readable = F.col("parsed").isNotNull()
-    document = F.when(readable, F.struct(*(F.col("parsed")[name].alias(name) for name in names)))
-    return texts.select(F.col("_metadata.file_path").alias("source_file"), parsed).select(
-        "source_file", readable.alias("readable"), document.alias("document")
-    )
+    texts = tune(spark).read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
+    # Kept as text: a variant that passes through Parquet may have its integers widened to decimals.
+    body = F.when(is_object(F.col("value")), F.col("value")).alias("body")
+    bodies = materialize(texts.select(F.col("_metadata.file_path").alias("source_file"), body))
+    documents = bodies.select("source_file", F.try_parse_json("body").alias("document"))
+    return documents.withColumn("document", F.try_variant_get("document", "$", _inferred_type(documents)))
 
 
 def write_sorted(rows: DataFrame, order_by: Sequence[str | Column], columns: Sequence[Column], folder: str) -> None:
@@ -102,5 +106,5 @@ def read_in_name_order(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(literal_pattern(folder))
     rows = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     ahead = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    starts = rows.groupBy("_file").count().select("_file", ahead.alias("_ahead"))
+    starts = materialize(rows.groupBy("_file").count().select("_file", ahead.alias("_ahead")))
     return rows.join(starts, "_file").select((F.col("_ahead") + F.col("_index") + 1).alias("row_no"), *stored.columns)

@@ -71,7 +71,7 @@ class FileLog:
         """Add messages as one segment, which appears only once it is whole; false if the name is taken."""
         spark = messages.sparkSession
         draft = storage.new_folder(spark, str(self.path), "_draft-")
-        messages.write.option("maxRecordsPerFile", self.rows_per_file).mode("append").parquet(draft)
+        storage.writer(messages, draft).option("maxRecordsPerFile", self.rows_per_file).save()
         added = storage.move_into_place(spark, draft, self._segment(segment))
         storage.remove_own(spark, draft)
         return added

@@ -14,7 +14,7 @@ import threading
 import uuid
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tickmere.session import is_local
 
@@ -43,9 +43,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last path, in name order, that matches a pattern."""
     files, location = _resolve(spark, pattern)
-    return bool(files.globStatus(location))
+    matches = files.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    return last_match(spark, pattern) is not None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -107,11 +113,13 @@ def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
-def own_subfolder(parent: str, name: str) -> None:
-    """Note a folder that a Spark job of this run wrote inside one from :func:`new_folder`."""
+def own_subfolder(parent: str, name: str) -> str:
+    """Note a folder that a Spark job of this run wrote inside one from :func:`new_folder`; gives its path."""
     if parent not in _made_in_this_run:
         raise ValueError(f"{parent} was not made in this run")
-    _note(f"{parent}/{name}")
+    folder = f"{parent}/{name}"
+    _note(folder)
+    return folder
 
 
 def own_paths(folder: str) -> list[str]:
@@ -156,9 +164,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A Parquet writer for a new or empty folder that leaves no companion files.
+
+    On a local disk Hadoop would add a checksum file to every file, though Parquet carries its own.
+    """
+    options = {"path": folder, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    if qualify(rows.sparkSession, folder).startswith("file:"):
+        options |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return rows.write.format("parquet").mode("append").options(**options)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing the rows to shared storage, where the loss of an executor cannot touch them."""
+    """Cut lineage by writing the rows to shared storage, where the loss of an executor cannot touch them.
+
+    This also makes an aggregate a good side of a join. Spark then knows its true size and broadcasts it
+    if it is small. Otherwise it can split the other side's hot keys, which it cannot beside an aggregate.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
+    writer(rows, folder).save()
     return spark.read.schema(rows.schema).parquet(literal_pattern(folder))

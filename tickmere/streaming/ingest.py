@@ -37,12 +37,16 @@ class Feed:
     event_time: str = "trade_time"
     delay: timedelta = timedelta(seconds=5)
 
-    def stream(self, spark: SparkSession, fields: Mapping[str, str], pace: Pace) -> DataFrame:
-        """The decoded messages with their positions, and a watermark if ``fields`` has the event time.
+    def decoded(self, spark: SparkSession, fields: Mapping[str, str], pace: Pace) -> DataFrame:
+        """The stream of decoded messages with their positions."""
+        return decode(self.log.stream(spark, self.topic, pace.max_rows), fields, keep=POSITION)
+
+    def watermarked(self, spark: SparkSession, fields: Mapping[str, str], pace: Pace) -> DataFrame:
+        """The decoded stream with its event time declared, if that is among the ``fields``.
 
         The watermark only reports progress until a window uses it. By itself it drops no row.
         """
-        rows = decode(self.log.stream(spark, self.topic, pace.max_rows), fields, keep=POSITION)
+        rows = self.decoded(spark, fields, pace)
         if self.event_time not in fields:
             return rows
         timed = rows.withColumn(EVENT_TIME, to_instant(column(self.event_time)))
@@ -75,7 +79,7 @@ def start_ingest(
         if after_batch:
             after_batch(batch)
 
-    return start_batches(feed.stream(table.spark, _message_fields(table), pace), handle, checkpoint, pace)
+    return start_batches(feed.watermarked(table.spark, _message_fields(table), pace), handle, checkpoint, pace)
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,7 @@ def start_trade_ingest(
     append_path: str,
     keyed_path: str,
     checkpoint: str,
-    database: str = "market",
+    database: str = trades.DATABASE,
     pace: Pace = MAIN_PACE,
 ) -> TradeIngest:
     """Stream trades into ``<database>.all_trades`` and ``<database>.current_trades``.

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmere.functions.clock import time_literal, utc_now
-from tickmere.functions.names import column
+from tickmere.functions.names import column, identifier
 from tickmere.operators.messages import encode
 from tickmere.operators.offsets import offset_ranges
 from tickmere.operators.ordering import number_rows
 from tickmere.sources.logs import POSITION, FileLog
+from tickmere.trades import ARRIVAL, TRADE_COLUMNS
 
 PARTITIONS = 8
 
@@ -37,8 +38,9 @@ def publish(
         return False
 
     spread = F.when(column(key).isNull(), F.xxhash64(*order_by)).otherwise(F.xxhash64(column(key).cast("string")))
-    needed = map(column, dict.fromkeys([key, *fields, *order_by]))
+    needed = map(identifier, dict.fromkeys([key, *fields, *order_by]))
     routed = rows.select(*needed, F.pmod(spread, F.lit(partitions)).alias("log_partition"))
+    # At most one row per partition, so these can be broadcast.
     ends = offset_ranges(log.read(spark, topic)).where(F.col("log_partition").between(0, partitions - 1))
     placed = (
         number_rows(routed, ["log_partition"], order_by, "_place")
@@ -52,3 +54,9 @@ def publish(
         )
     )
     return log.append(encode(placed, key, fields, keep=["topic", *POSITION, "logged_at"]), segment)
+
+
+def publish_trades(loads: DataFrame, log: FileLog, topic: str, delivery: str, partitions: int = PARTITIONS) -> bool:
+    """Publish each write of some trade loads under its trade id. Copies of a write count once."""
+    writes = loads.select(*ARRIVAL, *TRADE_COLUMNS).distinct()
+    return publish(writes, log, topic, delivery, "trade_id", TRADE_COLUMNS, ARRIVAL, partitions)

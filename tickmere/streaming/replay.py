@@ -24,8 +24,8 @@ class Replay:
         self._spark, self._schema, self.rows_per_file = rows.sparkSession, rows.schema, rows_per_file
         home = storage.scratch_folder(self._spark, "replay")
         self._waiting, self.folder = f"{home}/waiting", f"{home}/delivered"
-        writer = rows.withColumn("segment", segment_no.cast("long")).write.partitionBy("segment")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(self._waiting)
+        writer = storage.writer(rows.withColumn("segment", segment_no.cast("long")), self._waiting)
+        writer.partitionBy("segment").option("maxRecordsPerFile", rows_per_file).save()
         storage.make_folder(self._spark, self.folder)
         self.pending = sorted(int(name.partition("=")[2]) for name in storage.list_names(self._spark, self._waiting))
 

@@ -6,14 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickmere.functions.names import column
+from tickmere.functions.names import identifier
 from tickmere.sources.logs import LOG_ORDER
 from tickmere.tables import Batch, Table
-from tickmere.tables.maintenance import apply_retention, merge_small_loads
-
-MAX_LOADS = 32
+from tickmere.tables.maintenance import MAX_LOADS, tidy
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +36,14 @@ class TableSink:
 
         definition, present = self.table.definition, set(rows.columns)
         declared = {field.name: definition.original_fields[field.stored_name].name for field in definition.fields}
-        values = {name: column(source) if source in present else F.lit(None) for name, source in declared.items()}
-        order = {f"_{name}": F.col(name) for name in LOG_ORDER} if present.issuperset(LOG_ORDER) else {}
-        aligned = rows.select(*(value.alias(name) for name, value in (values | order).items()))
-
-        (load,) = self.table.stage(aligned, list(order), log_writer=batch.writer if order else None)
+        values = [
+            f"{identifier(source) if source in present else 'NULL'} AS {identifier(name)}"
+            for name, source in declared.items()
+        ]
+        order = LOG_ORDER if present.issuperset(LOG_ORDER) else ()
+        aligned = rows.selectExpr(*values, *(f"{name} AS _{name}" for name in order))
+
+        (load,) = self.table.stage(aligned, [f"_{name}" for name in order], log_writer=batch.writer if order else None)
         if load.rows or load.skipped_rows:
             self.table.commit(load, batch=batch)
-            merge_small_loads(self.table, self.max_loads)
-            apply_retention(self.table)
+            tidy(self.table, self.max_loads)

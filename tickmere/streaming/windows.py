@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmere.functions.clock import from_instant
-from tickmere.functions.names import column
+from tickmere.functions.names import identifier
 from tickmere.operators.charts import Metric, time_series
 from tickmere.streaming.batches import DEFAULT_PACE, Pace, start_batches
 from tickmere.streaming.ingest import EVENT_TIME, Feed
@@ -28,9 +28,10 @@ class WindowMetrics:
     dimensions: Sequence[str]
     metrics: Sequence[Metric]
 
-    def _events(self, spark: SparkSession, pace: Pace) -> DataFrame:
+    @property
+    def _used_fields(self) -> dict[str, str]:
         used = {self.feed.event_time, *self.dimensions, *(metric.source for metric in self.metrics)}
-        return self.feed.stream(spark, {name: kind for name, kind in self.fields.items() if name in used}, pace)
+        return {name: type_name for name, type_name in self.fields.items() if name in used}
 
     def start_corrected(
         self, spark: SparkSession, path: str, checkpoint: str, pace: Pace = DEFAULT_PACE
@@ -39,7 +40,8 @@ class WindowMetrics:
 
         No window ever closes, so Spark's state holds one small row per window and group seen.
         """
-        windows = time_series(self._events(spark, pace), self.feed.event_time, self.grain, self.dimensions, self.metrics)
+        events = self.feed.decoded(spark, self._used_fields, pace)
+        windows = time_series(events, self.feed.event_time, self.grain, self.dimensions, self.metrics)
         key = [f"{self.grain}_start", *self.dimensions]
         table = Table.create(spark, path, windows.schema, key=key, exist_ok=True)
         return table, start_batches(windows, TableSink(table), checkpoint, pace, output_mode="update")
@@ -52,8 +54,8 @@ class WindowMetrics:
         Events for a closed window are ignored, so Spark's state holds only the open windows.
         """
         windows = (
-            self._events(spark, pace)
-            .groupBy(F.window(EVENT_TIME, f"1 {self.grain}"), *map(column, self.dimensions))
+            self.feed.watermarked(spark, self._used_fields, pace)
+            .groupBy(F.window(EVENT_TIME, f"1 {self.grain}"), *map(identifier, self.dimensions))
             .agg(*(metric.aggregate() for metric in self.metrics))
             .select(from_instant(F.col("window.start")).alias(f"{self.grain}_start"), "*")
             .drop("window")

@@ -17,6 +17,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 
 from tickmere.functions.names import identifier, string_literal
+from tickmere.operators.keyed import rank_sql
 from tickmere.storage import literal_pattern
 from tickmere.tables import folders
 from tickmere.tables.definition import Definition
@@ -25,8 +26,6 @@ from tickmere.tables.ledger import Ledger, Load
 from tickmere.tables.table import Table
 from tickmere.tables.writing import SEQUENCE
 
-_FOLDER_NOTE = re.compile(r"/\* folder (\S+) \*/")
-
 
 def _scan_sql(table_path: str, definition: Definition, loads: Sequence[Load]) -> str:
     """A query of loads that were written with the same schema and layout."""
@@ -57,13 +56,17 @@ def view_sql(table_path: str, ledger: Ledger) -> str:
     scans = [_scan_sql(table_path, definition, loads) for loads in alike.values()]
     rows = " UNION ALL ".join(scans) or f"SELECT {nothing} WHERE false"
     if definition.key and sum(map(len, alike.values())) > 1:
-        key = ", ".join(map(identifier, definition.key_names))
-        rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {' DESC, '.join(SEQUENCE)} DESC)"
+        rank = rank_sql(definition.key_names, SEQUENCE)
         rows = f"SELECT * FROM (SELECT *, {rank} AS _rank FROM ({rows})) WHERE _rank = 1"
     names = ", ".join(identifier(field.name) for field in definition.fields)
     return f"SELECT /* folder {quote(table_path, safe='/:')} */ {names} FROM ({rows})"
 
 
+def _folder_in(view_text: str | None) -> str | None:
+    note = re.search(r"/\* folder (\S+) \*/", view_text or "")
+    return unquote(note[1]) if note else None
+
+
 def _split(name: str) -> tuple[str, str]:
     database, _, table = name.partition(".")
     if not database or not table:
@@ -88,15 +91,18 @@ class Catalog:
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def location(self, name: str) -> str | None:
-        """The folder that a name stands for; none if the name is free."""
+    def _view_text(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(_quoted(name)):
             return None
-        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {_quoted(name)} AS JSON").collect()[0][0])
-        note = _FOLDER_NOTE.search(entry.get("view_text", ""))
-        if not note:
+        entry = self.spark.sql(f"DESCRIBE EXTENDED {_quoted(name)} AS JSON").first()[0]
+        return json.loads(entry).get("view_text", "")
+
+    def location(self, name: str) -> str | None:
+        """The folder that a name stands for; none if the name is free."""
+        text = self._view_text(name)
+        if text is not None and _folder_in(text) is None:
             raise ConflictError(f"{name} is taken by another kind of table")
-        return unquote(note[1])
+        return _folder_in(text)
 
     def open(self, name: str) -> Table:
         """The table of that name. Changes made through the handle show under the name at once."""
@@ -114,7 +120,9 @@ class Catalog:
             location = f" LOCATION {string_literal(folder)}" if self.warehouse else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_split(name)[0]}{location}")
             self._define("CREATE", name, table)
-        elif registered != table.path:
+        elif registered == table.path:
+            self._show_changes(name, table)
+        else:
             raise ConflictError(f"{name} already stands for {registered}")
         return table
 
@@ -125,7 +133,7 @@ class Catalog:
 
     def refresh(self, name: str) -> None:
         """Show SQL clients what was committed by path rather than through the name."""
-        self._define("ALTER", name, self.open(name))
+        self._show_changes(name, self.open(name))
 
     def repoint(self, name: str, path: str) -> Table:
         """Make an existing name stand for the table in another folder, in one step."""
@@ -133,12 +141,13 @@ class Catalog:
         return self.open(name)
 
     def _show_changes(self, name: str, table: Table) -> None:
-        if self.location(name) == table.path:
-            self._define("ALTER", name, table)
+        """Redefine the view until it is current, as another writer may commit meanwhile."""
+        while _folder_in(text := self._view_text(name)) == table.path:
+            ledger = table.ledger
+            if text != view_sql(table.path, ledger):
+                self._define("ALTER", name, table)
+            if table.ledger is ledger:
+                break
 
     def _define(self, verb: str, name: str, table: Table) -> None:
-        """Define the view, again if another writer committed meanwhile, so that the last word is current."""
-        shown = None
-        while (ledger := table.ledger) is not shown:
-            self.spark.sql(f"{verb} VIEW {_quoted(name)} AS {view_sql(table.path, ledger)}")
-            shown, verb = ledger, "ALTER"
+        self.spark.sql(f"{verb} VIEW {_quoted(name)} AS {view_sql(table.path, table.ledger)}")

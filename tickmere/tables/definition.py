@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tickmere.tables.errors import DefinitionError
 
@@ -44,13 +44,19 @@ class Retention:
             raise DefinitionError("retention needs 1 <= min_versions <= max_versions")
 
 
-def _new_field(name: str, type_ddl: str, existing: Iterable[Field]) -> Field:
+def _ddl(data_type: DataType) -> str:
+    """A type's short name, or its quoted form where it has field names of its own."""
+    short = data_type.simpleString()
+    return StructType().add("c", data_type).toNullable().toDDL().removeprefix("c ") if "struct<" in short else short
+
+
+def _new_field(name: str, data_type: DataType, existing: Iterable[Field]) -> Field:
     taken = {field.stored_name.lower() for field in existing}
     stem = re.sub(r"\W", "_", name, flags=re.ASCII)
     stem = stem if stem[:1].isalpha() else f"c{stem}"
     candidates = itertools.chain([stem], (f"{stem}_{number}" for number in itertools.count(2)))
     stored_name = next(candidate for candidate in candidates if candidate.lower() not in taken)
-    return Field(name, stored_name, type_ddl)
+    return Field(name, stored_name, _ddl(data_type))
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,7 @@ class Definition:
     ) -> Definition:
         fields: list[Field] = []
         for declared in schema:
-            fields.append(_new_field(declared.name, declared.dataType.simpleString(), fields))
+            fields.append(_new_field(declared.name, declared.dataType, fields))
         definition = cls((), (), retention=retention)._with_fields(fields).with_layout(layout)
         return replace(definition, key=tuple(definition.field(name).stored_name for name in key))
 
@@ -112,8 +118,8 @@ class Definition:
     def name_of(self, stored_name: str) -> str:
         return next(field.name for field in self.fields if field.stored_name == stored_name)
 
-    def with_column(self, name: str, type_ddl: str) -> Definition:
-        return self._with_fields([*self.fields, _new_field(name, type_ddl, self.original_fields.values())])
+    def with_column(self, name: str, data_type: DataType) -> Definition:
+        return self._with_fields([*self.fields, _new_field(name, data_type, self.original_fields.values())])
 
     def with_column_renamed(self, name: str, new_name: str) -> Definition:
         renamed = self.field(name)

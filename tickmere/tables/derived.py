@@ -10,21 +10,29 @@ from pyspark.sql import functions as F
 
 from tickmere.operators import totals
 from tickmere.tables.errors import NoSuchVersion
-from tickmere.tables.ledger import APPEND, Batch
+from tickmere.tables.ledger import APPEND, REPLACE, Batch, Ledger
+from tickmere.tables.maintenance import tidy
 from tickmere.tables.table import Table
 
+# A follower commits under this writer name, with the step of the source's history as batch number.
+# Steps only ever rise, so it also follows the source through rollbacks.
+_FOLLOWER = "source-step"
+
 log = logging.getLogger(__name__)
 
 
+def _position(follower: Table, source: Ledger) -> tuple[int, int | None]:
+    """The last step that a follower took, 0 for none, and its version unless that has expired."""
+    step_no = follower.ledger.progress.get(_FOLLOWER, 0)
+    return step_no, next((step.version_no for step in source.history if step.number == step_no), None)
+
+
 class Summary:
-    """A stored row count and sums per group of a source table.
+    """A stored row count and sums per group of a source table. Each refresh is one version of it.
 
-    Each refresh is one version of the summary's own table. Its batch number is the step of the
-    source's history that it shows, so it also follows the source through rollbacks.
+    ``sums`` maps each output name to the column that it adds up.
     """
 
-    _WRITER = "source-step"
-
     def __init__(
         self, source: Table, path: str, dimensions: Sequence[str], count_as: str, sums: Mapping[str, str]
     ) -> None:
@@ -38,16 +46,17 @@ class Summary:
     def refresh(self) -> bool:
         """Catch up with the source; false if there was nothing to do."""
         source, own = self.source.ledger, self.table.ledger
-        batch = Batch(self._WRITER, source.history[-1].number) if source.history else None
-        if batch is None or own.has_batch(batch):
+        step_no, shown = _position(self.table, source)
+        if not source.history or source.history[-1].number == step_no:
             return False
-        last_step = own.progress.get(self._WRITER)
-        shown = next((step.version_no for step in source.history if step.number == last_step), None)
-        if shown is None and last_step is not None:
+        if step_no and shown is None:
             log.warning("the version that %s shows has expired; summarizing afresh", self.table.path)
-        state = self._fold(None if shown is None else self.table.read(), self.source.changes(shown, source.current))
-        (load,) = self.table.stage(state)
-        return self.table.commit(load, batch=batch, replaces=own.loads_of(own.current)) is not None
+        previous = None if shown is None else self.table.read(own.current)
+        (load,) = self.table.stage(self._fold(previous, self.source.changes(shown, source.current)))
+        batch = Batch(_FOLLOWER, source.history[-1].number)
+        self.table.commit(load, batch=batch, replaces=own.loads_of(own.current))
+        tidy(self.table)
+        return True
 
     def read(self) -> DataFrame:
         """The summary as of its last refresh."""
@@ -55,39 +64,48 @@ class Summary:
 
     def read_history(self) -> DataFrame:
         """The summary after each retained refresh, numbered by ``version_no``."""
-        states = self.table.read_versions([field.name for field in self.table.definition.fields])
+        states = self.table.read_versions(self.table.columns)
         return totals.report(states, ["version_no", *self._dimensions], self._count_as, self._sums)
 
 
 class Changelog:
     """An append-only table of a source table's changes, for readers downstream.
 
-    Each row has the ``step_no`` of the source's history that caused it, and the ``batch_no`` that the
-    writer gave that commit, if any. Replaying the rows in step order gives the source's current rows.
+    Each row has the ``step_no`` of the source's history that it leads to, and the ``batch_no`` that the
+    writer gave that commit, if any. Replaying the rows in step order gives the source's rows. With
+    ``at_compactions``, changes are published only when the source is compacted: later, but fewer and
+    cheaper, as all writes to a key in between count as one.
     """
 
-    _WRITER = "source-step"
-
-    def __init__(self, source: Table, path: str) -> None:
-        self.source = source
+    def __init__(self, source: Table, path: str, at_compactions: bool = False) -> None:
+        self.source, self._at_compactions = source, at_compactions
         self.table = Table.create(source.spark, path, self._rows(None, None, 0, None).schema, exist_ok=True)
 
     def _rows(self, start: int | None, end: int | None, step_no: int, batch: Batch | None) -> DataFrame:
-        batch_no = F.lit(batch and batch.number).cast("long")
-        return self.source.changes(start, end).select(F.lit(step_no).alias("step_no"), batch_no.alias("batch_no"), "*")
+        batch_no = f"bigint({'NULL' if batch is None else batch.number}) AS batch_no"
+        return self.source.changes(start, end).selectExpr(f"{step_no} AS step_no", batch_no, "*")
+
+    def _append(self, rows: DataFrame, step_no: int) -> None:
+        """Columns that are new in the source are added; those it no longer has read null."""
+        known = self.table.columns
+        for field in rows.schema:
+            if field.name not in known:
+                self.table.add_column(field.name, field.dataType)
+        gone = {name: F.lit(None) for name in known if name not in rows.columns}
+        self.table.insert(rows.withColumns(gone), batch=Batch(_FOLLOWER, step_no))
+        tidy(self.table)
 
     def refresh(self) -> int:
-        """Append the changes of every step not published yet, one version each; gives their number."""
+        """Publish every step that is due, one version each; gives their number."""
         source = self.source.ledger
-        last_step = self.table.ledger.progress.get(self._WRITER, 0)
-        shown = next((step.version_no for step in source.history if step.number == last_step), None)
-        if shown is None and last_step:
+        step_no, shown = _position(self.table, source)
+        if step_no and shown is None:
             raise NoSuchVersion(f"{self.table.path} fell behind: the version that it last showed has expired")
-        pending = [step for step in source.history if step.number > last_step]
-        for step in pending:
-            version = source.version(step.version_no)
+        due = [(step.number, source.version(step.version_no)) for step in source.history if step.number > step_no]
+        if self._at_compactions:
+            due = [(number, version) for number, version in due if version.operation == REPLACE]
+        for number, version in due:
             is_write = version.operation == APPEND and version.parent == shown
-            rows = self._rows(shown, step.version_no, step.number, version.batch if is_write else None)
-            self.table.insert(rows, batch=Batch(self._WRITER, step.number))
-            shown = step.version_no
-        return len(pending)
+            self._append(self._rows(shown, version.number, number, version.batch if is_write else None), number)
+            shown = version.number
+        return len(due)

@@ -113,7 +113,7 @@ def partitions(table: Table) -> DataFrame:
     names = _partition_columns(table)
     return (
         _rows_per_file(table, names)
-        .groupBy(*map(column, names))
+        .groupBy(*map(identifier, names))
         .agg(
             F.sum("_rows").alias("record_count"),
             F.max("_version_no").alias("last_version_no"),
@@ -149,8 +149,11 @@ def buckets(table: Table) -> DataFrame:
     )
 
 
-def commits(table: Table, partition_column: str) -> DataFrame:
-    """What each commit with stored rows wrote: rows, files, bytes and the range of partitions touched."""
+def commits(table: Table) -> DataFrame:
+    """What each commit with stored rows wrote: rows, files, bytes and its range of the first partition column."""
+    partition_column = next(iter(_partition_columns(table)), None)
+    if partition_column is None:
+        raise DefinitionError("the table has no partition column; its versions tell the rest")
     value = column(partition_column)
     contains_null = F.bool_or(value.isNull())
     return (

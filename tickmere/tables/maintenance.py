@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickmere import storage
 from tickmere.functions.clock import time_literal, utc_now
-from tickmere.functions.names import column
+from tickmere.functions.names import identifier
 from tickmere.session import session_with, small_frame
 from tickmere.sources.files import list_files
 from tickmere.tables import folders
@@ -28,6 +28,7 @@ from tickmere.tables.table import Table
 from tickmere.tables.writing import SEQUENCE, write_loads
 
 TARGET_FILE_BYTES = 256 << 20
+MAX_LOADS = 32
 ORPHAN_AGE = timedelta(days=3)
 
 # Where an interrupted Spark write leaves its files. Listings skip these folders unless they are named.
@@ -59,8 +60,8 @@ def rewrite(
     definition = table.definition
     sized = session_with(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)})
     names = [field.stored_name for field in definition.fields] + list(SEQUENCE if definition.key else ())
-    rows = LoadReader(sized, table.path, definition).merged_rows(loads)
-    (load,) = write_loads(table.path, definition, rows.select(*map(column, names), F.lit(0).alias(folders.LOAD_NO)), 1)
+    rows = LoadReader(sized, table.path, definition).merged_rows(loads).select(*map(identifier, names))
+    (load,) = write_loads(table.path, definition, rows.withColumn(folders.LOAD_NO, F.lit(0)), load_count=1)
     epochs = [epoch for old in loads for epoch in old.epochs] or [0]
     return table.commit(replace(load, epochs=(min(epochs), max(epochs))), at, replaces=loads)
 
@@ -113,7 +114,7 @@ def _remove_load(table: Table, folder: str) -> bool:
     return True
 
 
-def _expire(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expiry:
+def _forget(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expiry:
     before, after = table.amend(lambda ledger: ledger.without_versions([v.number for v in choose(ledger)]))
     retained, needed = {version.number for version in after.versions}, set(after.loads)
     removed = {load: _remove_load(table, load.folder) for load in before.loads if load not in needed}
@@ -126,7 +127,7 @@ def _expire(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expi
 
 def expire_versions(table: Table, older_than: datetime = datetime.max) -> Expiry:
     """Expire the versions committed strictly before a time, by default all. The current one always stays."""
-    return _expire(table, lambda ledger: (v for v in ledger.versions if v.committed_at < older_than))
+    return _forget(table, lambda ledger: (v for v in ledger.versions if v.committed_at < older_than))
 
 
 def apply_retention(table: Table, now: datetime | None = None) -> Expiry:
@@ -141,7 +142,18 @@ def apply_retention(table: Table, now: datetime | None = None) -> Expiry:
         optional = newest_first[rule.min_versions : rule.max_versions]
         return [version for version in optional if version.committed_at < oldest] + newest_first[rule.max_versions :]
 
-    return _expire(table, outdated)
+    return _forget(table, outdated)
+
+
+def expire(table: Table, older_than: datetime | None = None) -> Expiry:
+    """Expire by a time if one is given, and otherwise by the table's retention setting."""
+    return apply_retention(table) if older_than is None else expire_versions(table, older_than)
+
+
+def tidy(table: Table, max_loads: int = MAX_LOADS) -> None:
+    """The light upkeep that a writer runs after each commit. Most times there is nothing to do."""
+    merge_small_loads(table, max_loads)
+    apply_retention(table)
 
 
 def _unused_files(table: Table) -> DataFrame:
@@ -183,8 +195,5 @@ def maintain(
     rows as they were, so the table stays readable and a stopped run can simply be started again.
     """
     compact(table, full)
-    if expire_before is None:
-        apply_retention(table)
-    else:
-        expire_versions(table, expire_before)
+    expire(table, expire_before)
     return remove_orphans(table, orphan_age, dry_run=False)

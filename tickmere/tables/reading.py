@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,8 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.functions.names import column, identifier
-from tickmere.operators.keyed import latest_per_key
+from tickmere.functions.names import column, identifier, string_literal
+from tickmere.operators.keyed import key_probe, latest_per_key
 from tickmere.session import small_frame
 from tickmere.storage import literal_pattern
 from tickmere.tables import folders
@@ -124,12 +123,8 @@ class LoadReader:
         return kept.union(_filtered(rest, filters))
 
     def _against(self, rows: DataFrame, rivals: DataFrame, how: str, *conditions: Column) -> DataFrame:
-        key = self.definition.key
-        rivals = rivals.select(
-            *(column(name).alias(f"_rival_{name}") for name in key), F.struct(*SEQUENCE).alias("_rival_sequence")
-        )
-        equal = operator.eq if len(key) == 1 else Column.eqNullSafe
-        return rows.join(rivals, [*(equal(column(name), F.col(f"_rival_{name}")) for name in key), *conditions], how)
+        rivals, same_key = key_probe(rivals, self.definition.key, F.struct(*SEQUENCE).alias("_rival_sequence"))
+        return rows.join(rivals, [same_key, *conditions], how)
 
     def rows_per_state(
         self, states: Mapping[str, Sequence[Load]], row: Column, only_disputed: bool = False
@@ -149,10 +144,11 @@ class LoadReader:
             rows = self.stored_rows(every)
 
         def latest_in(loads: Sequence[Load]) -> Column:
-            return F.max_by(row, F.when(F.col("_load").isin([load.folder for load in loads]), F.struct(*SEQUENCE)))
+            inside = ", ".join(string_literal(load.folder) for load in loads) or "NULL"
+            return F.max_by(row, F.expr(f"CASE WHEN _load IN ({inside}) THEN struct({', '.join(SEQUENCE)}) END"))
 
         latest = (latest_in(loads).alias(name) for name, loads in states.items())
-        return rows.groupBy(*map(column, self.definition.key)).agg(*latest).select(*states)
+        return rows.groupBy(*map(identifier, self.definition.key)).agg(*latest).select(*states)
 
     def rows_by_version(self, versions: Mapping[int, Sequence[Load]], row: Column) -> DataFrame:
         """``version_no`` and ``row`` for every row of every version, from one scan."""

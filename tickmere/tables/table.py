@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tickmere import storage
 from tickmere.functions.clock import time_literal, utc_now
-from tickmere.functions.names import column
+from tickmere.functions.names import identifier
 from tickmere.operators import keyed
 from tickmere.session import tune
 from tickmere.tables import writing
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 def _named(fields: Sequence[Field]) -> list[Column]:
-    return [column(field.stored_name).alias(field.name) for field in fields]
+    return [F.expr(f"{identifier(field.stored_name)} AS {identifier(field.name)}") for field in fields]
 
 
 def _literal(value: object, type_ddl: str) -> Column:
@@ -91,6 +91,10 @@ class Table:
     def definition(self) -> Definition:
         return self.ledger.definition
 
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.definition.fields]
+
     @property
     def current_version(self) -> int | None:
         return self.ledger.current
@@ -103,7 +107,9 @@ class Table:
         for _ in range(_SAVE_ATTEMPTS):
             number, before = self._documents.latest()
             after = change(before)
-            if after is before or self._documents.save(number + 1, after):
+            if after is before:
+                return before, after
+            if self._documents.save(number + 1, after):
                 if self._on_change:
                     self._on_change(self)
                 return before, after
@@ -168,18 +174,6 @@ class Table:
         )
         return reduce(DataFrame.union, sides)
 
-    def outcomes(self, version: int) -> DataFrame:
-        """A keyed version's rows, each with what that commit did to it as ``outcome``."""
-        ledger = self.ledger
-        if not ledger.definition.key:
-            raise DefinitionError("outcomes need a key")
-        commit = ledger.version(version)
-        states = {"_old": ledger.loads_of(commit.parent), "_new": ledger.loads_of(version)}
-        row = F.struct(*_named(ledger.definition.fields)).alias("row")
-        written = (F.col("_load") == commit.added).alias("written")
-        pairs = self.reader(ledger).rows_per_state(states, F.struct(row, written))
-        return keyed.merge_outcomes(pairs, F.col("_old.row"), F.col("_new.row"), F.col("_new.written"))
-
     def stage(
         self,
         rows: DataFrame,
@@ -228,6 +222,19 @@ class Table:
             return None
         return self.commit(self.stage(rows, order_by)[0], at, batch)
 
+    def merge(self, rows: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+        """Upsert rows as one version; gives the whole table with each row's ``outcome``.
+
+        Only the new rows are written. The stored ones are read only if the result is.
+        """
+        if not self.definition.key:
+            raise DefinitionError("only a table with a key can merge")
+        version, ledger = self.insert(rows, order_by), self.ledger
+        added = [load for load in ledger.loads if load.folder == version.added]
+        reader, fields = self.reader(ledger), _named(ledger.definition.fields)
+        stored, incoming = reader.merged_rows(ledger.loads_of(version.parent)), reader.stored_rows(added)
+        return keyed.merge_outcomes(stored.select(*fields), incoming.select(*fields), ledger.definition.key_names)
+
     def version_at(self, moment: datetime) -> int:
         """The latest ancestor of the current version that was committed at or before a time."""
         ledger = self.ledger
@@ -243,10 +250,10 @@ class Table:
     def _redefine(self, change: Callable[[Definition], Definition]) -> None:
         self.amend(lambda ledger: replace(ledger, definition=change(ledger.definition)))
 
-    def add_column(self, name: str, type_ddl: str) -> None:
+    def add_column(self, name: str, data_type: DataType | str) -> None:
         """Add a last column. Old rows read null, even if a dropped column once had this name."""
-        type_name = DataType.fromDDL(type_ddl).simpleString()
-        self._redefine(lambda definition: definition.with_column(name, type_name))
+        declared = DataType.fromDDL(data_type) if isinstance(data_type, str) else data_type
+        self._redefine(lambda definition: definition.with_column(name, declared))
 
     def rename_column(self, name: str, new_name: str) -> None:
         self._redefine(lambda definition: definition.with_column_renamed(name, new_name))

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import operator
 import time
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickmere import storage
-from tickmere.functions.names import column
-from tickmere.operators.keyed import has_key, latest_per_key
+from tickmere.functions.names import column, identifier
+from tickmere.operators.keyed import has_key
 from tickmere.tables import folders
 from tickmere.tables.definition import Definition
 from tickmere.tables.folders import LOAD_NO, WRITE_ID
@@ -21,62 +19,79 @@ from tickmere.tables.ledger import Load
 
 # Stored with every row of a keyed table; of two rows with one key, the greater sequence wins.
 SEQUENCE = ("_epoch", "_position", "_tiebreak")
+_SKIPPED = "_skipped"
 
 
-def _count_per_load(condition: Column, load_count: int) -> Column:
-    return F.array(*(F.count_if(condition & (column(LOAD_NO) == number)) for number in range(load_count)))
+def _sum_per_load(amount: str, load_count: int, name: str) -> Column:
+    sums = (f"coalesce(sum(if(`{LOAD_NO}` = {number}, bigint({amount}), 0)), 0)" for number in range(load_count))
+    return F.expr(f"array({', '.join(sums)}) AS {name}")
+
+
+def _rebalanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Gather each folder's rows into few tasks, yet split a hot folder over many.
+
+    The shuffle starts finer than the tasks will be, so that two large folders seldom share a piece.
+    """
+    spark = rows.sparkSession
+    pieces = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return rows.hint("rebalance", pieces, *map(identifier, by))
 
 
 def write_loads(table_path: str, definition: Definition, stored: DataFrame, load_count: int) -> list[Load]:
     """Write rows that have their stored names and a load number into a new folder per load.
 
-    The rebalance gathers each partition into few files, yet splits a hot one over many tasks.
-    Rows are counted after the shuffle, where Spark counts a retried task only once.
+    A row with ``_skipped`` above zero is not written but stands for that many skipped ones. All counting
+    happens after the shuffle, where Spark counts a retried task only once. Files are sorted by key, so
+    that Parquet's statistics narrow a lookup to one page of each.
     """
-    spark = stored.sparkSession
     layout = definition.layouts[-1]
     levels = {folders.level_name(level): folders.folder_value(level, column(level.column)) for level in layout}
-    by_value = [column(folders.level_name(level)) for level in layout if not level.buckets]
-    too_long = reduce(operator.or_, (value == folders.TOO_LONG for value in by_value), F.lit(False))
+    by_value = [identifier(folders.level_name(level)) for level in layout if not level.buckets]
+    skipped = _SKIPPED if _SKIPPED in stored.columns else "0"
+    amounts = {
+        "rows": f"{skipped} = 0",
+        "skipped": skipped,
+        "long_values": f"{skipped} = 0 AND '{folders.TOO_LONG}' IN ({', '.join(by_value) or 'NULL'})",
+    }
 
-    folder = storage.new_folder(spark, folders.data_folder(table_path), f"{WRITE_ID}=")
     counted = Observation()
-    (
-        stored.withColumns(levels)
-        .hint("rebalance", *map(column, [LOAD_NO, *levels]))
-        .observe(
-            counted,
-            F.count("*").alias("total"),
-            _count_per_load(F.lit(True), load_count).alias("rows"),
-            _count_per_load(too_long, load_count).alias("long_values"),
-        )
-        .sortWithinPartitions(*map(column, [LOAD_NO, *levels, *definition.key]))
-        .write.partitionBy(LOAD_NO, *levels)
-        .mode("append")
-        .parquet(folder)
+    strays = F.expr(f"count_if((`{LOAD_NO}` >= 0 AND `{LOAD_NO}` < {load_count}) IS NOT TRUE) AS strays")
+    arranged = (
+        _rebalanced(stored.withColumns(levels), [LOAD_NO, *levels])
+        .observe(counted, strays, *(_sum_per_load(amount, load_count, name) for name, amount in amounts.items()))
+        .where(f"{skipped} = 0")
+        .drop(_SKIPPED)
+        .sortWithinPartitions(*map(identifier, [LOAD_NO, *levels, *definition.key]))
     )
+    folder = storage.new_folder(stored.sparkSession, folders.data_folder(table_path), f"{WRITE_ID}=")
+    storage.writer(arranged, folder).partitionBy(LOAD_NO, *levels).save()
     counts = counted.get
-    if sum(counts["rows"]) != counts["total"]:
+    if counts["strays"]:
         raise ValueError(f"every row needs a load number from 0 to {load_count - 1}")
 
-    loads = []
-    for number, (rows, long_values) in enumerate(zip(counts["rows"], counts["long_values"])):
-        storage.own_subfolder(folder, f"{LOAD_NO}={number}")
-        name = f"{folder.rpartition('/')[2]}/{LOAD_NO}={number}"
-        loads.append(Load(name, rows, len(definition.schemas), len(definition.layouts), long_values=long_values > 0))
-    return loads
+    return [
+        Load(
+            storage.own_subfolder(folder, f"{LOAD_NO}={number}").removeprefix(f"{folders.data_folder(table_path)}/"),
+            rows=counts["rows"][number],
+            schema_no=len(definition.schemas),
+            layout_no=len(definition.layouts),
+            skipped_rows=counts["skipped"][number],
+            long_values=counts["long_values"][number] > 0,
+        )
+        for number in range(load_count)
+    ]
 
 
-def _as_stored(definition: Definition, load_no: Column) -> list[Column]:
-    fields = [column(field.name).cast(field.type).alias(field.stored_name) for field in definition.fields]
-    return [*fields, load_no.cast("int").alias(LOAD_NO)]
+def _as_stored(definition: Definition, rows: DataFrame, load_no: Column, *extra_sql: str) -> DataFrame:
+    fields = (f"CAST({identifier(f.name)} AS {f.type}) AS {identifier(f.stored_name)}" for f in definition.fields)
+    return rows.withColumn(LOAD_NO, load_no).selectExpr(*fields, f"int(`{LOAD_NO}`) AS `{LOAD_NO}`", *extra_sql)
 
 
 def write_appends(
     table_path: str, definition: Definition, rows: DataFrame, load_no: Column, load_count: int
 ) -> list[Load]:
     """Write every row."""
-    return write_loads(table_path, definition, rows.select(*_as_stored(definition, load_no)), load_count)
+    return write_loads(table_path, definition, _as_stored(definition, rows, load_no), load_count)
 
 
 def write_upserts(
@@ -92,26 +107,27 @@ def write_upserts(
     """Write each load's last row per key, skipping and counting the rows without one.
 
     With ``from_log``, ``order_by`` is a position of two integers and is stored with the rows.
-    The count of skipped rows is a task metric: a task that has to be run again adds to it again.
     """
+    key = [identifier(name) for name in definition.key]
+    values = [identifier(field.stored_name) for field in definition.fields if field.stored_name not in definition.key]
+    order = {f"_order{place}": identifier(name) for place, name in enumerate(order_by)} or {"_order0": "0"}
     # The clock only settles a tie between two writers that began from the same version.
-    position = [column(name) for name in order_by] if from_log else [F.lit(time.time_ns()), F.lit(0)]
-    sequence = [value.cast("long").alias(name) for name, value in zip(SEQUENCE[1:], position, strict=True)]
-    order = {f"_order{place}": column(name) for place, name in enumerate(order_by or definition.key_names)}
+    position = [f"_last.{name}" for name in order] if from_log else [time.time_ns(), 0]
+    sequence = zip(SEQUENCE, [f"`{LOAD_NO}` + {first_epoch}L", *position], strict=True)
 
-    counted = Observation()
-    keyed = (
-        rows.select(*_as_stored(definition, load_no), *sequence, *(by.alias(name) for name, by in order.items()))
-        .observe(counted, _count_per_load(~has_key(definition.key), load_count).alias("skipped"))
-        .where(has_key(definition.key))
-    )
+    # One aggregate picks and counts, before the shuffle too: a hot or missing key sends one row per task.
+    last = f"max_by(struct({', '.join([*values, *order])}), struct({', '.join(order)})) AS _last"
     latest = (
-        latest_per_key(keyed, [*definition.key, LOAD_NO], list(order))
-        .drop(*order)
-        .withColumn(SEQUENCE[0], (column(LOAD_NO) + first_epoch).cast("long"))
+        _as_stored(definition, rows, load_no, *(f"{source} AS {name}" for name, source in order.items()))
+        .groupBy(*key, identifier(LOAD_NO))
+        .agg(F.expr(last), F.expr(f"count_if(NOT {has_key(definition.key)}) AS {_SKIPPED}"))
+        .selectExpr(
+            *key,
+            *(f"_last.{value}" for value in values),
+            *(f"bigint({value}) AS {name}" for name, value in sequence),
+            identifier(LOAD_NO),
+            _SKIPPED,
+        )
     )
     loads = write_loads(table_path, definition, latest, load_count)
-    return [
-        replace(load, epochs=(epoch, epoch), skipped_rows=skipped)
-        for epoch, (load, skipped) in enumerate(zip(loads, counted.get["skipped"]), first_epoch)
-    ]
+    return [replace(load, epochs=(epoch, epoch)) for epoch, load in enumerate(loads, first_epoch)]

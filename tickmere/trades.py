@@ -17,7 +17,10 @@ TRADE_TYPES = {
 }
 TRADE_COLUMNS = tuple(TRADE_TYPES)
 TRADE_KEY = ("trade_id",)
+# The columns of a daily load that give the order in which its rows were written.
+ARRIVAL = ("load_date", "write_id")
 TOPIC = "trades"
+DATABASE = "market"
 
 BY_SYMBOL = PartitionField("symbol")
 KEY_BUCKETS = PartitionField("trade_id", buckets=8)
