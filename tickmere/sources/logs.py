@@ -50,7 +50,8 @@ class FileLog:
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         if not storage.exists(spark, str(self.path)):
             return small_frame(spark, [], MESSAGE_SCHEMA)
-        messages = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True).parquet(self._pattern())
+        reader = spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
+        messages = reader.parquet(storage.literal_pattern(str(self.path)))
         return messages if topic is None else messages.where(F.col("topic") == topic)
 
     def stream(self, spark: SparkSession, topic: str, max_rows: int | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ files keep the column too, so that any Parquet reader gets whole rows from them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmere.functions.names import identifier
+from tickmere.storage import literal_pattern
 from tickmere.tables.definition import PartitionField
 
 WRITE_ID, LOAD_NO = "write-id", "load-no"
@@ -24,6 +27,12 @@ def data_folder(table_path: str) -> str:
     return f"{table_path}/data"
 
 
+def load_patterns(table_path: str, load_folders: Sequence[str], partitioned: bool = True) -> list[str]:
+    """Path patterns for some loads. Naming their subfolders lets Spark list several loads in one job."""
+    below = "/*" if partitioned and len(load_folders) > 1 else ""
+    return [literal_pattern(f"{data_folder(table_path)}/{folder}") + below for folder in load_folders]
+
+
 def level_name(level: PartitionField) -> str:
     """The name of a level's folders. The hyphen keeps it apart from every stored column name."""
     return f"bucket-{level.column}" if level.buckets else f"by-{level.column}"

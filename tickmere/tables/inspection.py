@@ -20,8 +20,7 @@ from tickmere.tables.table import Table
 
 def load_files(table: Table, loads: Sequence[Load]) -> DataFrame:
     """A listing of the loads' files, each with its ``load``. No file is opened."""
-    data = literal_pattern(folders.data_folder(table.path))
-    files = list_files(table.spark, [f"{data}/{load.folder}/*" for load in loads if load.rows])
+    files = list_files(table.spark, folders.load_patterns(table.path, [load.folder for load in loads if load.rows]))
     return files.withColumn("load", folders.load_folder_of(F.col("file_path")))
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tickmere.functions.names import column, identifier, string_literal
 from tickmere.operators.keyed import key_probe, latest_per_key
 from tickmere.session import small_frame
-from tickmere.storage import literal_pattern
 from tickmere.tables import folders
 from tickmere.tables.definition import Definition
 from tickmere.tables.folders import LOAD_NO, WRITE_ID
@@ -65,11 +64,9 @@ class LoadReader:
         level_types = {WRITE_ID: "string", LOAD_NO: "int"}
         level_types |= {folders.level_name(level): "int" if level.buckets else "string" for level in layout}
 
-        data = folders.data_folder(self.table_path)
         schema = ", ".join(f"{identifier(name)} {type_ddl}" for name, type_ddl in (types | level_types).items())
-        # Naming the first level of all loads lets Spark list them in one job instead of one job per load.
-        paths = [literal_pattern(f"{data}/{load.folder}") + ("/*" if layout else "") for load in loads]
-        options = {"basePath": data} if paths else {}
+        paths = folders.load_patterns(self.table_path, [load.folder for load in loads], partitioned=bool(layout))
+        options = {"basePath": folders.data_folder(self.table_path)} if paths else {}
         rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
 
         values = {name: identifier(name) for name in types}
