@@ -10,31 +10,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_TYPES = {
-    "text": pa.string(),
-    "long": pa.int64(),
+from tickmere.sources.datasets import SCHEMAS
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
     "date": pa.date32(),
-    "time": pa.timestamp("us"),
-    "bytes": pa.binary(),
-}
-_TRADE = "trade_id:text symbol:text price:double volume:int trade_time:time"
-COLUMNS = {
-    "trade_loads": f"write_id:long load_date:date {_TRADE} exchange:text",
-    "trade_messages": "topic:text log_partition:long log_offset:long logged_at:time msg_key:bytes msg_value:bytes",
-    "trade_corrections": f"correction_id:long {_TRADE}",
-    "manual_entries": "entry_id:long trade_id:text symbol:text price_text:text volume_text:text time_text:text",
-    "consumer_offsets": "commit_id:long group_name:text topic:text log_partition:long next_offset:long "
-    "committed_at:time",
-    "lake_tables": "table_id:long table_name:text table_kind:text table_path:text",
-    "table_snapshots": "snapshot_id:long table_id:long parent_id:long operation:text committed_at:time "
-    "manifest_list:text",
-    "table_history": "history_id:long table_id:long snapshot_id:long made_current_at:time",
-    "manifest_entries": "snapshot_id:long entry_status:text file_path:text symbol:text bucket_no:int "
-    "record_count:long file_size_in_bytes:long lower_price:double upper_price:double",
-    "metadata_files": "file_path:text table_path:text version_no:int body:text",
-    "storage_objects": "object_path:text size_bytes:long modified_at:time",
+    "timestamp_ntz": pa.timestamp("us"),
+    "binary": pa.binary(),
 }
 
 _MONDAY = datetime(2025, 3, 3)
@@ -154,6 +139,6 @@ def write(folder: Path, empty: bool = False, seed: int = 7) -> None:
         **_catalog(pick),
     }
     for name, rows in datasets.items():
-        schema = pa.schema((spec.split(":")[0], _TYPES[spec.split(":")[1]]) for spec in COLUMNS[name].split())
+        schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(",")))
         records = [] if empty else [dict(zip(schema.names, row, strict=True)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")

@@ -61,4 +61,4 @@ def test_a_very_long_chain(spark):
 
 def test_a_cycle_is_an_error(spark):
     with pytest.raises(PythonException, match="cycle"):
-        chain_totals(frame(spark, (1, 2, 0, 1), (2, 1, 0, 1), columns=FOREST), ["weight"])
+        chain_totals(frame(spark, (1, 2, 0, 1), (2, 1, 0, 1), columns=FOREST), ["weight"]).collect()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
 from tests.compare import assert_rows
 from tests.support import COLUMNS, frame, insert, make_table
 from tickmere.tables import NoSuchVersion, Table, maintenance
-from tickmere.tables.derived import Changelog, Summary
+from tickmere.tables.derived import Changelog, DistinctCounts, Summary
 
 NAN, INFINITY = float("nan"), float("inf")
 PRICED = "id string, part string, price double"
@@ -72,3 +74,15 @@ def test_a_changelog_that_fell_behind_an_expiry_says_so(spark, tmp_path):
     maintenance.expire_versions(table)
     with pytest.raises(NoSuchVersion, match="fell behind"):
         changelog.refresh()
+
+
+def test_distinct_counts_need_only_the_new_load(spark, tmp_path):
+    counts = DistinctCounts(spark, str(tmp_path), ["part"], "day", "id")
+    monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
+
+    def load(day, *ids):
+        return frame(spark, *((value, None, day) for value in ids), columns="id string, part string, day date")
+
+    assert counts.add(load(monday, "a", "", None)) == counts.add(load(tuesday, "a", "b")) == 1
+    assert counts.add(load(tuesday, "a", "b")) == 0
+    assert_rows(counts.read("ids"), [(None, monday, 3, 2), (None, tuesday, 5, 3)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -23,19 +24,25 @@ STATED = sorted(name for name, job in JOBS.items() if plans.sql_of(job))
 
 
 @pytest.fixture(scope="module")
-def result(spark, sample_dir):
-    """A job's result on the sample data. Each job runs once."""
-    return functools.cache(lambda name: JOBS[name](spark, sample_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_sample_data(result, sample_dir, name):
-    assert_matches_sql(result(name), plans.sql_of(JOBS[name]), sample_dir)
-
-
+def result(spark, sample_dir, odd_dir, request):
+    """A job's result on the sample or the odd data.
+
+    Each runs once. Small jobs mostly wait, so those that the selected tests need are started four at a time.
+    """
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir}
+    pool = ThreadPoolExecutor(4)
+    started = functools.cache(lambda name, data: pool.submit(JOBS[name], spark, folders[data]))
+    for test in request.session.items:
+        if getattr(test, "function", None) is test_job_matches_its_sql:
+            started(test.callspec.params["name"], test.callspec.params["data"])
+    yield lambda name, data="sample_dir": started(name, data).result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_odd_data(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), plans.sql_of(JOBS[name]), odd_dir)
+def test_job_matches_its_sql(result, request, name, data):
+    assert_matches_sql(result(name, data), plans.sql_of(JOBS[name]), request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize(

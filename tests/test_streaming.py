@@ -14,16 +14,9 @@ from tickmere.operators.charts import Metric
 from tickmere.operators.messages import decode
 from tickmere.operators.offsets import committed_positions
 from tickmere.plans.common import scratch_database
-from tickmere.sources.logs import POSITION, FileLog, from_kafka_records
+from tickmere.sources.logs import OFFSETS_SCHEMA, POSITION, FileLog, from_kafka_records
 from tickmere.streaming.batches import DRAIN, Pace, wait_for
-from tickmere.streaming.ingest import (
-    MAIN_PACE,
-    OFFSETS_SCHEMA,
-    Feed,
-    start_ingest,
-    start_ingest_from,
-    start_trade_ingest,
-)
+from tickmere.streaming.ingest import MAIN_PACE, Feed, start_ingest, start_ingest_from, start_trade_ingest
 from tickmere.streaming.loads import start_daily_changelog
 from tickmere.streaming.publish import publish
 from tickmere.streaming.replay import Replay

@@ -21,10 +21,10 @@ from tickmere.storage import materialize
 def live_entries(history: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Per ``table_id``, the distinct manifest entries that are live in the table's head."""
     chains = current_chains(history, snapshots).select("table_id", "snapshot_id")
-    status = F.col("entry_status")
-    added = entries.where(status == ADDED).drop("entry_status").join(chains, "snapshot_id")
-    deleted = entries.where(status == DELETED).join(chains, "snapshot_id").select("table_id", "file_path").distinct()
-    return added.join(deleted, ["table_id", "file_path"], "left_anti").distinct()
+    on_chain = entries.distinct().join(chains, "snapshot_id")
+    status, file = F.col("entry_status"), ["table_id", "file_path"]
+    deleted = materialize(on_chain.where(status == DELETED).select(*file).distinct())
+    return on_chain.where(status == ADDED).drop("entry_status").join(deleted, file, "left_anti")
 
 
 def with_storage_check(live: DataFrame, objects: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def with_owning_table(objects: DataFrame, tables: DataFrame) -> DataFrame:
     return (
         objects.withColumn("parts", F.split("object_path", "/"))
         .select(*objects.columns, F.posexplode(enclosing).alias("depth", "folder"))
-        .join(owners, "folder")
+        .join(materialize(owners), "folder")
         .groupBy(*objects.columns)
         .agg(F.max_by("table_id", "depth").alias("table_id"))
     )

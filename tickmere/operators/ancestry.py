@@ -59,8 +59,7 @@ def _follow_within_blocks(links: DataFrame, weights: Sequence[str], block_size:
         if held:
             yield from follow(pa.Table.from_batches(held))
 
-    neighbours = links.repartitionByRange("near", "node").sortWithinPartitions("near", "node")
-    return neighbours.mapInArrow(by_block, links.schema.toNullable())
+    return links.sortWithinPartitions("near", "node").mapInArrow(by_block, links.schema.toNullable())
 
 
 def _follow_one_link(links: DataFrame, targets: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -81,16 +80,17 @@ def chain_totals(forest: DataFrame, weights: Sequence[str], block_size: int = NO
     links = forest.withColumns({"root": F.col("node"), **{name: F.col(name).cast("long") for name in weights}})
     levels = []
     for _ in range(_MAX_HALVINGS):
-        level = materialize(_follow_within_blocks(links, weights, block_size))
+        level = materialize(_follow_within_blocks(links.repartitionByRange("near", "node"), weights, block_size))
         levels.append(level)
-        entries = level.join(level.select(F.col("parent").alias("node")).distinct(), "node", "left_semi")
-        if entries.isEmpty():
+        entries = materialize(level.join(level.select(F.col("parent").alias("node")).distinct(), "node", "left_semi"))
+        if entries.count() <= block_size:
             break
         links = _follow_one_link(entries, entries, weights)
     else:
         raise ValueError(_CYCLE)
 
-    totals = levels.pop()
+    # The nodes that are left fit into one block, which settles all their links.
+    totals = _follow_within_blocks(entries.coalesce(1), weights, block_size)
     while levels:
         totals = _follow_one_link(levels.pop(), totals, weights)
     return totals.drop("parent", "near")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmere.functions.clock import time_literal
 from tickmere.functions.names import column
+from tickmere.storage import materialize
 
 # With this many rows of its own, a series trusts its own rhythm as much as the common one.
 PRIOR_ROWS = 2_000
@@ -23,16 +24,13 @@ def hourly_forecast(rows: DataFrame, series: str, time: str, learn_from: datetim
     """
     moment, start = column(time), time_literal(day)
     in_range = (moment >= time_literal(learn_from)) & (moment < time_literal(day + timedelta(days=1)))
-    counts = (
+    counts = materialize(
         rows.where(column(series).isNotNull() & in_range)
         .groupBy(column(series), F.hour(moment).alias("hour"))
         .agg(F.count_if(moment < start).alias("seen"), F.count_if(moment >= start).alias("actual"))
     )
-    rhythm = (
-        counts.groupBy("hour")
-        .agg(F.sum("seen").alias("seen"))
-        .select("hour", F.try_divide("seen", F.sum("seen").over(Window.partitionBy())).alias("common_share"))
-    )
+    everything = counts.agg(F.sum("seen")).scalar()
+    rhythm = counts.groupBy("hour").agg(F.try_divide(F.sum("seen"), everything).alias("common_share"))
     hours = (
         counts.groupBy(column(series))
         .agg(F.sum("seen").alias("total"))

@@ -17,13 +17,15 @@ from tickmere.storage import materialize
 POSITIONS_PER_PIECE = 1 << 18
 
 
-def sort_across_tasks(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+def sort_across_tasks(rows: DataFrame, order_by: Sequence[str | Column], max_tasks: int | None = None) -> DataFrame:
     """A total sort in which even a mass of rows with one sort key is spread over tasks.
 
     Ties are cut by the input partition, which a retried task sees just as the first attempt did.
     """
     tagged = rows.withColumn("_source", F.spark_partition_id())
-    return tagged.repartitionByRange(*order_by, "_source").sortWithinPartitions(*order_by).drop("_source")
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = [max_tasks] if max_tasks is not None and usual > max_tasks else []
+    return tagged.repartitionByRange(*tasks, *order_by, "_source").sortWithinPartitions(*order_by).drop("_source")
 
 
 def number_rows(

@@ -11,7 +11,7 @@ from tickmere.operators import estimates
 from tickmere.operators.forecast import hourly_forecast
 from tickmere.plans.common import trade_loads
 from tickmere.storage import scratch_folder
-from tickmere.tables import Table
+from tickmere.tables.derived import DistinctCounts
 
 PRICE_PERCENTS = (5, 25, 50, 75, 95)
 HOT_SHARE = 1 / 1000
@@ -22,10 +22,9 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One sketch per symbol and load is stored, so a new load needs only those and its own rows.
     """
-    sketches = estimates.distinct_sketches(trade_loads(spark, data_dir), ["symbol", "load_date"], "trade_id")
-    stored = Table.create(spark, scratch_folder(spark, "sketches"), sketches.schema)
-    stored.insert(sketches)
-    return estimates.running_distinct(stored.read(), ["symbol"], "load_date", "distinct_trades")
+    counts = DistinctCounts(spark, scratch_folder(spark, "sketches"), ["symbol"], "load_date", "trade_id")
+    counts.add(trade_loads(spark, data_dir))
+    return counts.read("distinct_trades")
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

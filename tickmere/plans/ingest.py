@@ -32,10 +32,10 @@ from tickmere.plans.common import (
 )
 from tickmere.plans.sql_parts import DECODED, LAST_MESSAGES, TRADE, VOLUME, last_writes
 from tickmere.sources.datasets import read_dataset
-from tickmere.sources.logs import POSITION, Log
+from tickmere.sources.logs import OFFSETS_SCHEMA, POSITION, Log
 from tickmere.storage import scratch_folder
 from tickmere.streaming.batches import DRAIN, ON_ARRIVAL, Pace, running, wait_for
-from tickmere.streaming.ingest import OFFSETS_SCHEMA, Feed, start_ingest, start_ingest_from, start_trade_ingest
+from tickmere.streaming.ingest import Feed, start_ingest, start_ingest_from, start_trade_ingest
 from tickmere.streaming.replay import Replay
 from tickmere.tables import Batch, Table, maintenance
 from tickmere.trades import ARRIVAL, TOPIC, TRADE_COLUMNS

@@ -17,6 +17,8 @@ from tickmere.storage import literal_pattern, materialize, writer
 # The short name "avro" needs an extra package; the class itself ships with Spark.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 _DOCUMENTS_PER_TASK = 10_000
+# Spark pads task numbers in file names to five digits.
+_TASKS_WITH_SORTABLE_NAMES = 100_000
 
 
 def list_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
@@ -95,7 +97,8 @@ def read_json_documents(spark: SparkSession, pattern: str) -> DataFrame:
 
 def write_sorted(rows: DataFrame, order_by: Sequence[str | Column], columns: Sequence[Column], folder: str) -> None:
     """Export some columns as Parquet files that give one total order when read in name order."""
-    sort_across_tasks(rows, order_by).select(*columns).write.option("maxRecordsPerFile", 0).parquet(folder)
+    ordered = sort_across_tasks(rows, order_by, _TASKS_WITH_SORTABLE_NAMES)
+    ordered.select(*columns).write.option("maxRecordsPerFile", 0).parquet(folder)
 
 
 def read_in_name_order(spark: SparkSession, folder: str) -> DataFrame:

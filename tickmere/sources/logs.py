@@ -16,6 +16,11 @@ from tickmere.session import small_frame
 MESSAGE_SCHEMA = (
     "topic string, log_partition bigint, log_offset bigint, logged_at timestamp_ntz, msg_key binary, msg_value binary"
 )
+# A position that a group of readers committed.
+OFFSETS_SCHEMA = (
+    "commit_id bigint, group_name string, topic string, log_partition bigint, next_offset bigint, "
+    "committed_at timestamp_ntz"
+)
 POSITION = ("log_partition", "log_offset")
 # Of two messages about one key, the one that is greater in these columns is the later.
 LOG_ORDER = ("log_offset", "log_partition")

@@ -22,10 +22,6 @@ from tickmere.tables import Batch, Catalog, Table
 
 EVENT_TIME = "_event_time"
 MAIN_PACE = Pace(interval=timedelta(seconds=30), max_rows=None)
-OFFSETS_SCHEMA = (
-    "commit_id bigint, group_name string, topic string, log_partition bigint, next_offset bigint, "
-    "committed_at timestamp_ntz"
-)
 
 
 @dataclass(frozen=True)
@@ -139,7 +135,7 @@ def start_ingest_from(
     """Take over from a reader that left no checkpoint, only a ``next_offset`` per topic and partition.
 
     The positions count on the first start only; from then on the new checkpoint does. After each
-    batch the offsets reached are appended to ``offsets``, a table in :data:`OFFSETS_SCHEMA`.
+    batch the offsets reached are appended to ``offsets``, a table in the log's ``OFFSETS_SCHEMA``.
     """
     fields, store_rows, store_offsets = _message_fields(table), TableSink(table), TableSink(offsets)
 

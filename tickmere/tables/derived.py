@@ -1,16 +1,17 @@
-"""Tables that follow another table by reading only its changes. Refreshing twice changes nothing."""
+"""Tables that are kept up to date from new rows and changes alone. Refreshing twice changes nothing."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.operators import totals
+from tickmere.operators import estimates, totals
 from tickmere.tables.errors import NoSuchVersion
 from tickmere.tables.ledger import APPEND, REPLACE, Batch, Ledger
+from tickmere.tables.loading import load_daily
 from tickmere.tables.maintenance import tidy
 from tickmere.tables.table import Table
 
@@ -109,3 +110,21 @@ class Changelog:
             self._append(self._rows(shown, version.number, number, version.batch if is_write else None), number)
             shown = version.number
         return len(due)
+
+
+class DistinctCounts:
+    """Running estimates of a column's distinct values per group, from one stored sketch per group and day."""
+
+    def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str], day: str, value: str) -> None:
+        self._spark, self._path, self._group_by, self._day, self._value = spark, path, group_by, day, value
+
+    def add(self, rows: DataFrame) -> int:
+        """Sketch the days of some loads that are not stored yet; gives their number."""
+        sketches = estimates.distinct_sketches(rows, [*self._group_by, self._day], self._value)
+        table = Table.create(self._spark, self._path, sketches.schema, exist_ok=True)
+        return len(load_daily(table, sketches, self._day))
+
+    def read(self, name: str) -> DataFrame:
+        """Per group and day, the exact ``row_count`` and, as ``name``, the estimate up to that day."""
+        sketches = Table.open(self._spark, self._path).read()
+        return estimates.running_distinct(sketches, self._group_by, self._day, name)

@@ -9,13 +9,14 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmere.functions.names import column
+from tickmere.functions.names import column, identifier
 from tickmere.operators.quality import convert_typed_text
 from tickmere.session import concurrently
 from tickmere.tables.ledger import Batch, Load, Version
 from tickmere.tables.table import Table
 
 _FIRST_DAY = date(1970, 1, 1)
+_DAYS_PER_JOB = 31
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +25,8 @@ def stage_periods(
     table: Table, rows: DataFrame, day: str, cuts: Sequence[date], order_by: Sequence[str] = ()
 ) -> list[Load]:
     """Stage, in one pass, a load of the rows before the first cut and one from each cut on."""
-    period = sum(((column(day) >= F.lit(cut)).cast("int") for cut in cuts), F.lit(0))
-    return table.stage(rows, order_by, period, len(cuts) + 1)
+    period = " + ".join(["0", *(f"int({identifier(day)} >= DATE '{cut}')" for cut in cuts)])
+    return table.stage(rows, order_by, F.expr(period), len(cuts) + 1)
 
 
 def load_daily(
@@ -36,26 +37,28 @@ def load_daily(
     writer: str = "daily-load",
     backdated: bool = False,
 ) -> list[Version]:
-    """Commit one version per ``day``, ascending, from a single write job.
+    """Commit one version per ``day``, ascending. One write job takes up to a month of days.
 
     The day, counted from 1970, is the batch number, so days that ``writer`` has loaded before are
     left out and an interrupted run can be repeated. ``backdated`` gives each version the midnight
     that ends its day as commit time, so that time travel works over history that was loaded late.
     """
-    ledger, day_no = table.ledger, F.unix_date(column(day))
-    present = [number for (number,) in rows.select(day_no).distinct().collect()]
+
+    def batch_of(loaded: date) -> Batch:
+        return Batch(writer, (loaded - _FIRST_DAY).days)
+
+    ledger, present = table.ledger, [value for (value,) in rows.select(column(day)).distinct().collect()]
     if None in present:
         raise ValueError(f"every row needs a {day}")
-    days = [number for number in sorted(present) if not ledger.has_batch(Batch(writer, number))]
-    if not days:
-        return []
+    due = [loaded for loaded in sorted(present) if not ledger.has_batch(batch_of(loaded))]
 
-    fresh = rows.where(column(day) >= F.lit(_FIRST_DAY + timedelta(days[0])))
-    staged = table.stage(fresh, order_by, F.array_position(F.lit(days), day_no) - 1, len(days))
     versions = []
-    for number, load in zip(days, staged):
-        day_end = datetime.combine(_FIRST_DAY + timedelta(number + 1), time())
-        versions.append(table.commit(load, day_end if backdated else None, Batch(writer, number)))
+    for start in range(0, len(due), _DAYS_PER_JOB):
+        days = due[start : start + _DAYS_PER_JOB]
+        chosen = rows.where(column(day).between(days[0].isoformat(), days[-1].isoformat()))
+        for loaded, load in zip(days, stage_periods(table, chosen, day, days[1:], order_by)):
+            day_end = datetime.combine(loaded + timedelta(days=1), time())
+            versions.append(table.commit(load, day_end if backdated else None, batch_of(loaded)))
     return [version for version in versions if version]
 
 

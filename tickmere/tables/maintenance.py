@@ -117,7 +117,7 @@ def _remove_load(table: Table, folder: str) -> bool:
 def _forget(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expiry:
     before, after = table.amend(lambda ledger: ledger.without_versions([v.number for v in choose(ledger)]))
     retained, needed = {version.number for version in after.versions}, set(after.loads)
-    removed = {load: _remove_load(table, load.folder) for load in before.loads if load not in needed}
+    removed = {load: _remove_load(table, load.folder) or not load.rows for load in before.loads if load not in needed}
     left = tuple(load for load, gone in removed.items() if not gone)
     if left:
         log.warning("%d unneeded loads of %s stem from earlier runs and stay as orphans", len(left), table.path)

@@ -13,7 +13,7 @@ from tickmere import storage
 from tickmere.functions.names import column, identifier
 from tickmere.operators.keyed import has_key
 from tickmere.tables import folders
-from tickmere.tables.definition import Definition
+from tickmere.tables.definition import Definition, PartitionField
 from tickmere.tables.folders import LOAD_NO, WRITE_ID
 from tickmere.tables.ledger import Load
 
@@ -22,9 +22,18 @@ SEQUENCE = ("_epoch", "_position", "_tiebreak")
 _SKIPPED = "_skipped"
 
 
-def _sum_per_load(amount: str, load_count: int, name: str) -> Column:
-    sums = (f"coalesce(sum(if(`{LOAD_NO}` = {number}, bigint({amount}), 0)), 0)" for number in range(load_count))
-    return F.expr(f"array({', '.join(sums)}) AS {name}")
+def _tallies(layout: Sequence[PartitionField], load_count: int, skipped: str) -> list[Column]:
+    """What a write notes about its loads on the way. ``skipped`` is SQL for the rows that one row skips."""
+    load, numbers = identifier(LOAD_NO), range(load_count)
+    by_value = ", ".join(identifier(folders.level_name(level)) for level in layout if not level.buckets)
+    rows = (f"count_if({load} = {number} AND {skipped} = 0)" for number in numbers)
+    return [
+        F.expr(f"array({', '.join(rows)}) AS rows"),
+        F.expr(f"count_if(({load} >= 0 AND {load} < {load_count}) IS NOT TRUE) AS strays"),
+        # These two lists have at most one item per load.
+        F.expr(f"collect_set(if({skipped} > 0, array({load}, {skipped}), NULL)) AS skipped"),
+        F.expr(f"collect_set(if('{folders.TOO_LONG}' IN ({by_value or 'NULL'}), {load}, NULL)) AS long_values"),
+    ]
 
 
 def _rebalanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -46,40 +55,36 @@ def write_loads(table_path: str, definition: Definition, stored: DataFrame, load
     """
     layout = definition.layouts[-1]
     levels = {folders.level_name(level): folders.folder_value(level, column(level.column)) for level in layout}
-    by_value = [identifier(folders.level_name(level)) for level in layout if not level.buckets]
     skipped = _SKIPPED if _SKIPPED in stored.columns else "0"
-    amounts = {
-        "rows": f"{skipped} = 0",
-        "skipped": skipped,
-        "long_values": f"{skipped} = 0 AND '{folders.TOO_LONG}' IN ({', '.join(by_value) or 'NULL'})",
-    }
-
     counted = Observation()
-    strays = F.expr(f"count_if((`{LOAD_NO}` >= 0 AND `{LOAD_NO}` < {load_count}) IS NOT TRUE) AS strays")
     arranged = (
         _rebalanced(stored.withColumns(levels), [LOAD_NO, *levels])
-        .observe(counted, strays, *(_sum_per_load(amount, load_count, name) for name, amount in amounts.items()))
+        .observe(counted, *_tallies(layout, load_count, skipped))
         .where(f"{skipped} = 0")
         .drop(_SKIPPED)
         .sortWithinPartitions(*map(identifier, [LOAD_NO, *levels, *definition.key]))
     )
-    folder = storage.new_folder(stored.sparkSession, folders.data_folder(table_path), f"{WRITE_ID}=")
+    spark, data = stored.sparkSession, folders.data_folder(table_path)
+    folder = storage.new_folder(spark, data, f"{WRITE_ID}=")
     storage.writer(arranged, folder).partitionBy(LOAD_NO, *levels).save()
     counts = counted.get
     if counts["strays"]:
         raise ValueError(f"every row needs a load number from 0 to {load_count - 1}")
 
-    return [
+    loads = [
         Load(
-            storage.own_subfolder(folder, f"{LOAD_NO}={number}").removeprefix(f"{folders.data_folder(table_path)}/"),
-            rows=counts["rows"][number],
+            storage.own_subfolder(folder, f"{LOAD_NO}={number}").removeprefix(f"{data}/"),
+            rows,
             schema_no=len(definition.schemas),
             layout_no=len(definition.layouts),
-            skipped_rows=counts["skipped"][number],
-            long_values=counts["long_values"][number] > 0,
+            skipped_rows=dict(counts["skipped"]).get(number, 0),
+            long_values=number in counts["long_values"],
         )
-        for number in range(load_count)
+        for number, rows in enumerate(counts["rows"])
     ]
+    if not any(counts["rows"]):
+        storage.remove_own(spark, folder)
+    return loads
 
 
 def _as_stored(definition: Definition, rows: DataFrame, load_no: Column, *extra_sql: str) -> DataFrame:
@@ -116,7 +121,10 @@ def write_upserts(
     sequence = zip(SEQUENCE, [f"`{LOAD_NO}` + {first_epoch}L", *position], strict=True)
 
     # One aggregate picks and counts, before the shuffle too: a hot or missing key sends one row per task.
-    last = f"max_by(struct({', '.join([*values, *order])}), struct({', '.join(order)})) AS _last"
+    # Ties go by the layout's columns, so that a task that is run again sends each key to the same folder.
+    placing = {identifier(level.column) for level in definition.layouts[-1]}
+    rank = [*order, *(value for value in values if value in placing)]
+    last = f"max_by(struct({', '.join([*values, *order])}), struct({', '.join(rank)})) AS _last"
     latest = (
         _as_stored(definition, rows, load_no, *(f"{source} AS {name}" for name, source in order.items()))
         .groupBy(*key, identifier(LOAD_NO))
