@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import BY_ID, BY_PART, insert, make_table
 from tickmere.cli import main
 from tickmere.plans.common import scratch_database
 
@@ -28,6 +29,7 @@ def test_from_publishing_to_browsing_by_name(spark, run, odd_dir, tmp_path):
         run("ingest", *folders, "--topic", "ticks", "--database", database, "--drain")
         assert "all_trades, current_trades" in run("browse", f"{database}.current_trades")
         assert "committed version 2" in run("compact", f"{database}.all_trades", "--full")
+        run("repartition", f"{database}.all_trades", tmp_path / "by-id", "trade_id:4")
         assert "|90 " in run("sql", f"SELECT count(*) FROM {database}.all_trades")
 
 
@@ -45,6 +47,16 @@ def test_loading_and_upkeep_by_folder(spark, run, odd_dir, tmp_path):
     assert "VEXQUOR" in run("job", "count_by_symbol", odd_dir)
 
 
+def test_altering_and_restoring(spark, run, tmp_path):
+    table = make_table(spark, tmp_path / "table")
+    insert(table, ("a", "p", 1))
+    for change in ("--add note string", "--rename note remark", "--drop amount", "--layout part id:4"):
+        run("alter", table.path, *change.split())
+    assert (table.columns, table.definition.layout) == (["id", "part", "remark"], [BY_PART, BY_ID])
+    run("restore", table.path, tmp_path / "restored", "--schema", 1)
+    assert "amount" in run("browse", tmp_path / "restored")
+
+
 def test_a_refusal_is_a_short_message(spark, capsys, tmp_path):
     assert main(["browse", str(tmp_path)]) == 1
     assert "holds no table" in capsys.readouterr().err

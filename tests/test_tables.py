@@ -11,18 +11,38 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tests.support import BY_ID, COLUMNS, NOON, data_files, files_read, frame, insert, make_table, rows_shuffled
+from tests.support import (
+    BY_ID,
+    BY_PART,
+    COLUMNS,
+    NOON,
+    data_files,
+    files_read,
+    frame,
+    insert,
+    make_table,
+    rows_shuffled,
+)
 from tickmere.session import concurrently
-from tickmere.tables import Batch, ConflictError, NoSuchTable, NoSuchVersion, PartitionField, Table, maintenance
+from tickmere.tables import (
+    Batch,
+    ConflictError,
+    NoSuchTable,
+    NoSuchVersion,
+    PartitionField,
+    Table,
+    inspection,
+    maintenance,
+)
 from tickmere.tables.catalog import view_sql
 from tickmere.tables.ledger import EARLIER_DOCUMENTS_KEPT
 from tickmere.tables.loading import insert_hand_typed, load_daily
 
 AWKWARD_VALUES = [None, "", " ", "a", "A", "a ", "007", "7", "1e3", "NaN", "2025-03-03", "a/b", "..", "x=y", "*"]
-AWKWARD_VALUES += ["%41", "+", "~", "~~", "Ö", "Ö", "\n", "\x00", "__HIVE_DEFAULT_PARTITION__"]
+AWKWARD_VALUES += ["null", "%41", "+", "~", "~~", "Ö", "Ö", "\n", "\x00", "__HIVE_DEFAULT_PARTITION__"]
 
 
-@pytest.mark.parametrize("values", [AWKWARD_VALUES, ["007", "8"], ["a", "L" * 300, "L" * 301, "Ö" * 50]])
+@pytest.mark.parametrize("values", [AWKWARD_VALUES, ["007", "8"], [None], ["a", "L" * 300, "L" * 301, "Ö" * 50]])
 def test_partition_values_read_back_as_written(spark, tmp_path, values):
     table = make_table(spark, tmp_path / "a [b] c%20")
     rows = [("id", value, place) for place, value in enumerate(values)]
@@ -48,7 +68,9 @@ def test_filters_prune_partitions_and_buckets(spark, tmp_path):
     assert files_read(table.read()) == 12
     assert files_read(table.read().where("part = '/'")) == 4
     assert files_read(table.read(where={"id": "id5"})) == 3
-    assert files_read(table.read(where={"id": "id5", "part": "/"})) == 1
+    assert len(table.read(where={"id": "id5", "part": "/"}).inputFiles()) == 1
+    assert table.read(where={"part": "absent"}).isEmpty()
+    assert inspection.raw_files(table, {BY_PART: "/"}).count() == 40
 
 
 def test_the_last_write_replaces_the_whole_row_and_moves_it(spark, tmp_path):

@@ -22,7 +22,7 @@ from tickmere.sources.logs import FileLog, KafkaLog, Log
 from tickmere.streaming.batches import Pace, wait_for
 from tickmere.streaming.ingest import MAIN_PACE, Feed, start_trade_ingest
 from tickmere.streaming.publish import PARTITIONS, publish_trades
-from tickmere.tables import Catalog, Table, TableError, inspection, maintenance
+from tickmere.tables import Catalog, PartitionField, Table, TableError, inspection, maintenance, migration
 from tickmere.tables.loading import load_daily
 
 Arguments = argparse.Namespace
@@ -52,6 +52,11 @@ def _utc_time(text: str) -> datetime:
     return (moment - (moment.utcoffset() or timedelta(0))).replace(tzinfo=None)
 
 
+def _partition_field(text: str) -> PartitionField:
+    name, _, buckets = text.partition(":")
+    return PartitionField(name, int(buckets) if buckets else None)
+
+
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream a topic of JSON trades into the append table and the keyed table, exactly once."""
     pace = Pace(timedelta(seconds=args.interval), args.max_rows, args.drain)
@@ -124,6 +129,29 @@ def rollback(spark: SparkSession, args: Arguments) -> None:
     print(f"version {table.current_version} is current")
 
 
+def alter(spark: SparkSession, args: Arguments) -> None:
+    """Add, rename or drop a column, or lay out later loads differently. No file is rewritten."""
+    table = _table(spark, args.table)
+    if args.add:
+        table.add_column(*args.add)
+    elif args.rename:
+        table.rename_column(*args.rename)
+    elif args.drop:
+        table.drop_column(args.drop)
+    else:
+        table.set_layout(args.layout)
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Copy a version into a new table folder, under an earlier schema if dropped columns should return."""
+    migration.copy_table(_table(spark, args.table), args.folder, args.version, args.schema)
+
+
+def repartition(spark: SparkSession, args: Arguments) -> None:
+    """Copy a named table into a new folder and layout, and move the name there."""
+    migration.repartition_and_swap(Catalog(spark), args.name, args.folder, args.layout)
+
+
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a table's small files; lists the files as they were before."""
     table = _table(spark, args.table)
@@ -196,6 +224,18 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--version", type=int)
     target.add_argument("--time", type=_utc_time)
 
+    layout = {"nargs": "*", "type": _partition_field, "metavar": "COLUMN[:BUCKETS]"}
+    change = command(alter, "table").add_mutually_exclusive_group(required=True)
+    change.add_argument("--add", nargs=2, metavar=("COLUMN", "TYPE"))
+    change.add_argument("--rename", nargs=2, metavar=("COLUMN", "NEW_NAME"))
+    change.add_argument("--drop", metavar="COLUMN")
+    change.add_argument("--layout", **layout)
+    command(repartition, "name", "folder").add_argument("layout", **layout)
+
+    options = command(restore, "table", "folder")
+    options.add_argument("--version", type=int)
+    options.add_argument("--schema", type=int)
+
     options = command(compact, "table", shows_rows=True)
     options.add_argument("--full", action="store_true", help="rewrite large files too")
     options.add_argument("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20)

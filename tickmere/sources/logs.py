@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere import storage
@@ -25,6 +25,13 @@ POSITION = ("log_partition", "log_offset")
 # Of two messages about one key, the one that is greater in these columns is the later.
 LOG_ORDER = ("log_offset", "log_partition")
 BULK_ROWS_PER_FILE = 1_000_000
+_ROW_GROUP_BYTES = 8 << 20
+
+
+def segment_writer(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrameWriter:
+    """A writer of log files. Decoding costs far more than reading, so small row groups let it spread out."""
+    options = {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES}
+    return storage.writer(rows, folder).options(**options)
 
 
 class Log(Protocol):
@@ -77,7 +84,7 @@ class FileLog:
         """Add messages as one segment, which appears only once it is whole; false if the name is taken."""
         spark = messages.sparkSession
         draft = storage.new_folder(spark, str(self.path), "_draft-")
-        storage.writer(messages, draft).option("maxRecordsPerFile", self.rows_per_file).save()
+        segment_writer(messages, draft, self.rows_per_file).save()
         added = storage.move_into_place(spark, draft, self._segment(segment))
         storage.remove_own(spark, draft)
         return added

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmere import storage
-from tickmere.sources.logs import BULK_ROWS_PER_FILE, FileLog
+from tickmere.sources.logs import BULK_ROWS_PER_FILE, FileLog, segment_writer
 from tickmere.streaming.batches import running
 
 _FEWEST_ROWS_PER_FILE = 2_000
@@ -24,8 +24,8 @@ class Replay:
         self._spark, self._schema, self.rows_per_file = rows.sparkSession, rows.schema, rows_per_file
         home = storage.scratch_folder(self._spark, "replay")
         self._waiting, self.folder = f"{home}/waiting", f"{home}/delivered"
-        writer = storage.writer(rows.withColumn("segment", segment_no.cast("long")), self._waiting)
-        writer.partitionBy("segment").option("maxRecordsPerFile", rows_per_file).save()
+        numbered = rows.withColumn("segment", segment_no.cast("long"))
+        segment_writer(numbered, self._waiting, rows_per_file).partitionBy("segment").save()
         storage.make_folder(self._spark, self.folder)
         self.pending = sorted(int(name.partition("=")[2]) for name in storage.list_names(self._spark, self._waiting))
 

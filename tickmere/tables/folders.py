@@ -7,18 +7,20 @@ files keep the column too, so that any Parquet reader gets whole rows from them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tickmere.functions.names import identifier
+from tickmere.session import small_frame
 from tickmere.storage import literal_pattern
 from tickmere.tables.definition import PartitionField
 
 WRITE_ID, LOAD_NO = "write-id", "load-no"
 TOO_LONG = "~~"
 
+_NULL = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_VALUE = 100
 _PLAIN_WORD = rf"\A(?!NaN|Infinity)[A-Za-z][A-Za-z0-9._-]{{0,{_LONGEST_VALUE - 1}}}(?<!\.)\z"
 
@@ -27,10 +29,14 @@ def data_folder(table_path: str) -> str:
     return f"{table_path}/data"
 
 
+def load_pattern(table_path: str, load_folder: str) -> str:
+    return literal_pattern(f"{data_folder(table_path)}/{load_folder}")
+
+
 def load_patterns(table_path: str, load_folders: Sequence[str], partitioned: bool = True) -> list[str]:
-    """Path patterns for some loads. Naming their subfolders lets Spark list several loads in one job."""
+    """Path patterns for whole loads. Naming their subfolders lets Spark list several loads in one job."""
     below = "/*" if partitioned and len(load_folders) > 1 else ""
-    return [literal_pattern(f"{data_folder(table_path)}/{folder}") + below for folder in load_folders]
+    return [load_pattern(table_path, folder) + below for folder in load_folders]
 
 
 def level_name(level: PartitionField) -> str:
@@ -51,6 +57,15 @@ def folder_value(level: PartitionField, value: Column) -> Column:
     )
 
 
+def levels_pattern(spark: SparkSession, layout: Sequence[PartitionField], wanted: Mapping[str, Column]) -> str:
+    """The pattern of the folders below a load. ``wanted`` pins some levels, by name, to a folder value."""
+    values = small_frame(spark, [(0,)], "one int").select(*(value.cast("string") for value in wanted.values()))
+    # These are the only characters of a folder value that Spark escapes.
+    names = (_NULL if text is None else text.replace("%", "%25").replace("*", "%2A") for text in values.first())
+    pinned = dict(zip(wanted, names))
+    return "".join(f"/{level_name(level)}={pinned.get(level_name(level), '*')}" for level in layout)
+
+
 def column_from_folder_sql(level: PartitionField, type_ddl: str) -> str:
     """SQL for a column's value in terms of its folder, so that any filter on it prunes folders."""
     folder = identifier(level_name(level))

@@ -191,20 +191,20 @@ def schemas(table: Table) -> DataFrame:
 def raw_files(table: Table, inside: Mapping[PartitionField, object] | None = None) -> DataFrame:
     """Rows of the data files that match a path pattern, whatever version they belong to, if any.
 
-    ``inside`` gives the folder name at some levels of the current layout; the others match all.
+    ``inside`` gives the value or bucket number at some levels of the current layout; the others match all.
     Columns are taken from the files, under their stored names.
     """
     definition = table.definition
     unknown = set(inside or {}) - set(definition.layout)
     if unknown:
         raise DefinitionError(f"the layout has no {unknown.pop()}")
-    wanted = {level: literal_pattern(str(value)) for level, value in (inside or {}).items()}
-    levels = [
-        f"{folders.level_name(stored)}={wanted.get(named, '*')}"
-        for named, stored in zip(definition.layout, definition.layouts[-1])
-    ]
-    data = literal_pattern(folders.data_folder(table.path))
-    pattern = "/".join([data, f"{folders.WRITE_ID}=*", f"{folders.LOAD_NO}=*", *levels])
+    stored = dict(zip(definition.layout, definition.layouts[-1]))
+    wanted = {
+        folders.level_name(stored[level]): F.lit(value) if level.buckets else folders.folder_value(level, F.lit(value))
+        for level, value in (inside or {}).items()
+    }
+    every_load = f"{literal_pattern(folders.data_folder(table.path))}/{folders.WRITE_ID}=*/{folders.LOAD_NO}=*"
+    pattern = every_load + folders.levels_pattern(table.spark, definition.layouts[-1], wanted)
     if not matches_any(table.spark, pattern):
         columns = ", ".join(f"{identifier(field.stored_name)} {field.type}" for field in definition.fields)
         return table.spark.read.schema(columns).parquet()

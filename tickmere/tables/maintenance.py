@@ -21,6 +21,7 @@ from tickmere.functions.names import identifier
 from tickmere.session import session_with, small_frame
 from tickmere.sources.files import list_files
 from tickmere.tables import folders
+from tickmere.tables.errors import ConflictError
 from tickmere.tables.inspection import load_files
 from tickmere.tables.ledger import Ledger, Load, Version
 from tickmere.tables.reading import LoadReader
@@ -28,7 +29,7 @@ from tickmere.tables.table import Table
 from tickmere.tables.writing import SEQUENCE, write_loads
 
 TARGET_FILE_BYTES = 256 << 20
-MAX_LOADS = 32
+MAX_LOADS = 16
 ORPHAN_AGE = timedelta(days=3)
 
 # Where an interrupted Spark write leaves its files. Listings skip these folders unless they are named.
@@ -127,7 +128,7 @@ def _forget(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expi
 
 def expire_versions(table: Table, older_than: datetime = datetime.max) -> Expiry:
     """Expire the versions committed strictly before a time, by default all. The current one always stays."""
-    return _forget(table, lambda ledger: (v for v in ledger.versions if v.committed_at < older_than))
+    return _forget(table, lambda ledger: (old for old in ledger.versions if old.committed_at < older_than))
 
 
 def apply_retention(table: Table, now: datetime | None = None) -> Expiry:
@@ -152,7 +153,10 @@ def expire(table: Table, older_than: datetime | None = None) -> Expiry:
 
 def tidy(table: Table, max_loads: int = MAX_LOADS) -> None:
     """The light upkeep that a writer runs after each commit. Most times there is nothing to do."""
-    merge_small_loads(table, max_loads)
+    try:
+        merge_small_loads(table, max_loads)
+    except ConflictError:
+        log.info("someone else compacted or rolled back %s meanwhile", table.path)
     apply_retention(table)
 
 

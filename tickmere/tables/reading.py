@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tickmere.functions.names import column, identifier, string_literal
 from tickmere.operators.keyed import key_probe, latest_per_key
 from tickmere.session import small_frame
+from tickmere.storage import matches_any
 from tickmere.tables import folders
-from tickmere.tables.definition import Definition
+from tickmere.tables.definition import Definition, PartitionField
 from tickmere.tables.folders import LOAD_NO, WRITE_ID
 from tickmere.tables.ledger import Load
 from tickmere.tables.writing import SEQUENCE
@@ -43,6 +44,11 @@ class LoadReader:
     table_path: str
     definition: Definition
 
+    @property
+    def _stored_types(self) -> dict[str, str]:
+        columns = {name: field.type for name, field in self.definition.original_fields.items()}
+        return columns | dict.fromkeys(SEQUENCE if self.definition.key else (), "bigint")
+
     def stored_rows(self, loads: Sequence[Load], filters: Mapping[str, Column] | None = None) -> DataFrame:
         """Rows as they lie in the files, with where they lie.
 
@@ -55,25 +61,36 @@ class LoadReader:
         groups = alike or {(len(self.definition.layouts), False): []}
         return reduce(DataFrame.union, (self._scan(group, *kind, filters or {}) for kind, group in groups.items()))
 
-    def _scan(
-        self, loads: Sequence[Load], layout_no: int, long_values: bool, filters: Mapping[str, Column]
+    def _files(
+        self, loads: Sequence[Load], layout: Sequence[PartitionField], filters: Mapping[str, Column]
     ) -> DataFrame:
-        layout = self.definition.layouts[layout_no - 1]
-        types = {name: field.type for name, field in self.definition.original_fields.items()}
-        types |= dict.fromkeys(SEQUENCE if self.definition.key else (), "bigint")
-        level_types = {WRITE_ID: "string", LOAD_NO: "int"}
-        level_types |= {folders.level_name(level): "int" if level.buckets else "string" for level in layout}
+        """The loads' Parquet files. Folders that the filters rule out are not even listed."""
+        wanted = {
+            folders.level_name(level): folders.folder_value(level, filters[level.column])
+            for level in layout
+            if level.column in filters
+        }
+        if wanted:
+            below = folders.levels_pattern(self.spark, layout, wanted)
+            patterns = (folders.load_pattern(self.table_path, load.folder) + below for load in loads)
+            paths = [pattern for pattern in patterns if matches_any(self.spark, pattern)]
+        else:
+            paths = folders.load_patterns(self.table_path, [load.folder for load in loads], partitioned=bool(layout))
 
-        schema = ", ".join(f"{identifier(name)} {type_ddl}" for name, type_ddl in (types | level_types).items())
-        paths = folders.load_patterns(self.table_path, [load.folder for load in loads], partitioned=bool(layout))
-        options = {"basePath": folders.data_folder(self.table_path)} if paths else {}
-        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        types = self._stored_types | {WRITE_ID: "string", LOAD_NO: "int"}
+        types |= {folders.level_name(level): "int" if level.buckets else "string" for level in layout}
+        reader = self.spark.read.schema(", ".join(f"{identifier(name)} {kind}" for name, kind in types.items()))
+        if paths:
+            reader = reader.option("basePath", folders.data_folder(self.table_path))
+        return _filtered(reader.parquet(*paths), wanted)
 
+    def _scan(
+        self, loads: Sequence[Load], layout_no: int, long_values: bool, filters: Mapping[str, Column]
+    ) -> DataFrame:
+        layout, types = self.definition.layouts[layout_no - 1], self._stored_types
+        rows = self._files(loads, layout, filters)
         values = {name: identifier(name) for name in types}
         for level in layout:
-            if level.column in filters:
-                wanted = folders.folder_value(level, filters[level.column])
-                rows = rows.where(column(folders.level_name(level)).eqNullSafe(wanted))
             if not level.buckets and not long_values:
                 values[level.column] = folders.column_from_folder_sql(level, types[level.column])
 

@@ -50,19 +50,20 @@ def write_loads(table_path: str, definition: Definition, stored: DataFrame, load
     """Write rows that have their stored names and a load number into a new folder per load.
 
     A row with ``_skipped`` above zero is not written but stands for that many skipped ones. All counting
-    happens after the shuffle, where Spark counts a retried task only once. Files are sorted by key, so
-    that Parquet's statistics narrow a lookup to one page of each.
+    happens after the shuffle, where Spark counts a retried task only once. Files are sorted by key and
+    bucket columns, so that Parquet's statistics narrow a lookup to one page of each.
     """
     layout = definition.layouts[-1]
     levels = {folders.level_name(level): folders.folder_value(level, column(level.column)) for level in layout}
     skipped = _SKIPPED if _SKIPPED in stored.columns else "0"
+    looked_up_by = dict.fromkeys([*definition.key, *(level.column for level in layout if level.buckets)])
     counted = Observation()
     arranged = (
         _rebalanced(stored.withColumns(levels), [LOAD_NO, *levels])
         .observe(counted, *_tallies(layout, load_count, skipped))
         .where(f"{skipped} = 0")
         .drop(_SKIPPED)
-        .sortWithinPartitions(*map(identifier, [LOAD_NO, *levels, *definition.key]))
+        .sortWithinPartitions(*map(identifier, [LOAD_NO, *levels, *looked_up_by]))
     )
     spark, data = stored.sparkSession, folders.data_folder(table_path)
     folder = storage.new_folder(spark, data, f"{WRITE_ID}=")
