@@ -85,7 +85,7 @@ def test_filters_reach_the_scan(result, name, pushed):
 
 def test_symbol_filters_read_one_partition(result):
     assert files_read(result("filter_partition")) == 1
-    assert files_read(result("filter_partition_keyed")) <= 8
+    assert files_read(result("filter_partition_keyed")) == 1
 
 
 def test_reports_come_in_order(result):

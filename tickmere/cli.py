@@ -90,6 +90,13 @@ def load(spark: SparkSession, args: Arguments) -> None:
     print(f"committed {len(versions)} versions")
 
 
+def insert(spark: SparkSession, args: Arguments) -> None:
+    """Insert the rows of a SQL query or VALUES list as one version. Columns match by position."""
+    table = _table(spark, args.table)
+    version = table.insert(spark.sql(args.statement).toDF(*table.columns))
+    print(f"committed version {version.number}")
+
+
 def register(spark: SparkSession, args: Arguments) -> None:
     """Give the table in a folder a name, or bring that name up to date."""
     Catalog(spark).register(args.name, args.folder)
@@ -211,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     command(peek, "log", shows_rows=True).add_argument("--topic", default=trades.TOPIC)
     command(topics, "log", shows_rows=True)
     command(load, "loads", "folder").add_argument("--keyed", action="store_true")
+    command(insert, "table", "statement")
     command(register, "name", "folder")
     command(browse, "table", shows_rows=True).add_argument("--version", type=int)
     command(sql, "statement", shows_rows=True).add_argument("--table", action="append", default=[])

@@ -93,7 +93,7 @@ def publish_ingest_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_INGEST_SUMMARIZE_SQL = f"""
-    SELECT table_kind, symbol, count(*) AS trades, fsum(price) FILTER (isfinite(price)) AS total_value, {VOLUME},
+    SELECT table_kind, symbol, count(*) AS trades, sum(price) FILTER (isfinite(price)) AS total_value, {VOLUME},
            date_trunc('millisecond', max(trade_time)) AS last_time
     FROM (SELECT 'append' AS table_kind, {TRADE} FROM (SELECT DISTINCT * FROM trade_loads)
           UNION ALL SELECT 'keyed', {TRADE} FROM {last_writes()})
@@ -238,7 +238,7 @@ def stream_with_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_WITH_MAINTENANCE_SQL = f"""
-    SELECT symbol, count(*) AS trades, fsum(price) AS total_value, {VOLUME} FROM {LAST_MESSAGES} GROUP BY symbol
+    SELECT symbol, count(*) AS trades, sum(price) AS total_value, {VOLUME} FROM {LAST_MESSAGES} GROUP BY symbol
 """
 
 

@@ -45,7 +45,7 @@ def incremental_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENTAL_SYMBOL_SUMMARY_SQL = " UNION ALL ".join(
     f"""
-    SELECT {version} AS version_no, symbol, count(*) AS trades, fsum(price) AS total_value, {VOLUME}
+    SELECT {version} AS version_no, symbol, count(*) AS trades, sum(price) AS total_value, {VOLUME}
     FROM {last_writes(f"batch_no <= {version}")} GROUP BY symbol
     """
     for version in (1, 2, 3)
@@ -61,7 +61,7 @@ def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SYMBOL_SUMMARY_SQL = f"""
-    SELECT symbol, count(*) AS trades, fsum(price) AS total_value FROM {LAST_MESSAGES} GROUP BY symbol
+    SELECT symbol, count(*) AS trades, sum(price) AS total_value FROM {LAST_MESSAGES} GROUP BY symbol
 """
 
 

@@ -71,7 +71,7 @@ def filter_partition_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     After the compaction only that symbol's files are read. Before it the result would be the same,
     at the price of also reading the newer loads' keys.
     """
-    table = filled(new_keyed_table(spark), trade_loads(spark, data_dir), [MARCH_7])
+    table = filled(new_keyed_table(spark, [BY_SYMBOL]), trade_loads(spark, data_dir), [MARCH_7])
     compact(table, full=True)
     return table.read(where={"symbol": BUSIEST_SYMBOL})
 

@@ -45,7 +45,7 @@ def symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SYMBOL_SUMMARY_SQL = """
-    SELECT symbol, count(*) AS trades, fsum(price) AS total_value
+    SELECT symbol, count(*) AS trades, sum(price) AS total_value
     FROM trade_loads GROUP BY symbol ORDER BY trades DESC
 """
 
@@ -79,7 +79,7 @@ def chart_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHART_METRICS_SQL = f"""
-    SELECT symbol, exchange, count(*) AS trades, fsum(price) AS total_value, {VOLUME},
+    SELECT symbol, exchange, count(*) AS trades, sum(price) AS total_value, {VOLUME},
            avg(price) AS avg_price, avg(volume) AS avg_volume
     FROM trade_loads WHERE price > 1000 GROUP BY ALL
 """

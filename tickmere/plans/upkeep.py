@@ -66,7 +66,7 @@ COMPACT_FILES_SQL = f"""
     SELECT unnest(['before', 'after']) AS stage, symbol,
            (SELECT max(day_no) FROM {LOADS}) + unnest([0, 1]) AS version_no,
            unnest(['append', 'replace']) AS operation, row_count, total_value, total_volume
-    FROM (SELECT symbol, count(*) AS row_count, fsum(price) AS total_value, {VOLUME} FROM trade_loads GROUP BY 1)
+    FROM (SELECT symbol, count(*) AS row_count, sum(price) AS total_value, {VOLUME} FROM trade_loads GROUP BY 1)
 """
 
 

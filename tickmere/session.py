@@ -14,12 +14,17 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# This logger prints a harmless stack trace whenever files are read by a path pattern.
+_PATTERN_WARNINGS = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def build_session(app_name: str = "tickmere") -> SparkSession:
     """The session of this application, with the library's defaults filled in."""
     builder = SparkSession.builder.appName(app_name)
     # Recording a call site for every column expression makes building each micro-batch's plan slow.
-    return tune(builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate())
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    getattr(spark._jvm, "org.apache.logging.log4j.core.config.Configurator").setLevel(_PATTERN_WARNINGS, "ERROR")
+    return tune(spark)
 
 
 def is_local(spark: SparkSession) -> bool:

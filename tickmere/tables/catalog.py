@@ -40,7 +40,8 @@ def _scan_sql(table_path: str, definition: Definition, loads: Sequence[Load]) ->
             value = identifier(field.stored_name) if field.stored_name in written else f"CAST(NULL AS {field.type})"
         columns.append(f"{value} AS {identifier(field.name)}")
     data = folders.data_folder(table_path)
-    pattern = identifier(literal_pattern(data) + "/{" + ",".join(load.folder for load in loads) + "}")
+    chosen = loads[0].folder if len(loads) == 1 else "{" + ",".join(load.folder for load in loads) + "}"
+    pattern = identifier(f"{literal_pattern(data)}/{chosen}")
     return f"SELECT {', '.join(columns)} FROM parquet.{pattern} WITH ('basePath' = {string_literal(data)})"
 
 

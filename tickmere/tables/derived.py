@@ -38,11 +38,13 @@ class Summary:
         self, source: Table, path: str, dimensions: Sequence[str], count_as: str, sums: Mapping[str, str]
     ) -> None:
         self.source, self._dimensions, self._count_as, self._sums = source, dimensions, count_as, sums
-        schema = self._fold(None, source.changes(None, None)).schema
+        schema = self._fold(None, None, None).schema
         self.table = Table.create(source.spark, path, schema, retention=source.definition.retention, exist_ok=True)
 
-    def _fold(self, state: DataFrame | None, changes: DataFrame) -> DataFrame:
-        return totals.fold_changes(state, changes, self._dimensions, list(self._sums.values()))
+    def _fold(self, state: DataFrame | None, start: int | None, end: int | None) -> DataFrame:
+        summed = list(dict.fromkeys(self._sums.values()))
+        changes = self.source.changes(start, end, list(dict.fromkeys([*self._dimensions, *summed])))
+        return totals.fold_changes(state, changes, self._dimensions, summed)
 
     def refresh(self) -> bool:
         """Catch up with the source; false if there was nothing to do."""
@@ -53,7 +55,7 @@ class Summary:
         if step_no and shown is None:
             log.warning("the version that %s shows has expired; summarizing afresh", self.table.path)
         previous = None if shown is None else self.table.read(own.current)
-        (load,) = self.table.stage(self._fold(previous, self.source.changes(shown, source.current)))
+        (load,) = self.table.stage(self._fold(previous, shown, source.current))
         batch = Batch(_FOLLOWER, source.history[-1].number)
         self.table.commit(load, batch=batch, replaces=own.loads_of(own.current))
         tidy(self.table)
@@ -75,7 +77,8 @@ class Changelog:
     Each row has the ``step_no`` of the source's history that it leads to, and the ``batch_no`` that the
     writer gave that commit, if any. Replaying the rows in step order gives the source's rows. With
     ``at_compactions``, changes are published only when the source is compacted: later, but fewer and
-    cheaper, as all writes to a key in between count as one.
+    cheaper, as all writes to a key in between count as one. Either way, refresh it before the version
+    that it last showed expires.
     """
 
     def __init__(self, source: Table, path: str, at_compactions: bool = False) -> None:

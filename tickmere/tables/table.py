@@ -154,13 +154,15 @@ class Table:
         versions = {version.number: ledger.loads_of(version.number) for version in ledger.versions}
         return self.reader(ledger).rows_by_version(versions, row).select("version_no", "row.*")
 
-    def changes(self, start: int | None, end: int | None) -> DataFrame:
+    def changes(self, start: int | None, end: int | None, columns: Sequence[str] | None = None) -> DataFrame:
         """The net changes that turn version ``start`` into ``end``, in either direction, with ``row_kind``.
 
         ``None`` stands for the empty table. A table without a key has only inserts and deletes.
+        With ``columns``, only those are read, and an update that leaves them as they were gives no row.
         """
         ledger = self.ledger
-        reader, fields = self.reader(ledger), _named(ledger.definition.fields)
+        chosen = ledger.definition.fields if columns is None else [ledger.definition.field(name) for name in columns]
+        reader, fields = self.reader(ledger), _named(chosen)
         before, after = ledger.loads_on_top_of(start, end), ledger.loads_on_top_of(end, start)
         if ledger.definition.key and before and after:
             pairs = reader.rows_per_state({"_old": before, "_new": after}, F.struct(*fields), only_disputed=True)
