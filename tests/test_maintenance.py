@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_rows
 from tests.support import NOON, backdate, data_files, frame, insert, make_table
 from tickmere import storage
-from tickmere.tables import ConflictError, NoSuchVersion, Retention, inspection, maintenance
+from tickmere.tables import ConflictError, NoSuchVersion, Retention, Table, inspection, maintenance
 from tickmere.tables.ledger import Load
 from tickmere.tables.migration import discard
 
@@ -80,6 +80,15 @@ def test_retention_keeps_an_hour_within_its_bounds(spark, tmp_path, minutes_apar
     assert [version.number for version in table.ledger.versions] == list(range(31 - kept, 31))
 
 
+def test_retention_is_a_setting_of_the_table(spark, tmp_path):
+    table = make_table(spark, tmp_path)
+    for number in range(3):
+        table.commit(Load(f"empty-{number}", 0, 1, 1), at=NOON)
+    assert maintenance.apply_retention(table).versions == ()
+    table.set_retention(Retention(max_age_seconds=60, min_versions=2, max_versions=2))
+    assert [version.number for version in maintenance.apply_retention(Table.open(spark, table.path)).versions] == [1]
+
+
 def test_orphan_removal_takes_only_old_unused_files(spark, tmp_path):
     table = make_table(spark, tmp_path / "table")
     insert(table, ("a", "p", 1))

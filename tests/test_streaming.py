@@ -31,7 +31,7 @@ class GrowingLog:
 
     def __init__(self, spark, folder):
         self.spark, self.checkpoint = spark, str(folder / "checkpoint")
-        self.feed, self.segments = Feed(FileLog(str(folder / "log"), rows_per_file=1), event_time="at"), 0
+        self.feed, self.segments = Feed(FileLog(str(folder / "log, [1]"), rows_per_file=1), event_time="at"), 0
 
     def add(self, *entries):
         self.segments += 1

@@ -21,6 +21,7 @@ def utc_now() -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
+    """A literal without a zone; ``lit`` would read the time in this machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 

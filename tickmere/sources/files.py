@@ -38,6 +38,7 @@ def read_parquet_glob(spark: SparkSession, pattern: str, merge_schemas: bool = F
 
 
 def write_avro(rows: DataFrame, folder: str) -> None:
+    """Write rows as Avro files into a new folder."""
     rows.write.format(_AVRO).save(folder)
 
 

@@ -57,7 +57,8 @@ class FileLog:
     def _pattern(self) -> str:
         """As a pattern, the path may be a single file, and need not exist when a stream starts."""
         parent, slash, name = str(self.path).rstrip("/").rpartition("/")
-        return f"{storage.literal_pattern(parent)}{slash}{{{storage.literal_pattern(name)}}}"
+        only_choice = storage.literal_pattern(name).replace(",", r"\,")
+        return storage.literal_pattern(parent) + slash + "{" + only_choice + "}"
 
     def read(self, spark: SparkSession, topic: str | None = None) -> DataFrame:
         if not storage.exists(spark, str(self.path)):
@@ -86,7 +87,8 @@ class FileLog:
         draft = storage.new_folder(spark, str(self.path), "_draft-")
         segment_writer(messages, draft, self.rows_per_file).save()
         added = storage.move_into_place(spark, draft, self._segment(segment))
-        storage.remove_own(spark, draft)
+        if not added:
+            storage.remove_own(spark, draft)
         return added
 
 

@@ -13,6 +13,7 @@ import tempfile
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -22,7 +23,13 @@ _made_in_this_run: set[str] = set()
 _lock = threading.RLock()
 
 
-def _resolve(spark: SparkSession, path: str):
+def _note(path: str) -> None:
+    with _lock:
+        _made_in_this_run.add(path)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -94,15 +101,12 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
     files, location = _resolve(spark, draft)
     with contextlib.closing(files.create(location, False)) as stream:
         stream.write(text.encode())
-    created = move_into_place(spark, draft, target)
-    _note(target if created else draft)
-    remove_own(spark, draft)
-    return created
-
-
-def _note(path: str) -> None:
-    with _lock:
-        _made_in_this_run.add(path)
+    _note(draft)
+    if not move_into_place(spark, draft, target):
+        remove_own(spark, draft)
+        return False
+    _note(target)
+    return True
 
 
 def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -170,7 +174,8 @@ def writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     On a local disk Hadoop would add a checksum file to every file, though Parquet carries its own.
     """
     options = {"path": folder, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    if qualify(rows.sparkSession, folder).startswith("file:"):
+    spark = rows.sparkSession
+    if qualify(spark, folder).startswith("file:") and not spark._jsc.hadoopConfiguration().get("fs.file.impl"):
         options |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
     return rows.write.format("parquet").mode("append").options(**options)
 

@@ -103,6 +103,7 @@ class Definition:
         return [replace(level, column=self.name_of(level.column)) for level in self.layouts[-1]]
 
     def schema(self, schema_no: int | None) -> tuple[Field, ...]:
+        """The columns of a schema, by default the current one."""
         if schema_no is None:
             return self.fields
         if not 1 <= schema_no <= len(self.schemas):
@@ -116,6 +117,7 @@ class Definition:
         raise DefinitionError(f"there is no column {name!r}")
 
     def name_of(self, stored_name: str) -> str:
+        """The current name of a column that has not been dropped."""
         return next(field.name for field in self.fields if field.stored_name == stored_name)
 
     def with_column(self, name: str, data_type: DataType) -> Definition:

@@ -100,6 +100,7 @@ class Table:
         return self.ledger.current
 
     def reader(self, ledger: Ledger) -> LoadReader:
+        """Access to the loads as they are stored, under one state of the ledger."""
         return LoadReader(self.spark, self.path, ledger.definition)
 
     def amend(self, change: Callable[[Ledger], Ledger]) -> tuple[Ledger, Ledger]:
@@ -187,8 +188,9 @@ class Table:
         """Write rows into the table's folder, where no reader sees them until :meth:`commit`.
 
         ``load_no`` deals the rows to ``load_count`` loads in a single pass; commit them in order.
-        Of a key's rows in one load, the greatest ``order_by`` wins. For a ``log_writer``,
-        ``order_by`` is (offset, partition) and also decides between that writer's consecutive loads.
+        Of a key's rows in one load, the greatest ``order_by`` wins, or any one without it. For a
+        ``log_writer``, ``order_by`` is (offset, partition) and also decides between that writer's
+        consecutive loads. Of two overlapping writes by different writers, either may count as the later.
         """
         ledger = self.ledger
         job = (self.path, ledger.definition, rows, F.lit(0) if load_no is None else load_no, load_count)
@@ -258,6 +260,7 @@ class Table:
         self._redefine(lambda definition: definition.with_column(name, declared))
 
     def rename_column(self, name: str, new_name: str) -> None:
+        """Give a column another name. Its values, and its part in the key or layout, stay."""
         self._redefine(lambda definition: definition.with_column_renamed(name, new_name))
 
     def drop_column(self, name: str) -> None:
@@ -269,13 +272,16 @@ class Table:
         self._redefine(lambda definition: definition.with_layout(layout))
 
     def add_partition_field(self, level: PartitionField) -> None:
+        """Give later loads one more level of folders, below the others."""
         self._redefine(lambda definition: definition.with_layout([*definition.layout, level]))
 
     def drop_partition_field(self, level: PartitionField) -> None:
+        """Leave a level of folders out of later loads."""
         layout = self.definition.layout
         if level not in layout:
             raise DefinitionError(f"the layout has no {level}")
         self.set_layout([kept for kept in layout if kept != level])
 
     def set_retention(self, retention: Retention | None) -> None:
+        """Set which versions upkeep retains; with none, all stay until they are expired by time."""
         self._redefine(lambda definition: replace(definition, retention=retention))
