@@ -12,6 +12,7 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -97,10 +98,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
     """Create a document that appears whole or not at all; false if the name is taken."""
+    return create_file(spark, folder, name, text.encode())
+
+
+def create_file(spark: SparkSession, folder: str, name: str, content: bytes) -> bool:
+    """Create a small file that appears whole or not at all; false if the name is taken."""
     draft, target = f"{folder}/_draft-{uuid.uuid4().hex}", f"{folder}/{name}"
     files, location = _resolve(spark, draft)
     with contextlib.closing(files.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     _note(draft)
     if not move_into_place(spark, draft, target):
         remove_own(spark, draft)
@@ -186,7 +192,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This also makes an aggregate a good side of a join. Spark then knows its true size and broadcasts it
     if it is small. Otherwise it can split the other side's hot keys, which it cannot beside an aggregate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextlib.contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, for rows that are needed only inside the block; their files go when it ends."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _written_to(rows, folder)
+    finally:
+        remove_own(rows.sparkSession, folder)
+
+
+def _written_to(rows: DataFrame, folder: str) -> DataFrame:
     writer(rows, folder).save()
-    return spark.read.schema(rows.schema).parquet(literal_pattern(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(folder))
