@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import atexit
 import contextlib
+import contextvars
 import re
 import tempfile
 import threading
@@ -22,6 +23,7 @@ from tickmere.session import is_local
 
 _made_in_this_run: set[str] = set()
 _lock = threading.RLock()
+_temporary_steps: contextvars.ContextVar[list[str]] = contextvars.ContextVar("temporary_steps")
 
 
 def _note(path: str) -> None:
@@ -192,7 +194,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This also makes an aggregate a good side of a join. Spark then knows its true size and broadcasts it
     if it is small. Otherwise it can split the other side's hot keys, which it cannot beside an aggregate.
     """
-    return _written_to(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = scratch_folder(rows.sparkSession, "step")
+    _temporary_steps.get([]).append(folder)
+    return written_to(rows, folder)
+
+
+@contextlib.contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """What this thread passes to :func:`materialize` inside the block is removed when the block ends."""
+    folders: list[str] = []
+    token = _temporary_steps.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for folder in folders:
+            remove_own(spark, folder)
 
 
 @contextlib.contextmanager
@@ -200,11 +217,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As :func:`materialize`, for rows that are needed only inside the block; their files go when it ends."""
     folder = scratch_folder(rows.sparkSession, "step")
     try:
-        yield _written_to(rows, folder)
+        yield written_to(rows, folder)
     finally:
         remove_own(rows.sparkSession, folder)
 
 
-def _written_to(rows: DataFrame, folder: str) -> DataFrame:
+def written_to(rows: DataFrame, folder: str) -> DataFrame:
+    """Write the rows to an empty folder, and read them from there."""
     writer(rows, folder).save()
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(folder))
