@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import io
 import math
 import uuid
@@ -13,7 +14,7 @@ from importlib import resources
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,6 +62,30 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def identity_of(key: str, text: str) -> Column:
+    """What tells documents apart and orders them: the key, with null last, and then a hash of the text."""
+    return F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("variant"))
+
+
+def first_of_each(rows: DataFrame, identity: str, order: Column | None = None) -> DataFrame:
+    """One row for each value of a column. Each task drops its own repeats before the shuffle."""
+    rank = spare_name(rows, "rank")
+    window = Window.partitionBy(identity).orderBy(F.col(identity) if order is None else order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)
+
+
+@contextlib.contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input of a few megabytes per core, which Spark would read in one task. Others stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
