@@ -9,18 +9,38 @@ from __future__ import annotations
 import functools
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.llm import packing, token_counts, transducer
+from tickmere.llm import (
+    embedding_dedup,
+    hamming_search,
+    licenses,
+    packing,
+    sharding,
+    simhash,
+    substrings,
+    token_counts,
+    toxicity,
+    transducer,
+)
 from tickmere.llm.bpe import Vocabulary
+from tickmere.llm.toxicity_model import ToxicityModel
 from tickmere.sources.datasets import dataset_path
-from tickmere.storage import literal_pattern
+from tickmere.storage import literal_pattern, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 TOKEN_LIMIT = 512
+NEIGHBOURS = 10
+QUERY_EVERY = 100
+SHINGLE_WORDS = 4
+MAX_DIFFERING_BITS = 4
+TOXIC_SCORE = 0.3
+SHARD_BYTES = 16 << 20
+REPEAT_WORDS = 20
+DUPLICATE_COSINE = 0.98
 
 _load_vocabulary = functools.cache(Vocabulary.load)
 
@@ -57,3 +77,132 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its bytes and tokens, and whether it is too long for a context of 512."""
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), standard_vocabulary())
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten of all vectors whose signs differ least from its own, itself included."""
+    codes = read_table(spark, data_dir, "embeddings").select("vec_id", hamming_search.sign_code("embedding").alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+NEAREST_EMBEDDINGS_SQL = """
+WITH signs AS (
+    SELECT vec_id, [coalesce(x > 0 AND NOT isnan(x), false) FOR x IN embedding] AS bits
+    FROM embeddings WHERE len(embedding) > 0
+), distances AS (
+    SELECT q.vec_id AS query_id, r.vec_id, len([1 FOR pair IN list_zip(q.bits, r.bits) IF pair[1] <> pair[2]]) AS bits
+    FROM signs q JOIN signs r ON len(q.bits) = len(r.bits)
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY bits, vec_id)::INT AS rank, vec_id,
+    bits::INT AS distance
+FROM distances QUALIFY rank <= 10
+"""
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its fingerprint of 4-word shingles and the least id that links of at most 4 bits reach."""
+    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def held_out() -> Column:
+    """The quarter of the documents whose labels no model sees."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity, whether that rejects it, and whether its label was held out of the training."""
+    scored = toxicity.with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_window")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as shards of at most 16 MiB of text, and list from the files where each one went."""
+    assigned = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARD_BYTES)
+    written = sharding.write_shards(assigned, scratch_folder(spark, "shards"))
+    return written.select("doc_id", "n_bytes", "shard_id", "shard_depth", "shard_bytes")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, where it names a common license (the base), the labels of all its notices, and the best score."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    found, named = F.col("matches"), F.filter("matches", lambda match: match["verbatim"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["containment"]), F.lit(0.0)).alias("score"),
+    )
+
+
+NAMED_LICENSES_SQL = r"""
+WITH split AS (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), phrases (phrase, label) AS (
+    VALUES (['gnu', 'general', 'public', 'license'], 'gpl'), (['apache', 'license'], 'apache'),
+        (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')
+), following AS (
+    SELECT row_no, place,
+        list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+), places AS (
+    SELECT row_no, place, label FROM following JOIN phrases ON ahead[1] = phrase[1] AND ahead[:len(phrase)] = phrase
+)
+SELECT any_value(doc_id) AS doc_id, any_value(len(words)) AS n_words, count(place) AS n_base,
+    min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN places USING (row_no) GROUP BY row_no
+"""
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in a repeat of 20 earlier words, and a digest of the other ones."""
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), REPEAT_WORDS)
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+REPEATED_SUBSTRINGS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS ahead
+    FROM words
+), judged AS (
+    SELECT *, place + 20 <= n_words AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links at a cosine of 0.98 or more within its label, and the least id that they reach."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.near_duplicate_vectors(vectors, DUPLICATE_COSINE, group="label")
