@@ -37,11 +37,23 @@ NOT_ONE_OBJECT = [
     b'{"symbol":"a\n, "price":1}',
     b'{"symbol":"\\x"}',
     b'{"other":[1,}',
+    b'{"symbol":[1 2]}',
+    b'{"symbol":[}}',
+    b'{"symbol":01}',
+    b'{"symbol":1,2:3}',
+    b'{"symbol":1},"x":1',
+    b'{"other":' + b"[" * 1100 + b"," + b"]" * 1100 + b"}",
     b'{"symbol":"\xff"}',
     "{}".encode("utf-16"),
     b"\xef\xbb\xbf{}",
 ]
+DEEP, LONG_NUMBER = "[" * 1100 + "]" * 1100, "9" * 1200
+AS_WRITTEN = ["12345678901234567890.1", "12345678901234567890.2", "1e2", "12e4567", "-0", "1.50", LONG_NUMBER, DEEP]
 FIELD_CASES = [
+    *(("trade_id", text, text) for text in AS_WRITTEN),
+    ("trade_id", '{ "a \\"]": [1.0, "\\\\"] }', '{"a \\"]":[1.0,"\\\\"]}'),
+    ("trade_id", '"a", "trade\\u005fid": 1.10', "1.10"),
+    *(("volume", f'7, "{name}": {text}', 7) for name in ("ignored", "price") for text in (DEEP, LONG_NUMBER)),
     ("trade_id", '" a\\u00e9\\n"', " aé\n"),
     ("trade_id", "12", "12"),
     ("trade_id", "true", "true"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,45 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 _SEAL = f"seal{uuid.uuid4().hex[:12]}"
 _BROKEN = f"{_SEAL}_broken"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+# By default the parser refuses valid JSON with deep nesting, long numbers or long strings.
+_STRICT |= dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+# A string, a bracket, a number, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[-\d][-+.\deE]*+|[^"\[\]{}\d-]++'
+
+
+def _quote_values(text: Column) -> Column:
+    """An object's text with every top-level number, list and object turned into a string of its JSON text."""
+
+    def take(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        compact = F.when(token.startswith('"'), token).otherwise(F.translate(token, " \t\r\n", ""))
+        piece = (
+            F.when((state["depth"] == 1) & (depth == 2), F.concat(F.lit('"'), token))
+            .when((state["depth"] == 2) & (depth == 1), F.concat(token, F.lit('"')))
+            .when(depth >= 2, F.regexp_replace(compact, r'["\\]', r"\\$0"))
+            .otherwise(F.regexp_replace(token, r"^[-\d].*", '"$0"'))
+        )
+        return F.struct(depth.alias("depth"), F.concat(state["text"], piece).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, take)["text"]
+
+
+def fields_as_written(text: Column, names: Collection[str], text_names: Collection[str]) -> Column:
+    """:func:`objects_in` with every field as text: a string's contents, or another value's compact JSON text.
+
+    Spark's parser would pass a number through a double and give up on a very deep value. The rare object that
+    may have a list or object in one of the ``names``, or a number in one of the ``text_names``, therefore has its
+    values quoted first, and is checked in its original form beside that.
+    """
+    any_name, text_name = ("|".join(map(re.escape, chosen)) for chosen in (names, text_names))
+    suspect = rf'"(?:(?:{any_name})"\s*+:\s*+[\[{{]|(?:{text_name}|[^"\\]*+\\[^"]*+)"\s*+:\s*+[-\d\[{{])'
+
+    def items(value: Column) -> Column:
+        careful = F.concat(_quote_values(value), F.lit(f',{{"{_SEAL}_original":'), value, F.lit(","))
+        return F.when(value.rlike(suspect), careful).otherwise(F.concat(value, F.lit(",{")))
+
+    return _first_of_two(F.get(F.transform(F.array(text), items), 0), names, StringType())
 
 
 def objects_in(text: Column, names: Iterable[str], field_type: DataType) -> Column:
@@ -23,9 +63,14 @@ def objects_in(text: Column, names: Iterable[str], field_type: DataType) -> Colu
     it leaves the second item intact. Explode the result; that also keeps the optimizer from parsing
     again for each filter and field.
     """
+    return _first_of_two(F.concat(text, F.lit(",{")), names, field_type)
+
+
+def _first_of_two(items: Column, names: Iterable[str], field_type: DataType) -> Column:
+    """Parse a first list item and the opening of a second, which the seal completes."""
     item = StructType([*(StructField(name, field_type) for name in names), StructField(_SEAL, StringType())])
     wrapper = StructType([StructField(_SEAL, ArrayType(item)), StructField(_BROKEN, StringType())])
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":"end"}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), items, F.lit(f'"{_SEAL}":"end"}}]}}'))
 
     def is_whole(parsed: Column) -> Column:
         items = parsed[_SEAL]

@@ -6,10 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tickmere.functions.clock import iso_text
-from tickmere.functions.json_text import objects_in
+from tickmere.functions.json_text import fields_as_written
 from tickmere.functions.names import column
 from tickmere.functions.parsing import JSON, is_finite, parse
 
@@ -21,7 +20,8 @@ def decode_all(messages: DataFrame, fields: Mapping[str, str], keep: Sequence[st
     of its type is null and leaves the others intact; numbers may be quoted. Nothing ever raises.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    parsed = messages.select(*keep, F.explode_outer(objects_in(text, fields, StringType())).alias("_object"))
+    text_fields = [name for name, type_name in fields.items() if type_name == "string" or "decimal" in type_name]
+    parsed = messages.select(*keep, F.explode_outer(fields_as_written(text, fields, text_fields)).alias("_object"))
     typed = (parse(F.col("_object")[name], type_name, JSON).alias(name) for name, type_name in fields.items())
     return parsed.select(*keep, *typed, F.col("_object").isNotNull().alias("_decoded"))
 
