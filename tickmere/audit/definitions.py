@@ -8,7 +8,7 @@ from pyspark.sql.types import VariantType
 
 from tickmere.functions.json_text import as_integer, as_list, as_text, member, objects_in
 from tickmere.operators.ordering import number_rows
-from tickmere.session import tune
+from tickmere.session import allow_repeated_json_names
 from tickmere.storage import materialize
 
 _SAVE_ORDER = ["version_no", "file_path"]
@@ -29,7 +29,7 @@ def summary_columns(document: Column) -> list[Column]:
 
 def _readable(definitions: DataFrame, field: str) -> DataFrame:
     """The rows whose body is one JSON object, with one top-level field of it as a variant."""
-    tune(definitions.sparkSession)
+    allow_repeated_json_names(definitions.sparkSession)
     document = F.explode(objects_in(F.col("body"), [field], VariantType())).alias("document")
     parsed = definitions.select("table_path", *_SAVE_ORDER, document)
     return parsed.select("table_path", *_SAVE_ORDER, F.col("document")[field].alias(field))

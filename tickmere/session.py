@@ -33,21 +33,28 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in the library's defaults. A setting that the user or the cluster made always stays."""
+    """Fill in defaults that affect speed, never results. A setting of the user or the cluster always stays."""
     cores = str(spark.sparkContext.defaultParallelism)
     defaults = {
         # A small batch can still open hundreds of files; do not fold its write into one task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # Split a hot join key even where an aggregate on the same key follows the join.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # JSON permits a repeated name; the last one counts.
-        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if is_local(spark):
         # Spark's own values suit a cluster; on one machine they give idle tasks and long tails.
         defaults["spark.sql.shuffle.partitions"] = cores
         defaults["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "16m"
         defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    return _with_defaults(spark, defaults)
+
+
+def allow_repeated_json_names(spark: SparkSession) -> SparkSession:
+    """Let variants take JSON with a repeated name, of which the last counts. Spark has no option for one call."""
+    return _with_defaults(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickmere.session import tune
 from tickmere.sources.logs import MESSAGE_SCHEMA, OFFSETS_SCHEMA
 from tickmere.storage import literal_pattern
 
@@ -38,4 +37,4 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset under its declared schema."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(literal_pattern(dataset_path(data_dir, name)))
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(dataset_path(data_dir, name)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickmere.functions.clock import from_instant
 from tickmere.functions.json_text import is_object
 from tickmere.operators.ordering import sort_across_tasks
-from tickmere.session import tune
+from tickmere.session import allow_repeated_json_names
 from tickmere.storage import literal_pattern, materialize, writer
 
 # The short name "avro" needs an extra package; the class itself ships with Spark.
@@ -88,7 +88,7 @@ def read_json_documents(spark: SparkSession, pattern: str) -> DataFrame:
     null for a file that is not exactly one JSON object. Each file is opened once, and unlike Spark's
     multi-line JSON reader, the inference runs in parallel.
     """
-    texts = tune(spark).read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
+    texts = allow_repeated_json_names(spark).read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
     # Kept as text: a variant that passes through Parquet may have its integers widened to decimals.
     body = F.when(is_object(F.col("value")), F.col("value")).alias("body")
     bodies = materialize(texts.select(F.col("_metadata.file_path").alias("source_file"), body))
