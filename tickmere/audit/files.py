@@ -21,9 +21,9 @@ from tickmere.storage import materialize
 def live_entries(history: DataFrame, snapshots: DataFrame, entries: DataFrame) -> DataFrame:
     """Per ``table_id``, the distinct manifest entries that are live in the table's head."""
     chains = current_chains(history, snapshots).select("table_id", "snapshot_id")
-    on_chain = entries.distinct().join(chains, "snapshot_id")
+    on_chain = materialize(entries.distinct().join(chains, "snapshot_id"))
     status, file = F.col("entry_status"), ["table_id", "file_path"]
-    deleted = materialize(on_chain.where(status == DELETED).select(*file).distinct())
+    deleted = on_chain.where(status == DELETED).select(*file)
     return on_chain.where(status == ADDED).drop("entry_status").join(deleted, file, "left_anti")
 
 
