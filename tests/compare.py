@@ -9,6 +9,18 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+_SPARK_TYPES = {
+    "BIGINT": "bigint",
+    "BLOB": "binary",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "DOUBLE": "double",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each dataset in a folder."""
@@ -45,8 +57,10 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """The result has the SQL's rows in the columns that the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, unstated: Iterable[str] = ()) -> None:
+    """But for the ``unstated`` columns, the result has the SQL's columns, in order and type, and its rows."""
+    stated = result.drop(*unstated)
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        assert_rows(result.select(*expected.columns), expected.fetchall())
+        assert stated.dtypes == list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
+        assert_rows(stated, expected.fetchall())

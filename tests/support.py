@@ -75,6 +75,13 @@ def files_read(rows: DataFrame) -> int:
     return _metric(rows, "numFiles")
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a query and count the rows that its scans took out of files."""
+    rows.collect()
+    nodes = _plan_nodes(rows._jdf.queryExecution().executedPlan())
+    return sum(node.metrics().apply("numOutputRows").value() for node in nodes if node.metrics().contains("numFiles"))
+
+
 def rows_shuffled(rows: DataFrame) -> int:
     """Run a query and count the rows that it sent between tasks."""
     return _metric(rows, "shuffleRecordsWritten")

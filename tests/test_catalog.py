@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_rows
-from tests.support import BY_ID, data_files, files_read, insert, make_table
+from tests.support import BY_ID, BY_PART, data_files, files_read, frame, insert, make_table, rows_shuffled
 from tickmere.plans.common import scratch_database
-from tickmere.tables import ConflictError, NoSuchTable, Table, migration
+from tickmere.streaming.sinks import TableSink
+from tickmere.tables import Batch, ConflictError, NoSuchTable, Table, migration
+from tickmere.tables.views import views_of
 
 
 @pytest.fixture
@@ -17,7 +19,7 @@ def named(spark):
         yield catalog, f"{database}.events"
 
 
-def test_sql_follows_commits_and_rollbacks_made_by_name(spark, tmp_path, named):
+def test_sql_follows_commits_and_rollbacks_made_by_name_or_by_folder(spark, tmp_path, named):
     catalog, name = named
     table = catalog.register(name, make_table(spark, tmp_path / "it's */ hourly", keyed=True).path)
     assert_rows(spark.table(name), [])
@@ -29,10 +31,60 @@ def test_sql_follows_commits_and_rollbacks_made_by_name(spark, tmp_path, named):
     assert_rows(spark.table(name), [("a", "p", 1), ("b", "q", 1)])
 
     insert(Table.open(spark, table.path), ("c", "p", 3))
-    catalog.refresh(name)
     assert spark.table(name).count() == 3
 
 
+def test_sql_prunes_an_uncompacted_keyed_table(spark, tmp_path, named):
+    catalog, name = named
+    table = catalog.register(name, make_table(spark, tmp_path, keyed=True).path)
+    table.insert(spark.range(3000).selectExpr("string(id) AS id", "concat('p', id % 3) AS part", "0 AS amount"))
+    insert(table, ("0", "p1", 1))
+
+    by_part, by_id = (spark.sql(f"SELECT * FROM {name} WHERE {test}") for test in ("part = 'p0'", "id = '0'"))
+    assert (files_read(by_part), rows_shuffled(by_part)) == (BY_ID.buckets + 1, 0)
+    assert_rows(by_part, [(str(key), "p0", 0) for key in range(3, 3000, 3)])
+    assert files_read(by_id) == 3 + 2
+    assert_rows(by_id, [("0", "p1", 1)])
+
+
+def test_sql_lets_the_greater_log_position_win_in_any_load(spark, tmp_path, named):
+    catalog, name = named
+    sink = TableSink(catalog.register(name, make_table(spark, tmp_path, keyed=True).path))
+    batches = [[("a", 1)], [("a", 5), ("b", 6), ("c", 7), ("d", 8)], [("b", 2), ("c", 9)]]
+    for number, rows in enumerate(batches):
+        logged = frame(spark, *rows, columns="id string, amount int")
+        sink(logged.selectExpr("*", "amount AS log_offset", "0 AS log_partition"), Batch("stream", number))
+    assert_rows(spark.sql(f"SELECT id, amount FROM {name}"), [("a", 5), ("b", 6), ("c", 9), ("d", 8)])
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_sql_reads_earlier_versions_and_reports(spark, tmp_path, keyed):
+    table = make_table(spark, tmp_path, keyed, layout=[BY_PART])
+    insert(table, ("a", "p", 1), ("b", "q", 2))
+    insert(table, ("undone", "p", 3))
+    table.rollback(1)
+    insert(table, ("a", "q", None))
+    shown = 2 if keyed else 3
+    expected = {
+        "SELECT * FROM t_v2": [("a", "p", 1), ("b", "q", 2), ("undone", "p", 3)],
+        "SELECT count(*) FROM t": [(shown,)],
+        "SELECT version_no, parent_no, total_rows, total_files FROM t_versions": [
+            (1, None, 2, 2),
+            (2, 1, 3, 3),
+            (3, 1, 3, 3),
+        ],
+        "SELECT version_no, row_count FROM t_history WHERE is_current_ancestor": [(1, 2), (1, 2), (3, shown)],
+        "SELECT version_no, added_rows, upper_part FROM t_commits": [(1, 2, "q"), (2, 1, "p"), (3, 1, "q")],
+        "SELECT part, record_count, current_rows FROM t_partitions": [("p", 1, shown - 2), ("q", 2, 2)],
+        "SELECT version_no, record_count FROM t_files": [(1, 1), (1, 1), (3, 1)],
+        "SELECT filled_rows FROM t_schemas WHERE column_name = 'amount'": [(shown - 1,)],
+    }
+    with views_of(table, "t"):
+        for statement, rows in expected.items():
+            assert_rows(spark.sql(statement), rows)
+    assert not spark.catalog.tableExists("t_versions") and table.current_version == 3
+
+
 def test_a_lost_name_is_recovered_from_the_folder_alone(spark, tmp_path, named):
     catalog, name = named
     table = catalog.register(name, make_table(spark, tmp_path, keyed=True).path)
@@ -73,8 +125,9 @@ def test_a_swap_moves_the_name_before_the_old_table_goes(spark, tmp_path, named,
         return discard(table)
 
     monkeypatch.setattr(migration, "discard", discard_after_check)
-    new = migration.repartition_and_swap(catalog, name, str(tmp_path / "new"), [BY_ID])
-    assert new.definition.layout == [BY_ID]
+    old_files = migration.repartition_and_swap(catalog, name, str(tmp_path / "new"), [BY_ID])
+    assert_rows(old_files.select("removed").distinct(), [(True,)])
+    assert catalog.open(name).definition.layout == [BY_ID]
     assert_rows(spark.table(name), rows)
     assert not data_files(old)
     with pytest.raises(NoSuchTable):

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
+import tickmere
 from tests.support import BY_ID, BY_PART, insert, make_table
 from tickmere.cli import main
 from tickmere.plans.common import scratch_database
@@ -47,6 +53,31 @@ def test_loading_and_upkeep_by_folder(spark, run, odd_dir, tmp_path):
     assert "VEXQUOR" in run("job", "count_by_symbol", odd_dir)
 
 
+def test_upkeep_hands_over_the_files_of_another_process(spark, run, odd_dir, tmp_path):
+    folder = tmp_path / "table"
+    load = [sys.executable, "-m", "tickmere", "load", f"{odd_dir}/trade_loads.parquet", str(folder)]
+    options = "--master local[2] --conf spark.ui.enabled=false pyspark-shell"
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": options, "PYTHONPATH": str(Path(tickmere.__file__).parents[1])}
+    subprocess.run(load, check=True, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
+    theirs = {path: path.stat().st_size for path in folder.rglob("*.parquet")}
+
+    def listed(name: str) -> dict[Path, int]:
+        rows = spark.read.parquet(str(tmp_path / name)).where("NOT removed").collect()
+        return {Path.from_uri(row.file_path): row.size_bytes for row in rows}
+
+    run("compact", folder, "--full")
+    said = run("expire", folder, "--older-than", "2999-01-01", "--output", tmp_path / "expired")
+    assert f"{len(theirs)} unneeded files of {sum(theirs.values())} bytes" in said and "not deleted" in said
+    assert listed("expired") == theirs
+    with scratch_database(spark) as (_, database):
+        run("register", f"{database}.trades", folder)
+        run("upkeep", database, "--days", 0, "--output", tmp_path / "unneeded")
+        assert listed("unneeded") == theirs
+        assert "not deleted" in run("repartition", f"{database}.trades", tmp_path / "new", "--output", tmp_path / "old")
+    visible = {path: path.stat().st_size for path in folder.rglob("[!.]*") if path.is_file()}
+    assert listed("old") == visible and theirs.items() <= visible.items()
+
+
 def test_altering_and_restoring(spark, run, tmp_path):
     table = make_table(spark, tmp_path / "table")
     insert(table, ("a", "p", 1))
@@ -55,6 +86,9 @@ def test_altering_and_restoring(spark, run, tmp_path):
     assert (table.columns, table.definition.layout) == (["id", "part", "remark"], [BY_PART, BY_ID])
     run("restore", table.path, tmp_path / "restored", "--schema", 1)
     assert "amount" in run("browse", tmp_path / "restored")
+    assert "committed version 2" in run("delete", table.path, "id = 'a'")
+    counts = "SELECT concat((SELECT count(*) FROM t_v1), ' then ', (SELECT count(*) FROM t))"
+    assert "1 then 0" in run("sql", counts, "--table", f"t={table.path}")
 
 
 def test_a_refusal_is_a_short_message(spark, capsys, tmp_path):

@@ -65,6 +65,18 @@ def test_a_changelog_reports_each_step_once(spark, tmp_path):
     )
 
 
+def test_only_a_full_compaction_publishes_a_compaction_changelog(spark, tmp_path):
+    table = make_table(spark, tmp_path / "table", keyed=True)
+    changelog = Changelog(table, str(tmp_path / "log"), at_compactions=True)
+    insert(table, ("a", "p", 1), ("b", "q", 1))
+    insert(table, ("a", "p", 2))
+    assert maintenance.compact(table) and maintenance.merge_small_loads(table, max_loads=1)
+    assert changelog.refresh() == 0
+    maintenance.compact(table, full=True)
+    assert changelog.refresh() == 1
+    assert_rows(changelog.table.read().select("row_kind", "id", "amount"), [("+I", "a", 2), ("+I", "b", 1)])
+
+
 def test_a_changelog_that_fell_behind_an_expiry_says_so(spark, tmp_path):
     table = make_table(spark, tmp_path / "table", keyed=True)
     changelog = Changelog(table, str(tmp_path / "log"))

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tests.compare import assert_rows
 from tests.support import BY_ID, BY_PART, data_files, files_read, frame, insert, make_table
 from tickmere.tables import DefinitionError, PartitionField
-from tickmere.tables.catalog import view_sql
+from tickmere.tables.naming import view_sql
 from tickmere.tables.migration import copy_table
 
 

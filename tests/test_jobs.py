@@ -21,6 +21,19 @@ from tickmere.trades import TRADE_COLUMNS
 
 JOBS = plans.jobs()
 STATED = sorted(name for name, job in JOBS.items() if plans.sql_of(job))
+# The columns that depend on hashing or file layout. Tests further down check their rules.
+UNSTATED = {
+    "bucket_stats": ["record_count", "file_count"],
+    "bucketed_write": ["bucket_no"],
+    "commit_file_stats": ["added_files", "added_bytes"],
+    "compact_files": ["file_count"],
+    "keyed_table_report": ["stored_rows", "file_count"],
+    "microbatch_commits": ["commits"],
+    "partition_stats": ["file_count", "total_bytes"],
+    "publish_keyed_json": ["log_partition", "log_offset", "msg_value"],
+    "repartition_and_swap": ["bucket_no"],
+    "version_report": ["added_files"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,26 +55,31 @@ def result(spark, sample_dir, odd_dir, request):
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_job_matches_its_sql(result, request, name, data):
-    assert_matches_sql(result(name, data), plans.sql_of(JOBS[name]), request.getfixturevalue(data))
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(result(name, data), plans.sql_of(JOBS[name]), folder, UNSTATED.get(name, ()))
 
 
 @pytest.mark.parametrize(
     "name",
     [
         "catalog_expired_files",
+        "catch_up_loads",
         "dashboard_refresh",
+        "delete_trades",
         "expire_versions",
         "incremental_symbol_summary",
         "json_glob_scan",
+        "keyed_table_report",
         "lineage_report",
         "publish_ingest_summarize",
+        "repair_from_log",
         "stream_with_maintenance",
         "table_row_counts",
     ],
 )
 def test_job_matches_its_sql_on_empty_data(spark, tmp_path, name):
     odd_datasets.write(tmp_path, empty=True)
-    assert_matches_sql(JOBS[name](spark, str(tmp_path)), plans.sql_of(JOBS[name]), tmp_path)
+    assert_matches_sql(JOBS[name](spark, str(tmp_path)), plans.sql_of(JOBS[name]), tmp_path, UNSTATED.get(name, ()))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -153,3 +171,14 @@ def test_published_messages_are_plain_json_without_offset_gaps(result):
 def test_a_batch_limit_only_adds_commits(result):
     commits = dict(result("microbatch_commits").select("run_name", "commits").distinct().collect())
     assert commits["limited"] > commits["unlimited"] == 1
+
+
+def test_the_keyed_report_tells_stored_rows_from_current_ones(result):
+    rows = result("keyed_table_report").where("report != 'schema'").collect()
+    assert all(row.stored_rows >= row.row_count and row.file_count >= 1 for row in rows)
+    replaced = {row.version_no: row.stored_rows > row.row_count for row in rows if row.report == "version"}
+    assert replaced == {1: False, 2: True, 3: False, 4: True}
+
+
+def test_closed_windows_do_not_depend_on_the_number_of_segments(spark, result, sample_dir):
+    assert_rows(JOBS["stream_closed_windows"](spark, sample_dir, 30), result("stream_closed_windows").collect())

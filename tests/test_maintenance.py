@@ -7,8 +7,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.compare import assert_rows
-from tests.support import NOON, backdate, data_files, frame, insert, make_table
+from tests.support import BY_PART, NOON, backdate, data_files, frame, insert, make_table
 from tickmere import storage
+from tickmere.session import session_with
 from tickmere.tables import ConflictError, NoSuchVersion, Retention, Table, inspection, maintenance
 from tickmere.tables.ledger import Load
 from tickmere.tables.migration import discard
@@ -40,6 +41,26 @@ def test_compaction_merges_small_loads_and_leaves_large_ones(spark, tmp_path):
     assert maintenance.compact(table, target_bytes=100_000) is None
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_compaction_merges_one_loads_small_files_and_leaves_healthy_partitions(spark, tmp_path, keyed):
+    fragmenting = session_with(spark, {"spark.sql.files.maxRecordsPerFile": "1"})
+    rows = [(str(number), "a/b", number) for number in range(30)] + [("healthy", "q", 0)]
+    insert(make_table(fragmenting, tmp_path, keyed, layout=[BY_PART]), *rows)
+    table = Table.open(spark, str(tmp_path))
+    (healthy,) = (path for path in data_files(table) if "=q" in str(path))
+
+    merged = maintenance.compact(table)
+    assert (merged.added_rows, merged.removed_rows, merged.full) == (30, 30, False)
+    assert_rows(inspection.files(table).select("version_no", "record_count"), [(1, 1), (2, 30)])
+    assert_rows(table.read(version=1), rows)
+    assert maintenance.compact(table) is None
+
+    assert_rows(maintenance.expire(table, datetime.max).files.select("removed"), [(True,)] * 30)
+    assert len(data_files(table)) == 2 and healthy in data_files(table)
+    assert_rows(table.read(), rows)
+    assert_rows(inspection.commits(table).select("version_no", "added_files"), [(1, 1), (2, 1)])
+
+
 def test_a_rewrite_keeps_writes_made_meanwhile_but_not_undone_ones(spark, tmp_path):
     table = make_table(spark, tmp_path, keyed=True)
     insert(table, ("a", "p", 1), ("b", "p", 1))

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.support import COLUMNS, NOON, frame, insert, make_table, messages
+from tickmere import storage, trades
 from tickmere.operators.charts import Metric
 from tickmere.operators.messages import decode
 from tickmere.operators.offsets import committed_positions
-from tickmere.plans.common import scratch_database
+from tickmere.plans.common import message_log, scratch_database
 from tickmere.sources.logs import OFFSETS_SCHEMA, POSITION, FileLog, from_kafka_records
 from tickmere.streaming.batches import DRAIN, Pace, wait_for
 from tickmere.streaming.ingest import MAIN_PACE, Feed, start_ingest, start_ingest_from, start_trade_ingest
 from tickmere.streaming.loads import start_daily_changelog
 from tickmere.streaming.publish import publish
+from tickmere.streaming.repair import repair
 from tickmere.streaming.replay import Replay
 from tickmere.streaming.sinks import TableSink
 from tickmere.streaming.windows import WindowMetrics
@@ -110,6 +112,51 @@ def test_a_row_limit_bounds_every_commit(spark, tmp_path, log):
     assert max(sizes) <= 2 and sum(sizes) == 5
 
 
+def test_the_default_limit_holds_for_one_large_file(spark, tmp_path, larger_sample_dir):
+    table, log = trades.append_table(spark, str(tmp_path / "table"), layout=[]), message_log(larger_sample_dir)
+    wait_for(start_ingest(Feed(log), table, str(tmp_path / "checkpoint"), Pace(drain=True)))
+    sizes = [version.added_rows for version in table.ledger.versions]
+    assert max(sizes) == 5000 and sum(sizes) == decode(log.read(spark, "trades"), trades.TRADE_TYPES).count() > 50_000
+
+
+@pytest.mark.parametrize(("keyed", "new_limit"), [(False, 4), (False, None), (True, 3)])
+def test_a_crash_between_two_parts_of_a_file_neither_loses_nor_repeats(spark, tmp_path, keyed, new_limit):
+    table, checkpoint = make_table(spark, tmp_path / "table", keyed), str(tmp_path / "checkpoint")
+    feed = Feed(FileLog(str(tmp_path / "log")))
+    entries = [(n % 2, n // 2, {"id": str(n % 7), "amount": n}) for n in range(10)]
+    feed.log.append(messages(spark, entries).coalesce(1), "one-file")
+    with pytest.raises(StreamingQueryException):
+        wait_for(start_ingest(feed, table, checkpoint, Pace(max_rows=3, drain=True), after_batch=_crash))
+    assert table.read().count() == 3
+    wait_for(start_ingest(feed, table, checkpoint, Pace(max_rows=new_limit, drain=True)))
+    assert_rows(table.read().select("amount"), zip(range(3 if keyed else 0, 10)))
+
+
+def test_tidying_keeps_the_version_that_brought_each_row(spark, tmp_path):
+    table, brought = make_table(spark, tmp_path), []
+    for number in range(maintenance.MAX_LOADS + 2):
+        brought.append((number, table.ledger.last_version_no + 1))
+        TableSink(table)(frame(spark, ("a", "p", number)), Batch("stream", number))
+    assert [version.number for version in table.ledger.versions if version.tidying] == [maintenance.MAX_LOADS + 2]
+    assert_rows(table.read(provenance=["version_no"]).select("amount", "version_no"), brought)
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_repair_restores_once_and_the_stream_goes_on(spark, tmp_path, log, keyed):
+    columns = "id string, log_partition bigint, log_offset bigint"
+    table = Table.create(spark, str(tmp_path / "table"), columns, key=["id"] if keyed else [])
+    for entries in [(0, 1, {"id": "a"}), (0, 9, {"id": "b"})], [(1, 2, {"id": "a"}), (1, 3, {"id": "b"})]:
+        log.add(*entries)
+        log.drain(table)
+    table.rollback(1)
+    assert repair(log.feed, table).added_rows == (1 if keyed else 2)
+    assert repair(log.feed, table) is None
+    log.add((2, 0, {"id": "a"}))
+    log.drain(table)
+    replaced = [] if keyed else [("a", 0, 1), ("b", 1, 3), ("a", 2, 0)]
+    assert_rows(table.read(), [("a", 1, 2), ("b", 0, 9), *replaced])
+
+
 def test_the_sink_tidies_up_and_survives_schema_changes(spark, tmp_path):
     table = make_table(spark, tmp_path, keyed=True, retention=Retention(0, 2, 2))
     sink = TableSink(table, max_loads=2)
@@ -117,7 +164,9 @@ def test_the_sink_tidies_up_and_survives_schema_changes(spark, tmp_path):
     table.add_column("note", "string")
     for number in range(5):
         sink(frame(spark, ("hot", "p", number), (str(number), "p", 0)), Batch("stream", number))
-        assert len(table.ledger.loads_of(table.current_version)) <= 2 and len(table.ledger.versions) <= 2
+        assert len(table.ledger.loads_of(table.current_version)) <= 2
+        writes = [version.batch.number for version in table.ledger.versions if not version.tidying]
+        assert writes == list(range(number + 1))[-2:] and len(table.ledger.versions) <= 2 * len(writes)
     assert_rows(table.read().where("total > 0"), [("hot", "p", 4, None)])
     assert table.read().count() == 6
 
@@ -173,7 +222,19 @@ def test_late_events_correct_a_window_until_it_is_final(spark, tmp_path, log, mo
         log.add((0, offset, {"at": (start + timedelta(seconds=seconds)).isoformat()}))
         table, query = getattr(windows, mode)(spark, str(tmp_path / "minutes"), log.checkpoint, DRAIN)
         wait_for(query)
-    assert_rows(table.read(), [(start + timedelta(minutes=minute), None, count) for minute, count in counts])
+        assert not query.lastProgress.stateOperators
+    assert_rows(windows.read(table), [(start + timedelta(minutes=minute), None, count) for minute, count in counts])
+
+
+def test_a_window_that_closed_just_before_a_crash_is_still_emitted(spark, tmp_path, log, monkeypatch):
+    windows = WindowMetrics(log.feed, {"at": "timestamp_ntz"}, "minute", [], [Metric("n", "count")])
+    log.add(*((0, minute, {"at": (NOON + timedelta(minutes=minute)).isoformat()}) for minute in (0, 2)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(TableSink, "__call__", _crash)
+        wait_for(windows.start_final(spark, str(tmp_path / "minutes"), log.checkpoint, DRAIN)[1])
+    table, query = windows.start_final(spark, str(tmp_path / "minutes"), log.checkpoint, DRAIN)
+    wait_for(query)
+    assert_rows(windows.read(table), [(NOON, 1)])
 
 
 def test_publishing_continues_offsets_keeps_key_order_and_ignores_retries(spark, tmp_path):
@@ -182,7 +243,10 @@ def test_publishing_continues_offsets_keeps_key_order_and_ignores_retries(spark,
     def send(delivery, *rows):
         return publish(frame(spark, *rows), target, "events", delivery, "id", ["amount"], ["amount"], partitions=3)
 
+    scratch = storage.scratch_folder(spark, "probe").rpartition("/")[0]
+    before = storage.list_names(spark, scratch)
     assert send("first", ("k", "p", 2), ("k", "p", 1))
+    assert storage.list_names(spark, scratch) == before
     assert not send("first", ("k", "p", 2), ("k", "p", 1))
     assert send("second", ("k", "p", 0))
     published = decode(target.read(spark, "events"), {"amount": "int"}, keep=POSITION)

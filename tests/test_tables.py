@@ -21,6 +21,7 @@ from tests.support import (
     frame,
     insert,
     make_table,
+    rows_scanned,
     rows_shuffled,
 )
 from tickmere.session import concurrently
@@ -34,9 +35,9 @@ from tickmere.tables import (
     inspection,
     maintenance,
 )
-from tickmere.tables.catalog import view_sql
 from tickmere.tables.ledger import EARLIER_DOCUMENTS_KEPT
 from tickmere.tables.loading import insert_hand_typed, load_daily
+from tickmere.tables.naming import view_sql
 
 AWKWARD_VALUES = [None, "", " ", "a", "A", "a ", "007", "7", "1e3", "NaN", "2025-03-03", "a/b", "..", "x=y", "*"]
 AWKWARD_VALUES += ["null", "%41", "+", "~", "~~", "Ö", "Ö", "\n", "\x00", "__HIVE_DEFAULT_PARTITION__"]
@@ -53,6 +54,16 @@ def test_partition_values_read_back_as_written(spark, tmp_path, values):
         assert_rows(table.read(where={"part": row[1]}), [row])
 
 
+def test_long_partition_values_get_their_own_files_and_do_not_stop_pruning(spark, tmp_path):
+    table, long = make_table(spark, tmp_path), ["東" * 12, "京" * 12]
+    insert(table, *(("id", value, 0) for value in [*long, "a", "b", "c", None]))
+    assert_rows(inspection.files(table).select("record_count"), [(1,)] * 6)
+    assert files_read(table.read(where={"part": long[0]})) == 1
+    by_name = spark.sql(view_sql(table.path, table.head))
+    assert files_read(by_name.where("part = 'a'")) == 1 + len(long)
+    assert rows_scanned(by_name.where("part = 'a'")) == 1
+
+
 def test_any_column_type_and_name_survives_an_upsert(spark, tmp_path):
     columns = "`the.id` bigint, day date, tags array<string>, `a b` map<string,int>, s struct<`x y`:decimal(9,2)>"
     table = Table.create(spark, str(tmp_path), columns, [PartitionField("day")], ["the.id"])
@@ -94,6 +105,16 @@ def test_a_small_upsert_is_merged_without_shuffling_the_table(spark, tmp_path):
     assert_rows(merged.groupBy("outcome").count(), outcomes)
 
 
+def test_a_ten_row_change_reads_a_small_part_of_a_large_table(spark, tmp_path):
+    table = make_table(spark, tmp_path, keyed=True)
+    table.insert(spark.range(600_000).selectExpr("string(id) AS id", "'a' AS part", "0 AS amount"))
+    keys = [str(key) for key in range(7, 600_000, 60_001)]
+    insert(table, *((key, "b", 1) for key in keys))
+    changes = table.changes(1, 2)
+    assert rows_scanned(changes) < 30_000
+    assert_rows(changes, [row for key in keys for row in [("-U", key, "a", 0), ("+U", key, "b", 1)]])
+
+
 def test_readers_see_only_committed_loads(spark, tmp_path):
     table = make_table(spark, tmp_path)
     assert_rows(table.read(), [])

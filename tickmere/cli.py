@@ -8,35 +8,31 @@ from __future__ import annotations
 
 import argparse
 import logging
+import re
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickmere import plans, trades
 from tickmere.operators import offsets
 from tickmere.operators.charts import preview
 from tickmere.session import build_session
 from tickmere.sources.logs import FileLog, KafkaLog, Log
+from tickmere.streaming import repair as repairs
 from tickmere.streaming.batches import Pace, wait_for
 from tickmere.streaming.ingest import MAIN_PACE, Feed, start_trade_ingest
 from tickmere.streaming.publish import PARTITIONS, publish_trades
-from tickmere.tables import Catalog, PartitionField, Table, TableError, inspection, maintenance, migration
+from tickmere.tables import Catalog, PartitionField, Table, TableError, inspection, maintenance, migration, rewriting
 from tickmere.tables.loading import load_daily
+from tickmere.tables.views import create_views
 
 Arguments = argparse.Namespace
 
 _KAFKA = "kafka://"
-_REPORTS = {
-    "versions": inspection.versions,
-    "history": inspection.history,
-    "commits": inspection.commits,
-    "files": inspection.files,
-    "partitions": inspection.partitions,
-    "buckets": inspection.buckets,
-    "schemas": inspection.schemas,
-}
 
 
 def _table(spark: SparkSession, name_or_folder: str) -> Table:
@@ -84,9 +80,9 @@ def topics(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Load Parquet trade loads into a table folder, one version per day not loaded yet."""
+    """Load Parquet trade loads into a table folder, one version per day, or part of a day, that it lacks."""
     table = (trades.keyed_table if args.keyed else trades.append_table)(spark, args.folder)
-    versions = load_daily(table, spark.read.parquet(args.loads), "load_date", trades.ARRIVAL)
+    versions = load_daily(table, spark.read.parquet(args.loads), "load_date", trades.ARRIVAL, args.part)
     print(f"committed {len(versions)} versions")
 
 
@@ -97,6 +93,17 @@ def insert(spark: SparkSession, args: Arguments) -> None:
     print(f"committed version {version.number}")
 
 
+def delete(spark: SparkSession, args: Arguments) -> None:
+    """Delete the rows for which a SQL condition holds, as one version."""
+    print(f"committed version {rewriting.delete(_table(spark, args.table), args.condition).number}")
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Put back the messages of a log that a table lacks. Run it once the table's stream has read the whole log."""
+    version = repairs.repair(Feed(_log(args.log), args.topic), _table(spark, args.table))
+    print(f"restored {version.added_rows} rows as version {version.number}" if version else "nothing is missing")
+
+
 def register(spark: SparkSession, args: Arguments) -> None:
     """Give the table in a folder a name, or bring that name up to date."""
     Catalog(spark).register(args.name, args.folder)
@@ -113,15 +120,16 @@ def browse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a SQL statement over registered tables and any given as --table ALIAS=FOLDER."""
-    for alias, _, folder in (given.partition("=") for given in args.table):
-        Table.open(spark, folder).read().createOrReplaceTempView(alias)
+    """Run SQL over registered tables. --table T=TABLE adds the views T, T_v<version>, T_versions, T_history,
+    T_commits, T_files, T_partitions, T_buckets and T_schemas."""
+    for alias, _, table in (given.partition("=") for given in args.table):
+        create_views(_table(spark, table), alias.lower(), only=re.findall(r"\w+", args.statement.lower()))
     return spark.sql(args.statement)
 
 
 def inspect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report on a stored table."""
-    return _REPORTS[args.report](_table(spark, args.table))
+    return inspection.REPORTS[args.report](_table(spark, args.table))
 
 
 def changes(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -154,9 +162,16 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     migration.copy_table(_table(spark, args.table), args.folder, args.version, args.schema)
 
 
-def repartition(spark: SparkSession, args: Arguments) -> None:
-    """Copy a named table into a new folder and layout, and move the name there."""
-    migration.repartition_and_swap(Catalog(spark), args.name, args.folder, args.layout)
+def _handed_over(files: DataFrame) -> DataFrame:
+    count, size = files.where("NOT removed").agg(F.count("*"), F.sum("size_bytes")).first()
+    if count:
+        print(f"{count} unneeded files of {size} bytes stem from earlier runs and were not deleted")
+    return files
+
+
+def repartition(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a named table into a new folder and layout, and move the name there; lists the old table's files."""
+    return _handed_over(migration.repartition_and_swap(Catalog(spark), args.name, args.folder, args.layout))
 
 
 def compact(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -168,10 +183,11 @@ def compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return before
 
 
-def expire(spark: SparkSession, args: Arguments) -> None:
-    """Expire versions older than a time, or else by the table's retention setting."""
+def expire(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Expire versions older than a time, or else by the table's retention; lists the files that only they needed."""
     expiry = maintenance.expire(_table(spark, args.table), args.older_than)
     print("expired versions:", [version.number for version in expiry.versions])
+    return _handed_over(expiry.files)
 
 
 def orphans(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -181,7 +197,15 @@ def orphans(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def maintain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compact a table and expire its old versions; lists the files that can be deleted."""
-    return maintenance.maintain(_table(spark, args.table), args.full, args.older_than, timedelta(days=args.days))
+    table, age = _table(spark, args.table), timedelta(days=args.days)
+    return _handed_over(maintenance.maintain(table, args.full, args.older_than, age))
+
+
+def upkeep(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Expire old versions of every table in a database; lists the files that can be deleted."""
+    expiries = maintenance.free_database(Catalog(spark), args.database, args.older_than, timedelta(days=args.days))
+    lists = [expiry.files.select(F.lit(name).alias("table_name"), "*") for name, expiry in expiries.items()]
+    return _handed_over(reduce(DataFrame.union, lists)) if lists else None
 
 
 def job(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -207,22 +231,28 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--topic", default=trades.TOPIC)
     options.add_argument("--database", default=trades.DATABASE)
     options.add_argument("--interval", type=float, default=MAIN_PACE.interval.seconds, help="seconds per commit")
-    options.add_argument("--max-rows", type=int, help="most messages per commit")
+    options.add_argument("--max-rows", type=int, default=MAIN_PACE.max_rows, help="most messages per commit")
     options.add_argument("--drain", action="store_true", help="stop once the log is read")
 
     options = command(publish, "loads", "log", "delivery")
     options.add_argument("--topic", default=trades.TOPIC)
     options.add_argument("--partitions", type=int, default=PARTITIONS)
-    options.add_argument("--rows-per-file", type=int, default=FileLog.rows_per_file)
+    options.add_argument("--rows-per-file", type=int, help="cut files smaller than Spark would")
 
     command(peek, "log", shows_rows=True).add_argument("--topic", default=trades.TOPIC)
     command(topics, "log", shows_rows=True)
-    command(load, "loads", "folder").add_argument("--keyed", action="store_true")
+    command(repair, "log", "table").add_argument("--topic", default=trades.TOPIC)
+
+    options = command(load, "loads", "folder")
+    options.add_argument("--keyed", action="store_true")
+    options.add_argument("--part", default="", help="a name for further rows of days that are loaded already")
+
     command(insert, "table", "statement")
+    command(delete, "table", "condition")
     command(register, "name", "folder")
     command(browse, "table", shows_rows=True).add_argument("--version", type=int)
     command(sql, "statement", shows_rows=True).add_argument("--table", action="append", default=[])
-    command(inspect, "table", shows_rows=True).add_argument("report", choices=_REPORTS)
+    command(inspect, "table", shows_rows=True).add_argument("report", choices=inspection.REPORTS)
 
     options = command(changes, "table", shows_rows=True)
     options.add_argument("start", type=int)
@@ -238,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     change.add_argument("--rename", nargs=2, metavar=("COLUMN", "NEW_NAME"))
     change.add_argument("--drop", metavar="COLUMN")
     change.add_argument("--layout", **layout)
-    command(repartition, "name", "folder").add_argument("layout", **layout)
+    command(repartition, "name", "folder", shows_rows=True).add_argument("layout", **layout)
 
     options = command(restore, "table", "folder")
     options.add_argument("--version", type=int)
@@ -248,7 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--full", action="store_true", help="rewrite large files too")
     options.add_argument("--target-mb", type=int, default=maintenance.TARGET_FILE_BYTES >> 20)
 
-    command(expire, "table").add_argument("--older-than", type=_utc_time)
+    command(expire, "table", shows_rows=True).add_argument("--older-than", type=_utc_time)
     age = {"type": float, "default": maintenance.ORPHAN_AGE.days, "help": "least age of an orphan"}
     command(orphans, "table", shows_rows=True).add_argument("--days", **age)
 
@@ -257,6 +287,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--older-than", type=_utc_time)
     options.add_argument("--days", **age)
 
+    options = command(upkeep, "database", shows_rows=True)
+    options.add_argument("--older-than", type=_utc_time)
+    options.add_argument("--days", **age)
+
     options = command(job, shows_rows=True)
     options.add_argument("name", choices=sorted(plans.jobs()), metavar="NAME", help="one of %(choices)s")
     options.add_argument("data_dir", metavar="DATA_DIR")

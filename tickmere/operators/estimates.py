@@ -26,9 +26,12 @@ def distinct_sketches(rows: DataFrame, group_by: Sequence[str], value: str) -> D
 
 
 def running_distinct(sketches: DataFrame, group_by: Sequence[str], period: str, name: str) -> DataFrame:
-    """From one sketch per group and period: the rows and estimated distinct values up to each period."""
+    """From sketches per group and period: the rows and estimated distinct values up to each period."""
+    merged = sketches.groupBy(*map(identifier, [*group_by, period])).agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
     so_far = Window.partitionBy(*map(identifier, group_by)).orderBy(column(period))
-    return sketches.select(
+    return merged.select(
         *map(identifier, [*group_by, period]),
         F.sum("row_count").over(so_far).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias(name),

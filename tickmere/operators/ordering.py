@@ -29,14 +29,20 @@ def sort_across_tasks(rows: DataFrame, order_by: Sequence[str | Column], max_tas
 
 
 def number_rows(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], name: str, distinct: bool = False
 ) -> DataFrame:
-    """Add each row's place in its group, from 1, as a 64-bit ``row_number``."""
+    """Add each row's place in its group, from 1, as a 64-bit ``row_number``.
+
+    With ``distinct``, copies of a row are dropped within the same shuffle.
+    """
+    order = [*group_by, *order_by]
+    if distinct:
+        ordered = rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
+    else:
+        ordered = sort_across_tasks(rows, order)
     # Range bounds come from a sample, so the pieces are fixed in storage before they are counted.
     placed = materialize(
-        sort_across_tasks(rows, [*group_by, *order_by]).withColumns(
-            {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
+        ordered.withColumns({"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     ).withColumn("_piece", F.struct("_task", *group_by))
     so_far = Window.partitionBy(*(F.col("_piece")[part] for part in group_by)).orderBy("_piece._task")
     shifts = materialize(

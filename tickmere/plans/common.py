@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
@@ -15,7 +15,7 @@ from tickmere import trades
 from tickmere.operators.charts import Metric
 from tickmere.session import concurrently
 from tickmere.sources.datasets import dataset_path, read_dataset
-from tickmere.sources.logs import BULK_ROWS_PER_FILE, FileLog
+from tickmere.sources.logs import FileLog
 from tickmere.storage import scratch_folder
 from tickmere.streaming.publish import publish_trades
 from tickmere.streaming.replay import Replay
@@ -33,9 +33,6 @@ EXCHANGE = {"exchange": "string"}
 LOG_POSITION = {"log_partition": "bigint", "log_offset": "bigint"}
 REPLAY_SEGMENTS = 3
 
-# For a keyed table that nobody reads by symbol: a commit then writes 8 files instead of 8 per symbol.
-BY_KEY_ONLY = (trades.KEY_BUCKETS,)
-
 ROW_COUNT = Metric("row_count", "count")
 TRADES = Metric("trades", "count")
 TOTAL_VALUE = Metric("total_value", "sum", "price")
@@ -63,7 +60,7 @@ def replayed_messages(spark: SparkSession, data_dir: str, segments: int = REPLAY
 
 def published_loads(spark: SparkSession, data_dir: str) -> FileLog:
     """A new log with one message per write of the loads."""
-    log = FileLog(f"{scratch_folder(spark, 'log')}/segments", BULK_ROWS_PER_FILE)
+    log = FileLog(f"{scratch_folder(spark, 'log')}/segments")
     publish_trades(trade_loads(spark, data_dir), log, trades.TOPIC, delivery="loads")
     return log
 
@@ -129,3 +126,12 @@ def loaded(loads: DataFrame, since: date = date.min, before: date = date.max) ->
 def labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Several results as one, told apart by a first column."""
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))
+
+
+def for_both_tables(
+    spark: SparkSession, work: Callable[[Table], DataFrame], extra_columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The results of the same work on a new append and a new keyed table, told apart by ``table_kind``."""
+    tables = (make(spark, extra_columns=extra_columns) for make in (new_append_table, new_keyed_table))
+    append, keyed = concurrently(spark, *(partial(work, table) for table in tables))
+    return labelled("table_kind", {"append": append, "keyed": keyed})

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmere.plans.common import (
     BUSIEST_SYMBOL,
-    BY_KEY_ONLY,
     EXCHANGE,
     MARCH_6,
     MARCH_7,
@@ -44,7 +43,7 @@ EVOLVE_APPEND_SCHEMA_SQL = """
 
 def evolve_keyed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add, rename and drop a column between upserts; gives the table as it was before the drop."""
-    loads, table = trade_loads(spark, data_dir), new_keyed_table(spark, BY_KEY_ONLY)
+    loads, table = trade_loads(spark, data_dir), new_keyed_table(spark)
     filled(table, loaded(loads, before=MARCH_6))
     table.add_column("exchange", "string")
     filled(table, loaded(loads, since=MARCH_6, before=MARCH_8))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
@@ -12,9 +14,7 @@ from tickmere.functions.clock import time_literal
 from tickmere.operators.charts import Metric, chart
 from tickmere.operators.offsets import committed_positions, mark_late
 from tickmere.plans.common import (
-    BY_KEY_ONLY,
     LOG_POSITION,
-    REPLAY_SEGMENTS,
     ROW_COUNT,
     TOTAL_VALUE,
     TOTAL_VOLUME,
@@ -35,13 +35,14 @@ from tickmere.sources.datasets import read_dataset
 from tickmere.sources.logs import OFFSETS_SCHEMA, POSITION, Log
 from tickmere.storage import scratch_folder
 from tickmere.streaming.batches import DRAIN, ON_ARRIVAL, Pace, running, wait_for
-from tickmere.streaming.ingest import Feed, start_ingest, start_ingest_from, start_trade_ingest
+from tickmere.streaming.ingest import MAIN_PACE, Feed, start_ingest, start_ingest_from, start_trade_ingest
 from tickmere.streaming.replay import Replay
 from tickmere.tables import Batch, Table, maintenance
 from tickmere.trades import ARRIVAL, TOPIC, TRADE_COLUMNS
 
 SECOND_ARRIVAL = datetime(2025, 3, 7)
 STOPPED_GROUP = "keyed-writer"
+LIMITED_COMMITS = 4
 _DRILL = "restart drill: stopping between a commit and its checkpoint"
 
 
@@ -50,7 +51,7 @@ def _both_tables(spark: SparkSession, source: Log) -> DataFrame:
     home = scratch_folder(spark, "ingest")
     with scratch_database(spark) as (catalog, database):
         folders = f"{home}/append", f"{home}/keyed", f"{home}/checkpoints"
-        ingest = start_trade_ingest(catalog, Feed(source), *folders, database, DRAIN)
+        ingest = start_trade_ingest(catalog, Feed(source), *folders, database, replace(MAIN_PACE, drain=True))
         wait_for(*ingest.queries)
         return labelled("table_kind", {"append": ingest.append.read(), "keyed": ingest.keyed.read()})
 
@@ -177,19 +178,18 @@ LATE_ROWS_KEPT_SQL = f"""
 
 def microbatch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest one log twice, all at once and in limited batches. Only the number of commits differs."""
-    replay = replayed_messages(spark, data_dir)
-    replay.deliver()
-    limits = {"unlimited": None, "limited": max(1, replay.log.read(spark).count() // (REPLAY_SEGMENTS - 1))}
+    feed = Feed(message_log(data_dir))
+    limits = {"unlimited": None, "limited": math.ceil(trade_messages(spark, data_dir).count() / LIMITED_COMMITS) or 1}
     tables = {run: new_append_table(spark) for run in limits}
     wait_for(
         *(
-            start_ingest(Feed(replay.log), tables[run], new_checkpoint(spark), Pace(max_rows=limit, drain=True))
+            start_ingest(feed, tables[run], new_checkpoint(spark), Pace(max_rows=limit, drain=True))
             for run, limit in limits.items()
         )
     )
 
     def report(table: Table) -> DataFrame:
-        commits = F.lit(table.ledger.last_version_no).cast("long")
+        commits = F.lit(sum(not version.tidying for version in table.ledger.versions)).cast("long")
         return chart(table.read(), ["symbol"], [ROW_COUNT, TOTAL_VOLUME]).withColumn("commits", commits)
 
     return labelled("run_name", {run: report(table) for run, table in tables.items()})
@@ -228,7 +228,7 @@ def stream_with_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream goes down before its last checkpoint, so it replays a batch whose version has expired.
     """
     replay, checkpoint = replayed_messages(spark, data_dir), new_checkpoint(spark)
-    table = new_keyed_table(spark, BY_KEY_ONLY)
+    table = new_keyed_table(spark)
     replay.play(start_ingest(Feed(replay.log), table, checkpoint, ON_ARRIVAL), count=1)
     _crash_after_one_commit(replay, table, checkpoint)
     maintenance.compact(table, full=True)
@@ -262,7 +262,7 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The backfill is a numbered batch like the stream's, so running the job again does not repeat it.
     """
-    table = new_keyed_table(spark, BY_KEY_ONLY, extra_columns={"log_offset": "bigint"})
+    table = new_keyed_table(spark, extra_columns={"log_offset": "bigint"})
     history = trade_loads(spark, data_dir).withColumn("log_offset", F.lit(None))
     table.insert(history, ARRIVAL, batch=Batch("backfill", 0))
     wait_for(start_ingest(Feed(message_log(data_dir)), table, new_checkpoint(spark), DRAIN))

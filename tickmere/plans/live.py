@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickmere.functions.clock import epoch_seconds
 from tickmere.plans.common import (
     AVG_PRICE,
-    BY_KEY_ONLY,
     REPLAY_SEGMENTS,
     THREE_BATCHES,
     TOTAL_VOLUME,
@@ -34,7 +33,7 @@ from tickmere.trades import ARRIVAL, TRADE_COLUMNS, TRADE_TYPES
 
 def incremental_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the keyed table's summary per symbol from each version's changes; gives it after each version."""
-    table = new_keyed_table(spark, BY_KEY_ONLY)
+    table = new_keyed_table(spark)
     sums = {"total_value": "price", "total_volume": "volume"}
     summary = Summary(table, scratch_folder(spark, "summary"), ["symbol"], "trades", sums)
     for load in staged(table, trade_loads(spark, data_dir), THREE_BATCHES):
@@ -54,7 +53,7 @@ INCREMENTAL_SYMBOL_SUMMARY_SQL = " UNION ALL ".join(
 
 def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep count and summed price of the current trades live per symbol, taking amended values back."""
-    replay, table = replayed_messages(spark, data_dir), new_keyed_table(spark, BY_KEY_ONLY)
+    replay, table = replayed_messages(spark, data_dir), new_keyed_table(spark)
     summary = Summary(table, scratch_folder(spark, "summary"), ["symbol"], "trades", {"total_value": "price"})
     replay.play(start_ingest(Feed(replay.log), table, new_checkpoint(spark), ON_ARRIVAL, lambda _: summary.refresh()))
     return summary.read()
@@ -68,11 +67,10 @@ STREAM_SYMBOL_SUMMARY_SQL = f"""
 def stream_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the daily loads into the keyed table; gives the changes that each one published."""
     replay = Replay(trade_loads(spark, data_dir).select(*ARRIVAL, *TRADE_COLUMNS), F.unix_date("load_date"))
-    changelog = Changelog(new_keyed_table(spark, BY_KEY_ONLY), scratch_folder(spark, "changelog"))
+    changelog = Changelog(new_keyed_table(spark), scratch_folder(spark, "changelog"))
     checkpoint = new_checkpoint(spark)
     replay.play(start_daily_changelog(replay.stream(), "load_date", ARRIVAL, changelog, checkpoint, ON_ARRIVAL))
-    load_date = F.date_from_unix_date(F.col("batch_no").cast("int")).alias("load_date")
-    return changelog.table.read().select(load_date, "row_kind", *TRADE_COLUMNS)
+    return changelog.table.read().select(F.col("delivery_day").alias("load_date"), "row_kind", *TRADE_COLUMNS)
 
 
 STREAM_CHANGELOG_SQL = f"""
@@ -93,7 +91,7 @@ def compaction_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives the changes with the ``step_no`` of their compaction in the table's history.
     """
-    table = new_keyed_table(spark, BY_KEY_ONLY)
+    table = new_keyed_table(spark)
     changelog = Changelog(table, scratch_folder(spark, "changelog"), at_compactions=True)
     first, *later = staged(table, trade_loads(spark, data_dir), THREE_BATCHES)
     for loads in ([first], later):
@@ -101,7 +99,7 @@ def compaction_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
             table.commit(load)
         compact(table, full=True)
         changelog.refresh()
-    return changelog.table.read().drop("batch_no")
+    return changelog.table.read().drop("batch_no", "delivery_day")
 
 
 COMPACTION_CHANGELOG_SQL = f"""
@@ -117,9 +115,10 @@ def _minute_metrics(replay: Replay) -> WindowMetrics:
 def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live chart's count, volume and mean price per minute and symbol, corrected when late trades come."""
     replay, path = replayed_messages(spark, data_dir), scratch_folder(spark, "minutes")
-    table, query = _minute_metrics(replay).start_corrected(spark, path, new_checkpoint(spark), ON_ARRIVAL)
+    metrics = _minute_metrics(replay)
+    table, query = metrics.start_corrected(spark, path, new_checkpoint(spark), ON_ARRIVAL)
     replay.play(query)
-    return table.read()
+    return metrics.read(table)
 
 
 _MINUTE_METRICS = f"""
@@ -129,30 +128,23 @@ _MINUTE_METRICS = f"""
 STREAM_MINUTE_METRICS_SQL = f"{_MINUTE_METRICS} FROM {DECODED} WHERE trade_time IS NOT NULL GROUP BY ALL"
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, data_dir: str, segments: int = REPLAY_SEGMENTS) -> DataFrame:
     """Each symbol's minute metrics, emitted once when event time is five seconds past the minute's end.
 
-    The week arrives in three equal stretches. Trades for a minute that an earlier stretch closed are
-    ignored, and the last minutes stay open.
+    Trades for a minute that an earlier message closed are ignored, and the last minutes stay open. The week
+    arrives in some ``segments``, whose number does not change the result.
     """
-    replay = Replay.in_order_of(trade_messages(spark, data_dir), epoch_seconds(F.col("logged_at")), REPLAY_SEGMENTS)
-    path = scratch_folder(spark, "minutes")
-    table, query = _minute_metrics(replay).start_final(spark, path, new_checkpoint(spark), ON_ARRIVAL)
+    replay = Replay.in_order_of(trade_messages(spark, data_dir), epoch_seconds(F.col("logged_at")), segments)
+    metrics, path = _minute_metrics(replay), scratch_folder(spark, "minutes")
+    table, query = metrics.start_final(spark, path, new_checkpoint(spark), ON_ARRIVAL)
     replay.play(query)
-    return table.read()
+    return metrics.read(table)
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
-    WITH week AS (
-        SELECT min(epoch(logged_at)) AS opens, max(epoch(logged_at)) - opens AS span
-        FROM trade_messages WHERE topic = 'trades'
-    ), arrivals AS (
-        SELECT *, least(floor(3 * (epoch(logged_at) - (SELECT opens FROM week)) / (SELECT span FROM week)), 2) AS part,
-               date_trunc('minute', trade_time) + INTERVAL 65 SECOND AS closes
-        FROM {DECODED}
-    ), counted AS (
-        FROM arrivals
-        WINDOW earlier AS (ORDER BY part RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WITH counted AS (
+        SELECT *, date_trunc('minute', trade_time) + INTERVAL 65 SECOND AS closes FROM {DECODED}
+        WINDOW earlier AS (ORDER BY logged_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
         QUALIFY closes <= max(trade_time) OVER () AND coalesce(closes > max(trade_time) OVER earlier, true)
     )
     {_MINUTE_METRICS} FROM counted GROUP BY ALL

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 
 from tickmere.operators.charts import chart
 from tickmere.plans.common import (
-    BY_KEY_ONLY,
     MARCH_8,
     ROW_COUNT,
     TOTAL_VOLUME,
@@ -75,7 +74,8 @@ INSERT_TYPED_VALUES_SQL = r"""
         FROM manual_entries
     )
     SELECT entry_id, trade_id, symbol,
-           CASE WHEN regexp_full_match(p, '[+-]?\d+(\.\d+)?') THEN try_cast(p AS DOUBLE) END AS price,
+           CASE WHEN regexp_full_match(p, '[+-]?\d+(\.\d+)?')
+                 AND isfinite(try_cast(p AS DOUBLE)) THEN try_cast(p AS DOUBLE) END AS price,
            CASE WHEN regexp_full_match(v, '[+-]?\d+') THEN try_cast(v AS INT) END AS volume,
            CASE WHEN regexp_full_match(t, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?')
                 THEN try_cast(left(t, 23) AS TIMESTAMP) END AS trade_time,
@@ -92,7 +92,7 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The commit writes only the corrections. The large table is neither read nor rewritten for it.
     """
-    table = filled(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir))
+    table = filled(new_keyed_table(spark), trade_loads(spark, data_dir))
     return table.merge(read_dataset(spark, data_dir, "trade_corrections"), ["correction_id"])
 
 
@@ -115,7 +115,7 @@ def register_existing(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives rows and volume per symbol of both, read with plain SQL names.
     """
     loads = trade_loads(spark, data_dir)
-    tables = {"append": new_append_table(spark), "keyed": new_keyed_table(spark, BY_KEY_ONLY)}
+    tables = {"append": new_append_table(spark), "keyed": new_keyed_table(spark)}
     fill_all(tables, loaded(loads, before=MARCH_8))
     with scratch_database(spark) as (catalog, database):
         names = {kind: f"{database}.{kind}_trades" for kind in tables}

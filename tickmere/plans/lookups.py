@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tickmere.operators.charts import preview
 from tickmere.plans.common import (
     BUSIEST_SYMBOL,
-    BY_KEY_ONLY,
     DRILL_PREFIX,
     MARCH_7,
     PRICE_FLOOR,
@@ -117,7 +116,7 @@ def browse_append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browse_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the keyed table, open it by name and show its ten newest current trades."""
-    return _browse(filled(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir)))
+    return _browse(filled(new_keyed_table(spark), trade_loads(spark, data_dir)))
 
 
 _ROW_NO = "(row_number() OVER (ORDER BY trade_time DESC, trade_id, symbol, price, volume))::INT AS row_no"

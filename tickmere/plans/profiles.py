@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmere.plans.common import (
-    BY_KEY_ONLY,
     THREE_BATCHES,
     fill_all,
     filled,
     filled_daily,
+    for_both_tables,
     labelled,
     new_append_table,
     new_keyed_table,
@@ -20,7 +19,6 @@ from tickmere.plans.common import (
     trade_loads,
 )
 from tickmere.plans.sql_parts import LOADS, last_writes
-from tickmere.session import concurrently
 from tickmere.tables import Table, inspection
 from tickmere.tables.maintenance import compact
 
@@ -32,7 +30,7 @@ def version_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table = filled_daily(new_append_table(spark), trade_loads(spark, data_dir))
     if table.current_version is not None:
         compact(table, full=True, at=table.ledger.versions[-1].committed_at + _HOUR)
-    return inspection.versions(table).drop("skipped_rows", "added_bytes")
+    return inspection.versions(table).drop("skipped_rows", "added_bytes", "total_files")
 
 
 VERSION_REPORT_SQL = f"""
@@ -60,9 +58,7 @@ def lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         table.commit(third, at=midnight + 4 * _HOUR)
         return inspection.history(table)
 
-    tables = {"append": new_append_table(spark), "keyed": new_keyed_table(spark, BY_KEY_ONLY)}
-    histories = concurrently(spark, *(partial(history_of, table) for table in tables.values()))
-    return labelled("table_kind", dict(zip(tables, histories)))
+    return for_both_tables(spark, history_of)
 
 
 LINEAGE_REPORT_SQL = f"""
@@ -91,7 +87,7 @@ def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, files and bytes per symbol after a rollback. The undone version's files count nowhere."""
     table = filled(new_append_table(spark), trade_loads(spark, data_dir), THREE_BATCHES)
     table.rollback(2)
-    return inspection.partitions(table)
+    return inspection.partitions(table).drop("current_rows")
 
 
 PARTITION_STATS_SQL = f"""

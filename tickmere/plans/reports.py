@@ -11,7 +11,6 @@ from tickmere.operators.quality import repeated_trades
 from tickmere.plans.common import (
     AVG_PRICE,
     BUSIEST_SYMBOL,
-    BY_KEY_ONLY,
     MARCH_9,
     PRICE_FLOOR,
     ROW_COUNT,
@@ -132,7 +131,7 @@ REPEATED_TRADES_REPORT_SQL = """
 
 def sql_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One plain SQL statement over both tables by name: per symbol, all writes beside the current trades."""
-    tables = {"all_trades": new_append_table(spark), "current_trades": new_keyed_table(spark, BY_KEY_ONLY)}
+    tables = {"all_trades": new_append_table(spark), "current_trades": new_keyed_table(spark)}
     fill_all(tables, trade_loads(spark, data_dir), [MARCH_9])
     with scratch_database(spark) as (catalog, database):
         for name, table in tables.items():
@@ -158,7 +157,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per trade id, whether the append table agrees with a keyed table that lags a day and was corrected."""
     loads = trade_loads(spark, data_dir)
     append = new_append_table(spark, extra_columns={"load_date": "date", "write_id": "bigint"})
-    keyed = new_keyed_table(spark, BY_KEY_ONLY)
+    keyed = new_keyed_table(spark)
 
     def fill_keyed() -> None:
         filled(keyed, loaded(loads, before=MARCH_9))

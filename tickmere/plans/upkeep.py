@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tickmere.operators.charts import chart
 from tickmere.plans.common import (
-    BY_KEY_ONLY,
     ROW_COUNT,
     THREE_BATCHES,
     TOTAL_VALUE,
@@ -27,11 +25,9 @@ from tickmere.plans.common import (
 from tickmere.plans.sql_parts import LOADS, TRADE, VOLUME, last_writes
 from tickmere.session import small_frame
 from tickmere.storage import scratch_folder
-from tickmere.tables import Table, inspection, maintenance, migration
+from tickmere.tables import Table, maintenance, migration
 from tickmere.trades import LOOKUP_BUCKETS, TRADE_COLUMNS
 
-log = logging.getLogger(__name__)
-
 
 def _contents(table: Table) -> DataFrame:
     """The current version, and per symbol what it holds and in how many files."""
@@ -55,10 +51,8 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = filled_daily(new_append_table(spark), trade_loads(spark, data_dir))
     with scratch_database(spark) as (catalog, database):
         table = catalog.register(f"{database}.trades", stored.path)
-        listing = inspection.files(table).agg(F.count("file_path"), F.sum("record_count"), F.sum("file_size_in_bytes"))
-        log.info("compacting %s files with %s rows in %s bytes", *listing.first())
         before = _contents(table)
-        maintenance.compact(table, full=True)
+        maintenance.compact(table, always_commit=True)
         return labelled("stage", {"before": before, "after": _contents(table)})
 
 
@@ -120,7 +114,7 @@ def retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Gives each version's fate and, for those kept, the rows and volume that they still show.
     """
-    table = filled_daily(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir))
+    table = filled_daily(new_keyed_table(spark), trade_loads(spark, data_dir))
     versions = table.ledger.versions
     expiry = maintenance.apply_retention(table, now=max((v.committed_at for v in versions), default=None))
 

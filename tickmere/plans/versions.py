@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickmere.plans.common import (
     BUSIEST_SYMBOL,
-    BY_KEY_ONLY,
     DRILL_PREFIX,
     MARCH_8,
     ROW_COUNT,
@@ -36,7 +35,7 @@ log = logging.getLogger(__name__)
 
 def read_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables as they were at the second of three versions. The third stays current."""
-    tables = {"append": new_append_table(spark), "keyed": new_keyed_table(spark, BY_KEY_ONLY)}
+    tables = {"append": new_append_table(spark), "keyed": new_keyed_table(spark)}
     fill_all(tables, trade_loads(spark, data_dir), THREE_BATCHES)
     return labelled("table_kind", {kind: table.read(version=2) for kind, table in tables.items()})
 
@@ -87,7 +86,7 @@ ROLLBACK_TO_TIMESTAMP_SQL = f"""
 
 def rollback_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the keyed table back across a compaction: replaced rows return and newer trades vanish."""
-    table = new_keyed_table(spark, BY_KEY_ONLY)
+    table = new_keyed_table(spark)
     first, second, third = staged(table, trade_loads(spark, data_dir), THREE_BATCHES)
     table.commit(first)
     target = table.commit(second)
@@ -106,7 +105,7 @@ ROLLBACK_KEYED_SQL = f"SELECT {TRADE} FROM {last_writes('batch_no <= 2')}"
 
 def changelog_between_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net inserts and updates of the keyed table from its first version to its third."""
-    table = filled(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir), THREE_BATCHES)
+    table = filled(new_keyed_table(spark), trade_loads(spark, data_dir), THREE_BATCHES)
     return table.changes(1, 3)
 
 
@@ -115,7 +114,7 @@ CHANGELOG_BETWEEN_VERSIONS_SQL = net_changes(last_writes("batch_no = 1"), last_w
 
 def rollback_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a rollback took back from readers of the keyed table: deleted trades and reverted updates."""
-    table = filled(new_keyed_table(spark, BY_KEY_ONLY), trade_loads(spark, data_dir), [MARCH_8])
+    table = filled(new_keyed_table(spark), trade_loads(spark, data_dir), [MARCH_8])
     undone = table.current_version
     table.rollback(1)
     return table.changes(undone, table.current_version)

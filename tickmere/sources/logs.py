@@ -26,11 +26,13 @@ POSITION = ("log_partition", "log_offset")
 LOG_ORDER = ("log_offset", "log_partition")
 BULK_ROWS_PER_FILE = 1_000_000
 _ROW_GROUP_BYTES = 8 << 20
+# Only sizes the bites that a stream takes of a backlog. Sinks count the rows and keep the limit themselves.
+_STORED_BYTES_PER_MESSAGE = 64
 
 
-def segment_writer(rows: DataFrame, folder: str, rows_per_file: int) -> DataFrameWriter:
+def segment_writer(rows: DataFrame, folder: str, rows_per_file: int | None) -> DataFrameWriter:
     """A writer of log files. Decoding costs far more than reading, so small row groups let it spread out."""
-    options = {"maxRecordsPerFile": rows_per_file, "parquet.block.size": _ROW_GROUP_BYTES}
+    options = {"maxRecordsPerFile": rows_per_file or 0, "parquet.block.size": _ROW_GROUP_BYTES}
     return storage.writer(rows, folder).options(**options)
 
 
@@ -41,18 +43,18 @@ class Log(Protocol):
         """The messages there are now, of one topic or of all."""
 
     def stream(self, spark: SparkSession, topic: str, max_rows: int | None = None) -> DataFrame:
-        """One topic from its earliest offsets on, in batches of at most ``max_rows``."""
+        """One topic from its earliest offsets on, in batches as near to ``max_rows`` as the log can cut them."""
 
 
 @dataclass(frozen=True)
 class FileLog:
     """A log kept as Parquet: a single file, or a folder that grows by one subfolder per segment.
 
-    A batch is made of whole files, so a row limit can be kept only down to ``rows_per_file``.
+    Streams read whole files. Spark sizes new files by bytes, unless ``rows_per_file`` asks for smaller ones.
     """
 
     path: str
-    rows_per_file: int = 5_000
+    rows_per_file: int | None = None
 
     def _pattern(self) -> str:
         """As a pattern, the path may be a single file, and need not exist when a stream starts."""
@@ -70,7 +72,7 @@ class FileLog:
     def stream(self, spark: SparkSession, topic: str, max_rows: int | None = None) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         if max_rows is not None:
-            reader = reader.option("maxFilesPerTrigger", max(1, max_rows // self.rows_per_file))
+            reader = reader.option("maxBytesPerTrigger", max_rows * _STORED_BYTES_PER_MESSAGE)
         return reader.parquet(self._pattern()).where(F.col("topic") == topic)
 
     def _segment(self, name: str) -> str:

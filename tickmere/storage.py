@@ -13,7 +13,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
@@ -152,6 +152,17 @@ def remove_own(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def remove_own_part(spark: SparkSession, folder: str, names: Sequence[str]) -> bool:
+    """Remove the folder that lies some names deep in one that this run made. Anything else stays, and gives false."""
+    if folder not in _made_in_this_run:
+        return False
+    for name in names:
+        if name not in list_names(spark, folder):
+            return False
+        folder = own_subfolder(folder, name)
+    return remove_own(spark, folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _lock:

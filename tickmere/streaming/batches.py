@@ -18,7 +18,7 @@ _STREAM_ID = "sql.streaming.queryId"
 
 @dataclass(frozen=True)
 class Pace:
-    """How often a stream commits, and how much at most. Every commit is also a checkpoint.
+    """How often a stream commits, and how many messages at most. Every batch is also a checkpoint.
 
     With ``drain`` the stream takes what there is without pausing, and then ends.
     """
@@ -27,6 +27,10 @@ class Pace:
     max_rows: int | None = 5_000
     drain: bool = False
 
+    def __post_init__(self) -> None:
+        if self.max_rows is not None and self.max_rows < 1:
+            raise ValueError("a commit must be allowed at least one row")
+
 
 DEFAULT_PACE = Pace()
 DRAIN = Pace(max_rows=None, drain=True)
@@ -34,11 +38,7 @@ ON_ARRIVAL = Pace(interval=timedelta(0), max_rows=None)
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, Batch], None],
-    checkpoint: str,
-    pace: Pace = DEFAULT_PACE,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], checkpoint: str, pace: Pace = DEFAULT_PACE
 ) -> StreamingQuery:
     """Start a stream that hands each batch to ``handle``.
 
@@ -54,7 +54,7 @@ def start_batches(
 
     milliseconds = pace.interval // timedelta(milliseconds=1)
     trigger = {"availableNow": True} if pace.drain else {"processingTime": f"{milliseconds} milliseconds"}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     return writer.foreachBatch(named).trigger(**trigger).start()
 
 

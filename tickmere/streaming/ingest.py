@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -21,7 +21,7 @@ from tickmere.streaming.sinks import TableSink
 from tickmere.tables import Batch, Catalog, Table
 
 EVENT_TIME = "_event_time"
-MAIN_PACE = Pace(interval=timedelta(seconds=30), max_rows=None)
+MAIN_PACE = Pace(interval=timedelta(seconds=30), max_rows=10_000_000)
 
 
 @dataclass(frozen=True)
@@ -33,9 +33,11 @@ class Feed:
     event_time: str = "trade_time"
     delay: timedelta = timedelta(seconds=5)
 
-    def decoded(self, spark: SparkSession, fields: Mapping[str, str], pace: Pace) -> DataFrame:
-        """The stream of decoded messages with their positions."""
-        return decode(self.log.stream(spark, self.topic, pace.max_rows), fields, keep=POSITION)
+    def decoded(
+        self, spark: SparkSession, fields: Mapping[str, str], pace: Pace, keep: Sequence[str] = POSITION
+    ) -> DataFrame:
+        """The stream of decoded messages with their positions, or other columns of the log."""
+        return decode(self.log.stream(spark, self.topic, pace.max_rows), fields, keep)
 
     def watermarked(self, spark: SparkSession, fields: Mapping[str, str], pace: Pace) -> DataFrame:
         """The decoded stream with its event time declared, if that is among the ``fields``.
@@ -49,7 +51,7 @@ class Feed:
         return timed.withWatermark(EVENT_TIME, f"{self.delay // timedelta(milliseconds=1)} milliseconds")
 
 
-def _message_fields(table: Table) -> dict[str, str]:
+def message_fields(table: Table) -> dict[str, str]:
     """The fields to decode for a table: its columns as first declared, but for the log position."""
     definition = table.definition
     declared = (definition.original_fields[field.stored_name] for field in definition.fields)
@@ -66,16 +68,10 @@ def start_ingest(
     """Stream a feed into a table, exactly once, however often the job is stopped and started again.
 
     The table's columns say what to decode; it keeps ``log_partition`` and ``log_offset`` if it has them.
-    ``after_batch`` runs between a batch's commit and its checkpoint, and again if the batch is replayed.
+    ``after_batch`` runs after each commit and before its checkpoint, and again if a batch is replayed.
     """
-    sink = TableSink(table)
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        sink(rows, batch)
-        if after_batch:
-            after_batch(batch)
-
-    return start_batches(feed.watermarked(table.spark, _message_fields(table), pace), handle, checkpoint, pace)
+    sink = TableSink(table, max_rows=pace.max_rows, after_commit=after_batch)
+    return start_batches(feed.watermarked(table.spark, message_fields(table), pace), sink, checkpoint, pace)
 
 
 @dataclass(frozen=True)
@@ -137,7 +133,8 @@ def start_ingest_from(
     The positions count on the first start only; from then on the new checkpoint does. After each
     batch the offsets reached are appended to ``offsets``, a table in the log's ``OFFSETS_SCHEMA``.
     """
-    fields, store_rows, store_offsets = _message_fields(table), TableSink(table), TableSink(offsets)
+    fields, store_offsets = message_fields(table), TableSink(offsets)
+    store_rows = TableSink(table, max_rows=pace.max_rows)
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         store_rows(decode(messages, fields, keep=POSITION), batch)

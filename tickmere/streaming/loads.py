@@ -23,12 +23,12 @@ def start_daily_changelog(
 ) -> StreamingQuery:
     """Upsert each day's load into the changelog's source table, and publish what it changed.
 
-    Loads must arrive whole and in order of ``day``. Each is one version, also when several have piled
-    up, and the ``batch_no`` of its changes is the day as counted from 1970.
+    Each day of a batch is one version, whose changes have it as ``delivery_day``. A day may come late or in
+    several batches: its rows are a part named after their batch, so only a replay of that batch is left out.
     """
 
     def handle(rows: DataFrame, batch: Batch) -> None:
-        load_daily(changelog.source, rows, day, order_by, batch.writer)
+        load_daily(changelog.source, rows, day, order_by, part=f"{batch.writer}/{batch.number}")
         changelog.refresh()
 
     return start_batches(loads, handle, checkpoint, pace)

@@ -13,6 +13,7 @@ from tickmere.operators.messages import encode
 from tickmere.operators.offsets import offset_ranges
 from tickmere.operators.ordering import number_rows
 from tickmere.sources.logs import POSITION, FileLog
+from tickmere.storage import temporary_steps
 from tickmere.trades import ARRIVAL, TRADE_COLUMNS
 
 PARTITIONS = 8
@@ -27,11 +28,13 @@ def publish(
     fields: Sequence[str],
     order_by: Sequence[str],
     partitions: int = PARTITIONS,
+    distinct: bool = False,
 ) -> bool:
     """Append one message per row to a topic, all or none; false if ``delivery`` was published before.
 
     Equal keys share a partition and follow ``order_by`` there; rows without a key are spread evenly.
     Offsets continue where each partition ends, without gaps. A topic takes one publisher at a time.
+    With ``distinct``, rows that are equal in key, fields and order give one message.
     """
     spark, segment = rows.sparkSession, f"{topic}--{delivery}"
     if log.has_segment(spark, segment):
@@ -42,21 +45,17 @@ def publish(
     routed = rows.select(*needed, F.pmod(spread, F.lit(partitions)).alias("log_partition"))
     # At most one row per partition, so these can be broadcast.
     ends = offset_ranges(log.read(spark, topic)).where(F.col("log_partition").between(0, partitions - 1))
-    placed = (
-        number_rows(routed, ["log_partition"], order_by, "_place")
-        .join(F.broadcast(ends.select("log_partition", "latest_offset")), "log_partition", "left")
-        .withColumns(
-            {
-                "topic": F.lit(topic),
-                "log_offset": F.coalesce("latest_offset", F.lit(0)) + F.col("_place") - 1,
-                "logged_at": time_literal(utc_now()),
-            }
-        )
-    )
-    return log.append(encode(placed, key, fields, keep=["topic", *POSITION, "logged_at"]), segment)
+    stamps = {
+        "topic": F.lit(topic),
+        "log_offset": F.coalesce("latest_offset", F.lit(0)) + F.col("_place") - 1,
+        "logged_at": time_literal(utc_now()),
+    }
+    with temporary_steps(spark):
+        numbered = number_rows(routed, ["log_partition"], order_by, "_place", distinct)
+        placed = numbered.join(F.broadcast(ends.select("log_partition", "latest_offset")), "log_partition", "left")
+        return log.append(encode(placed.withColumns(stamps), key, fields, ["topic", *POSITION, "logged_at"]), segment)
 
 
 def publish_trades(loads: DataFrame, log: FileLog, topic: str, delivery: str, partitions: int = PARTITIONS) -> bool:
     """Publish each write of some trade loads under its trade id. Copies of a write count once."""
-    writes = loads.select(*ARRIVAL, *TRADE_COLUMNS).distinct()
-    return publish(writes, log, topic, delivery, "trade_id", TRADE_COLUMNS, ARRIVAL, partitions)
+    return publish(loads, log, topic, delivery, "trade_id", TRADE_COLUMNS, ARRIVAL, partitions, distinct=True)

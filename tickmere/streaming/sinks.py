@@ -2,48 +2,94 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickmere.functions.names import identifier
+from tickmere.operators.ordering import number_rows
 from tickmere.sources.logs import LOG_ORDER
+from tickmere.storage import temporary_steps
 from tickmere.tables import Batch, Table
+from tickmere.tables.ledger import Load
 from tickmere.tables.maintenance import MAX_LOADS, tidy
 
+# The log position under names that no table column can have.
+ORDER = tuple(f"_{name}" for name in LOG_ORDER)
+_PARTS_PER_JOB = 32
+
 log = logging.getLogger(__name__)
 
 
+def aligned(rows: DataFrame, table: Table) -> DataFrame:
+    """Rows that name columns as they were first declared, under the table's current names, and with their
+    log position as :data:`ORDER` if they have one. Columns that they lack are null."""
+    definition, present = table.definition, set(rows.columns)
+    sources = {field.name: definition.original_fields[field.stored_name].name for field in definition.fields}
+    if present.issuperset(LOG_ORDER):
+        sources |= dict(zip(ORDER, LOG_ORDER))
+    values = (identifier(source) if source in present else "NULL" for source in sources.values())
+    return rows.selectExpr(*(f"{value} AS {identifier(name)}" for name, value in zip(sources, values)))
+
+
 @dataclass(frozen=True)
 class TableSink:
     """Commits each batch as one version. A batch that comes again is recognised and left out.
 
-    Batches name the columns as they were first declared, and may lack some, so columns can be added
-    and renamed under a running stream. Where they carry log positions, those decide between the
-    writes to one key. After each commit the table is kept to ``max_loads`` loads and to its retention.
+    A batch of log rows with more than ``max_rows`` is committed in parts of at most that many, in log order.
+    The table notes how far the parts have come, so a restart goes on from there, also under another limit.
+
+    Columns can be added and renamed under a running stream (see :func:`aligned`). Log positions decide between
+    the writes to one key. After each commit the table is kept to ``max_loads`` loads and to its retention.
+    ``after_commit`` runs after each part or batch, and again if a batch is replayed.
     """
 
     table: Table
     max_loads: int = MAX_LOADS
+    max_rows: int | None = None
+    after_commit: Callable[[Batch], object] | None = None
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        if self.table.ledger.has_batch(batch):
+        head = self.table.head
+        if head.has_batch(batch):
             # Stateful steps upstream save their state only when the batch is computed in full.
             rows.write.format("noop").mode("append").save()
             log.info("batch %d is already in %s", batch.number, self.table.path)
+            self._commit(None, batch)
+        elif self.max_rows is None and not head.rows_taken(batch):
+            self._commit_whole(aligned(rows, self.table), batch)
+        else:
+            held = aligned(rows, self.table).persist()
+            try:
+                self._commit_bounded(held, batch, head.rows_taken(batch))
+            finally:
+                held.unpersist()
+
+    def _commit_whole(self, rows: DataFrame, batch: Batch) -> None:
+        order, writer = (ORDER, batch.writer) if ORDER[0] in rows.columns else ((), None)
+        self._commit(self.table.stage(rows, order, log_writer=writer)[0], batch)
+
+    def _commit_bounded(self, rows: DataFrame, batch: Batch, taken: int) -> None:
+        count = rows.count()
+        limit = self.max_rows or count
+        if count <= limit and not taken:
+            self._commit_whole(rows, batch)
             return
+        with temporary_steps(rows.sparkSession):
+            numbered = number_rows(rows, [], ORDER, "_row_no")
+            for starts in itertools.batched(range(taken, count, limit), _PARTS_PER_JOB):
+                chosen = numbered.where(F.col("_row_no").between(starts[0] + 1, starts[-1] + limit))
+                part = F.expr(f"(_row_no - {starts[0] + 1}) div {limit}")
+                for start, load in zip(starts, self.table.stage(chosen, ORDER, part, len(starts), batch.writer)):
+                    self._commit(load, replace(batch, through=start + limit) if start + limit < count else batch)
 
-        definition, present = self.table.definition, set(rows.columns)
-        declared = {field.name: definition.original_fields[field.stored_name].name for field in definition.fields}
-        values = [
-            f"{identifier(source) if source in present else 'NULL'} AS {identifier(name)}"
-            for name, source in declared.items()
-        ]
-        order = LOG_ORDER if present.issuperset(LOG_ORDER) else ()
-        aligned = rows.selectExpr(*values, *(f"{name} AS _{name}" for name in order))
-
-        (load,) = self.table.stage(aligned, [f"_{name}" for name in order], log_writer=batch.writer if order else None)
-        if load.rows or load.skipped_rows:
+    def _commit(self, load: Load | None, batch: Batch) -> None:
+        if load and (load.rows or load.skipped_rows):
             self.table.commit(load, batch=batch)
             tidy(self.table, self.max_loads)
+        if self.after_commit:
+            self.after_commit(batch)

@@ -1,21 +1,32 @@
-"""Live metrics per time window, kept in a table."""
+"""Live metrics per time window, kept in a table.
+
+The streams themselves keep no state. Each batch is aggregated alone and folded into stored totals, under the
+batch's number, so memory does not grow with the number of windows and a restart counts nothing twice.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmere.functions.clock import from_instant
-from tickmere.functions.names import identifier
-from tickmere.operators.charts import Metric, time_series
+from tickmere.functions.clock import time_literal, to_instant
+from tickmere.functions.names import column, identifier
+from tickmere.operators.charts import Metric, chart, time_series
+from tickmere.operators.ordering import aggregate_preceding
+from tickmere.storage import materialized
 from tickmere.streaming.batches import DEFAULT_PACE, Pace, start_batches
-from tickmere.streaming.ingest import EVENT_TIME, Feed
+from tickmere.streaming.ingest import Feed
 from tickmere.streaming.sinks import TableSink
-from tickmere.tables import Table
+from tickmere.tables import Batch, PartitionField, Retention, Table
+from tickmere.tables.ledger import Rewrite
+from tickmere.tables.maintenance import tidy
+
+_DAY, _LATEST = "window_day", "latest_event"
+_MICROSECONDS_PER_PIECE = 60_000_000
 
 
 @dataclass(frozen=True)
@@ -29,36 +40,104 @@ class WindowMetrics:
     metrics: Sequence[Metric]
 
     @property
-    def _used_fields(self) -> dict[str, str]:
+    def _window(self) -> list[str]:
+        return [f"{self.grain}_start", *self.dimensions]
+
+    @property
+    def _totals(self) -> list[Metric]:
+        """What is stored per window. A mean is kept as its sum and count, so that it can be added to."""
+        totals = [Metric(_LATEST, "max", self.feed.event_time)]
+        for metric in self.metrics:
+            if metric.function == "avg":
+                totals += [Metric(f"{metric.name}_{part}", part, metric.source) for part in ("sum", "count")]
+            else:
+                totals.append(metric)
+        return totals
+
+    def _events(self, spark: SparkSession, pace: Pace) -> DataFrame:
         used = {self.feed.event_time, *self.dimensions, *(metric.source for metric in self.metrics)}
-        return {name: type_name for name, type_name in self.fields.items() if name in used}
+        fields = {name: type_name for name, type_name in self.fields.items() if name in used}
+        return self.feed.decoded(spark, fields, pace, keep=["logged_at"])
+
+    def _totalled(self, events: DataFrame, *by: str) -> DataFrame:
+        return time_series(events, self.feed.event_time, self.grain, [*self.dimensions, *by], self._totals)
+
+    def _folded(self, totals: DataFrame, *by: str) -> DataFrame:
+        merges = [Metric(m.name, "sum" if m.function == "count" else m.function, m.name) for m in self._totals]
+        return chart(totals, [*by, *self._window], merges)
+
+    def read(self, table: Table) -> DataFrame:
+        """The metrics of each window in a table that one of the two streams fills."""
+
+        def value(metric: Metric) -> Column:
+            if metric.function != "avg":
+                return column(metric.name)
+            return F.try_divide(column(f"{metric.name}_sum"), column(f"{metric.name}_count")).alias(metric.name)
+
+        return table.read().select(*map(identifier, self._window), *map(value, self.metrics))
 
     def start_corrected(
         self, spark: SparkSession, path: str, checkpoint: str, pace: Pace = DEFAULT_PACE
     ) -> tuple[Table, StreamingQuery]:
         """Upsert every window that a batch changes. An event counts however late it comes.
 
-        No window ever closes, so Spark's state holds one small row per window and group seen.
+        The table is partitioned by day, and a batch reads back only the days that it touches.
         """
-        events = self.feed.decoded(spark, self._used_fields, pace)
-        windows = time_series(events, self.feed.event_time, self.grain, self.dimensions, self.metrics)
-        key = [f"{self.grain}_start", *self.dimensions]
-        table = Table.create(spark, path, windows.schema, key=key, exist_ok=True)
-        return table, start_batches(windows, TableSink(table), checkpoint, pace, output_mode="update")
+
+        def dated(events: DataFrame) -> DataFrame:
+            return self._totalled(events).withColumn(_DAY, column(self._window[0]).cast("date"))
+
+        stream, layout = self._events(spark, pace), [PartitionField(_DAY)]
+        key = [_DAY, *self._window]
+        table = Table.create(spark, path, dated(stream).schema, layout, key, Retention(), exist_ok=True)
+
+        def handle(events: DataFrame, batch: Batch) -> None:
+            if not table.head.has_batch(batch):
+                with materialized(dated(events)) as added:
+                    TableSink(table)(self._folded(table.read_keys(added).unionByName(added), _DAY), batch)
+
+        return table, start_batches(stream, handle, checkpoint, pace)
 
     def start_final(
         self, spark: SparkSession, path: str, checkpoint: str, pace: Pace = DEFAULT_PACE
     ) -> tuple[Table, StreamingQuery]:
         """Append each window once, when event time has passed its end by the feed's delay.
 
-        Events for a closed window are ignored, so Spark's state holds only the open windows.
+        An event is ignored if one that was logged earlier had already closed its window. That is judged inside
+        a batch too, so where batches end does not matter as long as they follow the time of logging. The open
+        windows wait in a small table beside the checkpoint.
         """
-        windows = (
-            self.feed.watermarked(spark, self._used_fields, pace)
-            .groupBy(F.window(EVENT_TIME, f"1 {self.grain}"), *map(identifier, self.dimensions))
-            .agg(*(metric.aggregate() for metric in self.metrics))
-            .select(from_instant(F.col("window.start")).alias(f"{self.grain}_start"), "*")
-            .drop("window")
-        )
-        table = Table.create(spark, path, windows.schema, exist_ok=True)
-        return table, start_batches(windows, TableSink(table), checkpoint, pace)
+        stream = self._events(spark, pace)
+        schema = self._totalled(stream).schema
+        table = Table.create(spark, path, schema, exist_ok=True)
+        waiting = Table.create(spark, f"{checkpoint}/windows", schema, retention=Retention(0, 1, 1), exist_ok=True)
+        closes_at = F.timestamp_add(self.grain, F.lit(1), column(self._window[0])) + F.lit(self.feed.delay)
+
+        def reached(windows: DataFrame) -> Column:
+            latest = windows.agg(F.max(_LATEST)).first()[0]
+            return F.lit(None) if latest is None else time_literal(latest)
+
+        def closed_by(time: Column) -> Column:
+            return (closes_at <= time).eqNullSafe(True)
+
+        def take_in(events: DataFrame, batch: Batch) -> None:
+            head, before = waiting.head, waiting.read()
+            so_far = reached(before)
+            arrivals = events.withColumn("_arrival", F.unix_micros(to_instant(F.col("logged_at"))))
+            with materialized(self._totalled(arrivals, "_arrival")) as added:
+                moments = added.groupBy("_arrival").agg(F.max(_LATEST).alias(_LATEST))
+                seen = aggregate_preceding(moments, [], "_arrival", F.max, {"_seen": _LATEST}, _MICROSECONDS_PER_PIECE)
+                in_time = added.join(seen.drop(_LATEST), "_arrival").where(~closed_by(F.col("_seen")))
+                still_open = before.unionByName(in_time.drop("_arrival", "_seen")).where(~closed_by(so_far))
+                (load,) = waiting.stage(self._folded(still_open))
+            waiting.commit(load, batch=batch, rewrite=Rewrite(head.loads_of(head.current)))
+            tidy(waiting)
+
+        def handle(events: DataFrame, batch: Batch) -> None:
+            # A batch leaves the windows that it closed among the waiting ones, where its replay finds them.
+            if not waiting.head.has_batch(batch):
+                take_in(events, batch)
+            windows = waiting.read()
+            TableSink(table)(windows.where(closed_by(reached(windows))), batch)
+
+        return table, start_batches(stream, handle, checkpoint, pace)

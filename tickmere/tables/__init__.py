@@ -7,7 +7,7 @@ version. Writing, merging, pruning and listing files are all left to Spark.
 from tickmere.tables.catalog import Catalog
 from tickmere.tables.definition import PartitionField, Retention
 from tickmere.tables.errors import ConflictError, DefinitionError, NoSuchTable, NoSuchVersion, TableError
-from tickmere.tables.ledger import Batch, Version
+from tickmere.tables.ledger import Batch, Delivery, Version
 from tickmere.tables.table import Table
 
 __all__ = [
@@ -15,6 +15,7 @@ __all__ = [
     "Catalog",
     "ConflictError",
     "DefinitionError",
+    "Delivery",
     "NoSuchTable",
     "NoSuchVersion",
     "PartitionField",

@@ -1,82 +1,18 @@
-"""Table names, kept in Spark's own catalog.
+"""Table names, kept in Spark's own catalog as views (see :mod:`tickmere.tables.naming`).
 
-A registered table is a plain SQL view of its current version, so any SQL client that shares the
-catalog can query ``database.table`` without this library. The view's text also records the table's
-folder, which lets one ``ALTER VIEW`` move readers and writers to another table together.
+A table remembers its names, so every commit shows under them at once, also one made by folder.
 """
 
 from __future__ import annotations
 
-import json
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import partial
-from urllib.parse import quote, unquote
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tickmere.functions.names import identifier, string_literal
-from tickmere.operators.keyed import rank_sql
-from tickmere.storage import literal_pattern
-from tickmere.tables import folders
-from tickmere.tables.definition import Definition
+from tickmere.tables import naming
 from tickmere.tables.errors import ConflictError, NoSuchTable
-from tickmere.tables.ledger import Ledger, Load
 from tickmere.tables.table import Table
-from tickmere.tables.writing import SEQUENCE
-
-
-def _scan_sql(table_path: str, definition: Definition, loads: Sequence[Load]) -> str:
-    """A query of loads that were written with the same schema and layout."""
-    written = {field.stored_name for field in definition.schema(loads[0].schema_no)}
-    layout = () if loads[0].long_values else definition.layouts[loads[0].layout_no - 1]
-    by_value = {level.column: level for level in layout if not level.buckets}
-    columns = list(SEQUENCE) if definition.key else []
-    for field in definition.fields:
-        if field.stored_name in by_value:
-            value = folders.column_from_folder_sql(by_value[field.stored_name], field.type)
-        else:
-            value = identifier(field.stored_name) if field.stored_name in written else f"CAST(NULL AS {field.type})"
-        columns.append(f"{value} AS {identifier(field.name)}")
-    data = folders.data_folder(table_path)
-    chosen = loads[0].folder if len(loads) == 1 else "{" + ",".join(load.folder for load in loads) + "}"
-    pattern = identifier(f"{literal_pattern(data)}/{chosen}")
-    return f"SELECT {', '.join(columns)} FROM parquet.{pattern} WITH ('basePath' = {string_literal(data)})"
-
-
-def view_sql(table_path: str, ledger: Ledger) -> str:
-    """Stock Spark SQL for a table's current rows."""
-    definition = ledger.definition
-    alike = defaultdict(list)
-    for load in ledger.loads_of(ledger.current):
-        if load.rows:
-            alike[load.schema_no, load.layout_no, load.long_values].append(load)
-
-    nothing = ", ".join(f"CAST(NULL AS {field.type}) AS {identifier(field.name)}" for field in definition.fields)
-    scans = [_scan_sql(table_path, definition, loads) for loads in alike.values()]
-    rows = " UNION ALL ".join(scans) or f"SELECT {nothing} WHERE false"
-    if definition.key and sum(map(len, alike.values())) > 1:
-        rank = rank_sql(definition.key_names, SEQUENCE)
-        rows = f"SELECT * FROM (SELECT *, {rank} AS _rank FROM ({rows})) WHERE _rank = 1"
-    names = ", ".join(identifier(field.name) for field in definition.fields)
-    return f"SELECT /* folder {quote(table_path, safe='/:')} */ {names} FROM ({rows})"
-
-
-def _folder_in(view_text: str | None) -> str | None:
-    note = re.search(r"/\* folder (\S+) \*/", view_text or "")
-    return unquote(note[1]) if note else None
-
-
-def _split(name: str) -> tuple[str, str]:
-    database, _, table = name.partition(".")
-    if not database or not table:
-        raise ValueError(f"expected database.table, not {name!r}")
-    return identifier(database), identifier(table)
-
-
-def _quoted(name: str) -> str:
-    return ".".join(_split(name))
 
 
 class Catalog:
@@ -92,63 +28,55 @@ class Catalog:
         listed = self.spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
-    def _view_text(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(_quoted(name)):
-            return None
-        entry = self.spark.sql(f"DESCRIBE EXTENDED {_quoted(name)} AS JSON").first()[0]
-        return json.loads(entry).get("view_text", "")
-
     def location(self, name: str) -> str | None:
         """The folder that a name stands for; none if the name is free."""
-        text = self._view_text(name)
-        if text is not None and _folder_in(text) is None:
+        text = naming.view_text(self.spark, name)
+        if text is not None and naming.folder_in(text) is None:
             raise ConflictError(f"{name} is taken by another kind of table")
-        return _folder_in(text)
+        return naming.folder_in(text)
 
     def open(self, name: str) -> Table:
-        """The table of that name. Changes made through the handle show under the name at once."""
+        """The table of that name."""
         path = self.location(name)
         if path is None:
             raise NoSuchTable(f"no table is registered as {name}")
-        return Table.open(self.spark, path, partial(self._show_changes, name))
+        return Table.open(self.spark, path)
+
+    def open_all(self, database: str) -> dict[str, Table]:
+        """The versioned tables of a database by their own names. Its other tables and views are passed over."""
+        texts = {name: naming.view_text(self.spark, f"{database}.{name}") for name in self.tables(database)}
+        return {name: Table.open(self.spark, path) for name, text in texts.items() if (path := naming.folder_in(text))}
 
     def register(self, name: str, path: str) -> Table:
         """Name the table in a folder, making its database if need be. Repeating this is harmless."""
-        table = Table.open(self.spark, path, partial(self._show_changes, name))
-        registered = self.location(name)
+        table, registered = Table.open(self.spark, path), self.location(name)
         if registered is None:
-            folder = f"{self.warehouse}/{name.partition('.')[0]}.db"
-            location = f" LOCATION {string_literal(folder)}" if self.warehouse else ""
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_split(name)[0]}{location}")
-            self._define("CREATE", name, table)
-        elif registered == table.path:
-            self._show_changes(name, table)
-        else:
+            database = name.partition(".")[0]
+            location = f" LOCATION {string_literal(f'{self.warehouse}/{database}.db')}" if self.warehouse else ""
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{location}")
+            naming.define(self.spark, "CREATE", name, table.path, table.head)
+        elif registered != table.path:
             raise ConflictError(f"{name} already stands for {registered}")
-        return table
+        return self._remembering(name, table)
 
     def unregister(self, name: str) -> None:
         """Remove a name and leave the table's files alone."""
         if self.location(name) is not None:
-            self.spark.sql(f"DROP VIEW {_quoted(name)}")
+            self.spark.sql(f"DROP VIEW {naming.quoted(name)}")
 
     def refresh(self, name: str) -> None:
-        """Show SQL clients what was committed by path rather than through the name."""
-        self._show_changes(name, self.open(name))
+        """Show SQL clients what was committed by a writer that does not share this catalog."""
+        self._remembering(name, self.open(name))
 
     def repoint(self, name: str, path: str) -> Table:
         """Make an existing name stand for the table in another folder, in one step."""
-        self._define("ALTER", name, Table.open(self.spark, path))
-        return self.open(name)
-
-    def _show_changes(self, name: str, table: Table) -> None:
-        """Redefine the view until it is current, as another writer may commit meanwhile."""
-        while _folder_in(text := self._view_text(name)) == table.path:
-            ledger = table.ledger
-            if text != view_sql(table.path, ledger):
-                self._define("ALTER", name, table)
-            if table.ledger is ledger:
-                break
-
-    def _define(self, verb: str, name: str, table: Table) -> None:
-        self.spark.sql(f"{verb} VIEW {_quoted(name)} AS {view_sql(table.path, table.ledger)}")
+        table = Table.open(self.spark, path)
+        naming.define(self.spark, "ALTER", name, table.path, table.head)
+        return self._remembering(name, table)
+
+    def _remembering(self, name: str, table: Table) -> Table:
+        if name in table.head.names:
+            naming.refresh(self.spark, name, table.path, lambda: table.head)
+        else:
+            table.amend(lambda ledger: replace(ledger, names=tuple(dict.fromkeys([*ledger.names, name]))))
+        return table

@@ -8,10 +8,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmere.functions.names import identifier
 from tickmere.operators import estimates, totals
 from tickmere.tables.errors import NoSuchVersion
-from tickmere.tables.ledger import APPEND, REPLACE, Batch, Ledger
-from tickmere.tables.loading import load_daily
+from tickmere.tables.ledger import APPEND, Batch, Delivery, Ledger, Rewrite
+from tickmere.tables.loading import deliver, find_deliveries
 from tickmere.tables.maintenance import tidy
 from tickmere.tables.table import Table
 
@@ -22,10 +23,14 @@ _FOLLOWER = "source-step"
 log = logging.getLogger(__name__)
 
 
-def _position(follower: Table, source: Ledger) -> tuple[int, int | None]:
-    """The last step that a follower took, 0 for none, and its version unless that has expired."""
-    step_no = follower.ledger.progress.get(_FOLLOWER, 0)
-    return step_no, next((step.version_no for step in source.history if step.number == step_no), None)
+def _position(follower: Table, source: Table) -> tuple[Ledger, int, int | None]:
+    """A ledger of the source that reaches back to the follower's last step; that step, 0 for none; and its
+    version unless that has expired."""
+    step_no, ledger = follower.head.progress.get(_FOLLOWER, 0), source.head
+    since = [step.number for step in ledger.history if step.number >= step_no]
+    if since != list(range(step_no, step_no + len(since))):
+        ledger = source.ledger
+    return ledger, step_no, next((step.version_no for step in ledger.history if step.number == step_no), None)
 
 
 class Summary:
@@ -48,8 +53,8 @@ class Summary:
 
     def refresh(self) -> bool:
         """Catch up with the source; false if there was nothing to do."""
-        source, own = self.source.ledger, self.table.ledger
-        step_no, shown = _position(self.table, source)
+        own = self.table.head
+        source, step_no, shown = _position(self.table, self.source)
         if not source.history or source.history[-1].number == step_no:
             return False
         if step_no and shown is None:
@@ -57,7 +62,7 @@ class Summary:
         previous = None if shown is None else self.table.read(own.current)
         (load,) = self.table.stage(self._fold(previous, shown, source.current))
         batch = Batch(_FOLLOWER, source.history[-1].number)
-        self.table.commit(load, batch=batch, replaces=own.loads_of(own.current))
+        self.table.commit(load, batch=batch, rewrite=Rewrite(own.loads_of(own.current)))
         tidy(self.table)
         return True
 
@@ -74,20 +79,28 @@ class Summary:
 class Changelog:
     """An append-only table of a source table's changes, for readers downstream.
 
-    Each row has the ``step_no`` of the source's history that it leads to, and the ``batch_no`` that the
-    writer gave that commit, if any. Replaying the rows in step order gives the source's rows. With
-    ``at_compactions``, changes are published only when the source is compacted: later, but fewer and
-    cheaper, as all writes to a key in between count as one. Either way, refresh it before the version
+    Each row has the ``step_no`` of the source's history that it leads to, and that commit's ``batch_no``
+    or ``delivery_day``, if any. Replaying the rows in step order gives the source's rows. With
+    ``at_compactions``, changes are published only when the source is compacted in full: later, but fewer
+    and cheaper, as all writes to a key in between count as one. Either way, refresh it before the version
     that it last showed expires.
     """
 
     def __init__(self, source: Table, path: str, at_compactions: bool = False) -> None:
         self.source, self._at_compactions = source, at_compactions
-        self.table = Table.create(source.spark, path, self._rows(None, None, 0, None).schema, exist_ok=True)
-
-    def _rows(self, start: int | None, end: int | None, step_no: int, batch: Batch | None) -> DataFrame:
-        batch_no = f"bigint({'NULL' if batch is None else batch.number}) AS batch_no"
-        return self.source.changes(start, end).selectExpr(f"{step_no} AS step_no", batch_no, "*")
+        self.table = Table.create(source.spark, path, self._rows(None, None, 0).schema, exist_ok=True)
+
+    def _rows(
+        self,
+        start: int | None,
+        end: int | None,
+        step_no: int,
+        batch: Batch | None = None,
+        delivery: Delivery | None = None,
+    ) -> DataFrame:
+        batch_no = F.lit(batch and batch.number).cast("long").alias("batch_no")
+        day = F.lit(delivery and delivery.day.isoformat()).cast("date").alias("delivery_day")
+        return self.source.changes(start, end).select(F.lit(step_no).alias("step_no"), batch_no, day, "*")
 
     def _append(self, rows: DataFrame, step_no: int) -> None:
         """Columns that are new in the source are added; those it no longer has read null."""
@@ -101,16 +114,16 @@ class Changelog:
 
     def refresh(self) -> int:
         """Publish every step that is due, one version each; gives their number."""
-        source = self.source.ledger
-        step_no, shown = _position(self.table, source)
+        source, step_no, shown = _position(self.table, self.source)
         if step_no and shown is None:
             raise NoSuchVersion(f"{self.table.path} fell behind: the version that it last showed has expired")
         due = [(step.number, source.version(step.version_no)) for step in source.history if step.number > step_no]
         if self._at_compactions:
-            due = [(number, version) for number, version in due if version.operation == REPLACE]
+            due = [(number, version) for number, version in due if version.full]
         for number, version in due:
             is_write = version.operation == APPEND and version.parent == shown
-            self._append(self._rows(shown, version.number, number, version.batch if is_write else None), number)
+            written_as = (version.batch, *source.added_by(version).deliveries) if is_write else ()
+            self._append(self._rows(shown, version.number, number, *written_as), number)
             shown = version.number
         return len(due)
 
@@ -121,11 +134,16 @@ class DistinctCounts:
     def __init__(self, spark: SparkSession, path: str, group_by: Sequence[str], day: str, value: str) -> None:
         self._spark, self._path, self._group_by, self._day, self._value = spark, path, group_by, day, value
 
-    def add(self, rows: DataFrame) -> int:
-        """Sketch the days of some loads that are not stored yet; gives their number."""
+    def add(self, rows: DataFrame, part: str = "") -> int:
+        """Sketch the days of some loads that are not stored yet, late ones too; gives their number.
+
+        Further rows of a stored day need a ``part`` name of their own, and are refused without one.
+        """
+        used = rows.select(*map(identifier, dict.fromkeys([*self._group_by, self._day, self._value])))
         sketches = estimates.distinct_sketches(rows, [*self._group_by, self._day], self._value)
         table = Table.create(self._spark, self._path, sketches.schema, exist_ok=True)
-        return len(load_daily(table, sketches, self._day))
+        outcomes = deliver(table, sketches, find_deliveries(used, self._day, part), self._day, part=part)
+        return sum(version is not None for version in outcomes.values())
 
     def read(self, name: str) -> DataFrame:
         """Per group and day, the exact ``row_count`` and, as ``name``, the estimate up to that day."""

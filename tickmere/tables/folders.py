@@ -1,8 +1,9 @@
 """Where rows lie: ``data/write-id=<job>/load-no=<n>/by-<column>=<value>/bucket-<column>=<n>/``.
 
 Spark's own folder names confuse null with empty text, guess numbers from digits and fail on long
-values. A value that is not a plain word is therefore marked with ``~`` and URL-encoded, and the
-files keep the column too, so that any Parquet reader gets whole rows from them.
+values. A value that is not a plain word is therefore marked with ``~`` and URL-encoded, and one that is
+too long for a name gets ``~~`` and its digest. Each value has a folder of its own, and the files keep the
+column too, so that any Parquet reader gets whole rows from them.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tickmere.functions.names import identifier
+from tickmere.functions.names import identifier, string_literal
 from tickmere.session import small_frame
 from tickmere.storage import literal_pattern
 from tickmere.tables.definition import PartitionField
 
 WRITE_ID, LOAD_NO = "write-id", "load-no"
-TOO_LONG = "~~"
 
+_DIGEST = "~~"
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 _LONGEST_VALUE = 100
 _PLAIN_WORD = rf"\A(?!NaN|Infinity)[A-Za-z][A-Za-z0-9._-]{{0,{_LONGEST_VALUE - 1}}}(?<!\.)\z"
@@ -53,7 +54,7 @@ def folder_value(level: PartitionField, value: Column) -> Column:
     return (
         F.when(text.rlike(_PLAIN_WORD), text)
         .when(F.length(encoded) <= _LONGEST_VALUE, F.concat(F.lit("~"), encoded))
-        .when(text.isNotNull(), TOO_LONG)
+        .otherwise(F.concat(F.lit(_DIGEST), F.sha2(text, 256)))
     )
 
 
@@ -72,6 +73,33 @@ def column_from_folder_sql(level: PartitionField, type_ddl: str) -> str:
     return f"CAST(if(startswith({folder}, '~'), try_url_decode(substr({folder}, 2)), {folder}) AS {type_ddl})"
 
 
+def has_digest_sql(layout: Sequence[PartitionField]) -> str:
+    """A condition on folders: some level is named by a digest, so its value must be read from the files."""
+    by_value = (identifier(level_name(level)) for level in layout if not level.buckets)
+    return "(" + (" OR ".join(f"startswith({folder}, '{_DIGEST}') IS TRUE" for folder in by_value) or "false") + ")"
+
+
+def partition_sql(layout: Sequence[PartitionField]) -> str:
+    """SQL for a row's partition: the path of its folder below the load, with a slash before each level."""
+    spelled = "coalesce(replace(replace(string({}), '%', '%25'), '*', '%2A'), '" + _NULL + "')"
+    return " || ".join(f"'/{name}=' || {spelled.format(identifier(name))}" for name in map(level_name, layout)) or "''"
+
+
+def folder_conditions(
+    layout: Sequence[PartitionField], without: Sequence[str], long_values: bool
+) -> list[tuple[bool, str]]:
+    """The scans that loads need: whether the folder names give the values, and a condition on the folders."""
+    kept = f"({partition_sql(layout)}) NOT IN ({', '.join(map(string_literal, without))})" if without else "true"
+    if not long_values:
+        return [(True, kept)]
+    return [(True, f"{kept} AND NOT {has_digest_sql(layout)}"), (False, f"{kept} AND {has_digest_sql(layout)}")]
+
+
+def partition_of(path: Column) -> Column:
+    """What :func:`partition_sql` gives for the rows of the file with this URL."""
+    return F.replace(F.regexp_extract(path, rf"/{LOAD_NO}=\d+((?:/[^/]*)*)/[^/]*$", 1), F.lit("%25"), F.lit("%"))
+
+
 def load_folder_of(path: Column) -> Column:
     """The load folder in a file's path, relative to the data folder; empty if there is none."""
     return F.regexp_extract(path, rf"/({WRITE_ID}=[0-9a-f]+/{LOAD_NO}=\d+)/", 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,29 @@ from tickmere.tables.ledger import Ledger, Load
 from tickmere.tables.table import Table
 
 
+def folder_files(table: Table, loads: Sequence[Load]) -> DataFrame:
+    """A listing of all files in the loads' folders, each with its ``folder`` and ``partition``. None is opened."""
+    filled = list(dict.fromkeys(load.folder for load in loads if load.rows))
+    return with_place(list_files(table.spark, folders.load_patterns(table.path, filled)))
+
+
+def with_place(files: DataFrame) -> DataFrame:
+    """Add the ``folder`` of each file's load, empty if it lies in none, and its ``partition``."""
+    path = F.col("file_path")
+    return files.withColumns({"folder": folders.load_folder_of(path), "partition": folders.partition_of(path)})
+
+
+def join_loads(files: DataFrame, loads: Sequence[Load], how: str = "inner") -> DataFrame:
+    """Join files that have their place to the loads that read them; an inner join adds the name as ``load``."""
+    described = ((load.name, load.folder, load.without) for load in loads)
+    readers = small_frame(files.sparkSession, described, "load string, _folder string, _without array<string>")
+    reads = F.expr("folder = _folder AND NOT array_contains(_without, `partition`)")
+    return files.join(readers, reads, how).drop("_folder", "_without")
+
+
 def load_files(table: Table, loads: Sequence[Load]) -> DataFrame:
-    """A listing of the loads' files, each with its ``load``. No file is opened."""
-    files = list_files(table.spark, folders.load_patterns(table.path, [load.folder for load in loads if load.rows]))
-    return files.withColumn("load", folders.load_folder_of(F.col("file_path")))
+    """A listing of the loads' files, each with its place and its ``load``. No file is opened."""
+    return join_loads(folder_files(table, loads), loads)
 
 
 def _stored_row_counts(ledger: Ledger) -> dict[int, int]:
@@ -44,20 +64,31 @@ def versions(table: Table) -> DataFrame:
     commits = small_frame(
         table.spark,
         (
-            (v.added, v.number, v.parent, v.operation, v.committed_at)
+            (v.number, v.parent, v.operation, v.committed_at)
             + (v.added_rows, v.removed_rows, totals[v.number], v.skipped_rows)
             for v in ledger.versions
         ),
-        "load string, version_no int, parent_no int, operation string, committed_at timestamp_ntz, "
+        "version_no int, parent_no int, operation string, committed_at timestamp_ntz, "
         "added_rows bigint, removed_rows bigint, total_rows bigint, skipped_rows bigint",
     )
+    members = (
+        (load.name, version.number, load.name == version.added)
+        for version in ledger.versions
+        for load in ledger.loads_of(version.number)
+    )
     sizes = (
-        load_files(table, [load for load in ledger.loads if load.version_no in totals])
+        load_files(table, ledger.loads)
         .groupBy("load")
-        .agg(F.count("*").alias("added_files"), F.sum("size_bytes").alias("added_bytes"))
+        .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("bytes"))
+        .join(small_frame(table.spark, members, "load string, version_no int, added boolean"), "load")
+        .groupBy("version_no")
+        .agg(
+            *(F.sum(F.when(F.col("added"), F.col(name))).alias(f"added_{name}") for name in ("files", "bytes")),
+            F.sum("files").alias("total_files"),
+        )
     )
-    report = commits.join(sizes, "load", "left").fillna(0, ["added_files", "added_bytes"])
-    return report.drop("load").orderBy(F.desc("version_no"))
+    report = commits.join(sizes, "version_no", "left").fillna(0, sizes.columns[1:])
+    return report.orderBy(F.desc("version_no"))
 
 
 def history(table: Table) -> DataFrame:
@@ -84,8 +115,8 @@ def _partition_columns(table: Table) -> list[str]:
 
 
 def _rows_per_file(table: Table, split_by: Sequence[str] = (), every_version: bool = False) -> DataFrame:
-    ledger = table.ledger
-    reader, loads = table.reader(ledger), ledger.loads if every_version else ledger.loads_of(ledger.current)
+    ledger = table.ledger if every_version else table.head
+    reader, loads = table.reader(ledger), ledger.needed_loads if every_version else ledger.loads_of(ledger.current)
     values = [column(ledger.definition.field(name).stored_name).alias(name) for name in split_by]
     counted = (
         reader.stored_rows(loads)
@@ -93,7 +124,7 @@ def _rows_per_file(table: Table, split_by: Sequence[str] = (), every_version: bo
         .agg(F.count("*").alias("_rows"))
         .withColumn("_load", folders.load_folder_of(F.col("_file_path")))
     )
-    return reader.with_version_no(counted, loads)
+    return reader.with_version_no(counted, [replace(load, without=()) for load in loads])
 
 
 def files(table: Table) -> DataFrame:
@@ -108,17 +139,21 @@ def files(table: Table) -> DataFrame:
 
 
 def partitions(table: Table) -> DataFrame:
-    """Stored rows, files and bytes per partition of the current version, and the last version to add any."""
+    """Stored rows, files and bytes per partition of the current version, and the last version to add any.
+
+    ``current_rows`` leaves out the stored rows of a keyed table that later ones have replaced.
+    """
     names = _partition_columns(table)
-    return (
-        _rows_per_file(table, names)
-        .groupBy(*map(identifier, names))
-        .agg(
-            F.sum("_rows").alias("record_count"),
-            F.max("_version_no").alias("last_version_no"),
-            F.count("*").alias("file_count"),
-            F.sum("_file_size").alias("total_bytes"),
-        )
+    counts, partition = _rows_per_file(table, names), list(map(identifier, names))
+    if table.definition.key:
+        current = table.read().groupBy(*partition).agg(F.count("*").alias("_current"))
+        counts = counts.withColumn("_current", F.lit(0)).unionByName(current, allowMissingColumns=True)
+    return counts.groupBy(*partition).agg(
+        F.sum("_rows").alias("record_count"),
+        F.max("_version_no").alias("last_version_no"),
+        F.count("_file_path").alias("file_count"),
+        F.sum("_file_size").alias("total_bytes"),
+        F.sum("_current" if table.definition.key else "_rows").alias("current_rows"),
     )
 
 
@@ -171,10 +206,10 @@ def commits(table: Table) -> DataFrame:
 
 
 def schemas(table: Table) -> DataFrame:
-    """The columns of every schema version, with how many currently stored rows hold a value in each."""
-    ledger = table.ledger
+    """The columns of every schema version, with how many current rows hold a value in each."""
+    ledger = table.head
     definition = ledger.definition
-    stored = table.reader(ledger).stored_rows(ledger.loads_of(ledger.current))
+    stored = table.reader(ledger).merged_rows(ledger.loads_of(ledger.current))
     filled = stored.agg(*(F.count(column(name)).alias(name) for name in definition.original_fields))
     columns = small_frame(
         table.spark,
@@ -188,6 +223,9 @@ def schemas(table: Table) -> DataFrame:
     return columns.join(filled.unpivot([], None, "stored_name", "filled_rows"), "stored_name").drop("stored_name")
 
 
+REPORTS = {report.__name__: report for report in (versions, history, commits, files, partitions, buckets, schemas)}
+
+
 def raw_files(table: Table, inside: Mapping[PartitionField, object] | None = None) -> DataFrame:
     """Rows of the data files that match a path pattern, whatever version they belong to, if any.
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from time import time_ns
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tickmere.functions.names import column, identifier
 from tickmere.operators.quality import convert_typed_text
 from tickmere.session import concurrently
-from tickmere.tables.ledger import Batch, Load, Version
+from tickmere.tables.errors import ConflictError
+from tickmere.tables.ledger import Delivery, Load, Version
 from tickmere.tables.table import Table
 
-_FIRST_DAY = date(1970, 1, 1)
-_DAYS_PER_JOB = 31
+_DELIVERIES_PER_JOB = 31
 
 log = logging.getLogger(__name__)
 
@@ -29,37 +33,89 @@ def stage_periods(
     return table.stage(rows, order_by, F.expr(period), len(cuts) + 1)
 
 
+def find_deliveries(rows: DataFrame, day: str, part: Column | str = "") -> list[Delivery]:
+    """The deliveries among some rows, in order. ``part`` names the part of its day that a row belongs to."""
+    unhashable = [name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind]
+    values = (F.to_json(column(name)) if name in unhashable else column(name) for name in sorted(rows.columns))
+    checksum = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(28,0)")))
+    found = rows.groupBy(column(day), F.lit(part)).agg(checksum).collect()
+    if any(None in row for row in found):
+        raise ValueError(f"every row needs a {day} and a part")
+    return sorted(Delivery(*row) for row in found)
+
+
+def _due(table: Table, offers: Sequence[Delivery]) -> list[Delivery]:
+    """The offers that the current version lacks, each with its epoch.
+
+    A late one joins the epoch of the next later day that is held. Within an epoch the day decides, so it ranks
+    exactly as if it had come in order, also against what other writers have written since.
+    """
+    head = table.head
+    held, last_epoch, due = {delivery: delivery for delivery in head.deliveries}, head.epoch, []
+    for offer in offers:
+        if offer not in held:
+            epoch = min((other.epoch for other in held.values() if other.day >= offer.day), default=last_epoch + 1)
+            held[offer], last_epoch = replace(offer, epoch=epoch), max(last_epoch, epoch)
+            due.append(held[offer])
+        elif held[offer].checksum != offer.checksum:
+            raise ConflictError(
+                f"{table.path} holds other rows as part {offer.part!r} of {offer.day}; "
+                "give further rows of a day a part name of their own, or roll the day back first"
+            )
+    return due
+
+
+def deliver(
+    table: Table,
+    rows: DataFrame,
+    offers: Sequence[Delivery],
+    day: str,
+    order_by: Sequence[str] = (),
+    part: Column | str = "",
+    backdated: bool = False,
+) -> dict[Delivery, Version | None]:
+    """Commit one version for each offer that the current version lacks; gives none for those that it holds.
+
+    Offers come from :func:`find_deliveries`, in any order, and one write job takes up to a month of them. One
+    that is held with other rows raises :class:`ConflictError` before anything is written.
+
+    In a keyed table a later day always wins. Within a day the greatest ``order_by`` does: across parts too if it
+    begins with an integer, and otherwise the later part wins. ``backdated`` gives each version the midnight that
+    ends its day as commit time, so that time travel works over history that was loaded late.
+    """
+    due, outcomes = _due(table, offers), dict.fromkeys(offers)
+    within_day = [name for name in order_by if name != day]
+    numbered = within_day and isinstance(rows.schema[within_day[0]].dataType, IntegralType)
+    for job in itertools.batched(due, _DELIVERIES_PER_JOB):
+        name = F.concat_ws(" ", column(day), F.lit(part))
+        load_no = F.array_position(F.lit([f"{delivery.day} {delivery.part}" for delivery in job]), name) - 1
+        chosen = rows.where(column(day).between(min(job).day.isoformat(), max(job).day.isoformat()) & (load_no >= 0))
+        place = column(within_day[0]) if numbered else load_no + time_ns()
+        placed = chosen.withColumns({"_day": F.unix_date(column(day)), "_place": place})
+        epochs = [delivery.epoch for delivery in job]
+        loads = table.stage(placed, ["_day", "_place", *within_day], load_no, len(job), epochs=epochs)
+        for delivery, load in zip(job, loads):
+            day_end = datetime.combine(delivery.day + timedelta(days=1), time())
+            outcomes[delivery] = table.commit(replace(load, deliveries=(delivery,)), day_end if backdated else None)
+    for offer, version in outcomes.items():
+        log.info("%s: %s %s %s", table.path, offer.day, offer.part, "is committed" if version else "was already held")
+    return outcomes
+
+
 def load_daily(
     table: Table,
     rows: DataFrame,
     day: str,
     order_by: Sequence[str] = (),
-    writer: str = "daily-load",
+    part: Column | str = "",
     backdated: bool = False,
 ) -> list[Version]:
-    """Commit one version per ``day``, ascending. One write job takes up to a month of days.
+    """:func:`deliver` every ``day`` of the rows, ascending; gives the new versions.
 
-    The day, counted from 1970, is the batch number, so days that ``writer`` has loaded before are
-    left out and an interrupted run can be repeated. ``backdated`` gives each version the midnight
-    that ends its day as commit time, so that time travel works over history that was loaded late.
+    A run can be repeated. Late days and days that a rollback undid are loaded, and days that are held are not.
     """
-
-    def batch_of(loaded: date) -> Batch:
-        return Batch(writer, (loaded - _FIRST_DAY).days)
-
-    ledger, present = table.ledger, [value for (value,) in rows.select(column(day)).distinct().collect()]
-    if None in present:
-        raise ValueError(f"every row needs a {day}")
-    due = [loaded for loaded in sorted(present) if not ledger.has_batch(batch_of(loaded))]
-
-    versions = []
-    for start in range(0, len(due), _DAYS_PER_JOB):
-        days = due[start : start + _DAYS_PER_JOB]
-        chosen = rows.where(column(day).between(days[0].isoformat(), days[-1].isoformat()))
-        for loaded, load in zip(days, stage_periods(table, chosen, day, days[1:], order_by)):
-            day_end = datetime.combine(loaded + timedelta(days=1), time())
-            versions.append(table.commit(load, day_end if backdated else None, batch_of(loaded)))
-    return [version for version in versions if version]
+    outcomes = deliver(table, rows, find_deliveries(rows, day, part), day, order_by, part, backdated)
+    return [version for version in outcomes.values() if version]
 
 
 def insert_hand_typed(table: Table, rejects: Table, entries: DataFrame, sources: Mapping[str, str]) -> DataFrame:

@@ -1,108 +1,110 @@
 """Upkeep: compaction, expiry of versions and removal of orphan files.
 
 Files are deleted only where this same process wrote them, as a long-running ingest does. Files of
-earlier runs are never touched: expiry leaves them behind as orphans, and :func:`remove_orphans`
-lists them with ``removed`` false, for the store's own deletion tooling.
+earlier runs are never touched. They are listed with their sizes and ``removed`` false, for the store's
+own deletion tooling.
 """
 
 from __future__ import annotations
 
+import heapq
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmere import storage
 from tickmere.functions.clock import time_literal, utc_now
-from tickmere.functions.names import identifier
-from tickmere.session import session_with, small_frame
 from tickmere.sources.files import list_files
 from tickmere.tables import folders
+from tickmere.tables.catalog import Catalog
 from tickmere.tables.errors import ConflictError
-from tickmere.tables.inspection import load_files
+from tickmere.tables.inspection import folder_files, join_loads, load_files, with_place
 from tickmere.tables.ledger import Ledger, Load, Version
-from tickmere.tables.reading import LoadReader
+from tickmere.tables.rewriting import TARGET_FILE_BYTES, rewrite, rewrite_partitions
 from tickmere.tables.table import Table
-from tickmere.tables.writing import SEQUENCE, write_loads
 
-TARGET_FILE_BYTES = 256 << 20
 MAX_LOADS = 16
 ORPHAN_AGE = timedelta(days=3)
 
 # Where an interrupted Spark write leaves its files. Listings skip these folders unless they are named.
 _UNFINISHED_WRITES = ("*/_temporary/*", "*/_temporary/*/_temporary/*")
+_LISTED = ("file_path", "size_bytes", "modified_at")
 
 log = logging.getLogger(__name__)
 
 
-def _fragmented(table: Table, ledger: Ledger, target_bytes: int) -> list[Load]:
-    """The current loads worth rewriting: those mostly in small files, or in an earlier layout."""
-    loads = ledger.loads_of(ledger.current)
-    size = F.col("size_bytes")
-    settled = (
+def _fragmented(table: Table, ledger: Ledger, target_bytes: int) -> list[tuple[str, str]]:
+    """The (load, partition) folders worth rewriting, from a listing alone.
+
+    Those are the ones mostly in small files where their partition has several such files, and all in an
+    earlier layout.
+    """
+    loads, size = ledger.loads_of(ledger.current), F.col("size_bytes")
+    outdated = F.col("load").isin([load.name for load in loads if load.layout_no != len(ledger.definition.layouts)])
+    mostly_small = 2 * F.sum(F.when(size < target_bytes // 4, size).otherwise(0)) > F.sum(size)
+    return (
         load_files(table, loads)
-        .groupBy("load")
-        .agg((2 * F.sum(F.when(size >= target_bytes // 4, size)) >= F.sum(size)).alias("mostly_large"))
-        .where("mostly_large")
+        .groupBy("load", "partition")
+        .agg(mostly_small.alias("small"), F.count("*").alias("files"))
+        .where(F.col("small") | outdated)
+        .withColumn("mergeable", F.sum("files").over(Window.partitionBy("partition")) > 1)
+        .where(F.col("mergeable") | outdated)
+        .select("load", "partition")
+        .collect()
     )
-    large = {row.load for row in settled.collect()}
-    outdated = [load for load in loads if load.layout_no != len(ledger.definition.layouts)]
-    chosen = [load for load in loads if load.folder not in large or load in outdated]
-    return chosen if len(chosen) > 1 or outdated else []
-
-
-def rewrite(
-    table: Table, loads: Sequence[Load], target_bytes: int = TARGET_FILE_BYTES, at: datetime | None = None
-) -> Version:
-    """Merge some current loads into one, in the current layout, as a ``replace`` version."""
-    definition = table.definition
-    sized = session_with(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)})
-    names = [field.stored_name for field in definition.fields] + list(SEQUENCE if definition.key else ())
-    rows = LoadReader(sized, table.path, definition).merged_rows(loads).select(*map(identifier, names))
-    (load,) = write_loads(table.path, definition, rows.withColumn(folders.LOAD_NO, F.lit(0)), load_count=1)
-    epochs = [epoch for old in loads for epoch in old.epochs] or [0]
-    return table.commit(replace(load, epochs=(min(epochs), max(epochs))), at, replaces=loads)
 
 
 def compact(
-    table: Table, full: bool = False, target_bytes: int = TARGET_FILE_BYTES, at: datetime | None = None
+    table: Table,
+    full: bool = False,
+    target_bytes: int = TARGET_FILE_BYTES,
+    at: datetime | None = None,
+    always_commit: bool = False,
 ) -> Version | None:
     """Merge small files within each partition, up to about the target size. No row changes.
 
-    Loads that already lie in large files stay, and nothing is committed if there is nothing to gain.
+    Healthy partitions keep their files. If all are healthy, only ``always_commit`` makes a version.
     ``full`` always rewrites everything, which leaves a keyed table with one stored row per key.
     """
-    ledger = table.ledger
-    loads = ledger.loads_of(ledger.current) if full else _fragmented(table, ledger, target_bytes)
-    return rewrite(table, loads, target_bytes, at) if loads or full else None
+    head = table.head
+    if full:
+        return rewrite(table, head.loads_of(head.current), target_bytes, at)
+    places = _fragmented(table, head, target_bytes)
+    return rewrite_partitions(table, head, places, target_bytes, at) if places or always_commit else None
 
 
 def merge_small_loads(table: Table, max_loads: int) -> Version | None:
     """Keep a table that is written often down to ``max_loads`` loads, without listing any file.
 
     A load is merged only with smaller ones that together match it, so a row is rewritten about
-    log(table size) times in all.
+    log(table size) times in all. The version is marked as tidying.
     """
-    ledger = table.ledger
-    loads = sorted(ledger.loads_of(ledger.current), key=lambda load: load.rows)
+    head = table.head
+    loads = sorted(head.loads_of(head.current), key=lambda load: load.rows)
     if len(loads) <= max_loads:
         return None
     least = len(loads) - max_loads + 1
     while len(loads) > least and loads[-1].rows > sum(load.rows for load in loads[:-1]):
         loads.pop()
-    return rewrite(table, loads)
+    return rewrite(table, loads, tidying=True)
 
 
 @dataclass(frozen=True)
 class Expiry:
-    """The versions that expired, the loads deleted with them, and the unneeded loads left in place."""
+    """The versions that expired, the loads deleted with them, and the unneeded loads left in place.
+
+    Where it was asked for, ``files`` lists every file that is no longer needed: ``file_path``, ``size_bytes``,
+    ``modified_at``, and whether it was ``removed``.
+    """
 
     versions: tuple[Version, ...]
     deleted: tuple[Load, ...]
     left: tuple[Load, ...]
+    files: DataFrame | None = field(default=None, compare=False)
 
 
 def _remove_load(table: Table, folder: str) -> bool:
@@ -115,40 +117,70 @@ def _remove_load(table: Table, folder: str) -> bool:
     return True
 
 
-def _forget(table: Table, choose: Callable[[Ledger], Iterable[Version]]) -> Expiry:
-    before, after = table.amend(lambda ledger: ledger.without_versions([v.number for v in choose(ledger)]))
-    retained, needed = {version.number for version in after.versions}, set(after.loads)
-    removed = {load: _remove_load(table, load.folder) or not load.rows for load in before.loads if load not in needed}
-    left = tuple(load for load, gone in removed.items() if not gone)
+def _remove_partitions(table: Table, before: Sequence[Load], after: Sequence[Load]) -> list[str]:
+    """Remove the partitions that loads in use no longer need; gives the paths removed, from the data folder on."""
+    data, gone = folders.data_folder(table.path), {load.folder: load.without for load in before}
+    return [
+        load.folder + partition
+        for load in after
+        for partition in set(load.without).difference(gone[load.folder])
+        if storage.remove_own_part(table.spark, f"{data}/{load.folder}", partition.split("/")[1:])
+    ]
+
+
+def _forget(table: Table, choose: Callable[[Ledger], Iterable[Version]], listed: bool) -> Expiry:
+    before, after = table.amend(lambda old: old.without_versions([v.number for v in choose(old)]), every_version=True)
+    was_needed, needed = before.needed_loads, after.needed_loads
+    files = None
+    if listed:
+        affected = list(set(was_needed) - set(needed))
+        used = join_loads(folder_files(table, affected), affected, "left_semi")
+        files = storage.materialize(join_loads(used, needed, "left_anti"))
+
+    in_use = {load.folder for load in needed}
+    unneeded = [load for load in was_needed if load.folder not in in_use]
+    removed = {load: _remove_load(table, load.folder) or not load.rows for load in unneeded}
+    deleted, left = (tuple(load for load in unneeded if removed[load] == gone) for gone in (True, False))
+    partitions = _remove_partitions(table, was_needed, needed)
     if left:
-        log.warning("%d unneeded loads of %s stem from earlier runs and stay as orphans", len(left), table.path)
-    expired = tuple(version for version in before.versions if version.number not in retained)
-    return Expiry(expired, tuple(load for load, gone in removed.items() if gone), left)
+        log.warning("%d unneeded loads of %s stem from earlier runs and were not deleted", len(left), table.path)
+    if listed:
+        with_its_load = F.col("folder").isin([load.folder for load in deleted])
+        on_its_own = F.concat("folder", "partition").isin(partitions)
+        files = files.select(*_LISTED, (with_its_load | on_its_own).alias("removed"))
+    retained = {version.number for version in after.versions}
+    return Expiry(tuple(old for old in before.versions if old.number not in retained), deleted, left, files)
 
 
-def expire_versions(table: Table, older_than: datetime = datetime.max) -> Expiry:
+def expire_versions(table: Table, older_than: datetime = datetime.max, listed: bool = False) -> Expiry:
     """Expire the versions committed strictly before a time, by default all. The current one always stays."""
-    return _forget(table, lambda ledger: (old for old in ledger.versions if old.committed_at < older_than))
+    return _forget(table, lambda ledger: (old for old in ledger.versions if old.committed_at < older_than), listed)
 
 
-def apply_retention(table: Table, now: datetime | None = None) -> Expiry:
-    """Expire the versions that the table's retention setting no longer covers; none without one."""
+def apply_retention(table: Table, now: datetime | None = None, listed: bool = False) -> Expiry:
+    """Expire the versions that the table's retention setting no longer covers; none without one.
+
+    A tidying merge takes none of the places. It stays as long as the version that it tidied.
+    """
 
     def outdated(ledger: Ledger) -> Iterable[Version]:
         rule = ledger.definition.retention
         if rule is None:
             return []
         oldest = (now or utc_now()) - timedelta(seconds=rule.max_age_seconds)
-        newest_first = sorted(ledger.versions, key=lambda v: (v.committed_at, v.number), reverse=True)
-        optional = newest_first[rule.min_versions : rule.max_versions]
-        return [version for version in optional if version.committed_at < oldest] + newest_first[rule.max_versions :]
+        asked_for = (version for version in ledger.versions if not version.tidying)
+        counted = heapq.nlargest(rule.max_versions, ((v.committed_at, v.number) for v in asked_for))
+        kept = {number for place, (at, number) in enumerate(counted) if place < rule.min_versions or at >= oldest}
+        return [v for v in ledger.versions if (v.parent if v.tidying else v.number) not in kept]
 
-    return _forget(table, outdated)
+    return _forget(table, outdated, listed)
 
 
 def expire(table: Table, older_than: datetime | None = None) -> Expiry:
-    """Expire by a time if one is given, and otherwise by the table's retention setting."""
-    return apply_retention(table) if older_than is None else expire_versions(table, older_than)
+    """Expire by a time if one is given, and otherwise by the table's retention setting, and list the files."""
+    if older_than is None:
+        return apply_retention(table, listed=True)
+    return expire_versions(table, older_than, listed=True)
 
 
 def tidy(table: Table, max_loads: int = MAX_LOADS) -> None:
@@ -157,15 +189,15 @@ def tidy(table: Table, max_loads: int = MAX_LOADS) -> None:
         merge_small_loads(table, max_loads)
     except ConflictError:
         log.info("someone else compacted or rolled back %s meanwhile", table.path)
-    apply_retention(table)
+    if table.definition.retention:
+        apply_retention(table)
 
 
 def _unused_files(table: Table) -> DataFrame:
     spark, data = table.spark, storage.literal_pattern(folders.data_folder(table.path))
     patterns = [data, *(f"{data}/{pattern}" for pattern in _UNFINISHED_WRITES)]
     files = list_files(spark, [pattern for pattern in patterns if storage.matches_any(spark, pattern)])
-    used = small_frame(spark, ((load.folder,) for load in table.ledger.loads), "load string")
-    return files.withColumn("load", folders.load_folder_of(F.col("file_path"))).join(used, "load", "left_anti")
+    return join_loads(with_place(files), table.ledger.needed_loads, "left_anti")
 
 
 def remove_orphans(
@@ -183,21 +215,32 @@ def remove_orphans(
     if not dry_run:
         data = folders.data_folder(table.path)
         own = [path.removeprefix(f"{data}/") for path in storage.own_paths(data)]
-        ages = unused.where(F.col("load").isin(own)).groupBy("load").agg(F.every(is_old).alias("old"))
-        abandoned = {row.load for row in ages.where("old").collect()} - {load.folder for load in table.ledger.loads}
+        ages = unused.where(F.col("folder").isin(own)).groupBy("folder").agg(F.every(is_old).alias("old"))
+        abandoned = {row.folder for row in ages.where("old").collect()} - {load.folder for load in table.ledger.loads}
         removed = [folder for folder in own if folder in abandoned and _remove_load(table, folder)]
-    was_removed = F.col("load").isin(removed).alias("removed")
-    return unused.where(is_old).select("file_path", "size_bytes", "modified_at", was_removed)
+    return unused.where(is_old).select(*_LISTED, F.col("folder").isin(removed).alias("removed"))
+
+
+def free_space(table: Table, expire_before: datetime | None = None, orphan_age: timedelta = ORPHAN_AGE) -> Expiry:
+    """:func:`expire`, then :func:`remove_orphans`; the result's ``files`` has those of both."""
+    expiry = expire(table, expire_before)
+    return replace(expiry, files=expiry.files.union(remove_orphans(table, orphan_age, dry_run=False)).distinct())
+
+
+def free_database(
+    catalog: Catalog, database: str, expire_before: datetime | None = None, orphan_age: timedelta = ORPHAN_AGE
+) -> dict[str, Expiry]:
+    """:func:`free_space` for every versioned table that the catalog lists in a database, by table name."""
+    return {name: free_space(table, expire_before, orphan_age) for name, table in catalog.open_all(database).items()}
 
 
 def maintain(
     table: Table, full: bool = False, expire_before: datetime | None = None, orphan_age: timedelta = ORPHAN_AGE
 ) -> DataFrame:
-    """Compact, expire and remove orphans; gives the orphan list of :func:`remove_orphans`.
+    """Compact, expire and remove orphans; gives every unneeded file with its size and whether it was ``removed``.
 
     Without ``expire_before`` the table's retention setting decides. Every step leaves the current
     rows as they were, so the table stays readable and a stopped run can simply be started again.
     """
     compact(table, full)
-    expire(table, expire_before)
-    return remove_orphans(table, orphan_age, dry_run=False)
+    return free_space(table, expire_before, orphan_age).files

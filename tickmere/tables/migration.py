@@ -6,12 +6,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tickmere import storage
+from tickmere.sources.files import list_files
 from tickmere.tables.catalog import Catalog
 from tickmere.tables.definition import PartitionField
 from tickmere.tables.errors import ConflictError
 from tickmere.tables.table import Table
 
+_PARTS = ("ledger", "history", "data")
+
 log = logging.getLogger(__name__)
 
 
@@ -41,7 +47,7 @@ def copy_table(
 def discard(table: Table) -> bool:
     """Delete a table if this run made all of it. Any other table is left whole, and gives false."""
     spark, own = table.spark, storage.own_paths(table.path)
-    parts = [f"{table.path}/{part}" for part in ("ledger", "data")]
+    parts = [f"{table.path}/{part}" for part in _PARTS]
     if any(f"{part}/{name}" not in own for part in parts for name in storage.list_names(spark, part)):
         log.warning("%s holds files of earlier runs and is left in place", table.path)
         return False
@@ -51,16 +57,18 @@ def discard(table: Table) -> bool:
     return True
 
 
-def repartition_and_swap(catalog: Catalog, name: str, path: str, layout: Sequence[PartitionField]) -> Table:
+def repartition_and_swap(catalog: Catalog, name: str, path: str, layout: Sequence[PartitionField]) -> DataFrame:
     """Copy a named table into a new layout at ``path``, move the name over, then discard the old table.
 
-    Stop the table's writers first: the swap is refused if anything was committed during the copy.
+    Gives every file of the old table: ``file_path``, ``size_bytes``, ``modified_at``, and whether it was
+    ``removed``. Stop the table's writers first: the swap is refused if anything was committed during the copy.
     """
     old = catalog.open(name)
-    copied = old.ledger
+    copied = old.head
     copy_table(old, path, layout=layout)
-    if old.ledger != copied:
+    if old.head != copied:
         raise ConflictError(f"{name} changed while it was copied; it still stands for the old table")
-    new = catalog.repoint(name, path)
-    discard(old)
-    return new
+    catalog.repoint(name, path)
+    every_part = storage.literal_pattern(old.path) + "/{" + ",".join(_PARTS) + "}"
+    files = storage.materialize(list_files(old.spark, [every_part]))
+    return files.withColumn("removed", F.lit(discard(old)))

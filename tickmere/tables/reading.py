@@ -18,10 +18,13 @@ from tickmere.tables import folders
 from tickmere.tables.definition import Definition, PartitionField
 from tickmere.tables.folders import LOAD_NO, WRITE_ID
 from tickmere.tables.ledger import Load
-from tickmere.tables.writing import SEQUENCE
+from tickmere.tables.writing import ORIGIN, SEQUENCE
 
 # From this ratio of rows on, joining against the smaller side's keys beats shuffling the larger side.
 _MUCH_LARGER = 4
+# Up to this many values of a key are spelled out in a scan's filter, if their type survives a trip through text.
+_FEW_KEYS = 256
+_SPELLED_TYPES = ("string", "date", "timestamp_ntz", "tinyint", "smallint", "int", "bigint")
 
 
 def _row_count(loads: Sequence[Load]) -> int:
@@ -32,6 +35,15 @@ def _all_of(sets: Iterable[Sequence[Load]]) -> list[Load]:
     return list(dict.fromkeys(load for loads in sets for load in loads))
 
 
+def scan_groups(loads: Sequence[Load], by_schema: bool = False) -> list[list[Load]]:
+    """The loads that have rows, in groups that one scan can read."""
+    alike = defaultdict(list)
+    for load in loads:
+        if load.rows:
+            alike[load.layout_no, by_schema and load.schema_no, load.without and load.name].append(load)
+    return list(alike.values())
+
+
 @dataclass(frozen=True)
 class LoadReader:
     """Reads loads under their stored column names.
@@ -47,19 +59,14 @@ class LoadReader:
     @property
     def _stored_types(self) -> dict[str, str]:
         columns = {name: field.type for name, field in self.definition.original_fields.items()}
-        return columns | dict.fromkeys(SEQUENCE if self.definition.key else (), "bigint")
+        return columns | dict.fromkeys(SEQUENCE if self.definition.key else (), "bigint") | {ORIGIN: "int"}
 
     def stored_rows(self, loads: Sequence[Load], filters: Mapping[str, Column] | None = None) -> DataFrame:
         """Rows as they lie in the files, with where they lie.
 
-        That is ``_load``, ``_layout_no``, ``_bucket_no``, ``_file_path`` and ``_file_size``.
+        That is ``_load``, ``_layout_no``, ``_partition``, ``_bucket_no``, ``_file_path`` and ``_file_size``.
         """
-        alike: dict[tuple[int, bool], list[Load]] = defaultdict(list)
-        for load in loads:
-            if load.rows:
-                alike[load.layout_no, load.long_values].append(load)
-        groups = alike or {(len(self.definition.layouts), False): []}
-        return reduce(DataFrame.union, (self._scan(group, *kind, filters or {}) for kind, group in groups.items()))
+        return reduce(DataFrame.union, (self._scan(group, filters or {}) for group in scan_groups(loads) or [[]]))
 
     def _files(
         self, loads: Sequence[Load], layout: Sequence[PartitionField], filters: Mapping[str, Column]
@@ -84,25 +91,51 @@ class LoadReader:
             reader = reader.option("basePath", folders.data_folder(self.table_path))
         return _filtered(reader.parquet(*paths), wanted)
 
-    def _scan(
-        self, loads: Sequence[Load], layout_no: int, long_values: bool, filters: Mapping[str, Column]
-    ) -> DataFrame:
+    def _scan(self, loads: Sequence[Load], filters: Mapping[str, Column]) -> DataFrame:
+        layout_no, without = (loads[0].layout_no, loads[0].without) if loads else (len(self.definition.layouts), ())
         layout, types = self.definition.layouts[layout_no - 1], self._stored_types
-        rows = self._files(loads, layout, filters)
-        values = {name: identifier(name) for name in types}
-        for level in layout:
-            if not level.buckets and not long_values:
-                values[level.column] = folders.column_from_folder_sql(level, types[level.column])
-
-        bucket = next((identifier(folders.level_name(level)) for level in layout if level.buckets), "int(NULL)")
-        values |= {
-            "_load": f"concat('{WRITE_ID}=', `{WRITE_ID}`, '/{LOAD_NO}=', `{LOAD_NO}`)",
+        folder = f"concat('{WRITE_ID}=', `{WRITE_ID}`, '/{LOAD_NO}=', `{LOAD_NO}`)"
+        place = {
+            "_load": string_literal(loads[0].name) if without else folder,
             "_layout_no": str(layout_no),
-            "_bucket_no": bucket,
+            "_partition": folders.partition_sql(layout),
+            "_bucket_no": identifier(folders.level_name(level)) if (level := _first_buckets(layout)) else "int(NULL)",
             "_file_path": "_metadata.file_path",
             "_file_size": "_metadata.file_size",
         }
-        return _filtered(rows.selectExpr(*(f"{sql} AS {identifier(name)}" for name, sql in values.items())), filters)
+        files, scans = self._files(loads, layout, filters), []
+        for named, condition in folders.folder_conditions(layout, without, any(load.long_values for load in loads)):
+            values = {name: identifier(name) for name in types} | place
+            for level in layout:
+                if named and not level.buckets:
+                    values[level.column] = folders.column_from_folder_sql(level, types[level.column])
+            columns = (f"{sql} AS {identifier(name)}" for name, sql in values.items())
+            scans.append(files.where(condition).selectExpr(*columns))
+        return _filtered(reduce(DataFrame.union, scans), filters)
+
+    def rows_with_keys(self, loads: Sequence[Load], keys: DataFrame, may_be_few: bool = True) -> DataFrame:
+        """The stored rows that have one of the keys. The loads are not shuffled while Spark can broadcast those."""
+        rows = self.stored_rows(loads)
+        return self._against(self._narrowed(rows, loads, keys) if may_be_few and loads else rows, keys, "left_semi")
+
+    def _narrowed(self, rows: DataFrame, loads: Sequence[Load], keys: DataFrame) -> DataFrame:
+        """Where the first key column has few values, read only their partitions, buckets and Parquet pages."""
+        name = self.definition.key[0]
+        kind = self._stored_types[name]
+        if kind not in _SPELLED_TYPES:
+            return rows
+        level, *other_levels = {_first_buckets(self.definition.layouts[load.layout_no - 1]) for load in loads}
+        bucketed = level is not None and level.column == name and not other_levels
+        bucket = folders.folder_value(level, column(name)) if bucketed else F.lit(None)
+        found = keys.select(bucket, F.hex(column(name).cast("string"))).distinct().take(_FEW_KEYS + 1)
+        if len(found) > _FEW_KEYS:
+            return rows
+        wanted = defaultdict(list)
+        for number, digits in found:
+            value = "NULL" if digits is None else f"CAST(string(X'{digits}') AS {kind})"
+            wanted[f"_bucket_no = {number}" if bucketed else "true"].append(f"{identifier(name)} <=> {value}")
+        parts = (rows.where(place).where(" OR ".join(tests)) for place, tests in wanted.items())
+        return reduce(DataFrame.union, parts, rows.limit(0))
 
     def merged_rows(self, loads: Sequence[Load], filters: Mapping[str, Column] | None = None) -> DataFrame:
         """The rows that the loads stand for: all of them, or in a keyed table the latest per key.
@@ -137,7 +170,8 @@ class LoadReader:
         return kept.union(_filtered(rest, filters))
 
     def _against(self, rows: DataFrame, rivals: DataFrame, how: str, *conditions: Column) -> DataFrame:
-        rivals, same_key = key_probe(rivals, self.definition.key, F.struct(*SEQUENCE).alias("_rival_sequence"))
+        sequence = [F.struct(*SEQUENCE).alias("_rival_sequence")] if conditions else []
+        rivals, same_key = key_probe(rivals, self.definition.key, *sequence)
         return rows.join(rivals, [same_key, *conditions], how)
 
     def rows_per_state(
@@ -152,13 +186,13 @@ class LoadReader:
         disputed = [load for load in every if load not in common]
         if only_disputed and _row_count(every) > _MUCH_LARGER * _row_count(disputed):
             rows = self.stored_rows(disputed)
-            settled = self.stored_rows([load for load in every if load in common])
-            rows = rows.union(self._against(settled, rows, "left_semi"))
+            settled = [load for load in every if load in common]
+            rows = rows.union(self.rows_with_keys(settled, rows, may_be_few=_row_count(disputed) <= _FEW_KEYS))
         else:
             rows = self.stored_rows(every)
 
         def latest_in(loads: Sequence[Load]) -> Column:
-            inside = ", ".join(string_literal(load.folder) for load in loads) or "NULL"
+            inside = ", ".join(string_literal(load.name) for load in loads) or "NULL"
             return F.max_by(row, F.expr(f"CASE WHEN _load IN ({inside}) THEN struct({', '.join(SEQUENCE)}) END"))
 
         latest = (latest_in(loads).alias(name) for name, loads in states.items())
@@ -170,16 +204,24 @@ class LoadReader:
             wide = self.rows_per_state({str(number): loads for number, loads in versions.items()}, row)
             long = wide.unpivot([], None, "version_no", "row").where(F.col("row").isNotNull())
             return long.withColumn("version_no", F.col("version_no").cast("int"))
-        members = ((load.folder, number) for number, loads in versions.items() for load in loads)
+        members = ((load.name, number) for number, loads in versions.items() for load in loads)
         readers = small_frame(self.spark, members, "_load string, _version_no int")
         rows = self.stored_rows(_all_of(versions.values())).join(readers, "_load")
         return rows.select(F.col("_version_no").alias("version_no"), row.alias("row"))
 
     def with_version_no(self, rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
         """Add ``_version_no``, the version that wrote each row's load."""
-        numbers = ((load.folder, load.version_no) for load in loads)
+        numbers = ((load.name, load.version_no) for load in loads)
         return rows.join(small_frame(self.spark, numbers, "_load string, _version_no int"), "_load")
 
+    def with_origin(self, rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
+        """Fill ``_origin``, the version that brought each row, however often it has been rewritten since."""
+        return self.with_version_no(rows, loads).withColumn(ORIGIN, F.coalesce(ORIGIN, "_version_no"))
+
+
+def _first_buckets(layout: Sequence[PartitionField]) -> PartitionField | None:
+    return next((level for level in layout if level.buckets), None)
+
 
 def _filtered(rows: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     for name, value in filters.items():

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from tickmere.functions.clock import time_literal, utc_now
 from tickmere.functions.names import identifier
 from tickmere.operators import keyed
 from tickmere.session import tune
-from tickmere.tables import writing
+from tickmere.tables import naming, writing
 from tickmere.tables.definition import Definition, Field, PartitionField, Retention
 from tickmere.tables.errors import ConflictError, DefinitionError, NoSuchTable, NoSuchVersion
-from tickmere.tables.ledger import Batch, Ledger, LedgerFolder, Load, Version
+from tickmere.tables.ledger import Batch, Ledger, LedgerFolder, Load, Rewrite, Version
 from tickmere.tables.reading import LoadReader
 
 _SAVE_ATTEMPTS = 20
@@ -44,16 +43,15 @@ class Table:
     whole table, so a row whose partition value changes moves to the other partition.
     """
 
-    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[Table], None] | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = tune(spark)
         self.path = storage.qualify(spark, path)
         self._documents = LedgerFolder(spark, self.path)
-        self._on_change = on_change
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, on_change: Callable[[Table], None] | None = None) -> Table:
+    def open(cls, spark: SparkSession, path: str) -> Table:
         """The table in a folder; raises :class:`NoSuchTable` if there is none."""
-        table = cls(spark, path, on_change)
+        table = cls(spark, path)
         table._documents.latest()
         return table
 
@@ -83,13 +81,22 @@ class Table:
         return table
 
     @property
-    def ledger(self) -> Ledger:
-        """The latest committed state, whoever wrote it."""
+    def head(self) -> Ledger:
+        """The latest committed state, whoever wrote it, with only the recent versions."""
         return self._documents.latest()[1]
 
+    @property
+    def ledger(self) -> Ledger:
+        """The latest committed state with every retained version."""
+        return self._documents.whole(self.head)
+
+    def _ledger_with(self, *versions: int | None) -> Ledger:
+        head = self.head
+        return head if head.knows(*versions) else self._documents.whole(head)
+
     @property
     def definition(self) -> Definition:
-        return self.ledger.definition
+        return self.head.definition
 
     @property
     def columns(self) -> list[str]:
@@ -97,22 +104,23 @@ class Table:
 
     @property
     def current_version(self) -> int | None:
-        return self.ledger.current
+        return self.head.current
 
     def reader(self, ledger: Ledger) -> LoadReader:
         """Access to the loads as they are stored, under one state of the ledger."""
         return LoadReader(self.spark, self.path, ledger.definition)
 
-    def amend(self, change: Callable[[Ledger], Ledger]) -> tuple[Ledger, Ledger]:
+    def amend(self, change: Callable[[Ledger], Ledger], every_version: bool = False) -> tuple[Ledger, Ledger]:
         """Apply a change to the latest ledger, anew if someone else saves first; gives before and after."""
         for _ in range(_SAVE_ATTEMPTS):
-            number, before = self._documents.latest()
+            number, head = self._documents.latest()
+            before = self._documents.whole(head) if every_version else head
             after = change(before)
             if after is before:
                 return before, after
             if self._documents.save(number + 1, after):
-                if self._on_change:
-                    self._on_change(self)
+                for name in after.names:
+                    naming.refresh(self.spark, name, self.path, lambda: self.head)
                 return before, after
         raise ConflictError(f"other writers kept changing {self.path}")
 
@@ -127,9 +135,9 @@ class Table:
 
         ``where`` maps columns to the value they must have and reads only that value's partition and
         bucket. ``schema_no`` picks an earlier set of columns. ``provenance`` adds any of
-        ``version_no``, ``layout_no``, ``bucket_no`` and ``file_path``.
+        ``version_no`` (the version that brought the row), ``layout_no``, ``bucket_no`` and ``file_path``.
         """
-        ledger = self.ledger
+        ledger = self._ledger_with(version)
         reader, loads = self.reader(ledger), ledger.loads_of(ledger.current if version is None else version)
         filters = {}
         for name, value in (where or {}).items():
@@ -137,14 +145,24 @@ class Table:
             filters[field.stored_name] = _literal(value, field.type)
         rows = reader.merged_rows(loads, filters)
         if "version_no" in provenance:
-            rows = reader.with_version_no(rows, loads)
+            rows = reader.with_origin(rows, loads).withColumn("_version_no", F.col(writing.ORIGIN))
         origin = (F.col(f"_{name}").alias(name) for name in provenance)
         return rows.select(*_named(ledger.definition.schema(schema_no)), *origin)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have the key of some given row. Few keys are found without a full scan."""
+        head = self.head
+        definition = head.definition
+        if not definition.key:
+            raise DefinitionError("the table has no key")
+        wanted = keys.select(*map(identifier, definition.key_names)).toDF(*definition.key)
+        rows = self.reader(head).rows_with_keys(head.loads_of(head.current), wanted)
+        return keyed.latest_per_key(rows, definition.key, writing.SEQUENCE).select(*_named(definition.fields))
+
     def read_stored(self) -> DataFrame:
         """Every row in the current version's files, replaced ones too, with its ``_file_path``,
         ``_file_size``, ``_bucket_no`` and ``_load``."""
-        ledger = self.ledger
+        ledger = self.head
         rows = self.reader(ledger).stored_rows(ledger.loads_of(ledger.current))
         return rows.select(*_named(ledger.definition.fields), "_file_path", "_file_size", "_bucket_no", "_load")
 
@@ -161,21 +179,19 @@ class Table:
         ``None`` stands for the empty table. A table without a key has only inserts and deletes.
         With ``columns``, only those are read, and an update that leaves them as they were gives no row.
         """
-        ledger = self.ledger
+        ledger = self._ledger_with(start, end)
         chosen = ledger.definition.fields if columns is None else [ledger.definition.field(name) for name in columns]
         reader, fields = self.reader(ledger), _named(chosen)
         before, after = ledger.loads_on_top_of(start, end), ledger.loads_on_top_of(end, start)
         if ledger.definition.key and before and after:
             pairs = reader.rows_per_state({"_old": before, "_new": after}, F.struct(*fields), only_disputed=True)
             return keyed.change_rows(pairs, F.col("_old"), F.col("_new"))
-        common = set(before) & set(after)
-        sides = (
-            reader.merged_rows([load for load in loads if load not in common]).select(
-                F.lit(kind).alias("row_kind"), *fields
-            )
-            for kind, loads in ((keyed.DELETE, before), (keyed.INSERT, after))
-        )
-        return reduce(DataFrame.union, sides)
+        only_before, only_after = set(before) - set(after), set(after) - set(before)
+        gone, new = (reader.merged_rows(list(loads)).select(*fields) for loads in (only_before, only_after))
+        if only_before and only_after:
+            gone, new = gone.exceptAll(new), new.exceptAll(gone)
+        deletes = gone.select(F.lit(keyed.DELETE).alias("row_kind"), "*")
+        return deletes.union(new.select(F.lit(keyed.INSERT), "*"))
 
     def stage(
         self,
@@ -184,29 +200,30 @@ class Table:
         load_no: Column | None = None,
         load_count: int = 1,
         log_writer: str | None = None,
+        epochs: Sequence[int] | None = None,
     ) -> list[Load]:
         """Write rows into the table's folder, where no reader sees them until :meth:`commit`.
 
         ``load_no`` deals the rows to ``load_count`` loads in a single pass; commit them in order.
         Of a key's rows in one load, the greatest ``order_by`` wins, or any one without it. For a
         ``log_writer``, ``order_by`` is (offset, partition) and also decides between that writer's
-        consecutive loads. Of two overlapping writes by different writers, either may count as the later.
+        consecutive loads. Its first two integers do so between all loads that ``epochs`` puts in one
+        epoch. Of two overlapping writes by different writers, either may count as the later.
         """
-        ledger = self.ledger
-        job = (self.path, ledger.definition, rows, F.lit(0) if load_no is None else load_no, load_count)
-        if not ledger.definition.key:
-            return writing.write_appends(*job)
-        return writing.write_upserts(*job, order_by, ledger.next_epoch(log_writer), from_log=log_writer is not None)
+        head = self.head
+        job = (self.path, head.definition, rows, F.lit(0) if load_no is None else load_no)
+        if not head.definition.key:
+            return writing.write_appends(*job, load_count)
+        first = head.next_epoch(log_writer)
+        in_turn = [first] * load_count if log_writer else range(first, first + load_count)
+        loads = writing.write_upserts(*job, order_by, epochs or in_turn, positioned=bool(log_writer or epochs))
+        return [replace(load, log_writer=log_writer) for load in loads]
 
     def commit(
-        self,
-        load: Load,
-        at: datetime | None = None,
-        batch: Batch | None = None,
-        replaces: Sequence[Load] | None = None,
+        self, load: Load, at: datetime | None = None, batch: Batch | None = None, rewrite: Rewrite | None = None
     ) -> Version | None:
-        """Make a staged load visible, whole, as the next version; none if ``batch`` was taken before."""
-        before, after = self.amend(lambda ledger: ledger.with_commit(load, at or utc_now(), replaces, batch))
+        """Make a staged load visible, whole, as the next version; none if its batch or delivery was taken before."""
+        before, after = self.amend(lambda ledger: ledger.with_commit(load, at or utc_now(), rewrite, batch))
         if after is before:
             return None
         log.info(
@@ -222,7 +239,7 @@ class Table:
         self, rows: DataFrame, order_by: Sequence[str] = (), at: datetime | None = None, batch: Batch | None = None
     ) -> Version | None:
         """Append or upsert rows as one version. They need every column of the table, by name."""
-        if self.ledger.has_batch(batch):
+        if self.head.has_batch(batch):
             return None
         return self.commit(self.stage(rows, order_by)[0], at, batch)
 
@@ -233,8 +250,9 @@ class Table:
         """
         if not self.definition.key:
             raise DefinitionError("only a table with a key can merge")
-        version, ledger = self.insert(rows, order_by), self.ledger
-        added = [load for load in ledger.loads if load.folder == version.added]
+        version = self.insert(rows, order_by)
+        ledger = self._ledger_with(version.parent)
+        added = [ledger.added_by(version)]
         reader, fields = self.reader(ledger), _named(ledger.definition.fields)
         stored, incoming = reader.merged_rows(ledger.loads_of(version.parent)), reader.stored_rows(added)
         return keyed.merge_outcomes(stored.select(*fields), incoming.select(*fields), ledger.definition.key_names)
@@ -249,7 +267,7 @@ class Table:
 
     def rollback(self, version: int, at: datetime | None = None) -> None:
         """Make a retained version current. No data moves, and columns and layout stay as they are."""
-        self.amend(lambda ledger: ledger.with_current(version, at or utc_now()))
+        self.amend(lambda ledger: ledger.with_current(version, at or utc_now()), not self.head.knows(version))
 
     def _redefine(self, change: Callable[[Definition], Definition]) -> None:
         self.amend(lambda ledger: replace(ledger, definition=change(ledger.definition)))

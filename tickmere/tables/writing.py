@@ -19,20 +19,23 @@ from tickmere.tables.ledger import Load
 
 # Stored with every row of a keyed table; of two rows with one key, the greater sequence wins.
 SEQUENCE = ("_epoch", "_position", "_tiebreak")
+# Stored with a rewritten row: the version that first brought it.
+ORIGIN = "_origin"
 _SKIPPED = "_skipped"
+# A lookup reads whole Parquet pages, and a page would otherwise hold 20,000 rows.
+_ROWS_PER_PAGE = 2_000
 
 
 def _tallies(layout: Sequence[PartitionField], load_count: int, skipped: str) -> list[Column]:
     """What a write notes about its loads on the way. ``skipped`` is SQL for the rows that one row skips."""
     load, numbers = identifier(LOAD_NO), range(load_count)
-    by_value = ", ".join(identifier(folders.level_name(level)) for level in layout if not level.buckets)
     rows = (f"count_if({load} = {number} AND {skipped} = 0)" for number in numbers)
     return [
         F.expr(f"array({', '.join(rows)}) AS rows"),
         F.expr(f"count_if(({load} >= 0 AND {load} < {load_count}) IS NOT TRUE) AS strays"),
         # These two lists have at most one item per load.
         F.expr(f"collect_set(if({skipped} > 0, array({load}, {skipped}), NULL)) AS skipped"),
-        F.expr(f"collect_set(if('{folders.TOO_LONG}' IN ({by_value or 'NULL'}), {load}, NULL)) AS long_values"),
+        F.expr(f"collect_set(if({folders.has_digest_sql(layout)}, {load}, NULL)) AS long_values"),
     ]
 
 
@@ -67,7 +70,8 @@ def write_loads(table_path: str, definition: Definition, stored: DataFrame, load
     )
     spark, data = stored.sparkSession, folders.data_folder(table_path)
     folder = storage.new_folder(spark, data, f"{WRITE_ID}=")
-    storage.writer(arranged, folder).partitionBy(LOAD_NO, *levels).save()
+    pages = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if looked_up_by else {}
+    storage.writer(arranged, folder).options(**pages).partitionBy(LOAD_NO, *levels).save()
     counts = counted.get
     if counts["strays"]:
         raise ValueError(f"every row needs a load number from 0 to {load_count - 1}")
@@ -105,21 +109,21 @@ def write_upserts(
     definition: Definition,
     rows: DataFrame,
     load_no: Column,
-    load_count: int,
     order_by: Sequence[str],
-    first_epoch: int,
-    from_log: bool,
+    epochs: Sequence[int],
+    positioned: bool,
 ) -> list[Load]:
     """Write each load's last row per key, skipping and counting the rows without one.
 
-    With ``from_log``, ``order_by`` is a position of two integers and is stored with the rows.
+    ``epochs`` has one item per load. If the rows are ``positioned``, ``order_by`` begins with two integers,
+    which are stored with them and also decide between loads of one epoch.
     """
     key = [identifier(name) for name in definition.key]
     values = [identifier(field.stored_name) for field in definition.fields if field.stored_name not in definition.key]
     order = {f"_order{place}": identifier(name) for place, name in enumerate(order_by)} or {"_order0": "0"}
     # The clock only settles a tie between two writers that began from the same version.
-    position = [f"_last.{name}" for name in order] if from_log else [time.time_ns(), 0]
-    sequence = zip(SEQUENCE, [f"`{LOAD_NO}` + {first_epoch}L", *position], strict=True)
+    position = [f"_last.{name}" for name in order][:2] if positioned else [time.time_ns(), 0]
+    sequence = zip(SEQUENCE, [f"get(array({', '.join(map(str, epochs))}), `{LOAD_NO}`)", *position], strict=True)
 
     # One aggregate picks and counts, before the shuffle too: a hot or missing key sends one row per task.
     # Ties go by the layout's columns, so that a task that is run again sends each key to the same folder.
@@ -138,5 +142,5 @@ def write_upserts(
             _SKIPPED,
         )
     )
-    loads = write_loads(table_path, definition, latest, load_count)
-    return [replace(load, epochs=(epoch, epoch)) for epoch, load in enumerate(loads, first_epoch)]
+    loads = write_loads(table_path, definition, latest, len(epochs))
+    return [replace(load, epochs=(epoch, epoch)) for epoch, load in zip(epochs, loads)]
