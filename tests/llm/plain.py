@@ -28,10 +28,8 @@ def simhash_groups(rows: Sequence[tuple], radius: int = 4) -> list[tuple]:
     """Per row: its key, fingerprint and least reachable key."""
     marked = [(key, fingerprint(text)) for key, text in rows]
     reach = components(list({mark for _, mark in marked}), lambda one, other: (one ^ other).bit_count() <= radius)
-    return [
-        (key, mark, min((other for other, theirs in marked if theirs in reach[mark] and other is not None), default=None))
-        for key, mark in marked
-    ]
+    least = {reach[mark]: key for key, mark in sorted((row for row in marked if row[0] is not None), reverse=True)}
+    return [(key, mark, least.get(reach[mark])) for key, mark in marked]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -28,7 +28,8 @@ def test_planted_cases_go_and_the_rest_is_packed(spark, tmp_path, library):
     labels = [(key, 0) for key in clean] + [(key, 1) for key in list(toxic)[:50]]
     passage, long, own = corpus.prose(1, 55), corpus.prose(2, 3000), corpus.prose(3, 90)
     kept = {1: None, 3: long, 6: f"{passage}\n{corpus.prose(4, 90)}", None: corpus.prose(5, 30)}
-    planted = [*kept.items(), (2, ""), (3, long), (4, long), (5, f"{long} more"), (7, f"{own}\n{passage}"), (8, passage)]
+    copies = [(2, ""), (3, long), (4, long), (5, f"{long} more")]
+    planted = [*kept.items(), *copies, (7, f"{own}\n{passage}"), (8, passage)]
     folder = write_corpus(spark, tmp_path, [*clean.items(), *toxic.items(), *planted], labels)
 
     scratch = storage.scratch_folder(spark, "probe").rpartition("/")[0]

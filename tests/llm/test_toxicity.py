@@ -59,7 +59,8 @@ def test_odd_rows_are_scored_and_kept(spark, odd_docs, model):
     assert all(0 < row.score < 0.3 if (row.text or "").strip() else row.score == 0 for row in scored.collect())
     corpus.assert_keeps_other_columns(scored, odd_docs, ["score", "worst_window"])
 
-    mixed = corpus.with_clashing_columns(corpus.documents(spark, [*corpus.ODD_ROWS, (6, insulting(1, 9, 9, "grubnok"))]))
+    rows = [*corpus.ODD_ROWS, (6, insulting(1, 9, 9, "grubnok"))]
+    mixed = corpus.with_clashing_columns(corpus.documents(spark, rows))
     kept = toxicity.drop_toxic(mixed, model, 0.3)
     assert_rows(kept.select("doc_id", "text"), corpus.ODD_ROWS)
     corpus.assert_keeps_other_columns(kept, mixed, [])

@@ -42,7 +42,8 @@ def test_shards_and_blocks_merge_to_the_exact_neighbours(spark):
 
     def nearest(code: bytes) -> list[tuple]:
         comparable = ((key, other) for key, other in rows if other and len(other) == len(code))
-        return sorted(((int.from_bytes(code) ^ int.from_bytes(other)).bit_count(), not key, key) for key, other in comparable)
+        differences = ((key, int.from_bytes(code) ^ int.from_bytes(other)) for key, other in comparable)
+        return sorted((bits.bit_count(), key is None, key) for key, bits in differences)
 
     expected = [
         (query, rank, key, distance)
@@ -71,7 +72,8 @@ def test_the_traversal_visits_the_cells_within_the_margin_in_order(margin):
     cells, counts = grid.visits(vectors)
     for vector, visited in zip(vectors, np.split(cells, np.cumsum(counts))):
         distances = ((centres - vector) ** 2).sum(axis=1)
-        assert visited.tolist() == [cell for cell in np.argsort(distances) if distances[cell] <= distances.min() + margin]
+        within = distances <= distances.min() + margin
+        assert visited.tolist() == [cell for cell in np.argsort(distances) if within[cell]]
 
 
 def test_recall_reaches_its_target_and_no_link_is_false(spark):
@@ -92,19 +94,22 @@ def test_recall_reaches_its_target_and_no_link_is_false(spark):
     reach = plain.components(range(2400), lambda one, other, linked=truth.tolist(): linked[one][other])
     assert all(found in reach[key] for key, found in enumerate(least))
     assert np.mean([found == min(reach[key]) for key, found in enumerate(least)]) >= 0.98
-    measured = embedding_dedup.measure_recall(rows, result, 0.98, F.col("vec_id") % 5 == 0, group="label", tile_rows=300)
+    every_fifth = F.col("vec_id") % 5 == 0
+    measured = embedding_dedup.measure_recall(rows, result, 0.98, every_fifth, group="label", tile_rows=300)
     assert measured == pytest.approx(links[::5].sum() / true_links[::5].sum())
 
 
 def test_odd_vectors(spark):
     east, near, farther = ([math.cos(angle), math.sin(angle)] for angle in (0, 0.01, 0.3))
-    lonely = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2 + [farther, [1.0, 0.0, 0.0], [1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+    lonely = unusable * 2 + [farther, [1.0, 0.0, 0.0], [1.0]]
     rows = [(20 + place, vector, 0) for place, vector in enumerate(lonely)] + [(7, east, None), (8, east, None)]
     expected = [(key, 0, key, True) for key, *_ in rows]
     rows += [(2, east, 0), (2, east, 0), (3, [1e300, 0.0], 0), (None, near, 0), (1, east, 1), (None, east, 2)]
     expected += [(2, 3, 2, True), (2, 3, 2, True), (3, 3, 2, False), (None, 3, 2, False), (1, 0, 1, True)]
     vectors = corpus.with_clashing_columns(small_frame(spark, rows, VECTORS))
-    assert_rows(embedding_dedup.near_duplicate_vectors(vectors, 0.98, group="label"), [*expected, (None, 0, None, False)])
+    result = embedding_dedup.near_duplicate_vectors(vectors, 0.98, group="label")
+    assert_rows(result, [*expected, (None, 0, None, False)])
 
 
 def test_empty_tables(spark):
@@ -119,5 +124,6 @@ def test_embedding_job(spark, sample_dir):
     truth = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
     reach = plain.components(range(len(rows)), lambda one, other: truth[one, other])
     least = [min(rows[other].vec_id for other in reach[place]) for place in range(len(rows))]
-    expected = [(row.vec_id, int(links) - 1, key, key == row.vec_id) for row, links, key in zip(rows, truth.sum(1), least)]
+    links = (truth.sum(axis=1) - 1).tolist()
+    expected = [(row.vec_id, count, key, key == row.vec_id) for row, count, key in zip(rows, links, least)]
     assert_rows(queries.embedding_groups(spark, sample_dir), expected)

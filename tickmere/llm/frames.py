@@ -111,7 +111,9 @@ def record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(typed, schema=schema)
 
 
-def map_portions(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], ddl: str) -> DataFrame:
+def map_portions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], ddl: str
+) -> DataFrame:
     """Turn each task's rows, which have a filled ``text``, into other rows. ``work`` yields lists of columns."""
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(ddl)

@@ -111,8 +111,8 @@ class ProductGrid:
         """
         distances = [_squared_distances(half, codebook) for half, codebook in self._halves(vectors)]
         first_order, second_order = (np.argsort(values, axis=1) for values in distances)
-        first = np.take_along_axis(distances[0], first_order, axis=1)
-        second = np.pad(np.take_along_axis(distances[1], second_order, axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
+        first = np.sort(distances[0], axis=1)
+        second = np.pad(np.sort(distances[1], axis=1), [(0, 0), (0, 1)], constant_values=np.inf)
         limit, stairs = first[:, 0] + second[:, 0] + self.margin, np.zeros(first.shape, np.int64)
         rows, reached = np.arange(len(vectors)), 1
         while len(rows):

@@ -81,7 +81,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten of all vectors whose signs differ least from its own, itself included."""
-    codes = read_table(spark, data_dir, "embeddings").select("vec_id", hamming_search.sign_code("embedding").alias("code"))
+    codes = read_table(spark, data_dir, "embeddings").withColumn("code", hamming_search.sign_code("embedding"))
     return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 

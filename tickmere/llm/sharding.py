@@ -57,7 +57,8 @@ def _directory(loads: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
         bits, oversized = decided.agg(F.max("bucket.depth"), F.count_if(F.col("bucket").isNull())).first()
         if bits is not None or not oversized:
             slot = F.shiftright("slot", deepest - (bits or 0)).alias("slot")
-            pages.append((bits or 0, materialize(decided.where("bucket IS NOT NULL").select(slot, "bucket").distinct())))
+            entries = decided.where("bucket IS NOT NULL").select(slot, "bucket").distinct()
+            pages.append((bits or 0, materialize(entries)))
         if not oversized:
             break
         splitting = decided.where("bucket IS NULL")

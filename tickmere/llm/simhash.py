@@ -54,7 +54,9 @@ def with_fingerprint(docs: DataFrame, shingle_words: int, text: str = "text") ->
     return frames.with_computed(frames.spread(docs), work, "fingerprint long", text=frames.text_of(text))
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, key: str, text: str
+) -> tuple[DataFrame, DataFrame]:
     """The ``identity`` and fingerprint (``node``) of each row, and for each fingerprint its group's ``leader``."""
     identity = frames.spare_name(docs, "identity")
     marked = with_fingerprint(docs.withColumn(identity, frames.identity_of(key, text)), shingle_words, text)
@@ -62,7 +64,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, key: str, t
     # Copies share a fingerprint, so any number of them is one point in the trees.
     nodes = materialize(rows.groupBy("node").agg(F.min("identity").alias("first")))
     linked = least_of_component(nodes, vantage.spanning_links(nodes, max_distance))
-    return rows, nodes.join(linked, "node", "left").select("node", "first", F.coalesce("least", "first").alias("leader"))
+    leader = F.coalesce("least", "first").alias("leader")
+    return rows, nodes.join(linked, "node", "left").select("node", "first", leader)
 
 
 def near_duplicate_groups(

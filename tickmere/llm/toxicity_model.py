@@ -73,7 +73,8 @@ def _telling_features(readings: list[tuple[_Reading, np.ndarray]], channel: str,
     """The features whose presence in a text says most about its label, by hash, with their log odds ratios."""
     holders, names = np.zeros((2, 1 << _SLOT_BITS), np.int32), np.zeros(1 << _SLOT_BITS, np.uint64)
     for reading, labels in readings:
-        text, kind = np.divmod(pd.unique(arrays.owners(reading.counts) * reading.kinds + reading.kind_of), reading.kinds)
+        pairs = pd.unique(arrays.owners(reading.counts) * reading.kinds + reading.kind_of)
+        text, kind = np.divmod(pairs, reading.kinds)
         for counts, hashes in reading.features(channel):
             used = hashes[arrays.ranges(arrays.edges_of(counts)[kind], counts[kind])]
             names[_slots(used)] = used
@@ -188,7 +189,8 @@ class ToxicityModel:
         reading = _Reading(texts)
         if not reading.kinds:
             return model
-        lookups, optimiser, draw = model._lookups(reading), gru.Adam(model.weights), np.random.default_rng(settings.seed)
+        lookups, optimiser = model._lookups(reading), gru.Adam(model.weights)
+        draw = np.random.default_rng(settings.seed)
         rates = np.linspace(settings.rate, settings.rate / 10, settings.passes * settings.steps_per_pass)
         for done, rates_of_pass in enumerate(np.split(rates, settings.passes)):
             text, start, _ = model._worst_windows(reading, model._embedded(lookups, reading.kinds), trained=done > 0)
