@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import corpus
 from tickmere import storage
+from tickmere.llm.__main__ import main
 from tickmere.llm.bpe import ID_TYPE
 from tickmere.session import small_frame
 
@@ -51,3 +52,8 @@ def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, odd_docs):
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    main(["document_token_counts", write_corpus(spark, tmp_path, [(1, "a b")], []), "--output", f"{tmp_path}/counts"])
+    assert spark.read.parquet(f"{tmp_path}/counts").collect() == [(1, 3, 2, False)]

@@ -119,7 +119,7 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. A repeated row links to its copies. A null key names a component only if
     all its keys are null. ``kept`` is true where the key equals ``component_id``, so never for a null key.
-    Other columns are ignored.
+    An empty table gives no rows, and other columns are ignored.
     """
     if not 0 < cosine < 1:
         raise ValueError("the cosine must lie between 0 and 1")

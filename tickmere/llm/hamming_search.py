@@ -126,7 +126,7 @@ def nearest_codes(
     Both inputs have the key and a binary code. Ties go to the smaller key, with null keys last, and a query that
     is among the rows finds itself like any other. Null and empty codes neither find nor are found, and only codes
     of equal length are compared, so a query may have fewer than ``k`` results. A repeated row takes a rank each
-    time, and a repeated query gets its results each time. Other columns are ignored.
+    time, and a repeated query gets its results each time. An empty input gives no rows. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -100,8 +100,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTIC
 
     A match has the template's ``label`` and ``verbatim`` flag, the block's ``start`` and exclusive ``end`` in
     words from 0, and its ``containment``. Words are runs of digits, ASCII letters in either case and non-ASCII
-    characters. A null or empty text has no words and no matches. Each row is scanned on its own, so null and
-    repeated keys need no rule.
+    characters. A null or empty text has no words and no matches. Each row is scanned whole and on its own, so
+    null and repeated keys need no rule, and an empty table gives no rows. Input columns with the added names are
+    replaced.
     """
     notices = Words(pa.array([template.text for template in templates], pa.string()), ALPHANUMERIC)
     if not (templates and notices.counts.all() and all(0 < template.threshold <= 1 for template in templates)):

@@ -110,7 +110,8 @@ def pack(
     but have gaps, and they follow the input's partitions.
 
     A null or empty text is its closing id alone. Every row is packed, also one with a null or repeated key.
-    Documents of equal length are placed in the order read. Other columns are ignored.
+    A long text fills whole sequences first, documents of equal length are placed in the order read, and of equally
+    cheap sequences the first is taken. An empty table gives no pieces. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

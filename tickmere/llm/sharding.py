@@ -73,7 +73,8 @@ def assign_shards(docs: DataFrame, max_bytes: int, key: str = "doc_id", text: st
     ``shard_id`` is the shard's prefix of ``shard_depth`` bits after a leading 1, so shard ``n`` splits into
     ``2n`` and ``2n + 1``. No shard is over ``max_bytes`` unless it is one text that alone is. A null text has 0
     bytes and a null key is hashed like any other. Repeated rows stay together while they fit in one shard; if
-    they do not, no bit could part them, so each gets an address of its own.
+    they do not, no bit could part them, so each gets an address of its own. An empty table gives no rows, and
+    input columns with the added names are replaced.
 
     The directory has about one entry per shard. Spark broadcasts it when it is under its size threshold, and
     the texts are then not shuffled.

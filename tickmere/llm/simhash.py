@@ -73,9 +73,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: the key, ``fingerprint``, and ``component_id``, the least key that links reach from it.
 
-    Rows link if their fingerprints differ in at most ``max_distance`` bits; no such link is missed. Texts without
-    words link like any others. Repeated rows each give a row, and rows that share only a key are grouped by their
-    own texts. A null key names a group only if all its keys are null. Other columns are ignored.
+    Rows link if their fingerprints differ in at most ``max_distance`` bits; no such link is missed. Null and
+    empty texts link like any others. Repeated rows each give a row, and rows that share only a key are grouped by their
+    own texts. A null key names a group only if all its keys are null. Long texts are hashed whole, an empty table
+    gives no rows, and other columns are ignored.
     """
     rows, nodes = _grouped(docs, shingle_words, max_distance, key, text)
     return rows.join(materialize(nodes.drop("first")), "node").select(

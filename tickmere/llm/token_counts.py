@@ -1,4 +1,4 @@
-"""Exact token counts by a two-tier lookup of pre-token lengths, with no shuffle of texts or pre-tokens.
+"""Exact token counts by a two-tier lookup of pre-token lengths, without shuffling any pre-token.
 
 The first tier is a broadcast table of frequent pre-tokens. What it misses goes to a cache that each Python
 worker keeps between tasks, and only what that misses too is encoded. The tiers decide the speed, never a count.
@@ -107,7 +107,8 @@ def count_tokens(
     """Add ``n_bytes`` and ``n_tokens``. Pass ``frequent`` from an earlier run to read the corpus only once.
 
     A null or empty text has 0 of both, and a special token's string counts as one token. Each row is counted
-    on its own, so null and repeated keys need no rule.
+    whole and on its own, so null and repeated keys need no rule, and an empty table gives no rows. Input columns
+    with the added names are replaced.
     """
     first_tier = docs.sparkSession.sparkContext.broadcast(frequent or frequent_lengths(docs, vocabulary, text))
     job = uuid.uuid4()

@@ -47,8 +47,9 @@ def train(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and ``worst_window``, the number of the first word of the window that gave it.
 
-    All overlapping windows of each text are scored, without a shuffle. A null text or one without words scores
-    0. Each row is scored on its own, so null and repeated keys need no rule.
+    All overlapping windows of a text of any length are scored, without a shuffle, and the first wins a tie. A null
+    text or one without words scores 0. Each row is scored on its own, so null and repeated keys need no rule, and
+    an empty table gives no rows. Input columns with the added names are replaced.
     """
     added = "score double, worst_window long"
     return frames.with_computed(
@@ -57,6 +58,6 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: str = "text") -> DataFrame:
-    """The unchanged rows that score below the threshold."""
+    """The rows that score below the threshold, with all their columns unchanged, whatever their names."""
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     return with_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")

@@ -1,8 +1,9 @@
 """BPE encoding and decoding as streaming transducers whose state has a fixed size.
 
 Ids are stored as one binary value per text, four little-endian bytes each, which is how trainers read them.
-A null or empty text has no ids, and null or empty ids decode to the empty text. Each row is handled on its own,
-so null and repeated keys need no rule.
+A null or empty text has no ids, and null or empty ids decode to the empty text. Each row is handled whole and on
+its own, so null and repeated keys need no rule, and an empty table gives no rows. Input columns with the added
+names are replaced.
 """
 
 from __future__ import annotations
