@@ -32,6 +32,7 @@ from tickmere.llm.words import Words, quick_hashes
 from tickmere.storage import materialize, materialized
 
 _PLACE_BITS = np.uint64(32)
+_LEAST_SHARD_WORDS = 10_000
 
 
 def _anchored_passages(texts: pa.Array, window: int, anchor_words: int) -> pa.Array:
@@ -83,20 +84,18 @@ def _flat_lists(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return owners, *(field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten())
 
 
-def _cut_out(joined: DataFrame, window: int, crowded: bool) -> DataFrame:
-    """A row for each crowded, or each uncrowded, passage of the documents, with its words."""
+def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
+    """A row for each shared passage, with its words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
-            owner, anchor, start, windows, _ = _flat_lists(batch["passages"])
+            owner, anchor, start, windows, crowded = _flat_lists(batch["passages"])
             words = Words(batch["text"])
             phrases = words.phrases(words.text_edges[owner] + start, windows + window - 1)
-            yield [batch["identity"].take(owner), anchor, start, windows, phrases]
+            yield [batch["identity"].take(owner), anchor, start, windows, crowded, phrases]
 
-    chosen = joined.withColumn("passages", F.filter("passages", lambda passage: passage["crowded"] == crowded))
-    needed = chosen.withColumn("text", F.when(F.size("passages") > 0, F.col("text")).otherwise(""))
-    ddl = f"identity {joined.dtypes[0][1]}, anchor long, start int, windows int, words string"
-    return frames.map_portions(needed, cut, ddl)
+    ddl = f"identity {texts.dtypes[0][1]}, anchor long, start int, windows int, crowded boolean, words string"
+    return frames.map_portions(frames.first_of_each(texts, "identity").join(shared, "identity"), cut, ddl)
 
 
 def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> list:
@@ -131,19 +130,19 @@ def _first_windows(passages: DataFrame, window: int) -> DataFrame:
     return earliest(windows).select("identity", "start", F.lit(1).alias("windows"))
 
 
-def _window_marks(texts: DataFrame, shared: DataFrame, window: int, shard_words: int) -> DataFrame:
+def _window_marks(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     """Per document, weighted intervals of windows. A window repeats an earlier one if its weights sum to 1."""
-    listed = shared.select("identity", F.inline("passages"))
-    indexed_words = listed.where("NOT crowded").agg(F.sum(F.col("windows") + window)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(indexed_words / shard_words)))
+    crowded, indexed = passages.where("crowded"), passages.where("NOT crowded")
+    indexed_words = indexed.agg(F.sum(F.col("windows") + window)).first()[0] or 1
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(math.ceil(indexed_words / shard_words), min(tasks, indexed_words // _LEAST_SHARD_WORDS))
 
-    joined = frames.first_of_each(texts, "identity").join(shared, "identity")
-    sharded = _cut_out(joined, window, crowded=False).select("identity", "start", "words", shard.alias("shard"))
-    ddl = f"identity {texts.dtypes[0][1]}, start int, windows int"
+    sharded = indexed.select("identity", "start", "words", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    ddl = f"identity {passages.dtypes[0][1]}, start int, windows int"
     reported = frames.map_groups(sharded, ["shard"], lambda rows: _repeats_in_shard(rows, window), ddl)
 
-    repeats = reported.union(listed.where("crowded").select(*reported.columns)).withColumn("weight", F.lit(1))
-    firsts = _first_windows(_cut_out(joined, window, crowded=True), window).withColumn("weight", F.lit(-1))
+    repeats = reported.union(crowded.select(*reported.columns)).withColumn("weight", F.lit(1))
+    firsts = _first_windows(crowded, window).withColumn("weight", F.lit(-1))
     mark = F.struct("start", "windows", "weight")
     return repeats.union(firsts).groupBy("identity").agg(F.collect_list(mark).alias("marks"))
 
@@ -210,13 +209,15 @@ def remove_repeats(
     with frames.short_lived_shuffles(docs.sparkSession):
         # Longer anchors repeat less often by chance, but make more and shorter passages.
         shared = _shared_passages(texts, window, math.ceil(window / 3), crowd)
-        found = materialize(_window_marks(texts, shared, window, shard_words))
+        with materialized(_cut_out(texts, shared, window)) as passages:
+            found = materialize(_window_marks(passages, window, shard_words))
 
     owner, marks = frames.spare_name(docs, "identity"), frames.spare_name(docs, "marks")
     marked = docs.withColumn(owner, identity).join(found.toDF(owner, marks), owner, "left")
     added = "kept_text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
     inputs = {"text": frames.text_of(text), "marks": F.col(marks)}
-    return frames.with_computed(marked, lambda batch: _without_marked(batch, window), added, **inputs).drop(owner, marks)
+    cleaned = frames.with_computed(marked, lambda batch: _without_marked(batch, window), added, **inputs)
+    return cleaned.drop(owner, marks)
 
 
 def cut_repeats(
