@@ -54,6 +54,17 @@ def test_an_unseen_insult_is_found_anywhere_in_a_long_text(model):
     assert all(start <= place < start + QUICK.window for start, place in zip(starts, places))
 
 
+def test_the_order_of_words_matters():
+    def texts(phrase: str, seeds: range) -> list[str]:
+        return [insulting(seed, seed % 12, 12 - seed % 12, phrase) for seed in seeds]
+
+    examples = texts("grubnok indeed not", range(200)) + texts("indeed not grubnok", range(200))
+    examples += texts("indeed not", range(200))
+    trained = ToxicityModel.fit(pa.array(examples), np.repeat([1, 0, 0], 200), 1 / 3, Settings(window=16, stride=12))
+    unseen = texts("grubnok indeed not", range(900, 920)) + texts("indeed not grubnok", range(900, 920))
+    assert (trained.score(pa.array(unseen))[0] >= 0.3).tolist() == [True] * 20 + [False] * 20
+
+
 def test_odd_rows_are_scored_and_kept(spark, odd_docs, model):
     scored = toxicity.with_toxicity(odd_docs, model)
     assert all(0 < row.score < 0.3 if (row.text or "").strip() else row.score == 0 for row in scored.collect())

@@ -23,6 +23,8 @@ _GRAM_BYTES = (3, 4, 5, 6, 8)
 _WINDOWS_AT_ONCE = 384
 _TRAINING_PORTION_BYTES = 1 << 18
 _SLOT_BITS = 22
+# With fewer examples than this for each common word, the network would learn the examples by heart.
+_TOXIC_TEXTS_PER_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class Settings:
     stride: int = 48
     embedding: int = 6
     hidden: int = 12
-    vocabulary: int = 4096
+    telling_features: int = 4096
+    common_words: int = 512
     passes: int = 4
     steps_per_pass: int = 60
     batch: int = 64
@@ -69,8 +72,12 @@ def _portions(texts: pa.Array) -> list[slice]:
     return list(arrays.portions(pc.binary_length(texts).to_numpy(), _TRAINING_PORTION_BYTES))
 
 
-def _telling_features(readings: list[tuple[_Reading, np.ndarray]], channel: str, limit: int) -> pd.Series:
-    """The features whose presence in a text says most about its label, by hash, with their log odds ratios."""
+def _vocabulary(readings: list[tuple[_Reading, np.ndarray]], channel: str, telling: int, common: int) -> pd.Series:
+    """The features that get an embedding, by hash, with their log odds ratios.
+
+    They are those whose presence in a text says most about its label, and the most common ones, which give the
+    others their context and start from a ratio of 0.
+    """
     holders, names = np.zeros((2, 1 << _SLOT_BITS), np.int32), np.zeros(1 << _SLOT_BITS, np.uint64)
     for reading, labels in readings:
         pairs = pd.unique(arrays.owners(reading.counts) * reading.kinds + reading.kind_of)
@@ -86,11 +93,12 @@ def _telling_features(readings: list[tuple[_Reading, np.ndarray]], channel: str,
     table = np.stack([holders[:, seen], sizes - holders[:, seen]]) + sizes / sizes.sum()
     expected = table.sum(axis=1, keepdims=True) * sizes / sizes.sum()
     surprise = 2 * (table * np.log(table / expected)).sum(axis=(0, 1))
-    best = np.argsort(-surprise, kind="stable")[:limit]
+    best = np.argsort(-surprise, kind="stable")[:telling]
     # Chance alone gives about one feature a G statistic above this.
     best = best[surprise[best] > 1.6 * np.log(max(len(seen), 1))]
     odds = table[0][:, best] / table[1][:, best]
-    return pd.Series(np.log(odds[1] / odds[0]), names[seen[best]])
+    chosen = np.union1d(best, np.argsort(-table[0].sum(axis=0), kind="stable")[:common])
+    return pd.Series(np.log(odds[1] / odds[0]), names[seen[best]]).reindex(names[seen[chosen]], fill_value=0.0)
 
 
 class ToxicityModel:
@@ -184,9 +192,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Train on texts labelled 0 or 1, for a corpus in which ``toxic_share`` of the texts are toxic."""
         readings = [(_Reading(texts[part]), labels[part]) for part in _portions(texts)]
-        channels = ("word", "characters")
-        model = cls({name: _telling_features(readings, name, settings.vocabulary) for name in channels}, settings)
-        reading = _Reading(texts)
+        common = {"word": min(settings.common_words, int(labels.sum()) // _TOXIC_TEXTS_PER_WORD), "characters": 0}
+        evidence = {name: _vocabulary(readings, name, settings.telling_features, common[name]) for name in common}
+        model, reading = cls(evidence, settings), _Reading(texts)
         if not reading.kinds:
             return model
         lookups, optimiser = model._lookups(reading), gru.Adam(model.weights)
