@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmere import storage
-from tickmere.functions.names import column, identifier
+from tickmere.functions.names import column, identifier, string_literal
 from tickmere.operators.keyed import key_probe, latest_per_key
 from tickmere.session import session_with
 from tickmere.tables.folders import LOAD_NO
@@ -69,7 +69,7 @@ def rewrite_partitions(
         chosen[name].append(partition)
     loads = [load for load in ledger.loads_of(ledger.current) if load.name in chosen or not load.rows]
     reader = _sized_reader(table, ledger, target_bytes)
-    paths = ", ".join(f"'{name}{partition}'" for name, partitions in chosen.items() for partition in partitions)
+    paths = ", ".join(string_literal(name + partition) for name in chosen for partition in chosen[name])
     rows = reader.stored_rows(loads).where(f"_load || _partition IN ({paths or 'NULL'})")
 
     taken = dict(rows.groupBy("_load").count().collect())
