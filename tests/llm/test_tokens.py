@@ -62,6 +62,12 @@ def test_an_endless_word_is_emitted_with_a_fixed_state(vocabulary, library, alph
     assert held <= vocabulary.lookahead + 200 < 2000
 
 
+@pytest.mark.parametrize("alphabet", ["a", "ethnrs"])
+def test_a_huge_word_is_merged_stretch_by_stretch(vocabulary, library, alphabet):
+    word = "".join(random.Random(0).choices(alphabet, k=100_001))
+    assert vocabulary.merge(pa.array([word]))[0].tolist() == ids_of(library, word)
+
+
 def test_lookahead_covers_a_chain_of_merges_that_one_late_byte_overturns():
     letters = [bytes([letter]) for letter in b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXY"]
     merges = list(itertools.pairwise(letters))[::-1]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ from tickmere.llm import arrays
 ID_TYPE = np.dtype("<u4")
 # Pre-tokens are merged side by side in rows of these widths; a longer one is merged alone.
 _ROW_WIDTHS = (8, 12, 16, 32, 64)
+_LEAST_STRETCH = 4096
 
 
 def _byte_spelling() -> dict[int, int]:
@@ -34,6 +36,7 @@ class Vocabulary:
         by_id = {number: token for token, number in [*ids.items(), *specials.items()]}
         self.tokens = pa.array([by_id.get(number, b"") for number in range(max(by_id) + 2)], pa.large_binary())
         self.lookahead = sufficient_lookahead(merges)
+        self._stretch = _LEAST_STRETCH + max(map(len, ids))
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int64)
         self._pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64)
         self._merged = np.array([ids[left + right] for left, right in merges], np.int64)
@@ -73,7 +76,7 @@ class Vocabulary:
                 places = arrays.ranges(edges[chosen], lengths[chosen])
                 symbols[places] = self._merge_rows(symbols[places], lengths[chosen], width)
         for long in np.flatnonzero(lengths > _ROW_WIDTHS[-1]):
-            symbols[edges[long] : edges[long + 1]] = self._merge_alone(symbols[edges[long] : edges[long + 1]])
+            self._merge_long(symbols[edges[long] : edges[long + 1]])
         for special, number in self.specials.items():
             places = edges[:-1][lengths == len(special), None] + np.arange(len(special))
             places = places[(data[places] == np.frombuffer(special, np.uint8)).all(axis=1)]
@@ -106,8 +109,20 @@ class Vocabulary:
             ranks[best], ranks[left] = self._ranks(merged, symbols[right]), self._ranks(symbols[left], merged)
         return symbols[filled]
 
+    def _merge_long(self, symbols: np.ndarray) -> None:
+        """Merge a pre-token of any length in place, keeping of each stretch what lies beyond the lookahead."""
+        while len(symbols) > self._stretch + self.lookahead:
+            merged = np.array(self._merge_alone(symbols[: self._stretch + self.lookahead]))
+            stable = np.flatnonzero(merged[: self._stretch] >= 0)[-1]
+            symbols[:stable], symbols = merged[:stable], symbols[stable:]
+        symbols[:] = self._merge_alone(symbols)
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs)}
+
     def _merge_alone(self, flat: np.ndarray) -> list[int]:
-        """The same for one long pre-token, with a heap in place of the search for the best merge."""
+        """The same for one row, with a heap in place of the search for the best merge."""
         symbols = [*flat.tolist(), -1]
         after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(flat)))
         waiting: list[tuple[int, int, int]] = []
@@ -116,8 +131,8 @@ class Vocabulary:
             return symbols[place] << 32 | symbols[after[place]] if symbols[place] >= 0 else -1
 
         def offer(place: int) -> None:
-            if (pair := pair_at(place)) in self._pairs:
-                heapq.heappush(waiting, (self._pairs.get_loc(pair), place, pair))
+            if (pair := pair_at(place)) in self._rank_of:
+                heapq.heappush(waiting, (self._rank_of[pair], place, pair))
 
         for place in range(len(flat) - 1):
             offer(place)
