@@ -98,20 +98,34 @@ def _cut_out(texts: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     return frames.map_portions(frames.first_of_each(texts, "identity").join(shared, "identity"), cut, ddl)
 
 
+def _earliest_occurrences(words: Words, window: int) -> np.ndarray:
+    """For each place in the passages, with one after each passage, the first place where its window stands."""
+    text = np.insert(arrays.distinct(words.to_arrow())[1] + 1, words.text_edges[1:], 0)
+    index = FmIndex(text, window)
+    # A streamed passage is in the index itself, so a match elsewhere is one that occurs twice.
+    lengths, rows = index.matching_statistics(text, occurrences=2)
+    earliest = np.arange(len(text))
+    earliest[lengths >= window] = index.earliest(rows[lengths >= window])
+    return earliest
+
+
 def _repeats_in_shard(shard: pa.RecordBatch, window: int) -> list:
     """The intervals of windows that also start earlier: their document, first window and number of windows."""
     order = pa.RecordBatch.from_struct_array(shard["identity"]).append_column("start", shard["start"])
     shard = shard.take(pc.sort_indices(order, [(name, "ascending") for name in order.schema.names]))
-    words = Words(shard["words"])
-    text = np.insert(arrays.distinct(words.to_arrow())[1] + 1, words.text_edges[1:], 0)
-    index = FmIndex(text, window)
+    # Copies of a passage share one place in the index and one search.
+    passages, copy_of = arrays.distinct(shard["words"])
+    words = Words(passages)
+    earliest = _earliest_occurrences(words, window)
+
+    # Places now count through all the copies, in corpus order.
+    sizes, first_copies = words.counts + 1, np.unique(copy_of, return_index=True)[1]
+    passage_starts, windows = arrays.edges_of(sizes[copy_of]), sizes[copy_of] - window
+    earliest = arrays.ranges(passage_starts[first_copies], sizes)[earliest]
+    own, repeated = arrays.ranges(passage_starts[:-1], windows), np.zeros(passage_starts[-1], bool)
+    repeated[own] = earliest[arrays.ranges(arrays.edges_of(sizes)[copy_of], windows)] < own
 
-    # A streamed passage is in the index itself, so a match elsewhere is one that occurs twice.
-    lengths, rows = index.matching_statistics(text, occurrences=2)
-    repeated = lengths >= window
-    repeated[repeated] = index.earliest(rows[repeated]) < np.flatnonzero(repeated)
     starts, ends = arrays.true_runs(repeated)
-    passage_starts = arrays.edges_of(words.counts + 1)
     passage = np.searchsorted(passage_starts, starts, "right") - 1
     first_window = shard["start"].to_numpy()[passage] + starts - passage_starts[passage]
     return [shard["identity"].take(passage), first_window, ends - starts]
