@@ -28,6 +28,13 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def link_matrix(self, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> None:
+        """Take the links that a matrix marks. A pass follows one per row and column, so dense ones cost little."""
+        while (apart := linked & (self.roots[rows, None] != self.roots[columns])).any():
+            across, down = apart.any(axis=1), apart.any(axis=0)
+            self.link(rows[across], columns[apart.argmax(axis=1)[across]])
+            self.link(rows[apart.argmax(axis=0)[down]], columns[down])
+
     def members(self) -> np.ndarray:
         """The numbers that are not roots. Their links to their roots connect what all the links did."""
         return np.flatnonzero(self.roots != np.arange(len(self.roots)))

@@ -33,13 +33,12 @@ def _unit_rows(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cosine_blocks(stored: pa.RecordBatch, asking: pa.RecordBatch, cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded parts, the places of the asking and stored vectors that reach the cosine."""
+def _close_blocks(stored: pa.RecordBatch, asking: pa.RecordBatch, cosine: float) -> Iterator[tuple[slice, np.ndarray]]:
+    """For bounded parts of the asking vectors, the matrix of which stored ones they reach the cosine with."""
     if len(stored) and len(asking):
         held, visitors = _unit_rows(stored["vector"]), _unit_rows(asking["vector"])
         for part in arrays.portions(np.full(len(visitors), len(held)), _COSINES_AT_ONCE):
-            visitor, resident = np.nonzero(visitors[part] @ held.T >= cosine)
-            yield part.start + visitor, resident
+            yield part, visitors[part] @ held.T >= cosine
 
 
 def _as_nodes(rows: DataFrame, key: str, vector: str, group: str | None) -> DataFrame:
@@ -83,17 +82,21 @@ def _link_cell(stored: pa.RecordBatch, asking: pa.RecordBatch, cosine: float) ->
     """For each node with links here: their summed weight, and its root in their spanning forest."""
     both = pa.concat_batches([stored, asking])
     _, first_row, numbers = np.unique(pc.rank(both["node"], tiebreaker="dense"), return_index=True, return_inverse=True)
-    weights, linked, forest = both["weight"].to_numpy()[first_row], np.zeros(len(first_row)), Forest(len(first_row))
+    weights = both["weight"].to_numpy()[first_row].astype(np.float64)
+    linked, forest = np.zeros(len(first_row)), Forest(len(first_row))
 
-    homes = pc.list_element(asking["cells"], 0).to_numpy()
-    visited = pc.list_parent_indices(stored["cells"]).to_numpy() << 32 | stored["cells"].flatten().to_numpy()
-    for visitor, resident in _cosine_blocks(stored, asking, cosine):
-        one, other = numbers[len(stored) + visitor], numbers[resident]
+    homes, home_of = np.unique(pc.list_element(asking["cells"], 0), return_inverse=True)
+    visited = pc.index_in(stored["cells"].flatten(), pa.array(homes)).fill_null(-1).to_numpy()
+    visited_by = np.zeros((len(homes) + 1, len(stored)), bool)
+    visited_by[visited, arrays.owners(stored["cells"].value_lengths().to_numpy())] = True
+
+    residents, visitors = np.split(numbers, [len(stored)])
+    for part, close in _close_blocks(stored, asking, cosine):
         # Two nodes that visit each other's cells meet twice, and count where the lesser one asks.
-        counted = (one < other) | ~np.isin(resident << 32 | homes[visitor], visited)
-        one, other = one[counted], other[counted]
-        linked += np.bincount(one, weights[other], len(linked)) + np.bincount(other, weights[one], len(linked))
-        forest.link(one, other)
+        close &= (visitors[part, None] < residents) | ~visited_by[home_of[part]]
+        linked[visitors[part]] += close @ weights[residents]
+        linked[residents] += weights[visitors[part]] @ close
+        forest.link_matrix(visitors[part], residents, close)
     found = np.flatnonzero(linked)
     return [both["node"].take(first_row[found]), both["node"].take(first_row[forest.roots[found]]), linked[found]]
 
@@ -167,7 +170,7 @@ def measure_recall(
 
     def count(stored: pa.RecordBatch, asking: pa.RecordBatch) -> list:
         copies, queries = stored["weight"].to_numpy(), asking["queries"].to_numpy()
-        return [[sum(int(queries[one] @ copies[other]) for one, other in _cosine_blocks(stored, asking, cosine))]]
+        return [[sum(queries[part] @ close @ copies for part, close in _close_blocks(stored, asking, cosine))]]
 
     members = _as_nodes(rows, key, vector, group).where("node IS NOT NULL").withColumnRenamed("key", key)
     totals = [F.count("*").alias("weight"), F.count_if(is_query).alias("queries")]
