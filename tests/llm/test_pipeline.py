@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.compare import assert_rows
 from tests.llm import corpus
 from tickmere import storage
 from tickmere.llm.__main__ import main
@@ -50,6 +52,17 @@ def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, odd_docs):
     assert {row.doc_id for row in docs.collect()} == {1, 4, 5, 6, 7, 8, None, -9, 10, 11, 12}
 
 
+def test_failed_task_attempts_change_no_stage_result(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    docs = corpus.documents(spark, corpus.ODD_ROWS[:15])
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        assert_rows(stage(spark, docs.mapInArrow(fail_once, docs.schema), ""), stage(spark, docs, "").collect())
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
 
