@@ -13,7 +13,7 @@ from tests.compare import assert_rows
 from tests.llm import corpus, plain
 from tickmere.llm import queries, simhash, vantage
 from tickmere.llm.components import connected_components
-from tickmere.session import small_frame
+from tickmere.session import session_with, small_frame
 
 
 def clustered_fingerprints(count: int) -> np.ndarray:
@@ -67,6 +67,11 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     corpus.assert_keeps_other_columns(kept, odd_docs, [])
 
 
+def test_dropping_rows_shuffles_the_texts_once(spark):
+    docs = corpus.documents(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), [(1, "a"), (2, "b")])
+    assert corpus.plan_of(simhash.drop_near_duplicates(docs, 4, 4)).count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table_has_no_groups(no_docs):
     assert simhash.near_duplicate_groups(no_docs, 4, 4).collect() == []
 

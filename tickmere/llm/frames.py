@@ -62,9 +62,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def identity_of(key: str, text: str) -> Column:
+def identity_of(docs: DataFrame, key: str, text: str) -> Column:
     """What tells documents apart and orders them: the key, with null last, and then a hash of the text."""
-    return F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.xxhash64(text).alias("variant"))
+    # With the type that it has when read from Parquet, a join to stored identities needs no cast and no new shuffle.
+    stored = f"struct<keyless: boolean, key: {docs.select(key).dtypes[0][1]}, variant: long>"
+    return F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(text)).cast(stored)
 
 
 def first_of_each(rows: DataFrame, identity: str, order: Column | None = None) -> DataFrame:

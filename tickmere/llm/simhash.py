@@ -59,7 +59,7 @@ def _grouped(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``identity`` and fingerprint (``node``) of each row, and for each fingerprint its group's ``leader``."""
     identity = frames.spare_name(docs, "identity")
-    marked = with_fingerprint(docs.withColumn(identity, frames.identity_of(key, text)), shingle_words, text)
+    marked = with_fingerprint(docs.withColumn(identity, frames.identity_of(docs, key, text)), shingle_words, text)
     rows = materialize(marked.select(identity, "fingerprint").toDF("identity", "node"))
     # Copies share a fingerprint, so any number of them is one point in the trees.
     nodes = materialize(rows.groupBy("node").agg(F.min("identity").alias("first")))
@@ -95,5 +95,5 @@ def drop_near_duplicates(
     identity = frames.spare_name(docs, "identity")
     leaders = materialize(nodes.where("first = leader").select(F.col("leader").alias(identity)))
     others = F.xxhash64(F.to_json(F.struct(*(column(name) for name in docs.columns if name != text))))
-    distinct = frames.first_of_each(docs.withColumn(identity, frames.identity_of(key, text)), identity, others)
+    distinct = frames.first_of_each(docs.withColumn(identity, frames.identity_of(docs, key, text)), identity, others)
     return distinct.join(leaders, identity).drop(identity)

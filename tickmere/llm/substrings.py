@@ -218,7 +218,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    docs, identity = frames.spread(docs), frames.identity_of(key, text)
+    docs, identity = frames.spread(docs), frames.identity_of(docs, key, text)
     texts = docs.select(identity.alias("identity"), frames.text_of(text).alias("text"))
     with frames.short_lived_shuffles(docs.sparkSession):
         # Longer anchors repeat less often by chance, but make more and shorter passages.
