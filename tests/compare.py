@@ -57,9 +57,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, unstated: Iterable[str] = ()) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path, unstated: Sequence[str] = ()) -> None:
     """But for the ``unstated`` columns, the result has the SQL's columns, in order and type, and its rows."""
-    stated = result.drop(*unstated)
+    stated = result.select(*(name for name in result.columns if name not in unstated))
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         assert stated.dtypes == list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
