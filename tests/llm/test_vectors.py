@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import corpus, plain
 from tickmere.llm import embedding_dedup, hamming_search, queries
+from tickmere.llm.hubs import Hubs
 from tickmere.llm.product_grid import ProductGrid
 from tickmere.session import small_frame
 
@@ -99,6 +100,39 @@ def test_recall_reaches_its_target_and_no_link_is_false(spark):
     assert measured == pytest.approx(links[::5].sum() / true_links[::5].sum())
 
 
+def test_hub_members_all_link_and_are_visited_by_all_their_partners():
+    angles = np.random.default_rng(0).uniform(0, 1.5, 1500)
+    # In a plane the triangle bounds are tight.
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    hubs, linked = Hubs.find(vectors, 0.98, members=50), vectors @ vectors.T >= 0.98
+    rows, visited, member = hubs.visits(vectors)
+    assert len(hubs) > 2 and np.bincount(rows[member]).max() == 1
+    for hub in range(len(hubs)):
+        members = rows[member & (visited == hub)]
+        assert linked[np.ix_(members, members)].all()
+        assert set(np.flatnonzero(linked[members].any(axis=0))) <= set(rows[visited == hub])
+
+
+def test_huge_tight_groups_are_counted_exactly_without_asking(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    # Two groups that partly link with each other, a thin trail that leads away from both, and a lone group.
+    spans = [(-0.03, 0.03, 400), (0.2, 0.3, 300), (-0.5, 0.8, 60), (2, 2.01, 240)]
+    angles = np.concatenate([draw.uniform(*span) for span in spans])[draw.integers(1000, size=1200)]
+    vectors, labels = np.column_stack([np.cos(angles), np.sin(angles)]), draw.integers(2, size=1200)
+    truth = (vectors @ vectors.T >= 0.98) & (labels[:, None] == labels)
+    rows = [*zip(range(1200), vectors.tolist(), labels.tolist()), (1200, [1.0, 0.0, 0.0], 0)]
+    searched, search = [], embedding_dedup.search_in_tiles
+    monkeypatch.setattr(embedding_dedup, "search_in_tiles", lambda *given: searched.append(given[0]) or search(*given))
+
+    table = small_frame(spark, rows, VECTORS)
+    result = embedding_dedup.near_duplicate_vectors(table, 0.98, group="label", cell_rows=60, tile_rows=50)
+    reach = plain.components(range(1200), lambda one, other, linked=truth.tolist(): linked[one][other])
+    links = (truth.sum(axis=1) - 1).tolist()
+    expected = [(key, links[key], min(reach[key]), key == min(reach[key])) for key in range(1200)]
+    assert_rows(result, [*expected, (1200, 0, 1200, True)])
+    assert searched[0].where("asks AND vector[0] < 0").count() == 0
+
+
 def test_odd_vectors(spark):
     east, near, farther = ([math.cos(angle), math.sin(angle)] for angle in (0, 0.01, 0.3))
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]

@@ -2,7 +2,8 @@
 
 Exact copies become one weighted node. Each node is stored in its cell of a :class:`ProductGrid` and asks the
 nearest cells. A cell reports link counts and a spanning forest, never its pairs, so the output stays linear even
-where a third of all vectors are near copies of one.
+where a third of all vectors are near copies of one. So that the work does too, a large and tight group gets a cell
+of its own beside the grid (see :class:`Hubs`), whose members are counted instead of compared.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickmere.llm import arrays, frames
 from tickmere.llm.components import Forest, least_of_component
+from tickmere.llm.hubs import Hubs
 from tickmere.llm.product_grid import ProductGrid
 from tickmere.llm.tiles import search_in_tiles
 from tickmere.storage import materialize
@@ -51,28 +53,44 @@ def _as_nodes(rows: DataFrame, key: str, vector: str, group: str | None) -> Data
     return rows.select(F.col(key), values, family, F.when(usable, node)).toDF("key", "vector", "family", "node")
 
 
-def _fit_grid(nodes: DataFrame, cosine: float, recall: float, cell_rows: int, sample_values: int) -> ProductGrid | None:
+def _fit_index(
+    nodes: DataFrame, cosine: float, recall: float, cell_rows: int, sample_values: int
+) -> tuple[ProductGrid, Hubs] | tuple[None, None]:
     count, length = nodes.agg(F.count("*"), F.mode("family.length", deterministic=True)).first()
     if not count:
-        return None
+        return None, None
     limit = max(1, sample_values // length)
     # Nodes are hashes, so the least ones are a random sample; the bound lets the scan skip the others.
     bound = min(2**32 - 1, math.ceil(2**32 * (2 * limit + 100) / count)).to_bytes(4) + b"\xff" * 12
     drawn = nodes.where((F.col("node") <= F.lit(bound)) & (F.col("family.length") == length)).orderBy("node")
     sample = _unit_rows(drawn.select("vector").limit(limit).toArrow()["vector"].combine_chunks())
-    centres = min(math.ceil(math.sqrt(count / cell_rows)), len(sample) // _SAMPLE_ROWS_PER_CENTRE)
-    return ProductGrid.fit(sample, max(centres, 2), cosine, recall)
-
-
-def _with_visits(nodes: DataFrame, grid: ProductGrid | None) -> DataFrame:
+    sampled_per_cell = cell_rows * len(sample) / count
+    hubs = Hubs.find(sample, cosine, sampled_per_cell)
+    # A hub's members would draw many centres to one spot, so it stands in for them.
+    rest = np.concatenate([sample[hubs.outsiders(sample)], hubs.directions])
+    centres = min(math.ceil(math.sqrt(len(rest) / sampled_per_cell)), len(rest) // _SAMPLE_ROWS_PER_CENTRE)
+    return ProductGrid.fit(rest, max(centres, 2), cosine, recall), hubs
+
+
+def _cells_of(vectors: np.ndarray, grid: ProductGrid, hubs: Hubs) -> pa.Array:
+    """The cells that each unit vector searches, its own first. Those of hubs are negative."""
+    outsiders, (rows, hub, member) = hubs.outsiders(vectors), hubs.visits(vectors)
+    visits = [(rows[member], ~hub[member]), (rows[~member], ~hub[~member])]
+    if len(outsiders):
+        cells, counts = grid.visits(vectors[outsiders])
+        visits.insert(0, (np.repeat(outsiders, counts), cells))
+    rows, cells = map(np.concatenate, zip(*visits))
+    edges = pa.array(arrays.edges_of(np.bincount(rows)), pa.int32())
+    return pa.ListArray.from_arrays(edges, cells[np.argsort(rows, kind="stable")])
+
+
+def _with_visits(nodes: DataFrame, grid: ProductGrid | None, hubs: Hubs | None) -> DataFrame:
     """Add ``cells``: those that the node searches, its own first."""
     frames.ship_library(nodes.sparkSession)
 
     def visits(vectors: pa.Array) -> pa.Array:
-        lengths, lists = vectors.value_lengths().to_numpy(), []
-        for length in np.unique(lengths):
-            cells, counts = grid.visits(_unit_rows(vectors.filter(lengths == length)))
-            lists.append(pa.ListArray.from_arrays(pa.array(arrays.edges_of(counts), pa.int32()), cells))
+        lengths = vectors.value_lengths().to_numpy()
+        lists = [_cells_of(_unit_rows(vectors.filter(lengths == length)), grid, hubs) for length in np.unique(lengths)]
         return pa.concat_arrays(lists).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     return nodes.withColumn("cells", F.arrow_udf(visits, "array<long>").asNondeterministic()("vector"))
@@ -101,6 +119,14 @@ def _link_cell(stored: pa.RecordBatch, asking: pa.RecordBatch, cosine: float) ->
     return [both["node"].take(first_row[found]), both["node"].take(first_row[forest.roots[found]]), linked[found]]
 
 
+def _links_inside_hubs(placed: DataFrame) -> DataFrame:
+    """As :func:`_link_cell`, for the links between the members of each hub within a family."""
+    members = placed.select("family", F.col("cells")[0].alias("home"), "node", "weight").where("home < 0")
+    totals = members.groupBy("family", "home").agg(F.min("node").alias("other"), F.sum("weight").alias("total"))
+    linked = (F.col("total") - F.col("weight")).alias("linked")
+    return members.join(materialize(totals), ["family", "home"]).select("node", "other", linked)
+
+
 def near_duplicate_vectors(
     rows: DataFrame,
     cosine: float,
@@ -116,7 +142,7 @@ def near_duplicate_vectors(
 
     Rows link only within one non-null value of ``group``, and never below ``cosine``. Of the links exactly at
     that cosine, about ``target_recall`` are found, and more of the closer ones; :func:`measure_recall` checks a
-    result. Every row is indexed. Only the codebooks and the margin come from a sample, of at most
+    result. Every row is indexed. Only the codebooks, the margin and the hubs come from a sample, of at most
     ``sample_values`` vector components, and the grid has about one cell per ``cell_rows`` vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
@@ -130,17 +156,18 @@ def near_duplicate_vectors(
     copies = members.where("node IS NOT NULL").groupBy("node", "family", "vector")
     nodes = materialize(copies.agg(F.count("*").alias("weight"), F.min("key").alias("first")))
 
-    grid = _fit_grid(nodes, cosine, target_recall, cell_rows, sample_values)
-    visits = materialize(_with_visits(nodes.drop("first"), grid)).select("*", F.posexplode("cells"))
-    roles = {"cell": F.struct("family", "col"), "stored": F.col("pos") == 0, "asks": F.lit(True)}
+    grid, hubs = _fit_index(nodes, cosine, target_recall, cell_rows, sample_values)
+    visits = materialize(_with_visits(nodes.drop("first"), grid, hubs))
+    at_home = F.col("pos") == 0
+    roles = {"cell": F.struct("family", "col"), "stored": at_home, "asks": ~at_home | (F.col("col") >= 0)}
     met = search_in_tiles(
-        visits.withColumns(roles).drop("family", "pos", "col"),
+        visits.select("*", F.posexplode("cells")).withColumns(roles).drop("family", "pos", "col"),
         lambda stored, asking: _link_cell(stored, asking, cosine),
         "node binary, other binary, linked long",
         tile_rows,
         tile_rows,
     )
-    links = materialize(met)
+    links = materialize(met.union(_links_inside_hubs(visits)) if hubs else met)
 
     totals = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     joined = nodes.join(totals, "node", "left").join(least_of_component(nodes, links), "node", "left")
