@@ -48,6 +48,22 @@ def test_overlapping_shards_lose_no_link(spark):
     assert groups_of(connected_components(links)) == {group for group in reach.values() if len(group) > 1}
 
 
+def test_a_huge_group_asks_for_nothing_and_keeps_its_outliers(spark, monkeypatch):
+    dense = [0x5A5A5A << 32 | low for low in range(1024)]
+    draw = random.Random(1)
+    # Four flips leave one link, to one fingerprint of the group. Five leave none.
+    flips = [sum(1 << bit for bit in draw.sample(range(10, 63), count)) for count in [4, 5] * 150]
+    nodes = list({*dense, *(draw.choice(dense) ^ flip for flip in flips)})
+    searched, search = [], vantage.search_in_tiles
+    monkeypatch.setattr(vantage, "search_in_tiles", lambda rows, *rest: searched.append(rows) or search(rows, *rest))
+
+    links = vantage.spanning_links(small_frame(spark, zip(nodes), "node long"), radius=4, shard_rows=120)
+    reach = plain.components(nodes, lambda one, other: (one ^ other).bit_count() <= 4)
+    assert groups_of(connected_components(links)) == {group for group in reach.values() if len(group) > 1}
+    # The group agrees on four of the five segments, so it is the core of four trees.
+    assert searched[0].where(F.col("node").between(dense[0], dense[-1]) & ~F.col("asks")).count() == 4 * len(dense)
+
+
 def test_contraction_alone_closes_chains_and_stars(spark):
     links = [(node, node + 1) for node in range(40)] + [(node, 900) for node in range(100, 150)] + [(7, 7), (-5, -6)]
     roots = connected_components(small_frame(spark, links, "node long, other long"), remainder_links=0)

@@ -9,36 +9,55 @@ built inside the shard's task.
 Distances between random fingerprints crowd around 32, so one deep tree would prune too little. There is
 therefore a forest of shallow ones. Linked fingerprints agree on all but ``radius`` segments of their bits, and
 for each choice of agreeing segments a fingerprint joins the tree that those bits hash to.
+
+No bound parts a large group of near copies, but its members need not all meet. A crowded tree is first searched
+in random blocks. The largest group that this connects is the tree's *core*, whose fingerprints are stored for the
+others to find and ask for nothing themselves.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmere.llm.components import Forest
+from tickmere.llm import frames
+from tickmere.llm.components import Forest, connected_components
 from tickmere.llm.tiles import search_in_tiles
 from tickmere.storage import materialize
 
 BITS = 64
 _LEAF_SIZE = 96
+_SHARDS_PER_TREE = 2
+_LINK = "node long, other long"
+
+Places = tuple[np.ndarray, np.ndarray]
 
 
-def close_pairs(stored: np.ndarray, asking: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Leaf by leaf, the places of all stored and asking fingerprints that lie within the radius of each other."""
+def close_pairs(
+    stored: np.ndarray,
+    asking: np.ndarray,
+    radius: int,
+    worth_comparing: Callable[[np.ndarray, np.ndarray], list[Places]] = lambda *leaf: [leaf],
+) -> Iterator[Places]:
+    """Leaf by leaf, the places of all stored and asking fingerprints that lie within the radius of each other.
+
+    ``worth_comparing`` may narrow a leaf's stored and asking places to the blocks whose pairs are still wanted.
+    """
     branches = [(np.arange(len(stored)), np.arange(len(asking)))]
     while branches:
         held, visitors = branches.pop()
         if len(held) <= _LEAF_SIZE:
-            close = np.flatnonzero(np.bitwise_count(stored[held, None] ^ asking[visitors]) <= radius)
-            if len(close):
-                yield held[close // len(visitors)], visitors[close % len(visitors)]
+            for rows, columns in worth_comparing(held, visitors):
+                close = np.flatnonzero(np.bitwise_count(stored[rows, None] ^ asking[columns]) <= radius)
+                if len(close):
+                    yield rows[close // len(columns)], columns[close % len(columns)]
         elif len(visitors):
             vantage = stored[held[len(held) // 2]]
             distances = np.bitwise_count(stored[held] ^ vantage)
@@ -48,6 +67,28 @@ def close_pairs(stored: np.ndarray, asking: np.ndarray, radius: int) -> Iterator
                 branches.append((held[half], visitors[(reach >= nearest - radius) & (reach <= farthest + radius)]))
 
 
+def _link_shard(stored: pa.RecordBatch, asking: pa.RecordBatch, radius: int) -> list:
+    """A spanning forest of a shard's pairs. Fingerprints that are connected already are seldom compared."""
+    held, visitors = stored["node"].to_numpy(), asking["node"].to_numpy()
+    if not len(held):
+        return [[], []]
+    nodes, numbers = np.unique(np.concatenate([held, visitors]), return_inverse=True)
+    forest, (residents, guests) = Forest(len(nodes)), np.split(numbers, [len(held)])
+
+    def unconnected(rows: np.ndarray, columns: np.ndarray) -> list[Places]:
+        roots = forest.roots[residents[rows]]
+        usual = np.sort(roots)[len(roots) // 2]
+        inside = roots == usual
+        if 2 * np.count_nonzero(inside) <= len(rows):
+            return [(rows, columns)]
+        return [(rows[~inside], columns), (rows[inside], columns[forest.roots[guests[columns]] != usual])]
+
+    for left, right in close_pairs(held.view(np.uint64), visitors.view(np.uint64), radius, unconnected):
+        forest.link(residents[left], guests[right])
+    members = forest.members()
+    return [nodes[members], nodes[forest.roots[members]]]
+
+
 def _tree_masks(radius: int, trees: int) -> list[int]:
     """Bit masks, on one of which any two linked fingerprints agree, with enough bits to tell the trees apart."""
     for agreeing in (1, 2, 3):
@@ -58,10 +99,38 @@ def _tree_masks(radius: int, trees: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(masks, agreeing)]
 
 
+def _outside_core() -> Column:
+    return ~F.col("core").eqNullSafe(True)
+
+
+def _oversized(rows: DataFrame, shard_rows: int) -> DataFrame:
+    """The cells that store too many fingerprints outside a core, with their number and one as vantage point."""
+    vantage = F.min_by("node", F.xxhash64("cell", "node")).alias("vantage")
+    cells = rows.where(F.col("stored") & _outside_core()).groupBy("cell").agg(F.count("*").alias("held"), vantage)
+    return materialize(cells.where(F.col("held") > shard_rows))
+
+
+def _with_cores(rows: DataFrame, crowded: DataFrame, radius: int, shard_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with ``core`` filled in those trees that have one, and links that connect each core."""
+    members = rows.join(crowded, "cell")
+    block = F.pmod(F.xxhash64("node", "cell"), F.ceil(F.col("held") / shard_rows)).alias("block")
+    blocks = members.select("cell", block, "node")
+    found = frames.map_groups(blocks, ["cell", "block"], lambda block: _link_shard(block, block, radius), _LINK)
+    roots = connected_components(found)
+
+    rooted = materialize(members.join(roots, "node", "left").select("cell", "node", "stored", "root"))
+    groups = rooted.dropna().groupBy("cell", "root").count().where(F.col("count") > shard_rows)
+    largest = materialize(groups.groupBy("cell").agg(F.max_by("root", F.struct("count", "root")).alias("largest")))
+    core = F.when(F.col("largest").isNotNull(), F.col("root").eqNullSafe(F.col("largest")))
+    marked = rooted.join(largest, "cell", "left").withColumn("core", core).select(*rows.columns)
+    return rows.join(crowded, "cell", "left_anti").union(marked), roots.where("node != root").toDF("node", "other")
+
+
 def _split(rows: DataFrame, vantages: DataFrame, radius: int, shard_rows: int) -> DataFrame:
     """Replace each cell that has a vantage point by branches, each for a range of distances to that point."""
     distance = F.bit_count(F.col("node").bitwiseXOR(F.col("vantage")))
-    shells = rows.where("stored").join(vantages, "cell").groupBy("cell", "vantage", distance.alias("distance")).count()
+    counted = rows.where(F.col("stored") & _outside_core()).join(vantages, "cell")
+    shells = counted.groupBy("cell", "vantage", distance.alias("distance")).count()
 
     def branch_at(limit: Column) -> Column:
         inner = F.filter("shells", lambda shell: shell["distance"] <= limit)
@@ -72,45 +141,43 @@ def _split(rows: DataFrame, vantages: DataFrame, radius: int, shard_rows: int) -
     branches = F.transform(F.sequence(F.lit(0), F.lit(BITS)), branch_at).alias("branches")
     placed = rows.join(materialize(sized.select("cell", "vantage", branches)), "cell", "left")
 
-    # Of two stored fingerprints only the inner one has to ask for the other.
-    nearest = F.when(F.col("stored"), distance).otherwise(F.greatest(distance - radius, F.lit(0)))
-    band = F.array_distinct(F.slice("branches", nearest + 1, distance + radius - nearest + 1))
+    # Of two stored fingerprints only the inner one has to ask for the other, unless that may be one of a core.
+    outward_only = F.col("stored") & ~F.col("core").eqNullSafe(False)
+    nearest = F.when(outward_only, distance).otherwise(F.greatest(distance - radius, F.lit(0)))
+    farthest = F.when(F.col("core"), distance).otherwise(distance + radius)
+    band = F.array_distinct(F.slice("branches", nearest + 1, farthest - nearest + 1))
     return placed.withColumn("branch", F.explode_outer(band)).select(
         F.when(F.col("branch").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", "branch")).alias("cell"),
         "node",
         (F.col("stored") & F.col("branch").eqNullSafe(F.get("branches", distance))).alias("stored"),
+        "core",
     )
 
 
 def spanning_links(fingerprints: DataFrame, radius: int, shard_rows: int = 8192) -> DataFrame:
     """Links (``node``, ``other``) that connect exactly what all pairs within the radius connect.
 
-    ``fingerprints`` has distinct values in ``node`` and is read several times. A shard finds all its pairs but
-    emits at most one link per fingerprint, so a dense group of near copies never becomes a list of all its pairs.
+    ``fingerprints`` has distinct values in ``node`` and is read several times. A shard emits at most one link
+    per fingerprint, so a dense group of near copies never becomes a list of all its pairs.
     """
     if not 0 <= radius < BITS - 2:
         raise ValueError(f"the radius must be from 0 to {BITS - 3}")
-    trees = max(1, math.ceil(fingerprints.count() / (2 * shard_rows)))
+    trees = max(1, math.ceil(fingerprints.count() / (_SHARDS_PER_TREE * shard_rows)))
     mask = F.explode(F.array(*(F.lit(mask).cast("long") for mask in _tree_masks(radius, trees))))
     tree = F.pmod(F.xxhash64(F.col("node").bitwiseAND(F.col("mask"))), F.lit(trees))
     rows = fingerprints.select("node", mask.alias("mask"))
-    rows = rows.select(F.xxhash64("mask", tree).alias("cell"), "node", F.lit(True).alias("stored"))
-    while True:
-        vantage = F.min_by("node", F.xxhash64("cell", "node")).alias("vantage")
-        cells = rows.where("stored").groupBy("cell").agg(F.count("*").alias("held"), vantage)
-        oversized = materialize(cells.where(F.col("held") > shard_rows).drop("held"))
-        if oversized.isEmpty():
-            break
+    roles = {"stored": F.lit(True), "core": F.lit(None).cast("boolean")}
+    rows = rows.select(F.xxhash64("mask", tree).alias("cell"), "node").withColumns(roles)
+
+    oversized, inside_cores = _oversized(rows, shard_rows), None
+    crowded = oversized.where(F.col("held") > 2 * _SHARDS_PER_TREE * shard_rows)
+    if trees > 1 and not crowded.isEmpty():
+        rows, inside_cores = _with_cores(rows, crowded, radius, shard_rows)
+        oversized = _oversized(rows, shard_rows)
+    while not oversized.isEmpty():
         rows = materialize(_split(rows, oversized, radius, shard_rows))
+        oversized = _oversized(rows, shard_rows)
 
-    def link(stored: pa.RecordBatch, asking: pa.RecordBatch) -> list:
-        held, visitors = stored["node"].to_numpy(), asking["node"].to_numpy()
-        nodes, numbers = np.unique(np.concatenate([held, visitors]), return_inverse=True)
-        forest = Forest(len(nodes))
-        for left, right in close_pairs(held.view(np.uint64), visitors.view(np.uint64), radius):
-            forest.link(numbers[left], numbers[len(held) + right])
-        members = forest.members()
-        return [nodes[members], nodes[forest.roots[members]]]
-
-    asking = rows.withColumn("asks", F.lit(True))
-    return search_in_tiles(asking, link, "node long, other long", shard_rows, 4 * shard_rows)
+    asking = rows.withColumn("asks", _outside_core()).drop("core")
+    links = search_in_tiles(asking, functools.partial(_link_shard, radius=radius), _LINK, shard_rows, 4 * shard_rows)
+    return links if inside_cores is None else links.union(inside_cores)
