@@ -44,6 +44,7 @@ def reader_lag(messages: DataFrame, commits: DataFrame, offsets_per_block: int =
 
     Offsets have gaps, so messages must be counted. They are counted once per block of offsets; a
     group then adds up the blocks ahead of it, and looks at single messages only in the block it is in.
+    Only one row per partition is joined by topic, so a busy topic is no hot key.
     """
 
     def block(offset: str) -> Column:
@@ -55,11 +56,19 @@ def reader_lag(messages: DataFrame, commits: DataFrame, offsets_per_block: int =
     )
     positions = committed_positions(commits)
 
-    ahead = F.col("next_offset").isNull() | (F.col("block") > block("next_offset"))
-    whole_blocks = (
-        blocks.join(positions.select("group_name", "topic").distinct(), "topic")
+    partitions = blocks.groupBy(*_PARTITION).agg(
+        F.sum("pending").alias("pending"), F.min("logged_at").alias("logged_at"), F.max("last").alias("last")
+    )
+    unread = F.col("next_offset").isNull()
+    whole_partitions = (
+        partitions.join(positions.select("group_name", "topic").distinct(), "topic")
         .join(positions, _READER, "left")
-        .select(*_READER, "last", *(F.when(ahead, F.col(name)).alias(name) for name in ("pending", "logged_at")))
+        .select(*_READER, "last", *(F.when(unread, F.col(name)).alias(name) for name in ("pending", "logged_at")))
+    )
+    whole_blocks = (
+        blocks.join(positions, _PARTITION)
+        .where(F.col("block") > block("next_offset"))
+        .select(*_READER, "pending", "logged_at", "last")
     )
     own_block = (
         messages.join(positions.withColumn("block", block("next_offset")), [*_PARTITION, "block"])
@@ -67,7 +76,8 @@ def reader_lag(messages: DataFrame, commits: DataFrame, offsets_per_block: int =
         .select(*_READER, F.lit(1).alias("pending"), "logged_at")
     )
     return (
-        positions.unionByName(whole_blocks, allowMissingColumns=True)
+        positions.unionByName(whole_partitions, allowMissingColumns=True)
+        .unionByName(whole_blocks, allowMissingColumns=True)
         .unionByName(own_block, allowMissingColumns=True)
         .groupBy(*_READER)
         .agg(
