@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from tests import odd_datasets
 from tickmere.session import tune
 
+# Generated code runs only briefly here, so the JVM's optimising compiler costs more than it saves.
+_QUICK_COMPILER = " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 _QUICK_LAUNCH = " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
 
 
@@ -26,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.driver.memory", "3g")
         # Thousands of small queries and files: keep their compiled code, and start Hadoop's chmod calls cheaply.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC" + _QUICK_LAUNCH)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC" + _QUICK_COMPILER + _QUICK_LAUNCH)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
