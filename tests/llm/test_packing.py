@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm import corpus
-from tickmere.llm import packing, queries
+from tickmere.llm import frames, packing, queries
 from tickmere.llm.bpe import ID_TYPE
 
 
@@ -73,6 +73,13 @@ def test_odd_rows_are_packed_whole_over_several_pools(odd_docs, vocabulary, libr
     assert "Exchange" not in corpus.plan_of(result)
 
 
+def test_dealt_rows_are_packed_alike_in_whatever_order_they_arrive(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(frames, "spread", lambda docs: docs.repartition(1))
+    rows = [(key, "one two three") for key in range(20)]
+    forwards, backwards = (packing.pack(corpus.documents(spark, rows[::step]), vocabulary, 10, 0) for step in (1, -1))
+    assert forwards.collect() == backwards.collect()
+
+
 def test_an_empty_table_has_no_pieces(no_docs, vocabulary):
     assert packing.pack(no_docs, vocabulary, 8, 0).collect() == []
 

@@ -130,5 +130,9 @@ def pack(
                 yield [keys.take(document), start, length, packed, sizes[document], *place, cost(length)]
             first_sequence += int(pieces[-1, 0]) + 1
 
-    texts = frames.spread(docs).select(F.col(key).alias("key"), frames.text_of(text).alias("text"))
+    dealt = frames.spread(docs)
+    texts = dealt.select(F.col(key).alias("key"), frames.text_of(text).alias("text"))
+    if dealt is not docs:
+        # Shuffled rows arrive in any order, and a task that is run again must build the same sequences.
+        texts = texts.sortWithinPartitions("key", "text")
     return frames.map_portions(texts, work, f"key {texts.dtypes[0][1]}, {_PIECE}").withColumnRenamed("key", key)
