@@ -54,6 +54,16 @@ def test_an_unseen_insult_is_found_anywhere_in_a_long_text(model):
     assert all(start <= place < start + QUICK.window for start, place in zip(starts, places))
 
 
+def test_a_stored_model_scores_alike_and_is_never_replaced(spark, model, tmp_path):
+    texts = pa.array([insulting(3, 40, 9, INSULTS[0]), corpus.prose(4, 70), ""])
+    untrained = ToxicityModel.fit(pa.array([], pa.string()), np.empty(0, np.int64), 0.0)
+    for name, original in (("trained", model), ("untrained", untrained)):
+        toxicity.save_model(spark, original, str(tmp_path / name))
+        assert np.array_equal(toxicity.load_model(spark, str(tmp_path / name)).score(texts), original.score(texts))
+    with pytest.raises(FileExistsError):
+        toxicity.save_model(spark, untrained, str(tmp_path / "trained"))
+
+
 def test_the_order_of_words_matters():
     def texts(phrase: str, seeds: range) -> list[str]:
         return [insulting(seed, seed % 12, 12 - seed % 12, phrase) for seed in seeds]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.llm import frames
 from tickmere.llm.toxicity_model import Settings, ToxicityModel
-from tickmere.storage import materialized
+from tickmere.storage import create_text, materialized, read_text
+
+_MODEL_FILE = "toxicity_model.json"
 
 
 def train(
@@ -44,6 +46,17 @@ def train(
     return ToxicityModel.fit(sample["text"].combine_chunks(), np.array(sample["label"]), toxic_share, settings)
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, folder: str) -> None:
+    """Store a model, so that later deliveries are judged by the same one. A stored model is never replaced."""
+    if not create_text(spark, folder, _MODEL_FILE, model.to_json()):
+        raise FileExistsError(f"{folder} already holds a model")
+
+
+def load_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model that :func:`save_model` stored. It gives exactly the same scores."""
+    return ToxicityModel.from_json(read_text(spark, f"{folder}/{_MODEL_FILE}"))
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and ``worst_window``, the number of the first word of the window that gave it.
 

@@ -7,8 +7,9 @@ whole texts, so training fits each text's currently worst window and chooses tho
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -114,6 +115,23 @@ class ToxicityModel:
         self.settings, self._known = settings, {channel: ratios.index for channel, ratios in evidence.items()}
         self.weights = {name: value.astype(np.float32) for name, value in weights.items()}
 
+    def to_json(self) -> str:
+        """The whole model as plain data, which unlike a pickle is safe to read from a shared folder."""
+        features, weights = (
+            {name: values.tolist() for name, values in named.items()} for named in (self._known, self.weights)
+        )
+        return json.dumps({"settings": asdict(self.settings), "features": features, "weights": weights})
+
+    @classmethod
+    def from_json(cls, document: str) -> ToxicityModel:
+        """The inverse of :meth:`to_json`."""
+        stored = json.loads(document)
+        known = {channel: pd.Series(0.0, np.array(hashes, np.uint64)) for channel, hashes in stored["features"].items()}
+        model = cls(known, Settings(**stored["settings"]))
+        for name, values in model.weights.items():
+            values[...] = np.reshape(stored["weights"][name], values.shape)
+        return model
+
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's probability of being toxic and the first word of its worst window; 0 and 0 without words."""
         reading = _Reading(texts)
