@@ -54,6 +54,18 @@ def test_an_unseen_insult_is_found_anywhere_in_a_long_text(model):
     assert all(start <= place < start + QUICK.window for start, place in zip(starts, places))
 
 
+def test_very_long_examples_do_not_crowd_out_the_others(spark):
+    keys = [row.id for row in spark.range(242).orderBy(F.xxhash64("id")).collect()]
+    bulky = [(keys[0], corpus.prose(1, 12_000)[:60_000], 0), (keys[1], insulting(2, 9, 12_000, "grubnok")[:60_000], 1)]
+    clean = [(key, corpus.prose(key + 10, 30), 0) for key in keys[2:182]]
+    toxic = [(key, insulting(key + 10, key % 30, 30 - key % 30, "grubnok"), 1) for key in keys[182:]]
+    rows = small_frame(spark, bulky + clean + toxic, "doc_id long, text string, toxic int")
+    budget = max(len(text.encode()) for _, text, _ in bulky)
+    trained = toxicity.train(rows, rows, bytes_per_label=budget, settings=QUICK)
+    unseen = pa.array([insulting(900, 20, 20, "grubnok"), corpus.prose(901, 40)])
+    assert (trained.score(unseen)[0] >= 0.3).tolist() == [True, False]
+
+
 def test_a_stored_model_scores_alike_and_is_never_replaced(spark, model, tmp_path):
     texts = pa.array([insulting(3, 40, 9, INSULTS[0]), corpus.prose(4, 70), ""])
     untrained = ToxicityModel.fit(pa.array([], pa.string()), np.empty(0, np.int64), 0.0)

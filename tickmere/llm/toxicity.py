@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,22 @@ from tickmere.llm.toxicity_model import Settings, ToxicityModel
 from tickmere.storage import create_text, materialized, read_text
 
 _MODEL_FILE = "toxicity_model.json"
+# A text is bulky if it takes more than this share of its label's bytes in the sample.
+_BULKY_SHARE = 1 / 64
+
+
+def _sample(texts: DataFrame, marked: DataFrame, rows_per_label: int, bytes_per_label: int) -> pa.Table:
+    """The ``key``, ``label`` and ``text`` of the examples. They are chosen by size, so no task gathers texts."""
+    order = [F.xxhash64("key"), "key"]
+    clean, toxic = (marked.where(F.col("label") == value).orderBy(*order).limit(rows_per_label) for value in (0, 1))
+    fitting = texts.where(F.octet_length("text") <= bytes_per_label)
+    bulky_last = Window.partitionBy("label").orderBy(F.col("bytes") > bytes_per_label * _BULKY_SHARE, *order)
+    with materialized(clean.union(toxic)) as drawn:
+        found = fitting.join(F.broadcast(drawn), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
+        with materialized(found.withColumn("bytes", F.octet_length("text"))) as examples:
+            totals = examples.select("key", F.sum("bytes").over(bulky_last).alias("so_far"))
+            chosen = F.broadcast(totals.where(F.col("so_far") <= bytes_per_label))
+            return examples.join(chosen, "key", "left_semi").drop("bytes").toArrow().sort_by("key")
 
 
 def train(
@@ -26,22 +43,16 @@ def train(
     """Fit a model to the texts that ``labels`` marks 0 or 1. It sees nothing of a document but its text.
 
     The sample takes, for each of the two labels and in the order of a hash of the key, at most
-    ``rows_per_label`` whole texts of at most ``bytes_per_label`` in all. The same input gives the same model.
+    ``rows_per_label`` whole texts of at most ``bytes_per_label`` in all. Texts of over a 64th of that come last, so
+    that a few very long ones cannot crowd out the others. The same input gives the same model.
 
     Labels that are null or have no document are ignored. A key with both labels is toxic, and a key with
     several texts gives its least one. Without labelled words, every text scores about 0.1.
     """
     usable = labels.where(F.col(key).isNotNull() & F.col(label).cast("int").isin(0, 1))
     marked = usable.groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("long")).alias("label"))
-    order = [F.xxhash64("key"), "key"]
-    clean, toxic = (marked.where(F.col("label") == value).orderBy(*order).limit(rows_per_label) for value in (0, 1))
-
     texts = docs.select(F.col(key).alias("key"), frames.text_of(text).alias("text"))
-    fitting = texts.where(F.octet_length("text") <= bytes_per_label)
-    with materialized(clean.union(toxic)) as chosen:
-        examples = fitting.join(F.broadcast(chosen), "key").groupBy("key", "label").agg(F.min("text").alias("text"))
-        so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*order))
-        sample = examples.withColumn("bytes", so_far).where(F.col("bytes") <= bytes_per_label).toArrow().sort_by("key")
+    sample = _sample(texts, marked, rows_per_label, bytes_per_label)
     toxic_share = usable.agg(F.avg(F.col(label).cast("int"))).first()[0] or 0.0
     return ToxicityModel.fit(sample["text"].combine_chunks(), np.array(sample["label"]), toxic_share, settings)
 
