@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -95,3 +96,25 @@ def test_packing_job(spark, sample_dir, sample_rows, library):
     assert covered == {key: len(own) for key, own in ids.items()}
     lengths = sequence_lengths(pieces)
     assert max(lengths) == 1024 and 1024 * len(lengths) - sum(lengths) < 1024
+
+
+def test_assembled_sequences_hold_their_pieces_in_order(odd_docs, no_docs, vocabulary):
+    pieces = packing.pack(odd_docs, vocabulary, 1024, 0)
+    expected = defaultdict(list)
+    for piece in pieces.orderBy("offset").collect():
+        expected[piece.sequence_id].append(piece)
+    sequences = packing.assemble(pieces, 1024, 50256).collect()
+    assert sorted(sequence.sequence_id for sequence in sequences) == sorted(expected)
+    for sequence in sequences:
+        own = expected[sequence.sequence_id]
+        assert sequence.ids[: sequence.n_tokens * ID_TYPE.itemsize] == b"".join(piece.ids for piece in own)
+        assert list(zip(sequence["keys"], sequence.offsets)) == [(piece.doc_id, piece.offset) for piece in own]
+    assert packing.assemble(packing.pack(no_docs, vocabulary, 1024, 0), 1024, 0).collect() == []
+
+
+@pytest.mark.parametrize(("words", "padding"), [(0, 0), (2, 5), (3, 0), (6, 1), (7, 0)])
+def test_sequences_are_padded_except_at_a_power_of_two(spark, vocabulary, library, words, padding):
+    text = " a" * words
+    pieces = packing.pack(corpus.documents(spark, [(1, text)]), vocabulary, 8, 0)
+    (sequence,) = packing.assemble(pieces, 8, 50256).collect()
+    assert np.frombuffer(sequence.ids, ID_TYPE).tolist() == [*library.encode(text).ids, 0, *[50256] * padding]

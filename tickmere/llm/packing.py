@@ -136,3 +136,21 @@ def pack(
         # Shuffled rows arrive in any order, and a task that is run again must build the same sequences.
         texts = texts.sortWithinPartitions("key", "text")
     return frames.map_portions(texts, work, f"key {texts.dtypes[0][1]}, {_PIECE}").withColumnRenamed("key", key)
+
+
+def assemble(pieces: DataFrame, capacity: int, pad_id: int, key: str = "doc_id") -> DataFrame:
+    """The result of :func:`pack` as a trainer reads it, with a row per sequence.
+
+    Gives ``sequence_id``, its ``ids``, ``n_tokens`` without padding, ``cost``, and its pieces' ``keys`` and
+    ``offsets``, which are the borders for attention. The ids are padded to ``capacity``, unless their number is a
+    power of two and so a batch shape of its own. A sequence has at most ``capacity`` pieces, so none can be hot.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", F.col(key).alias("key"), "ids")))
+    totals = [F.sum("length").alias("n_tokens"), F.sum("cost").alias("cost")]
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), *totals)
+
+    missing = F.when(F.bit_count("n_tokens") == 1, 0).otherwise(capacity - F.col("n_tokens"))
+    padding = F.unhex(F.repeat(F.lit(np.array(pad_id, ID_TYPE).tobytes().hex()), missing.cast("int")))
+    joined = F.aggregate("pieces", F.lit(b""), lambda ids, piece: F.concat(ids, piece["ids"]))
+    borders = [F.col("pieces.key").alias("keys"), F.col("pieces.offset").alias("offsets")]
+    return sequences.select("sequence_id", F.concat(joined, padding).alias("ids"), "n_tokens", "cost", *borders)
