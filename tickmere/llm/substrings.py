@@ -212,6 +212,8 @@ def remove_repeats(
 
     A null text has no words and an empty ``kept_text``. Rows with the same key and text are one document, and
     each gets its result. Other rows that share a key are ordered by a hash of their texts, and null keys come last.
+    An empty text is like a null one, and a text of any length is searched whole. An empty table gives no rows.
+    Input columns with the added names are replaced, and all others stay.
 
     ``shard_words`` sets the size of an index and so a task's memory. An anchor with over ``crowd`` occurrences is
     crowded. Neither changes the result.
