@@ -4,7 +4,7 @@ A stage takes the documents that the one before it kept, and all but the last re
 be null, empty or very long, ids null or repeated, and tables empty; each stage says what it does with those.
 Extra columns pass through unchanged, whatever their names.
 
-Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--assemble]``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmere import storage
-from tickmere.llm import frames, queries, simhash, substrings, toxicity
+from tickmere.llm import frames, packing, queries, simhash, substrings, toxicity
 from tickmere.session import build_session
 
 
@@ -65,8 +65,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="new folder for the packed pieces")
+    parser.add_argument("--assemble", action="store_true", help="write a padded row per sequence instead")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output_dir)
+    result = run(build_session("corpus pipeline"), arguments.data_dir)
+    if arguments.assemble:
+        result = packing.assemble(result, queries.SEQUENCE_TOKENS, pad_id=queries.END_OF_DOCUMENT)
+    result.write.parquet(arguments.output_dir)
 
 
 if __name__ == "__main__":
