@@ -42,9 +42,9 @@ def json_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'definitions')}/files"
     index = files.write_documents(read_dataset(spark, data_dir, "metadata_files"), "file_path", "body", folder)
     documents = files.read_json_documents(spark, f"{literal_pattern(folder)}*")
-    number, document = files.document_no(F.col("source_file")).alias("document_no"), F.col("document")
-    facts = documents.select(number, document.isNotNull().alias("readable"), *summary_columns(document))
-    return index.join(facts, "document_no").drop("document_no")
+    source, document = files.document_id(F.col("source_file")).alias("document_id"), F.col("document")
+    facts = documents.select(source, document.isNotNull().alias("readable"), *summary_columns(document))
+    return index.join(facts, "document_id").drop("document_id")
 
 
 JSON_GLOB_SCAN_SQL = """

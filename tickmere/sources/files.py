@@ -48,25 +48,23 @@ def read_avro(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, name: str, body: str, folder: str) -> DataFrame:
-    """Store each ``body`` as a text file of its own; a null one gives a blank file.
+    """Store each ``body`` as a text file of its own; a null one gives a blank file. Names must be distinct.
 
-    Spark names the files, so this returns the ``name`` column with the ``document_no`` that
-    :func:`document_no` finds in the file's path.
+    Spark names the files, so each lies in a folder that is named by a digest of its ``name``. This returns that
+    column with the digest, as the ``document_id`` that :func:`document_id` finds in the file's path.
     """
     tasks = max(documents.sparkSession.sparkContext.defaultParallelism, documents.count() // _DOCUMENTS_PER_TASK)
-    shelf = F.pmod(F.xxhash64(name), F.lit(tasks))
-    place = F.row_number().over(Window.partitionBy("shelf").orderBy(name)) - 1
-    placed = materialize(documents.select(name, body, shelf.alias("shelf")).withColumn("place", place))
-    shelved = placed.repartitionById(tasks, F.col("shelf").cast("int")).sortWithinPartitions("shelf", "place")
-    one_each = writer(shelved.select("shelf", body), folder).format("text").option("maxRecordsPerFile", 1)
-    one_each.partitionBy("shelf").save()
-    return placed.select(name, F.concat_ws("-", "shelf", "place").alias("document_no"))
-
-
-def document_no(path: Column) -> Column:
-    """Which document of :func:`write_documents` a file holds: its shelf and its place on it."""
-    pattern = r"/shelf=(\d+)/part-[^/]*[.-]c(\d+)\.txt$"
-    return F.concat_ws("-", F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2).try_cast("long"))
+    # Each task fills one shelf, which is committed in one move.
+    shelf = F.pmod(F.xxhash64(name), F.lit(tasks)).cast("int").alias("shelf")
+    digest = F.sha2(F.to_json(F.array(name)), 256).alias("document_id")
+    shelved = documents.select(shelf, digest, F.col(body).alias("body")).repartitionById(tasks, "shelf")
+    writer(shelved, folder).format("text").partitionBy("shelf", "document_id").save()
+    return documents.select(name, digest)
+
+
+def document_id(path: Column) -> Column:
+    """Which document of :func:`write_documents` a file holds."""
+    return F.regexp_extract(path, r"/document_id=([0-9a-f]+)/[^/]*$", 1)
 
 
 def _inferred_type(documents: DataFrame) -> str:
