@@ -38,6 +38,7 @@ from tickmere.tables import (
 from tickmere.tables.ledger import EARLIER_DOCUMENTS_KEPT
 from tickmere.tables.loading import insert_hand_typed, load_daily
 from tickmere.tables.naming import view_sql
+from tickmere.tables.rewriting import delete
 
 AWKWARD_VALUES = [None, "", " ", "a", "A", "a ", "007", "7", "1e3", "NaN", "2025-03-03", "a/b", "..", "x=y", "*"]
 AWKWARD_VALUES += ["null", "%41", "+", "~", "~~", "Ö", "Ö", "\n", "\x00", "__HIVE_DEFAULT_PARTITION__"]
@@ -237,3 +238,21 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path, s
         assert_rows(table.changes(start, end), _net_changes(states[start], states[end]))
     retained = [(v.number, *row) for v in table.ledger.versions for row in states[v.number].values()]
     assert_rows(table.read_versions(table.columns), retained)
+    amounts = {v.number: [row[2] or 0 for row in states[v.number].values()] for v in table.ledger.versions}
+    totals = [(number, len(values), sum(values) or None) for number, values in amounts.items() if values]
+    assert_rows(table.version_totals("rows", {"total": "amount"}), totals)
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_version_totals_equal_those_of_each_version_read_alone(spark, tmp_path, keyed):
+    table = make_table(spark, tmp_path, keyed)
+    assert table.version_totals("rows").collect() == []
+    insert(table, ("a", "p", 1), ("b", "q", 2), ("c", None, 4))
+    insert(table, ("a", "q", 8), ("d", "q", 16))
+    delete(table, "id = 'b'")
+    maintenance.compact(table, full=True)
+    table.rollback(1)
+    insert(table, ("c", "p", None), ("e", "p", 2**31 - 1))
+    table.rename_column("amount", "size")
+    alone = [(number, *table.read(number).selectExpr("count(*)", "sum(size)").first()) for number in range(1, 6)]
+    assert_rows(table.version_totals("rows", {"total": "size"}), alone)

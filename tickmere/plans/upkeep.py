@@ -95,7 +95,7 @@ def expire_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         ((v.number, v.operation, v in expiry.versions, freed.get(v.number, 0)) for v in versions),
         "version_no int, operation string, expired boolean, freed_rows bigint",
     )
-    shown = chart(table.read_versions(columns=[]), ["version_no"], [ROW_COUNT])
+    shown = table.version_totals("row_count")
     row_count = F.when(~F.col("expired"), F.coalesce("row_count", F.lit(0))).alias("row_count")
     return fates.join(shown, "version_no", "left").select("version_no", "operation", "expired", row_count, "freed_rows")
 
@@ -123,7 +123,7 @@ def retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
         ((v.number, v.committed_at, v not in expiry.versions) for v in versions),
         "version_no int, committed_at timestamp_ntz, kept boolean",
     )
-    shown = chart(table.read_versions(["volume"]), ["version_no"], [ROW_COUNT, TOTAL_VOLUME])
+    shown = table.version_totals("row_count", {"total_volume": "volume"})
     row_count = F.when(F.col("kept"), F.coalesce("row_count", F.lit(0)))
     return fates.join(shown, "version_no", "left").withColumn("row_count", row_count)
 

@@ -104,7 +104,7 @@ def history(table: Table) -> DataFrame:
         "step_no int, made_current_at timestamp_ntz, version_no int, parent_no int, is_current_ancestor boolean",
     )
     if ledger.definition.key:
-        counts = table.read_versions(columns=[]).groupBy("version_no").agg(F.count("*").alias("row_count"))
+        counts = table.version_totals("row_count")
     else:
         counts = small_frame(table.spark, _stored_row_counts(ledger).items(), "version_no int, row_count bigint")
     return steps.join(counts, "version_no", "left").fillna(0, ["row_count"]).select(*steps.columns, "row_count")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmere.functions.names import column, identifier, string_literal
@@ -209,6 +209,32 @@ class LoadReader:
         rows = self.stored_rows(_all_of(versions.values())).join(readers, "_load")
         return rows.select(F.col("_version_no").alias("version_no"), row.alias("row"))
 
+    def sums_by_version(self, versions: Mapping[int, Sequence[Load]], values: Mapping[str, Column]) -> DataFrame:
+        """``version_no`` and the sums of the named values over each version's rows, without a row per version.
+
+        Rows are summed by their load and by the loads that have a later row of their key, of which each has at most
+        one. A version takes the sums of its own loads, unless it also has one of those later ones.
+        """
+        later = F.array().cast("array<string>")
+        if self.definition.key:
+            same_key = Window.partitionBy(*map(identifier, self.definition.key))
+            newest_first = same_key.orderBy(*map(F.desc, SEQUENCE), "_load")
+            later = F.collect_list("_load").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+        named = (value.alias(name) for name, value in values.items())
+        rows = self.stored_rows(_all_of(versions.values())).select("_load", F.sort_array(later).alias("_later"), *named)
+        sums = [F.sum(column(name)).alias(name) for name in values]
+
+        members = ((number, [load.name for load in loads]) for number, loads in versions.items())
+        readers = small_frame(self.spark, members, "version_no int, _loads array<string>")
+        return (
+            rows.groupBy("_load", "_later")
+            .agg(*sums)
+            .join(readers.withColumn("_load", F.explode("_loads")), "_load")
+            .where(~F.arrays_overlap("_later", "_loads"))
+            .groupBy("version_no")
+            .agg(*sums)
+        )
+
     def with_version_no(self, rows: DataFrame, loads: Sequence[Load]) -> DataFrame:
         """Add ``_version_no``, the version that wrote each row's load."""
         numbers = ((load.name, load.version_no) for load in loads)

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tickmere import storage
 from tickmere.functions.clock import time_literal, utc_now
-from tickmere.functions.names import identifier
+from tickmere.functions.names import column, identifier
 from tickmere.operators import keyed
 from tickmere.session import tune
 from tickmere.tables import naming, writing
@@ -173,6 +173,16 @@ class Table:
         versions = {version.number: ledger.loads_of(version.number) for version in ledger.versions}
         return self.reader(ledger).rows_by_version(versions, row).select("version_no", "row.*")
 
+    def version_totals(self, count_as: str, sums: Mapping[str, str] | None = None) -> DataFrame:
+        """Per retained version that has rows: ``version_no``, their number, and sums, given as output name to column.
+
+        Each stored row is read and added up once, however many versions show it.
+        """
+        ledger = self.ledger
+        summed = {name: column(ledger.definition.field(source).stored_name) for name, source in (sums or {}).items()}
+        versions = {version.number: ledger.loads_of(version.number) for version in ledger.versions}
+        return self.reader(ledger).sums_by_version(versions, {count_as: F.lit(1), **summed})
+
     def changes(self, start: int | None, end: int | None, columns: Sequence[str] | None = None) -> DataFrame:
         """The net changes that turn version ``start`` into ``end``, in either direction, with ``row_kind``.
 
