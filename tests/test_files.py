@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
-from tickmere.session import small_frame
+from tickmere.session import session_with, small_frame
 from tickmere.sources import files
 
 
@@ -26,3 +30,64 @@ def test_documents_are_found_again_whatever_their_files_are_called(spark, tmp_pa
     found = index.join(read.withColumn("document_id", files.document_id(F.col("source_file"))), "document_id")
     expected = [(name, number) for number, name in enumerate(names)] + [(name, None) for name, _ in unreadable]
     assert_rows(found.select("name", "document.n"), expected)
+
+
+def _round_trip(documents, folder):
+    index = files.write_documents(documents, "name", "body", folder)
+    read = files.read_json_documents(documents.sparkSession, f"{folder}*")
+    found = index.join(read.withColumn("document_id", files.document_id(F.col("source_file"))), "document_id")
+    return found.select("name", "document.n")
+
+
+def _numbered(spark, count):
+    return spark.range(count).selectExpr("string(id) AS name", "to_json(named_struct('n', id)) AS body")
+
+
+def test_many_documents_take_no_more_tasks_than_few(spark, tmp_path):
+    as_on_a_cluster = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "10000"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks_for(count):
+        folder = str(tmp_path / f"{count}-documents")
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            assert_rows(_round_trip(_numbered(as_on_a_cluster, count), folder), [(str(n), n) for n in range(count)])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = {stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    assert tasks_for(100 * context.defaultParallelism) < 1.5 * tasks_for(10 * context.defaultParallelism)
+
+
+def test_files_hold_exactly_their_bodies_also_when_written_again(spark, tmp_path):
+    bodies = ['{\r\n "n": "東京"}', "", None]
+    documents = small_frame(spark, zip("abc", bodies), "name string, body string")
+    for _ in range(2):
+        files.write_documents(documents, "name", "body", str(tmp_path))
+    stored = sorted(path.read_bytes() for path in tmp_path.rglob("*") if path.is_file())
+    assert stored == [b"", b"", bodies[0].encode()]
+
+
+@pytest.mark.parametrize("pattern", ["", "/*", "/{a,b}*/*"])
+def test_a_pattern_finds_the_files_that_sparks_reader_finds(spark, tmp_path, pattern):
+    visible = ["top.json", "a/one.json", "a/deep/er/two", "b 東京 %2A#[?]+/x=y.json", "_part=1/three.json"]
+    for name in [*visible, "_SUCCESS", "a/.hidden", "a/_temporary/four.json", "a/five.json._COPYING_"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text('{"n": 1}')
+    expected = spark.read.option("recursiveFileLookup", True).text(f"{tmp_path}{pattern}")
+    read = files.read_json_documents(spark, f"{tmp_path}{pattern}")
+    assert_rows(read.select("source_file", "document.n"), expected.select("_metadata.file_path", F.lit(1)).collect())
+
+
+def test_compressed_documents_are_read_and_a_missing_path_is_reported(spark, tmp_path):
+    (tmp_path / "plain.json").write_text('{"n": 1}')
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b'{"n": 2}'))
+    assert_rows(files.read_json_documents(spark, str(tmp_path)).select("document.n"), [(1,), (2,)])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        files.read_json_documents(spark, f"{tmp_path}/missing*")
+
+
+def test_documents_can_lie_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.documents.link./shared", tmp_path.as_uri())
+    assert_rows(_round_trip(_numbered(spark, 2), "viewfs://documents/shared/files"), [("0", 0), ("1", 1)])

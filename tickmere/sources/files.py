@@ -12,11 +12,12 @@ from tickmere.functions.clock import from_instant
 from tickmere.functions.json_text import is_object
 from tickmere.operators.ordering import sort_across_tasks
 from tickmere.session import allow_repeated_json_names
+from tickmere.sources import mounted
 from tickmere.storage import literal_pattern, materialize, writer
 
 # The short name "avro" needs an extra package; the class itself ships with Spark.
 _AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
-_DOCUMENTS_PER_TASK = 10_000
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 # Spark pads task numbers in file names to five digits.
 _TASKS_WITH_SORTABLE_NAMES = 100_000
 
@@ -50,15 +51,20 @@ def read_avro(spark: SparkSession, pattern: str) -> DataFrame:
 def write_documents(documents: DataFrame, name: str, body: str, folder: str) -> DataFrame:
     """Store each ``body`` as a text file of its own; a null one gives a blank file. Names must be distinct.
 
-    Spark names the files, so each lies in a folder that is named by a digest of its ``name``. This returns that
-    column with the digest, as the ``document_id`` that :func:`document_id` finds in the file's path.
+    Each file lies in a folder that is named by a digest of its ``name``. This returns that column with the
+    digest, as the ``document_id`` that :func:`document_id` finds in the file's path.
     """
-    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, documents.count() // _DOCUMENTS_PER_TASK)
-    # Each task fills one shelf, which is committed in one move.
+    spark = documents.sparkSession
+    tasks = mounted.task_count(spark, documents.count())
+    # Each task fills one shelf, so no folder grows with the number of documents.
     shelf = F.pmod(F.xxhash64(name), F.lit(tasks)).cast("int").alias("shelf")
     digest = F.sha2(F.to_json(F.array(name)), 256).alias("document_id")
     shelved = documents.select(shelf, digest, F.col(body).alias("body")).repartitionById(tasks, "shelf")
-    writer(shelved, folder).format("text").partitionBy("shelf", "document_id").save()
+    if mounted.is_mounted(spark, folder):
+        path = F.format_string("shelf=%d/document_id=%s/document.json", "shelf", "document_id")
+        mounted.write_texts(shelved.select(path.alias("path"), F.col("body").alias("text")), folder)
+    else:
+        writer(shelved, folder).format("text").partitionBy("shelf", "document_id").save()
     return documents.select(name, digest)
 
 
@@ -79,6 +85,21 @@ def _inferred_type(documents: DataFrame) -> str:
     return re.sub(parts, as_ddl, merged) if merged.startswith("OBJECT") else "STRUCT<>"
 
 
+def _whole_texts(spark: SparkSession, pattern: str) -> DataFrame:
+    """``source_file`` and ``value`` of the files at or below a pattern.
+
+    Spark's own reader takes other stores and compressed files, and reports a pattern that matches nothing.
+    """
+    if mounted.is_mounted(spark, pattern):
+        found = mounted.list_files(spark, pattern)
+        totals = F.count("*"), F.sum("size_bytes"), F.bool_or(F.col("path").rlike(_COMPRESSED))
+        count, size_bytes, compressed = found.agg(*totals).first()
+        if count and not compressed:
+            return mounted.read_texts(found.repartition(mounted.task_count(spark, count, size_bytes)))
+    texts = spark.read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
+    return texts.select(F.col("_metadata.file_path").alias("source_file"), "value")
+
+
 def read_json_documents(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per file, each holding a JSON document on any number of lines.
 
@@ -86,10 +107,10 @@ def read_json_documents(spark: SparkSession, pattern: str) -> DataFrame:
     null for a file that is not exactly one JSON object. Each file is opened once, and unlike Spark's
     multi-line JSON reader, the inference runs in parallel.
     """
-    texts = allow_repeated_json_names(spark).read.option("recursiveFileLookup", True).text(pattern, wholetext=True)
+    texts = _whole_texts(allow_repeated_json_names(spark), pattern)
     # Kept as text: a variant that passes through Parquet may have its integers widened to decimals.
     body = F.when(is_object(F.col("value")), F.col("value")).alias("body")
-    bodies = materialize(texts.select(F.col("_metadata.file_path").alias("source_file"), body))
+    bodies = materialize(texts.select("source_file", body))
     documents = bodies.select("source_file", F.try_parse_json("body").alias("document"))
     return documents.withColumn("document", F.try_variant_get("document", "$", _inferred_type(documents)))
 

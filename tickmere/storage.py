@@ -60,6 +60,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern, without what lies below them."""
+    files, location = _resolve(spark, qualify(spark, pattern))
+    found = files.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, as a call per path would be slow.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     return last_match(spark, pattern) is not None
 
