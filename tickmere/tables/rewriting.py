@@ -21,11 +21,14 @@ from tickmere.tables.table import Table
 from tickmere.tables.writing import ORIGIN, SEQUENCE, write_loads
 
 TARGET_FILE_BYTES = 256 << 20
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def _sized_reader(table: Table, ledger: Ledger, target_bytes: int) -> LoadReader:
     """A reader whose rows will be written in files of about the target size."""
-    sized = session_with(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes)})
+    # A task sorts what it reads of a keyed table, and Spark's 128 MB of these files can hold over four million rows.
+    split = {_SPLIT_BYTES: table.spark.conf.get(_SPLIT_BYTES, "64m")}
+    sized = session_with(table.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes), **split})
     return LoadReader(sized, table.path, ledger.definition)
 
 

@@ -6,7 +6,7 @@ import time
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from tickmere import storage
@@ -49,6 +49,12 @@ def _rebalanced(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", pieces, *map(identifier, by))
 
 
+def data_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer of data files. Unless the session names a codec it takes Zstandard, as Snappy hardly shrinks ids."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return storage.writer(rows, folder).option("compression", codec)
+
+
 def write_loads(table_path: str, definition: Definition, stored: DataFrame, load_count: int) -> list[Load]:
     """Write rows that have their stored names and a load number into a new folder per load.
 
@@ -71,7 +77,7 @@ def write_loads(table_path: str, definition: Definition, stored: DataFrame, load
     spark, data = stored.sparkSession, folders.data_folder(table_path)
     folder = storage.new_folder(spark, data, f"{WRITE_ID}=")
     pages = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if looked_up_by else {}
-    storage.writer(arranged, folder).options(**pages).partitionBy(LOAD_NO, *levels).save()
+    data_writer(arranged, folder).options(**pages).partitionBy(LOAD_NO, *levels).save()
     counts = counted.get
     if counts["strays"]:
         raise ValueError(f"every row needs a load number from 0 to {load_count - 1}")
@@ -121,15 +127,16 @@ def write_upserts(
     key = [identifier(name) for name in definition.key]
     values = [identifier(field.stored_name) for field in definition.fields if field.stored_name not in definition.key]
     order = {f"_order{place}": identifier(name) for place, name in enumerate(order_by)} or {"_order0": "0"}
+    stored_order = list(order)[:2] if positioned else []
     # The clock only settles a tie between two writers that began from the same version.
-    position = [f"_last.{name}" for name in order][:2] if positioned else [time.time_ns(), 0]
+    position = [f"_last.{name}" for name in stored_order] or [time.time_ns(), 0]
     sequence = zip(SEQUENCE, [f"get(array({', '.join(map(str, epochs))}), `{LOAD_NO}`)", *position], strict=True)
 
     # One aggregate picks and counts, before the shuffle too: a hot or missing key sends one row per task.
     # Ties go by the layout's columns, so that a task that is run again sends each key to the same folder.
     placing = {identifier(level.column) for level in definition.layouts[-1]}
     rank = [*order, *(value for value in values if value in placing)]
-    last = f"max_by(struct({', '.join([*values, *order])}), struct({', '.join(rank)})) AS _last"
+    last = f"max_by(struct({', '.join([*values, *stored_order])}), struct({', '.join(rank)})) AS _last"
     latest = (
         _as_stored(definition, rows, load_no, *(f"{source} AS {name}" for name, source in order.items()))
         .groupBy(*key, identifier(LOAD_NO))
