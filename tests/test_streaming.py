@@ -15,6 +15,7 @@ from tickmere.operators.charts import Metric
 from tickmere.operators.messages import decode
 from tickmere.operators.offsets import committed_positions
 from tickmere.plans.common import message_log, scratch_database
+from tickmere.plans.ingest import publish_ingest_summarize
 from tickmere.sources.logs import OFFSETS_SCHEMA, POSITION, FileLog, from_kafka_records
 from tickmere.streaming.batches import DRAIN, Pace, wait_for
 from tickmere.streaming.ingest import MAIN_PACE, Feed, start_ingest, start_ingest_from, start_trade_ingest
@@ -181,6 +182,53 @@ def test_the_main_job_registers_tables_again_that_lost_their_names(spark, tmp_pa
             assert_rows(spark.sql(f"SELECT price FROM {database}.current_trades"), [(float(price),)])
 
 
+def test_the_whole_flow_reads_each_message_once(spark, odd_dir, monkeypatch):
+    messages_read = []
+
+    def wait_and_count(*queries):
+        wait_for(*queries)
+        messages_read.extend(progress.numInputRows for query in queries for progress in query.recentProgress)
+
+    monkeypatch.setattr("tickmere.plans.ingest.wait_for", wait_and_count)
+    summary = publish_ingest_summarize(spark, odd_dir).collect()
+    assert sum(messages_read) == sum(row.trades for row in summary if row.table_kind == "append") > 0
+
+
+@pytest.mark.parametrize("max_rows", [None, 4])
+def test_tables_that_share_a_stream_survive_a_crash_between_their_commits(spark, tmp_path, max_rows):
+    append, keyed = tables = [make_table(spark, tmp_path / "append"), make_table(spark, tmp_path / "keyed", keyed=True)]
+    rows = [("a", "p", 1), ("a", "p", 1), (None, "p", 2), ("", "", 3), ("a", None, None), (None, None, None)]
+    # The broken and the empty message are made up for the test.
+    values = [b"not json", None, *(dict(zip(append.columns, row)) for row in rows)]
+    feed, checkpoint = Feed(FileLog(str(tmp_path / "log"))), str(tmp_path / "checkpoint")
+    feed.log.append(messages(spark, [(0, *entry) for entry in enumerate(values)]).coalesce(1), "one-file")
+    pace, cached = Pace(max_rows=max_rows, drain=True), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    with pytest.raises(StreamingQueryException):
+        wait_for(start_ingest(feed, tables, checkpoint, pace, after_batch=_crash))
+    assert (append.current_version, keyed.current_version) == (1, None)
+    wait_for(start_ingest(feed, tables, checkpoint, pace))
+    assert_rows(append.read(), rows)
+    assert_rows(keyed.read(), [("", "", 3), ("a", None, None)])
+    assert append.current_version == keyed.current_version == (2 if max_rows else 1)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+    keyed.add_column("note", "string")
+    with pytest.raises(ValueError, match="same message fields"):
+        start_ingest(feed, tables, checkpoint, pace)
+
+
+@pytest.mark.parametrize("one_stream", [False, True])
+def test_a_checkpoint_keeps_its_number_of_streams(spark, tmp_path, log, one_stream):
+    folders = str(tmp_path / "append"), str(tmp_path / "keyed"), log.checkpoint
+    with scratch_database(spark) as (catalog, database):
+        ingest = start_trade_ingest(catalog, log.feed, *folders, database, DRAIN, one_stream)
+        wait_for(*ingest.queries)
+        assert ingest.append.current_version is ingest.keyed.current_version is None
+        with pytest.raises(ValueError, match="store the log twice"):
+            start_trade_ingest(catalog, log.feed, *folders, database, DRAIN, not one_stream)
+
+
 def test_taking_over_uses_group_offsets_only_on_the_first_start(spark, tmp_path, log):
     table = make_table(spark, tmp_path / "table")
     reached = Table.create(spark, str(tmp_path / "offsets"), OFFSETS_SCHEMA)

Decode the log once in publish_ingest_summarize

Symptom: publish_ingest_summarize read, parsed and cached every message twice, once for each table, although it waits for both.
Evidence: On 1.5 million writes, two identical decode stages each read 1,485,000 messages and took 29 and 27 s of JVM CPU, over half of the job.
Fix: Tables can now share a stream that decodes each batch once and commits it to each of them, exactly once per table. This job opts in with one_stream; the main ingest keeps a checkpoint per table, and a checkpoint refuses to switch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1976 -> 1166 s, shuffle 4.62 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 6.93 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10944 -> 6707 s, shuffle 38.63 -> 38.60 GB, spill 0.00 -> 0.00 GB, read 50.60 -> 44.72 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 2083 -> 1688 s, shuffle 4.58 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 6.92 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -46,12 +46,12 @@ LIMITED_COMMITS = 4
 _DRILL = "restart drill: stopping between a commit and its checkpoint"
 
 
-def _both_tables(spark: SparkSession, source: Log) -> DataFrame:
+def _both_tables(spark: SparkSession, source: Log, one_stream: bool = False) -> DataFrame:
     """Run the main job until it has caught up with a log; gives the rows of both tables."""
-    home = scratch_folder(spark, "ingest")
+    home, pace = scratch_folder(spark, "ingest"), replace(MAIN_PACE, drain=True)
     with scratch_database(spark) as (catalog, database):
         folders = f"{home}/append", f"{home}/keyed", f"{home}/checkpoints"
-        ingest = start_trade_ingest(catalog, Feed(source), *folders, database, replace(MAIN_PACE, drain=True))
+        ingest = start_trade_ingest(catalog, Feed(source), *folders, database, pace, one_stream)
         wait_for(*ingest.queries)
         return labelled("table_kind", {"append": ingest.append.read(), "keyed": ingest.keyed.read()})
 
@@ -88,7 +88,7 @@ INGEST_TO_BOTH_TABLES_SQL = f"""
 
 def publish_ingest_summarize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow: publish the loads as messages, stream them into both tables and summarize those."""
-    rows = _both_tables(spark, published_loads(spark, data_dir))
+    rows = _both_tables(spark, published_loads(spark, data_dir), one_stream=True)
     metrics = [TRADES, TOTAL_VALUE, TOTAL_VOLUME, Metric("last_time", "max", "trade_time")]
     return chart(rows, ["table_kind", "symbol"], metrics)
 

@@ -17,7 +17,7 @@ from tickmere.operators.messages import decode
 from tickmere.operators.offsets import from_positions, offset_ranges
 from tickmere.sources.logs import POSITION, Log
 from tickmere.streaming.batches import DEFAULT_PACE, Pace, start_batches
-from tickmere.streaming.sinks import TableSink
+from tickmere.streaming.sinks import FanOutSink, TableSink
 from tickmere.tables import Batch, Catalog, Table
 
 EVENT_TIME = "_event_time"
@@ -60,7 +60,7 @@ def message_fields(table: Table) -> dict[str, str]:
 
 def start_ingest(
     feed: Feed,
-    table: Table,
+    table: Table | Sequence[Table],
     checkpoint: str,
     pace: Pace = DEFAULT_PACE,
     after_batch: Callable[[Batch], object] | None = None,
@@ -69,9 +69,15 @@ def start_ingest(
 
     The table's columns say what to decode; it keeps ``log_partition`` and ``log_offset`` if it has them.
     ``after_batch`` runs after each commit and before its checkpoint, and again if a batch is replayed.
+    Several tables with the same message fields can share the stream, which then decodes each message once for all.
     """
-    sink = TableSink(table, max_rows=pace.max_rows, after_commit=after_batch)
-    return start_batches(feed.watermarked(table.spark, message_fields(table), pace), sink, checkpoint, pace)
+    first, *others = tables = [table] if isinstance(table, Table) else table
+    fields = message_fields(first)
+    if any(message_fields(other) != fields for other in others):
+        raise ValueError("tables that share a stream need the same message fields")
+    sinks = [TableSink(target, max_rows=pace.max_rows, after_commit=after_batch) for target in tables]
+    sink = FanOutSink(sinks, [*POSITION, *fields]) if others else sinks[0]
+    return start_batches(feed.watermarked(first.spark, fields, pace), sink, checkpoint, pace)
 
 
 @dataclass(frozen=True)
@@ -80,7 +86,7 @@ class TradeIngest:
 
     append: Table
     keyed: Table
-    queries: tuple[StreamingQuery, StreamingQuery]
+    queries: tuple[StreamingQuery, ...]
 
 
 def start_trade_ingest(
@@ -91,15 +97,22 @@ def start_trade_ingest(
     checkpoint: str,
     database: str = trades.DATABASE,
     pace: Pace = MAIN_PACE,
+    one_stream: bool = False,
 ) -> TradeIngest:
     """Stream trades into ``<database>.all_trades`` and ``<database>.current_trades``.
 
     A missing table is created, and one whose files outlived its name is registered again. The tables
-    have a stream and a checkpoint each, so one can fall behind without holding up the other.
+    have a stream and a checkpoint each, so one can fall behind without holding up the other. With
+    ``one_stream`` they advance together, and the log is read and decoded once. A checkpoint keeps its first choice.
     """
     spark = catalog.spark
+    other_streams = ("append", "keyed") if one_stream else ("both",)
+    if any(storage.exists(spark, f"{checkpoint}/{name}") for name in other_streams):
+        raise ValueError(f"{checkpoint} began with one_stream={not one_stream}; a switch would store the log twice")
     append = catalog.register(f"{database}.all_trades", trades.append_table(spark, append_path).path)
     keyed = catalog.register(f"{database}.current_trades", trades.keyed_table(spark, keyed_path).path)
+    if one_stream:
+        return TradeIngest(append, keyed, (start_ingest(feed, [append, keyed], f"{checkpoint}/both", pace),))
     appending = start_ingest(feed, append, f"{checkpoint}/append", pace)
     try:
         upserting = start_ingest(feed, keyed, f"{checkpoint}/keyed", pace)

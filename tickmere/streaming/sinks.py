@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,8 @@ class TableSink:
             self._commit(None, batch)
         elif self.max_rows is None and not head.rows_taken(batch):
             self._commit_whole(aligned(rows, self.table), batch)
+        elif rows.is_cached:
+            self._commit_bounded(aligned(rows, self.table), batch, head.rows_taken(batch))
         else:
             held = aligned(rows, self.table).persist()
             try:
@@ -93,3 +95,22 @@ class TableSink:
             tidy(self.table, self.max_loads)
         if self.after_commit:
             self.after_commit(batch)
+
+
+@dataclass(frozen=True)
+class FanOutSink:
+    """Computes some columns of each batch once, and hands them to several sinks in turn.
+
+    Each table notes the batch for itself, so after a crash between two sinks only the later one takes it again.
+    """
+
+    sinks: Sequence[TableSink]
+    columns: Sequence[str]
+
+    def __call__(self, rows: DataFrame, batch: Batch) -> None:
+        held = rows.select(*map(identifier, self.columns)).persist()
+        try:
+            for sink in self.sinks:
+                sink(held, batch)
+        finally:
+            held.unpersist()
