@@ -24,7 +24,7 @@ from tests.support import (
     rows_scanned,
     rows_shuffled,
 )
-from tickmere.session import concurrently
+from tickmere.session import concurrently, session_with
 from tickmere.tables import (
     Batch,
     ConflictError,
@@ -116,6 +116,31 @@ def test_a_ten_row_change_reads_a_small_part_of_a_large_table(spark, tmp_path):
     assert_rows(changes, [row for key in keys for row in [("-U", key, "a", 0), ("+U", key, "b", 1)]])
 
 
+def test_a_change_too_large_to_broadcast_reads_and_shuffles_each_row_once(spark, tmp_path):
+    table = make_table(spark, tmp_path, keyed=True)
+    table.insert(spark.range(5000).selectExpr("string(id) AS id", "'a' AS part", "0 AS amount"))
+    table.insert(spark.range(4800, 5300).selectExpr("string(id) AS id", "'a' AS part", "id % 2 AS amount"))
+    unbroadcast = Table(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}), table.path)
+    assert rows_scanned(unbroadcast.changes(1, 2)) == rows_shuffled(unbroadcast.changes(1, 2)) == 5500
+    assert rows_shuffled(table.changes(1, 2)) <= 700
+    assert_rows(unbroadcast.changes(1, 2), table.changes(1, 2).collect())
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_large_change_copes_with_nulls_repeats_and_empty_loads(spark, tmp_path, broadcast_limit):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    table = make_table(session, tmp_path, key=["id", "part"])
+    filler = [(str(number), "filler", 0) for number in range(2000)]
+    insert(table, *filler, ("a", None, 1), (None, "p", None), ("", "", 1))
+    insert(table, ("a", None, 2))
+    insert(table)
+    new = [("a", None, None), (None, "p", None), (None, None, 9), ("", None, 1), ("", None, 1)]
+    insert(table, *filler[:300], *new)
+    assert_rows(table.changes(2, 3), [])
+    assert_rows(table.changes(3, 4), [("-U", "a", None, 2), ("+U", "a", None, None), ("+I", "", None, 1)])
+    assert_rows(table.changes(4, 1), [("-U", "a", None, None), ("+U", "a", None, 1), ("-D", "", None, 1)])
+
+
 def test_readers_see_only_committed_loads(spark, tmp_path):
     table = make_table(spark, tmp_path)
     assert_rows(table.read(), [])

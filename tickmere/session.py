@@ -70,6 +70,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return sibling
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast these rows in a join, by its own estimate and limit. Reads no rows."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(len(jobs)) as pool:

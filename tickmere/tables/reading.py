@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickmere.functions.names import column, identifier, string_literal
 from tickmere.operators.keyed import key_probe, latest_per_key
-from tickmere.session import small_frame
+from tickmere.session import can_broadcast, small_frame
 from tickmere.storage import matches_any
 from tickmere.tables import folders
 from tickmere.tables.definition import Definition, PartitionField
@@ -184,19 +184,38 @@ class LoadReader:
         every = _all_of(states.values())
         common = set(every).intersection(*states.values())
         disputed = [load for load in every if load not in common]
-        if only_disputed and _row_count(every) > _MUCH_LARGER * _row_count(disputed):
-            rows = self.stored_rows(disputed)
-            settled = [load for load in every if load in common]
-            rows = rows.union(self.rows_with_keys(settled, rows, may_be_few=_row_count(disputed) <= _FEW_KEYS))
-        else:
-            rows = self.stored_rows(every)
+        settled = [load for load in every if load in common] if only_disputed else []
+        key = [identifier(name) for name in self.definition.key]
+        # Rows go through the sort and the shuffle with their load's number, which is far shorter than its name.
+        numbers = {load.name: str(number) for number, load in enumerate(every, 1)}
+        load_number = F.expr(f"array_position(array({', '.join(map(string_literal, numbers))}), _load)")
 
-        def latest_in(loads: Sequence[Load]) -> Column:
-            inside = ", ".join(string_literal(load.name) for load in loads) or "NULL"
-            return F.max_by(row, F.expr(f"CASE WHEN _load IN ({inside}) THEN struct({', '.join(SEQUENCE)}) END"))
+        def lies_in(loads: Sequence[Load]) -> Column:
+            return F.expr(f"_load_number IN ({', '.join(numbers[load.name] for load in loads) or 'NULL'})")
 
+        def latest_in(loads: Sequence[Load]) -> Column:
+            return F.max_by(row, F.when(lies_in(loads), F.struct(*SEQUENCE)))
+
+        looked_up = self._looked_up(disputed, settled)
+        rows = (self.stored_rows(every) if looked_up is None else looked_up).withColumn("_load_number", load_number)
+        if settled and looked_up is None:
+            # A key has at most one row per load, so no window is large. The aggregate reuses its shuffle and sort.
+            is_disputed = F.bool_or(lies_in(disputed)).over(Window.partitionBy(*key))
+            rows = rows.withColumn("_disputed", is_disputed).where("_disputed")
         latest = (latest_in(loads).alias(name) for name, loads in states.items())
-        return rows.groupBy(*map(identifier, self.definition.key)).agg(*latest).select(*states)
+        return rows.groupBy(*key).agg(*latest).select(*states)
+
+    def _looked_up(self, disputed: Sequence[Load], settled: Sequence[Load]) -> DataFrame | None:
+        """The disputed rows and the settled ones with their keys; none unless that spares a large shuffle.
+
+        A lookup reads the disputed loads twice, and with too many keys to broadcast it shuffles the others anyway.
+        """
+        if _row_count([*disputed, *settled]) <= _MUCH_LARGER * _row_count(disputed):
+            return None
+        rows, few = self.stored_rows(disputed), _row_count(disputed) <= _FEW_KEYS
+        if not few and not can_broadcast(rows.select(*map(identifier, self.definition.key))):
+            return None
+        return rows.union(self.rows_with_keys(settled, rows, may_be_few=few))
 
     def rows_by_version(self, versions: Mapping[int, Sequence[Load]], row: Column) -> DataFrame:
         """``version_no`` and ``row`` for every row of every version, from one scan."""
