@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_rows
-from tests.support import insert, make_table
-from tickmere.tables import inspection, maintenance
+from tests.support import BY_PART, insert, make_table, rows_scanned
+from tickmere.session import session_with
+from tickmere.tables import Table, inspection, maintenance
 from tickmere.tables.naming import view_sql
 from tickmere.tables.rewriting import delete
 
@@ -41,3 +44,38 @@ def test_a_deleted_key_stays_gone_until_it_is_written_again(spark, tmp_path):
     maintenance.compact(table, full=True)
     assert_rows(table.read(), [*survivors, ("back", "p", 0)])
     assert table.read(version=2).count() == 4
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+@pytest.mark.parametrize("touched", [1, 9])
+def test_a_delete_counts_only_the_smaller_side_of_a_load(spark, tmp_path, monkeypatch, keyed, touched):
+    table = make_table(spark, tmp_path, keyed, layout=[BY_PART])
+    rows = spark.range(1000).selectExpr("string(id) AS id", "'p' || (id % 10) AS part", "id AS amount")
+    table.insert(rows)
+    collect, collected = type(rows).collect, []
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "collect", lambda query: collected.append(query) or collect(query))
+        version = delete(table, f"amount < {touched}")
+
+    assert [rows_scanned(query) for query in collected if "count" in query.columns] == [100]
+    assert (version.removed_rows, version.added_rows) == (100 * touched, 99 * touched)
+    assert_rows(table.read().select("amount"), zip(range(touched, 1000)))
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_deletes_keep_the_row_count_of_every_load_true(spark, tmp_path, keyed):
+    table = make_table(spark, tmp_path, keyed, layout=[BY_PART])
+    assert delete(table, "true").removed_rows == 0
+    odd = [("a", None, 2), ("b", "", None), ("c", "long" * 50, 3), (None, "a/b %", 3), ("d", "p0", 3), ("d", "p0", 3)]
+    insert(table, *odd, *((str(number), f"p{number}", 0) for number in range(9)))
+    insert(table)
+    table.set_layout([])
+    insert(table, ("e", "p0", 0), ("f", "p1", 3))
+    file_by_file = Table(session_with(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), table.path)
+
+    for condition in ("amount = 0", "amount = 1", "amount = 2", "true"):
+        survivors = table.read().where(f"({condition}) IS NOT TRUE").collect()
+        delete(file_by_file, condition)
+        assert_rows(table.read(), survivors)
+        noted = [(load.name, load.rows) for load in table.head.loads_of(table.current_version) if load.rows]
+        assert_rows(table.read_stored().groupBy("_load").count(), noted)

@@ -55,6 +55,19 @@ def rewrite(
     return _commit(table, reader, reader.merged_rows(loads), Rewrite(loads, tidying=tidying), at)
 
 
+def _rows_left(stored: DataFrame, loads: Sequence[Load], is_chosen: Column) -> dict[str, int]:
+    """By load name, the number of rows outside the chosen partitions. A load without any may be missing.
+
+    The ledger has each load's total, so either side can be counted. Spark plans a scan's tasks from the sizes of
+    its files, which tells without opening any whether the untouched side is clearly the smaller one.
+    """
+    chosen, untouched = (stored.where(side).select("_load") for side in (is_chosen, ~is_chosen))
+    if 2 * untouched.rdd.getNumPartitions() <= chosen.rdd.getNumPartitions():
+        return dict(untouched.groupBy("_load").count().collect())
+    taken = dict(chosen.groupBy("_load").count().collect())
+    return {load.name: load.rows - taken.get(load.name, 0) for load in loads}
+
+
 def rewrite_partitions(
     table: Table,
     ledger: Ledger,
@@ -73,13 +86,14 @@ def rewrite_partitions(
     loads = [load for load in ledger.loads_of(ledger.current) if load.name in chosen or not load.rows]
     reader = _sized_reader(table, ledger, target_bytes)
     paths = ", ".join(string_literal(name + partition) for name in chosen for partition in chosen[name])
-    rows = reader.stored_rows(loads).where(f"_load || _partition IN ({paths or 'NULL'})")
+    stored, is_chosen = reader.stored_rows(loads), F.expr(f"_load || _partition IN ({paths or 'NULL'})")
+    rows = stored.where(is_chosen)
 
-    taken = dict(rows.groupBy("_load").count().collect())
+    rows_left = _rows_left(stored, loads, is_chosen)
     remainders = [
         replace(load, rows=left, without=tuple(sorted([*load.without, *chosen[load.name]])), deliveries=())
         for load in loads
-        if (left := load.rows - taken.get(load.name, 0))
+        if (left := rows_left.get(load.name))
     ]
     if ledger.definition.key and len(chosen) > 1:
         rows = latest_per_key(rows, ledger.definition.key, SEQUENCE)
